@@ -1,0 +1,30 @@
+"""Snapshots: a lake exported to one folder, as one Parquet data set per table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake import schemas
+
+TABLES = {
+    "raw_orders": schemas.UPLOADED_ORDERS,
+    "raw_lines": schemas.UPLOADED_LINES,
+    "raw_files": schemas.FILE_LISTING,
+    "file_ledger": schemas.FILE_LEDGER,
+    "curated_orders": schemas.CURATED,
+    "quality_reports": schemas.QUALITY_REPORT,
+    "quality_rules": schemas.QUALITY_RULES,
+    "stores": schemas.STORES,
+    "products": schemas.PRODUCTS,
+}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of :data:`TABLES` under its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [load_table(spark, data_dir, name) for name in names]
