@@ -14,27 +14,54 @@ ORDER_DATE_FORMATS = (
     "MM-dd-yyyy",
 )
 
+# The fields of an ISO time: what precedes each one, and its value where a pattern lacks it.
+_ISO_FIELDS = {
+    "yyyy": ("", "1970"),
+    "MM": ("-", "01"),
+    "dd": ("-", "01"),
+    "HH": (" ", "00"),
+    "mm": (":", "00"),
+    "ss": (":", "00"),
+}
 _FIXED_WIDTH_FIELD = re.compile(r"yyyy|yy|MM|dd|HH|hh|mm|ss|S+")
-_PATTERN_PIECE = re.compile(r"'(?P<quoted>[^']*)'|(?P<letter>[A-Za-z])(?P=letter)*|.", re.DOTALL)
+_PATTERN_PIECE = re.compile(r"(?s)'(?P<quoted>(?:[^']|'')*)'|(?P<letter>[A-Za-z])(?P=letter)*|.")
 _ZONE_LETTERS = frozenset("VzOXxZ")
 
 
 def parse_time(text: Column, pattern: str) -> Column:
-    """The ``timestamp_ntz`` that the whole text spells in a Spark datetime pattern, else null."""
-    return parse_first(text, [pattern])
+    """The ``timestamp_ntz`` that the whole text spells in a Spark datetime pattern, else null.
+
+    Spark's pattern parser pays for every mismatch with a JVM exception, and most rows fail most
+    patterns, so the look of the text is tested first. Patterns of plain digits then avoid that
+    parser altogether: their fields are put in ISO order and cast, which is several times faster.
+    """
+    pieces = list(_PATTERN_PIECE.finditer(pattern))
+    fields = [piece[0] for piece in pieces if piece["letter"]]
+    has_shape = text.rlike(rf"\A{''.join(map(_piece_shape, pieces))}\z")
+    if "[" in pattern or len(set(fields) & set(_ISO_FIELDS)) < len(fields):
+        return F.when(has_shape, _parse_in_utc(text, pattern, fields))
+
+    width, found = 0, {}
+    for piece in pieces:
+        found[piece[0]] = width + 1
+        width += len(_spelling(piece))
+    iso = []
+    for field, (separator, default) in _ISO_FIELDS.items():
+        value = F.substring(text, found[field], len(field)) if field in found else F.lit(default)
+        iso += [F.lit(separator), value]
+    return F.when((F.length(text) == width) & has_shape, F.concat(*iso).try_cast("timestamp_ntz"))
 
 
 def parse_first(text: Column, patterns: Sequence[str] = ORDER_DATE_FORMATS) -> Column:
     """The time under the first pattern that fits; null if none does or none is given."""
-    if not patterns:
-        return F.lit(None).cast("timestamp_ntz")
-    return utc_wall_clock(F.coalesce(*(_parse_as_utc(text, pattern) for pattern in patterns)))
+    times = [parse_time(text, pattern) for pattern in patterns]
+    return F.coalesce(*times, F.lit(None).cast("timestamp_ntz"))
 
 
 def first_matching_format(text: Column, patterns: Sequence[str] = ORDER_DATE_FORMATS) -> Column:
     """The position, from 1, of the pattern that :func:`parse_first` uses; null if there is none."""
     positions = [
-        F.when(_parse_as_utc(text, pattern).isNotNull(), position)
+        F.when(parse_time(text, pattern).isNotNull(), position)
         for position, pattern in enumerate(patterns, start=1)
     ]
     return F.coalesce(*positions, F.lit(None).cast("int"))
@@ -68,28 +95,20 @@ def month_start(wall_clock: Column) -> Column:
     return F.trunc(F.to_date(wall_clock), "month")
 
 
-def _parse_as_utc(text: Column, pattern: str) -> Column:
+def _parse_in_utc(text: Column, pattern: str, fields: Sequence[str]) -> Column:
     # Read in the session's zone, a time inside a daylight-saving gap would move by an hour.
-    letters = {piece["letter"] for piece in _PATTERN_PIECE.finditer(pattern)}
-    if letters & _ZONE_LETTERS:
-        instant = F.try_to_timestamp(text, F.lit(pattern))
-    else:
-        instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(pattern + " X"))
-    return F.when(text.rlike(_shape(pattern)), instant)
+    if not any(field[0] in _ZONE_LETTERS for field in fields):
+        text, pattern = F.concat(text, F.lit(" Z")), pattern + " X"
+    return utc_wall_clock(F.try_to_timestamp(text, F.lit(pattern)))
 
 
-def _shape(pattern: str) -> str:
-    """A regular expression for the look of a pattern, with exact counts of ASCII digits.
-
-    Spark pays for every failed parse with a JVM exception, and most rows fail most patterns.
-    Testing the shape first leaves about one parse per row.
-    """
+def _spelling(piece: re.Match) -> str:
+    """A piece of a pattern without its quotes; two quotes in a row stand for one."""
+    return piece[0] if piece["quoted"] is None else piece["quoted"].replace("''", "'") or "'"
 
-    def piece_shape(piece: re.Match) -> str:
-        if piece["quoted"] is not None:
-            return re.escape(piece["quoted"] or "'")
-        if piece["letter"]:
-            return f"[0-9]{{{len(piece[0])}}}" if _FIXED_WIDTH_FIELD.fullmatch(piece[0]) else ".+"
-        return {"[": "(?:", "]": ")?"}.get(piece[0], re.escape(piece[0]))
 
-    return rf"\A{_PATTERN_PIECE.sub(piece_shape, pattern)}\z"
+def _piece_shape(piece: re.Match) -> str:
+    """A regular expression for the look of a piece, with exact counts of ASCII digits."""
+    if piece["letter"]:
+        return f"[0-9]{{{len(piece[0])}}}" if _FIXED_WIDTH_FIELD.fullmatch(piece[0]) else ".+"
+    return {"[": "(?:", "]": ")?"}.get(piece[0], re.escape(_spelling(piece)))

@@ -1,4 +1,4 @@
-"""Item-based recommendations (Deshpande and Karypis 2004) from the order of first purchases."""
+"""Recommendations from association rules between consecutive first purchases."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,42 +9,45 @@ from orderlake.operators.ranking import top_per_group
 from orderlake.operators.timeline import Timeline
 from orderlake.sources.scratch import materialize
 
-# Two products are related when a customer first buys them within this many products of each other.
-RELATED_WITHIN = 5
-NEIGHBOURS = 20
-_POPULARITY_WEIGHT = 0.001
+# A rule needs repeated evidence that lies this many standard deviations above chance.
+_SIGNIFICANCE = 2.0
+# Counted into every confidence as purchases that led nowhere, which weakens thinly founded rules.
+_DOUBT = 10
+_POPULARITY_WEIGHT = 0.5
 
 
-def recommend(orders: DataFrame, products: DataFrame, train_before: str, limit: int = 10) -> DataFrame:
+def recommend(
+    orders: DataFrame, products: DataFrame, train_before: str, limit: int = 10
+) -> DataFrame:
     """The listed products that each customer is most likely to buy for the first time.
 
-    A product scores by how strongly it neighbours the customer's purchases, plus a little for
-    popularity. Beyond neighbours only popularity counts, so the ``limit`` best are always among
-    the neighbours and the most popular ``limit + basket size``. Work grows with the purchases,
-    not with customers times products.
+    A product scores the confidences of all rules that lead to it from the customer's purchases,
+    plus its popularity. Where no rule applies only popularity counts, so the exact ``limit`` best
+    are always among the rules' products and the most popular ``limit + basket size``. Work thus
+    grows with the purchases, not with customers times products.
     """
     time = F.col("order_date_parsed")
     earlier = orders.where(is_completed() & (time < F.lit(train_before).cast("timestamp_ntz")))
     firsts = earlier.dropna(subset=["customer_id"]).groupBy("customer_id", "product_id")
     listed = products.select("product_id")
+    # A customer has one row per listed product at most, however many orders they placed.
     owned = materialize(
         lookup(firsts.agg(F.min(time).alias("first_at")), listed, ["product_id"], "left_semi")
     )
-    catalog = materialize(_by_popularity(owned, listed))
-    neighbours = materialize(lookup(_neighbours(owned), catalog, ["product_id"], "inner"))
+    offers = materialize(_offers(owned, materialize(_by_popularity(owned, listed))))
 
-    sources = owned.selectExpr("customer_id", "product_id AS source")
-    related = lookup(sources, neighbours, ["source"], "inner")
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + limit)).alias("place")
-    baskets = owned.groupBy("customer_id").count()
-    popular = lookup(baskets.select("customer_id", places), catalog, ["place"], "inner")
-    score = F.coalesce(F.sum("strength"), F.lit(0.0)) + _POPULARITY_WEIGHT * F.log1p(F.max("buyers"))
+    cues = F.expr(
+        "concat(transform(basket, bought -> struct(bought AS source, bigint(NULL) AS place)),"
+        f" transform(sequence(1L, size(basket) + {limit}), n -> struct(NULL AS source, n AS place)))"
+    )
+    baskets = owned.groupBy("customer_id").agg(F.collect_list("product_id").alias("basket"))
+    cued = baskets.select("customer_id", F.inline(cues))
+    score = F.coalesce(F.sum("confidence"), F.lit(0.0)) + _POPULARITY_WEIGHT * F.max("popularity")
     candidates = (
-        related.unionByName(popular, allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
+        lookup(cued, offers, ["source", "place"], "inner")
         .groupBy("customer_id", "product_id")
-        .agg(F.round(score, 9).alias("score"), F.count("first_at").alias("times_owned"))
-        .where("times_owned = 0")
+        .agg(F.round(score, 12).alias("score"), F.expr("count_if(source = product_id) AS owned"))
+        .where("owned = 0")
     )
     order = [F.desc("score"), "product_id"]
     return top_per_group(candidates, ["customer_id"], order, limit, "product_rank").select(
@@ -52,8 +55,29 @@ def recommend(orders: DataFrame, products: DataFrame, train_before: str, limit:
     )
 
 
+def purchase_rules(owned: DataFrame) -> DataFrame:
+    """Each ``source`` and ``product_id`` that customers buy in a row more often than by chance."""
+    in_turn = Window.partitionBy("customer_id").orderBy("first_at", "product_id")
+    steps = owned.select(F.col("product_id").alias("a"), F.lead("product_id").over(in_turn).alias("b"))
+    together = materialize(
+        steps.dropna()
+        .selectExpr("stack(2, a, b, b, a) AS (source, product_id)")
+        .groupBy("source", "product_id")
+        .count()
+    )
+    seen = F.col("count")
+    leaving = F.sum(seen).over(Window.partitionBy("source"))
+    arriving = F.sum(seen).over(Window.partitionBy("product_id"))
+    chance = F.col("arriving") / together.agg(F.sum(seen)).scalar() * F.col("leaving")
+    return (
+        together.withColumns({"leaving": leaving, "arriving": arriving})
+        .where((seen > 1) & (seen > chance + _SIGNIFICANCE * F.sqrt(chance)))
+        .select("source", "product_id", (seen / (F.col("leaving") + _DOUBT)).alias("confidence"))
+    )
+
+
 def _by_popularity(owned: DataFrame, listed: DataFrame) -> DataFrame:
-    """Every listed product with its ``buyers`` and its ``place``, from 1, by those."""
+    """Every listed product with its share of first purchases and its ``place``, from 1, by that."""
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     counted = listed.join(buyers, "product_id", "left").fillna({"buyers": 0})
     whole = {"catalog": F.lit(0)}
@@ -61,22 +85,14 @@ def _by_popularity(owned: DataFrame, listed: DataFrame) -> DataFrame:
         listed.withColumns(whole), ["catalog"], ["fewer", "product_id"], F.col("fewer")
     )
     ordered = counted.withColumns({**whole, "fewer": -F.col("buyers")})
-    return ranking.running_total(ordered, "place", F.lit(1)).select("product_id", "buyers", "place")
+    popularity = F.try_divide("buyers", owned.agg(F.count("*")).scalar()).alias("popularity")
+    return ranking.running_total(ordered, "place", F.lit(1)).select("product_id", "place", popularity)
 
 
-def _neighbours(owned: DataFrame) -> DataFrame:
-    """For each ``source`` product, the products most often bought near it and their ``strength``."""
-    # A customer has one row per listed product at most, however many orders they placed.
-    in_turn = Window.partitionBy("customer_id").orderBy("first_at", "product_id")
-    nexts = F.array(*(F.lead("product_id", n).over(in_turn) for n in range(1, RELATED_WITHIN + 1)))
-    together = (
-        owned.select(F.col("product_id").alias("a"), nexts.alias("nexts"))
-        .selectExpr("a", "explode(nexts) AS b")
-        .dropna()
-        .selectExpr("inline(array(struct(a AS source, b AS product_id), struct(b AS source, a AS product_id)))")
-        .groupBy("source", "product_id")
-        .count()
+def _offers(owned: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What a purchase or a place in the charts brings up. A purchase also brings up itself."""
+    by_rule = lookup(purchase_rules(owned), catalog.drop("place"), ["product_id"], "inner")
+    itself = catalog.selectExpr("product_id AS source", "product_id")
+    return by_rule.unionByName(catalog, allowMissingColumns=True).unionByName(
+        itself, allowMissingColumns=True
     )
-    nearest = top_per_group(together, ["source"], [F.desc("count"), "product_id"], NEIGHBOURS, "n")
-    strength = F.col("count") / F.sum("count").over(Window.partitionBy("source"))
-    return nearest.select("source", "product_id", strength.alias("strength"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.values import is_finite
+from orderlake.operators.ranking import top_per_group
 from orderlake.quality.checks import (
     BETWEEN,
     CRITICAL,
@@ -23,8 +24,9 @@ from orderlake.quality.checks import (
     Check,
     evaluate,
 )
+from orderlake.quality.profiling import as_cells
 from orderlake.quality.rules import checks_as_table
-from orderlake.sketches.frequent import frequent_values
+from orderlake.sources.scratch import Scratch
 
 COLUMNS = (
     "order_id",
@@ -43,11 +45,13 @@ COLUMNS = (
 
 # Ever looser views of a text: as it is, with letters and digits by class, and with both alike.
 _ALPHANUMERIC = string.ascii_uppercase + string.ascii_lowercase + string.digits
-_VIEWS = {"exact": _ALPHANUMERIC, "classes": "A" * 26 + "a" * 26 + "9" * 10, "layout": "x" * 62}
+_VIEWS = ("exact", "classes", "layout")
+_CLASSES = "A" * 26 + "a" * 26 + "9" * 10
 _CLASS_PATTERNS = {"A": "[A-Z]", "a": "[a-z]", "9": "[0-9]", "x": "[A-Za-z0-9]"}
 
 _FORM_SHARE = 0.05
 _MIN_COVERAGE = 0.95
+_KEY_DISTINCT_SHARE = 0.9
 _BOUND_TAIL = 0.005
 _MIN_PASS_SHARE = 0.7
 _CRITICAL_PASS_SHARE = 0.99
@@ -60,7 +64,15 @@ def suggest_checks(history: DataFrame, columns: Sequence[str] = COLUMNS) -> list
     A threshold lies three standard deviations of the monthly pass share below the overall one.
     Checks that history passes almost fully become critical, and poorly passed ones are dropped.
     """
-    candidates = _profile_checks(history, columns) + _pattern_checks(history, columns)
+
+    def of_type(kind: type) -> list[str]:
+        return [name for name in columns if isinstance(history.schema[name].dataType, kind)]
+
+    candidates = [
+        *(Check(0, NOT_NULL, name) for name in columns),
+        *_range_checks(history, of_type(T.NumericType)),
+        *_text_checks(history, of_type(T.StringType)),
+    ]
     numbered = [replace(check, check_no=number) for number, check in enumerate(candidates)]
     upload_month = F.substring_index("date", "-", 2)
     checked = F.col("checked_count")
@@ -95,50 +107,62 @@ def try_checks(checks: Sequence[Check], orders: DataFrame) -> DataFrame:
     return checks_as_table(orders.sparkSession, checks).join(outcomes, "rule_id")
 
 
-def _profile_checks(history: DataFrame, columns: Sequence[str]) -> list[Check]:
-    """Presence for every column, uniqueness for likely keys and a range for numbers."""
-
-    def summary(name: str):
-        value = F.col(name)
-        if isinstance(history.schema[name].dataType, T.NumericType):
-            finite = F.when(is_finite(value), value.cast("double"))
-            return F.percentile_approx(finite, [_BOUND_TAIL, 1 - _BOUND_TAIL])
-        return F.approx_count_distinct(value, rsd=0.02) > 0.9 * F.count(value)
-
-    checks = [Check(0, NOT_NULL, name) for name in columns]
-    for name, found in zip(columns, history.agg(*map(summary, columns)).first()):
-        if isinstance(found, list):
-            checks.append(Check(0, BETWEEN, name, min_value=found[0], max_value=found[1]))
-        elif found and isinstance(history.schema[name].dataType, T.StringType):
-            checks.append(Check(0, UNIQUE, name))
-    return checks
-
-
-def _pattern_checks(history: DataFrame, columns: Sequence[str]) -> list[Check]:
-    """For each text column, the strictest view in which a few forms cover nearly all values."""
-    texts = [name for name in columns if isinstance(history.schema[name].dataType, T.StringType)]
-    views = {
-        f"{view}:{name}": F.translate(name, _ALPHANUMERIC, symbols)
-        for name in texts
-        for view, symbols in _VIEWS.items()
-    }
-    filled = history.agg(*(F.count(name).alias(name) for name in texts)).first()
-    forms = defaultdict(dict)
-    for row in frequent_values(history.withColumns(views), list(views), _FORM_SHARE).collect():
-        forms[row.column_name][row.key_value] = row.row_estimate
+def _range_checks(history: DataFrame, columns: Sequence[str]) -> list[Check]:
+    """For each column of numbers, the range that holds all but the outermost values."""
+    if not columns:
+        return []
+    finite = [F.when(is_finite(F.col(name)), F.col(name).cast("double")) for name in columns]
+    tails = [_BOUND_TAIL, 1 - _BOUND_TAIL]
+    ranges = history.agg(*(F.percentile_approx(value, tails) for value in finite)).first()
+    return [
+        Check(0, BETWEEN, name, min_value=bounds[0], max_value=bounds[1])
+        for name, bounds in zip(columns, ranges)
+        if bounds
+    ]
+
+
+def _text_checks(history: DataFrame, columns: Sequence[str]) -> list[Check]:
+    """Uniqueness for likely keys, and a pattern where a few forms cover nearly all values."""
+    if not columns:
+        return []
+    with Scratch(history.sparkSession) as scratch:
+        counted = as_cells(history, columns).dropna().groupBy("column_name", "value").count()
+        values = scratch.save(counted)
+        sizes = values.groupBy("column_name").agg(F.sum("count"), F.count("*")).collect()
+        forms = defaultdict(dict)
+        for name, view, form, rows in _leading_forms(values).collect():
+            forms[name, view][form] = rows
 
     checks = []
-    for name in texts:
+    for name, filled, distinct in sorted(sizes):
+        if distinct > _KEY_DISTINCT_SHARE * filled:
+            checks.append(Check(0, UNIQUE, name))
         for view in _VIEWS:
-            common = forms[f"{view}:{name}"]
-            if common and sum(common.values()) >= _MIN_COVERAGE * filled[name]:
-                spell = re.escape if view == "exact" else _form_pattern
-                choices = "|".join(map(spell, sorted(common)))
-                checks.append(Check(0, REGEX, name, regex=f"^({choices})$"))
+            common = {form: n for form, n in forms[name, view].items() if n >= _FORM_SHARE * filled}
+            if sum(common.values()) >= _MIN_COVERAGE * filled:
+                choices = map(re.escape if view == "exact" else _form_pattern, sorted(common))
+                checks.append(Check(0, REGEX, name, regex=f"^({'|'.join(choices)})$"))
                 break
     return checks
 
 
+def _leading_forms(values: DataFrame) -> DataFrame:
+    """Per column and view, enough of the commonest forms to include all that reach their share."""
+    forms = (
+        values.withColumnRenamed("value", "exact")
+        .withColumn("classes", F.translate("exact", _ALPHANUMERIC, _CLASSES))
+        .withColumn("layout", F.translate("classes", "Aa9", "xxx"))
+        .unpivot(["column_name", "count"], list(_VIEWS), "view", "form")
+        .groupBy("column_name", "view", "form")
+        .agg(F.sum("count").alias("rows"))
+    )
+    most = math.floor(1 / _FORM_SHARE)
+    return top_per_group(forms, ["column_name", "view"], [F.desc("rows")], most, "n").drop("n")
+
+
 def _form_pattern(form: str) -> str:
-    runs = ((_CLASS_PATTERNS.get(symbol, re.escape(symbol)), len(list(run))) for symbol, run in groupby(form))
-    return "".join(piece if length == 1 else f"{piece}{{{length}}}" for piece, length in runs)
+    pieces = []
+    for symbol, run in groupby(form):
+        piece, length = _CLASS_PATTERNS.get(symbol, re.escape(symbol)), len(list(run))
+        pieces.append(piece if length == 1 else f"{piece}{{{length}}}")
+    return "".join(pieces)

@@ -17,14 +17,3 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{left}` <=> `{right}`" for left, right in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def without_stored_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is nowhere in ``stored``; null matches null.
-
-    History dwarfs a batch, so it is first narrowed to the batch's keys. When those fit Spark's
-    broadcast threshold, history's key column is scanned and never shuffled. ``batch`` is read
-    twice and should come from a written table, which also tells Spark its true size.
-    """
-    known = lookup(stored.select(*keys), batch.select(*keys).distinct(), keys, "left_semi")
-    return lookup(batch, known.distinct(), keys, "left_anti")

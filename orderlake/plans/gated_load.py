@@ -10,11 +10,10 @@ from pyspark.sql import SparkSession
 from orderlake.errors import LoadFailed
 from orderlake.functions.dates import ORDER_DATE_FORMATS
 from orderlake.notices import Notifier, log_notice, send
-from orderlake.operators.joins import without_stored_keys
 from orderlake.plans.batch import Batch, DedupCounts
+from orderlake.plans.merges import unseen_rows
 from orderlake.quality.checks import ORDER_CHECKS, Check
 from orderlake.quality.report import QualityReport, check_and_report
-from orderlake.schemas import ORDER_KEY
 from orderlake.sources import catalog
 from orderlake.sources.bookmark import Bookmark, FileSource
 from orderlake.sources.raw_zone import RawZone
@@ -84,7 +83,7 @@ class GatedLoad:
                 counts = batch.report_counts()
                 stored = table.read_for_update()
                 if table.has_files():
-                    staged = scratch.save(without_stored_keys(staged, stored, ORDER_KEY))
+                    staged = unseen_rows(staged, stored, scratch)
             with _step("check"):
                 candidate = stored.unionByName(staged)
                 report = check_and_report(

@@ -1,4 +1,9 @@
-"""Three ways to bring a batch into a stored table: insert-only, upsert and backfill."""
+"""Three ways to bring a batch into a stored table: insert-only, upsert and backfill.
+
+History dwarfs a batch, and few of a batch's keys are in it. Merges therefore start by writing that
+overlap down, from the key columns alone. Knowing its size, Spark broadcasts it when it is small,
+so that whole rows of neither side are shuffled to be compared.
+"""
 
 from collections.abc import Sequence
 
@@ -7,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import clean, standardize
 from orderlake.operators.dedup import latest_uploads
-from orderlake.operators.joins import lookup, without_stored_keys
+from orderlake.operators.joins import lookup
 from orderlake.schemas import CURATED_COLUMNS, ORDER_KEY
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
@@ -22,10 +27,12 @@ def append_unseen(
         table.append(batch)
         return
     with Scratch(table.spark) as scratch:
-        table.append(without_stored_keys(scratch.save(batch), stored, keys))
+        table.append(unseen_rows(scratch.save(batch), stored, scratch, keys))
 
 
-def upsert_latest(raw: DataFrame, table: PartitionedTable, action_column: str | None = None) -> None:
+def upsert_latest(
+    raw: DataFrame, table: PartitionedTable, action_column: str | None = None
+) -> None:
     """Make each order's latest upload its one stored row, in whatever partition that now is.
 
     Only partitions that hold an uploaded order are rewritten; other partitions at most gain files.
@@ -35,14 +42,11 @@ def upsert_latest(raw: DataFrame, table: PartitionedTable, action_column: str |
     stored = table.read_for_update()
     with Scratch(table.spark) as scratch:
         incoming = scratch.save(standardize(latest_uploads(raw)).select(*CURATED_COLUMNS))
-        incoming_ids = incoming.select(*ORDER_KEY)
-        outdated = partitions_holding(table, stored, incoming_ids)
-        affected = stored.where(table.in_partitions(outdated))
+        known_ids, outdated = locate_orders(incoming, table, stored, scratch)
         if action_column:
-            known = lookup(affected.select(*ORDER_KEY), incoming_ids, ORDER_KEY, "left_semi")
-            actions = known.distinct().withColumn(action_column, F.lit("updated"))
+            actions = known_ids.withColumn(action_column, F.lit("updated"))
             incoming = lookup(incoming, actions, ORDER_KEY).fillna({action_column: "inserted"})
-        kept = lookup(affected, incoming_ids, ORDER_KEY, "left_anti")
+        kept = lookup(stored.where(table.in_partitions(outdated)), known_ids, ORDER_KEY, "left_anti")
         table.rewrite(kept.unionByName(incoming, allowMissingColumns=True), outdated)
 
 
@@ -55,8 +59,21 @@ def backfill(raw: DataFrame, table: PartitionedTable) -> None:
     table.overwrite_partitions(clean(raw).select(*CURATED_COLUMNS))
 
 
-def partitions_holding(table: PartitionedTable, stored: DataFrame, ids: DataFrame) -> set[str]:
-    """The partitions in which any of the order ids is stored; reads only the id column."""
+def unseen_rows(
+    batch: DataFrame, stored: DataFrame, scratch: Scratch, keys: Sequence[str] = ORDER_KEY
+) -> DataFrame:
+    """The rows of a written batch whose key is nowhere in ``stored``; null matches null."""
+    overlap = lookup(stored.select(*keys), batch.select(*keys).distinct(), keys, "left_semi")
+    return lookup(batch, scratch.save(overlap.distinct()), keys, "left_anti")
+
+
+def locate_orders(
+    batch: DataFrame, table: PartitionedTable, stored: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, set[str]]:
+    """Which orders of a written batch of distinct ids are stored, and in which partitions."""
+    ids = batch.select(*ORDER_KEY)
     if not table.has_files():
-        return set()
-    return table.partitions_of(lookup(stored, ids, ORDER_KEY, "left_semi"))
+        return ids.limit(0), set()
+    places = stored.select(*ORDER_KEY, *table.partition_columns)
+    overlap = scratch.save(lookup(places, ids, ORDER_KEY, "left_semi").distinct())
+    return overlap.select(*ORDER_KEY).distinct(), table.partitions_of(overlap)

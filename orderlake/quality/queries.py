@@ -11,6 +11,41 @@ from orderlake.sources.sandbox import Sandbox
 from orderlake.sources.snapshot import load_table, load_tables
 
 
+def check_key_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Critical: every published row has an order id."""
+    return _published_outcome(spark, data_dir, checks.KEY_PRESENT)
+
+
+def check_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Critical: no order id is stored twice, in whatever partitions."""
+    return _published_outcome(spark, data_dir, checks.KEY_UNIQUE)
+
+
+def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Critical: the published table has at least one row."""
+    return _published_outcome(spark, data_dir, checks.HAS_ROWS)
+
+
+def check_quantity_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Critical: 99% of the known quantities are 1 or more."""
+    return _published_outcome(spark, data_dir, checks.QUANTITY_POSITIVE)
+
+
+def check_price_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning: 90% of the rows have a price."""
+    return _published_outcome(spark, data_dir, checks.PRICE_PRESENT)
+
+
+def check_currency_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning: 90% of the cleaned currencies are three capital letters."""
+    return _published_outcome(spark, data_dir, checks.CURRENCY_WELL_FORMED)
+
+
+def check_date_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning: 90% of the rows have an order time."""
+    return _published_outcome(spark, data_dir, checks.DATE_PARSED)
+
+
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven checks on the cleaned uploads, to see how a load would fare without running it."""
     outcomes = checks.evaluate(clean(load_table(spark, data_dir, "raw_orders")))
@@ -76,3 +111,7 @@ def upload_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mix of values in the uploads has moved from the published history."""
     uploads, published = load_tables(spark, data_dir, "raw_orders", "curated_orders")
     return profiling.distribution_drift(uploads, published)
+
+
+def _published_outcome(spark: SparkSession, data_dir: str, check: checks.Check) -> DataFrame:
+    return checks.evaluate(load_table(spark, data_dir, "curated_orders"), [check]).drop("check_no")

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.cleaning import require_rows
 from orderlake.schemas import CURATED_PARTITIONS, RAW_COLUMNS, RAW_PARTITIONS
 from orderlake.sources import catalog, file_versions, schema_discovery, serving
 from orderlake.sources.bookmark import Bookmark
@@ -68,6 +70,17 @@ def crawl_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table ``raw`` read by database and name; fails with ``RAW_DATA_EMPTY`` if it has no rows."""
+    raw = Sandbox(spark, data_dir).attach_raw()
+    return require_rows(raw.read(), raw.name).select(*RAW_COLUMNS)
+
+
+def write_partitioned_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published rows written as Parquet by region, year and month, and read back."""
+    return Sandbox(spark, data_dir).restore_curated().require_files().read()
+
+
 def publish_curated_table(
     spark: SparkSession, data_dir: str, first_crawl_day: str = "2026-08-16"
 ) -> DataFrame:
@@ -113,6 +126,19 @@ def pending_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending.select("upload_id", "file_path", "modified_at", "reason", "record_count")
 
 
+def incremental_scan(spark: SparkSession, data_dir: str, first_run: str = "2026-10-01") -> DataFrame:
+    """Every record of the raw zone with the number of the bookmarked run that read it."""
+    sandbox = Sandbox(spark, data_dir)
+    zone, bookmark = sandbox.zone, Bookmark(spark, sandbox.path("ledger"))
+    runs = []
+    for run_no in sandbox.replay_uploads([first_run]):
+        files = materialize(bookmark.pending(zone.list_files()))
+        records = file_versions.only_versions(zone.read(), files)
+        runs.append(records.select(*RAW_COLUMNS, F.lit(run_no).alias("run_no")))
+        bookmark.commit(files)
+    return reduce(DataFrame.unionByName, runs)
+
+
 def raw_zone_as_of(
     spark: SparkSession, data_dir: str, instant: datetime = datetime(2026, 10, 1, 2)
 ) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from orderlake.functions.dates import utc_wall_clock
 from orderlake.schemas import (
@@ -61,11 +62,12 @@ class RawZone:
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The uploads as a stream in order of modification time, shaped by :func:`as_uploads`."""
-        reader = self.spark.readStream.schema(STORED_RECORD)
-        reader.options(**READ_OPTIONS, maxFileAge=ANY_FILE_AGE)
-        if max_files_per_batch:
-            reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return as_uploads(reader.json(self.folder))
+        return as_uploads(self._stream(STORED_RECORD, "json", max_files_per_batch))
+
+    def stream_lines(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """The uploads as a stream of ``line_text`` with region, date and ``file_path``."""
+        lines = self._stream(_STORED_LINE, "text", max_files_per_batch)
+        return lines.select("_metadata.file_path", *RAW_PARTITIONS, "line_text")
 
     def write(self, orders: DataFrame) -> None:
         """Add order records as JSON Lines, every value unchanged; ``uploaded_at`` is optional."""
@@ -84,6 +86,13 @@ class RawZone:
         for path in files.glob(f"{self.folder}/region=*/date=*/part-*.txt"):
             files.rename(path, path.removesuffix(".txt") + ".jsonl")
 
+    def _stream(self, schema: StructType, file_format: str, max_files: int | None) -> DataFrame:
+        reader = self.spark.readStream.schema(schema).format(file_format)
+        reader.options(**READ_OPTIONS, maxFileAge=ANY_FILE_AGE)
+        if max_files:
+            reader.option("maxFilesPerTrigger", max_files)
+        return reader.load(self.folder)
+
 
 def as_uploads(records: DataFrame) -> DataFrame:
     """The thirteen raw columns under their declared types, and ``uploaded_at``.
@@ -93,10 +102,9 @@ def as_uploads(records: DataFrame) -> DataFrame:
     """
     found = {column.name.lower(): column.dataType for column in records.schema}
 
-    def declared(name, kind):
-        if name not in found:
-            return F.lit(None).cast(kind).alias(name)
-        return F.col(name).alias(name) if found[name] == kind else F.col(name).try_cast(kind).alias(name)
+    def declared(name: str, kind: DataType) -> Column:
+        value = F.col(name) if name in found else F.lit(None)
+        return (value if found.get(name) == kind else value.try_cast(kind)).alias(name)
 
     file_time = utc_wall_clock(F.col("_metadata.file_modification_time"))
     return records.select(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from orderlake.analytics.sales import daily_revenue
 from orderlake.operators.cleaning import standardize
 from orderlake.operators.dedup import deduplicate, latest_uploads
-from orderlake.plans.merges import partitions_holding
+from orderlake.operators.joins import lookup
+from orderlake.plans.merges import locate_orders
 from orderlake.schemas import (
     BIGINT,
     CURATED,
@@ -74,17 +75,26 @@ class _Merger:
         latest = latest_uploads(batch).withColumn("price_text", F.col("unit_price"))
         with Scratch(self.orders.spark) as scratch:
             incoming = scratch.save(standardize(latest).select(*CURRENT_ORDERS.names))
-            touched = partitions_holding(self.orders, stored, incoming.select(*ORDER_KEY))
-            if self.totals is not None:
-                touched |= self.orders.partitions_of(incoming)
-            merged = _latest(stored.where(self.orders.in_partitions(touched)).unionByName(incoming))
+            known_ids, outdated = locate_orders(incoming, self.orders, stored, scratch)
+            affected = stored.where(self.orders.in_partitions(outdated))
+            merged = _merge(affected, incoming, known_ids) if outdated else incoming
             # Totals go first: once the orders have moved, a replay cannot tell where they were.
             if self.totals is not None:
-                months = {"year": F.year("order_day"), "month": F.month("order_day")}
-                self.totals.rewrite(daily_revenue(merged).withColumns(months), touched)
-            self.orders.rewrite(merged, touched)
+                joined = self.orders.partitions_of(incoming) - outdated
+                months = merged.unionByName(stored.where(self.orders.in_partitions(joined)))
+                self.totals.rewrite(_revenue_by_month(months), outdated | joined)
+            self.orders.rewrite(merged, outdated)
 
 
-def _latest(rows: DataFrame) -> DataFrame:
+def _merge(stored: DataFrame, incoming: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Both sides with one row per order. Only the orders on both sides are ranked."""
+    rows = stored.unionByName(incoming)
     as_sent = ["price_text" if name == "unit_price" else name for name in RAW_COLUMNS]
-    return deduplicate(rows, ORDER_KEY, [F.desc("uploaded_at"), *map(F.asc_nulls_last, as_sent)])
+    latest = [F.desc("uploaded_at"), *map(F.asc_nulls_last, as_sent)]
+    winners = deduplicate(lookup(rows, known_ids, ORDER_KEY, "left_semi"), ORDER_KEY, latest)
+    return lookup(rows, known_ids, ORDER_KEY, "left_anti").unionByName(winners)
+
+
+def _revenue_by_month(orders: DataFrame) -> DataFrame:
+    day = F.col("order_day")
+    return daily_revenue(orders).withColumns({"year": F.year(day), "month": F.month(day)})

@@ -41,8 +41,9 @@ def stream_route_lines(
 ) -> DataFrame:
     """The route that every non-blank line took, from both outputs together."""
     sandbox = Sandbox(spark, data_dir)
-    accepted = routing.accepted_records(spark, sandbox.path("accepted"))
-    rejected = routing.dead_letters(spark, sandbox.path("dead-letters"))
+    origin = sandbox.load("raw_lines").drop("line_text").schema
+    accepted = routing.accepted_records(spark, sandbox.path("accepted"), origin)
+    rejected = routing.dead_letters(spark, sandbox.path("dead-letters"), origin)
     for delivery in arrivals(sandbox.load("raw_lines"), "date", run_days):
         lines = _deliver(sandbox, delivery)
         routing.route_stream(lines, accepted.path, rejected.path, sandbox.path("checkpoint"))

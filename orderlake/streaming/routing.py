@@ -2,31 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderlake.functions.json_lines import is_blank, json_field, json_kind, json_object, order_fields
-from orderlake.schemas import BIGINT, ORDER_RECORD, TEXT, UPLOAD_FOLDER, struct_of
+from orderlake.functions.json_lines import (
+    is_blank,
+    json_field,
+    json_kind,
+    json_object,
+    order_fields,
+)
+from orderlake.schemas import BIGINT, ORDER_RECORD, TEXT, struct_of
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
 from orderlake.streaming.runs import drain_batches
 
 ACCEPTED = "accepted"
-_LINE_ADDRESS = struct_of(struct_of(file_id=BIGINT, line_no=BIGINT), UPLOAD_FOLDER)
 
 
-def accepted_records(spark: SparkSession, path: str) -> PartitionedTable:
-    """Good records under the declared schema, with the position of their line."""
-    schema = struct_of(_LINE_ADDRESS, ORDER_RECORD, batch_id=BIGINT)
+def accepted_records(spark: SparkSession, path: str, origin: StructType) -> PartitionedTable:
+    """Good records under the declared schema, after the ``origin`` columns of their line."""
+    schema = struct_of(origin, ORDER_RECORD, batch_id=BIGINT)
     return PartitionedTable(spark, path, schema, ["batch_id"])
 
 
-def dead_letters(spark: SparkSession, path: str) -> PartitionedTable:
+def dead_letters(spark: SparkSession, path: str, origin: StructType) -> PartitionedTable:
     """Bad lines as they were sent, with their route and, if it is readable, their order id."""
-    schema = struct_of(_LINE_ADDRESS, route=TEXT, order_id=TEXT, line_text=TEXT, batch_id=BIGINT)
+    schema = struct_of(origin, route=TEXT, order_id=TEXT, line_text=TEXT, batch_id=BIGINT)
     return PartitionedTable(spark, path, schema, ["batch_id"])
 
 
 def route_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines with their order fields and a route: malformed, no_key, bad_type or accepted."""
+    """Non-blank lines with their fields and a route: malformed, no_key, bad_type or accepted."""
     record = F.col("record")
     has_key = json_kind(json_field(record, "order_id")).eqNullSafe("string")
     route = (
@@ -43,16 +49,19 @@ def route_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def route_stream(lines: DataFrame, accepted_path: str, dead_letter_path: str, checkpoint: str) -> None:
-    """Parse each line once and write it to exactly one of the two outputs.
+def route_stream(
+    lines: DataFrame, accepted_path: str, dead_letter_path: str, checkpoint: str
+) -> None:
+    """Parse each ``line_text`` once and write it to exactly one of the two outputs.
 
-    Every batch owns one partition of each output, which a replay overwrites.
+    The stream's other columns say where a line came from and go to both outputs. Every batch owns
+    one partition of each output, which a replay overwrites.
     """
-    spark = lines.sparkSession
+    spark, origin = lines.sparkSession, lines.drop("line_text").schema
     is_accepted = F.col("route") == ACCEPTED
     outputs = [
-        (accepted_records(spark, accepted_path), is_accepted),
-        (dead_letters(spark, dead_letter_path), ~is_accepted),
+        (accepted_records(spark, accepted_path, origin), is_accepted),
+        (dead_letters(spark, dead_letter_path, origin), ~is_accepted),
     ]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
