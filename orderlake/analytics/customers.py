@@ -59,6 +59,7 @@ def customer_value(orders: DataFrame) -> DataFrame:
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """The share of each month's new customers that buys in each later month."""
     active_months = F.collect_set(month_start(F.col("order_date_parsed"))).alias("months")
+    cohort = Window.partitionBy("cohort_month")
     return (
         _known_customers(orders)
         .groupBy("customer_id")
@@ -67,7 +68,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
         .groupBy("cohort_month", "months_since")
         .agg(F.count("*").alias("active_customers"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", F.max("active_customers").over(cohort))
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
 

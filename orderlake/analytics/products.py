@@ -56,8 +56,9 @@ def affinity(
     pairs = _shared_buyers(items, products_per_tile)
     pairs = lookup(pairs, frequent.toDF("product_a", "a_count", "a_largest"), ["product_a"])
     pairs = lookup(pairs, frequent.toDF("product_b", "b_count", "b_largest"), ["product_b"])
+    both_count = F.expr("count + size(array_intersect(a_largest, b_largest))")
     return (
-        pairs.withColumn("both_count", F.expr("count + size(array_intersect(a_largest, b_largest))"))
+        pairs.withColumn("both_count", both_count)
         .where(F.col("both_count") >= min_buyers)
         .withColumn("customers", baskets.agg(F.count("*")).scalar())
         .selectExpr(
@@ -87,8 +88,9 @@ def _shared_buyers(items: DataFrame, products_per_tile: int) -> DataFrame:
         tiles.where("tiles > 1")
         .withColumn("other", F.expr("explode(array_remove(sequence(0, tiles - 1), tile))"))
         .groupBy("customer_id", F.least("tile", "other"), F.greatest("tile", "other"))
-        .agg(F.min_by("products", "tile").alias("rows"), F.max_by("products", "tile").alias("columns"))
-        .selectExpr("rows", "columns", "false AS on_diagonal")
+        .agg(F.collect_list("products").alias("sides"))
+        .where("size(sides) = 2")
+        .selectExpr("get(sides, 0) AS rows", "get(sides, 1) AS columns", "false AS on_diagonal")
     )
     return (
         diagonal.unionByName(off_diagonal)

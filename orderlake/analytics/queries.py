@@ -1,52 +1,52 @@
-"""The business reports, run on a snapshot."""
+"""The business reports, run on a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.analytics import customers, products, sales
 from orderlake.operators.cleaning import clean
-from orderlake.sources.snapshot import load_table, load_tables
+from orderlake.sources.lake import Location, load_table, load_tables
 
 
-def uploads_to_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def uploads_to_revenue(spark: SparkSession, lake: Location) -> DataFrame:
     """From messy uploads to completed revenue by region, month and currency in one job."""
-    return sales.monthly_revenue(clean(load_table(spark, data_dir, "raw_orders")))
+    return sales.monthly_revenue(clean(load_table(spark, lake, "raw_orders")))
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, lake: Location) -> DataFrame:
     """Completed revenue, orders and customers per currency, by region, year and month."""
-    return sales.revenue_rollup(load_table(spark, data_dir, "curated_orders"))
+    return sales.revenue_rollup(load_table(spark, lake, "curated_orders"))
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, lake: Location) -> DataFrame:
     """Daily completed revenue with its trailing week, month to date and the week before."""
-    return sales.revenue_trend(load_table(spark, data_dir, "curated_orders"))
+    return sales.revenue_trend(load_table(spark, lake, "curated_orders"))
 
 
-def store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_scorecard(spark: SparkSession, lake: Location) -> DataFrame:
     """Orders by status, refund rate and share of flagged rows, per store and month."""
-    return sales.store_scorecard(load_table(spark, data_dir, "curated_orders"))
+    return sales.store_scorecard(load_table(spark, lake, "curated_orders"))
 
 
-def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_mix(spark: SparkSession, lake: Location) -> DataFrame:
     """Each payment method's monthly share of a region's sales, and how it changed."""
-    return sales.payment_mix(load_table(spark, data_dir, "curated_orders"))
+    return sales.payment_mix(load_table(spark, lake, "curated_orders"))
 
 
-def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value(spark: SparkSession, lake: Location) -> DataFrame:
     """Recency, frequency and spending of every customer, per currency."""
-    return customers.customer_value(load_table(spark, data_dir, "curated_orders"))
+    return customers.customer_value(load_table(spark, lake, "curated_orders"))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, lake: Location) -> DataFrame:
     """The share of each monthly cohort of new customers that buys again in each later month."""
-    return customers.cohort_retention(load_table(spark, data_dir, "curated_orders"))
+    return customers.cohort_retention(load_table(spark, lake, "curated_orders"))
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, lake: Location) -> DataFrame:
     """The ten best-selling products of each region and month, by units."""
-    return products.best_sellers(*load_tables(spark, data_dir, "curated_orders", "products"))
+    return products.best_sellers(*load_tables(spark, lake, "curated_orders", "products"))
 
 
-def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_affinity(spark: SparkSession, lake: Location) -> DataFrame:
     """Pairs of products that at least three customers both bought, with their lift."""
-    return products.affinity(load_table(spark, data_dir, "curated_orders"))
+    return products.affinity(load_table(spark, lake, "curated_orders"))

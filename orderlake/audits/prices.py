@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.values import is_absent, is_finite, is_usable_price
 from orderlake.operators.joins import lookup
 from orderlake.operators.ranking import lower_median
-from orderlake.operators.timeline import HOT_KEY_ROWS, Timeline
+from orderlake.operators.skew import HOT_KEY_ROWS
+from orderlake.operators.timeline import Timeline
 from orderlake.sources.scratch import materialize
 
 # Prices can be compared only within these.
@@ -41,14 +42,16 @@ def last_known_prices(orders: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> Da
     price, time = F.col("unit_price"), F.col("order_date_parsed")
     instant = [*MARKET, "order_date_parsed"]
     relevant = orders.dropna(subset=instant).where(is_usable_price(price) | is_absent(price))
-    order = ["order_date_parsed", "is_request"]
-    timeline = Timeline.fit(relevant, MARKET, order, F.to_date(time), hot_key_rows)
 
-    events = relevant.groupBy(*instant, is_absent(price).alias("is_request")).agg(
-        F.min(price).alias("price")
-    )
-    quote = F.when(~F.col("is_request"), F.struct("price", time.alias("as_of")))
-    answers = timeline.previous(events, "quote", quote).where("is_request")
+    def answer(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        events = rows.groupBy(*instant, is_absent(price).alias("is_request")).agg(
+            F.min(price).alias("price")
+        )
+        quote = F.when(~F.col("is_request"), F.struct("price", time.alias("as_of")))
+        return timeline.previous(events, "quote", quote).where("is_request")
+
+    timeline = Timeline(MARKET, ["order_date_parsed", "is_request"], F.to_date(time))
+    answers = timeline.apply(relevant, answer, hot_key_rows)
     return lookup(orders.where(is_absent(price)), answers, instant).selectExpr(
         "order_id",
         *instant,

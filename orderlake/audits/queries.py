@@ -1,83 +1,108 @@
-"""The audits, run on a snapshot."""
+"""The audits, run on a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.audits import prices, reconciliation, retries, uploads
-from orderlake.sources.snapshot import load_table, load_tables
+from orderlake.audits import files, prices, reconciliation, retries, spellings, statuses, uploads
+from orderlake.sources.lake import Location, load_table, load_tables
 
 
-def conflicting_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_retries(spark: SparkSession, lake: Location) -> DataFrame:
     """Orders whose copies disagree: the cases where deduplication loses information."""
-    return retries.conflicting_copies(load_table(spark, data_dir, "raw_orders"))
+    return retries.conflicting_copies(load_table(spark, lake, "raw_orders"))
 
 
-def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_uploads(spark: SparkSession, lake: Location) -> DataFrame:
     """How much of each upload was sent before, and the original of each wholly retried file."""
-    return retries.resent_uploads(load_table(spark, data_dir, "raw_orders"))
+    return retries.resent_uploads(load_table(spark, lake, "raw_orders"))
 
 
-def retry_upload_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_upload_groups(spark: SparkSession, lake: Location) -> DataFrame:
     """Uploads chained together by re-sent records, so that an incident can be replayed whole."""
-    return retries.retry_groups(load_table(spark, data_dir, "raw_orders"))
+    return retries.retry_groups(load_table(spark, lake, "raw_orders"))
 
 
-def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_history(spark: SparkSession, lake: Location) -> DataFrame:
     """The status versions of each order with their periods, which deduplication discards."""
-    return retries.status_history(load_table(spark, data_dir, "raw_orders"))
+    return statuses.status_history(load_table(spark, lake, "raw_orders"))
 
 
-def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(spark: SparkSession, lake: Location) -> DataFrame:
+    """How often and how fast orders change status, which tells how stale a first upload gets."""
+    return statuses.status_transitions(load_table(spark, lake, "raw_orders"))
+
+
+def double_submitted_orders(spark: SparkSession, lake: Location) -> DataFrame:
     """Purchases submitted again within five minutes under a new order id."""
-    return retries.double_submissions(load_table(spark, data_dir, "curated_orders"))
+    return retries.double_submissions(load_table(spark, lake, "curated_orders"))
 
 
-def reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def reference_integrity(spark: SparkSession, lake: Location) -> DataFrame:
     """Each upload folder's stores and products, checked against the master lists."""
-    tables = load_tables(spark, data_dir, "raw_orders", "stores", "products")
+    tables = load_tables(spark, lake, "raw_orders", "stores", "products")
     return uploads.master_data_faults(*tables)
 
 
-def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_format_census(spark: SparkSession, lake: Location) -> DataFrame:
     """The date formats that each store sends, with its unparsed and ambiguous dates."""
-    return uploads.date_styles(load_table(spark, data_dir, "raw_orders"))
+    return uploads.date_styles(load_table(spark, lake, "raw_orders"))
 
 
-def currency_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def currency_mapping_audit(spark: SparkSession, lake: Location) -> DataFrame:
     """What every currency spelling is cleaned to, exposing malformed and foreign codes."""
-    return uploads.currency_mappings(*load_tables(spark, data_dir, "raw_orders", "stores"))
+    return uploads.currency_mappings(*load_tables(spark, lake, "raw_orders", "stores"))
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, lake: Location) -> DataFrame:
     """How late each region uploads its orders, and how many reopen an earlier month."""
-    return uploads.late_arrivals(load_table(spark, data_dir, "curated_orders"))
+    return uploads.late_arrivals(load_table(spark, lake, "curated_orders"))
 
 
-def store_upload_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_upload_gaps(spark: SparkSession, lake: Location) -> DataFrame:
     """The days on which a store sent nothing, which the check for empty input cannot see."""
-    return uploads.silent_spells(*load_tables(spark, data_dir, "raw_orders", "stores"))
+    return uploads.silent_spells(*load_tables(spark, lake, "raw_orders", "stores"))
 
 
-def reconcile_raw_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_raw_curated(spark: SparkSession, lake: Location) -> DataFrame:
     """Whether each order is not yet loaded, only stored, stored alike or stored differently."""
-    return reconciliation.reconcile(*load_tables(spark, data_dir, "raw_orders", "curated_orders"))
+    return reconciliation.reconcile(*load_tables(spark, lake, "raw_orders", "curated_orders"))
 
 
-def overwrite_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def overwrite_loss_audit(spark: SparkSession, lake: Location) -> DataFrame:
     """A dry run of a backfill: published rows it would destroy and keys it would store twice."""
-    tables = load_tables(spark, data_dir, "raw_orders", "curated_orders")
+    tables = load_tables(spark, lake, "raw_orders", "curated_orders")
     return reconciliation.overwrite_losses(*tables)
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, lake: Location) -> DataFrame:
     """Zero, negative and wildly unusual prices, which pass cleaning and the checks unflagged."""
-    return prices.outliers(load_table(spark, data_dir, "curated_orders"))
+    return prices.outliers(load_table(spark, lake, "curated_orders"))
 
 
-def fill_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing_prices(spark: SparkSession, lake: Location) -> DataFrame:
     """For each order without a price, the last known one of its product, region and currency."""
-    return prices.last_known_prices(load_table(spark, data_dir, "curated_orders"))
+    return prices.last_known_prices(load_table(spark, lake, "curated_orders"))
 
 
-def fill_currency_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_currency_from_store(spark: SparkSession, lake: Location) -> DataFrame:
     """The store's home currency for orders whose own is missing or malformed."""
-    return prices.currencies_from_stores(*load_tables(spark, data_dir, "curated_orders", "stores"))
+    return prices.currencies_from_stores(*load_tables(spark, lake, "curated_orders", "stores"))
+
+
+def misspelled_order_ids(spark: SparkSession, lake: Location) -> DataFrame:
+    """Order ids in another case, padded or without hyphens, which slip past deduplication."""
+    return spellings.misspelled_ids(*load_tables(spark, lake, "raw_orders", "curated_orders"))
+
+
+def recover_price_texts(spark: SparkSession, lake: Location) -> DataFrame:
+    """The numbers behind prices such as 12,5 or $9.50, which cleaning flags as missing."""
+    return spellings.readable_prices(load_table(spark, lake, "raw_orders"))
+
+
+def rewritten_file_changes(spark: SparkSession, lake: Location) -> DataFrame:
+    """The orders that each rewrite of an upload added, dropped, changed and kept."""
+    return files.rewrite_changes(*load_tables(spark, lake, "raw_orders", "raw_files"))
+
+
+def bookmark_audit(spark: SparkSession, lake: Location) -> DataFrame:
+    """Whether each bookmarked file is still as it was read, was rewritten since, or is gone."""
+    return files.bookmark_states(*load_tables(spark, lake, "file_ledger", "raw_files"))

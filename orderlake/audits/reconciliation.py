@@ -6,22 +6,32 @@ from pyspark.sql import functions as F
 from orderlake.functions.values import record_digest, total
 from orderlake.operators.cleaning import clean
 from orderlake.operators.joins import lookup
-from orderlake.schemas import CURATED_PARTITIONS
+from orderlake.operators.skew import HOT_KEY_ROWS, per_key
+from orderlake.schemas import CURATED_PARTITIONS, ORDER_KEY
 from orderlake.sources.scratch import materialize
 
 RECONCILED_COLUMNS = ("customer_id", "product_id", "quantity", "order_date", "status", "region")
 
 
-def reconcile(raw: DataFrame, stored: DataFrame) -> DataFrame:
+def reconcile(raw: DataFrame, stored: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per order id: ``raw_only``, ``stored_only``, or whether both sides hold the same versions.
 
     The two sides are counted in one union rather than joined, so repeats never multiply.
     """
 
-    def versions(rows: DataFrame, is_raw: bool) -> DataFrame:
+    def digests(rows: DataFrame, is_raw: bool) -> DataFrame:
         digest = record_digest(RECONCILED_COLUMNS).alias("digest")
-        return rows.select("order_id", digest, F.lit(is_raw).alias("is_raw"))
+        keyed = rows.where(F.col("order_id").isNotNull())
+        return keyed.select("order_id", digest, F.lit(is_raw).alias("is_raw"))
 
+    both_sides = digests(raw, is_raw=True).unionByName(digests(stored, is_raw=False))
+    return per_key(both_sides, ORDER_KEY, _verdicts, hot_key_rows=hot_key_rows)
+
+
+def _verdicts(both_sides: DataFrame) -> DataFrame:
+    versions = both_sides.groupBy("order_id", "digest").agg(
+        F.expr("count_if(is_raw) AS raw_copies"), F.expr("count_if(NOT is_raw) AS stored_copies")
+    )
     raw_rows, stored_rows = F.sum("raw_copies"), F.sum("stored_copies")
     verdict = (
         F.when(stored_rows == 0, "raw_only")
@@ -29,14 +39,8 @@ def reconcile(raw: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.min(F.least("raw_copies", "stored_copies")) > 0, "same")
         .otherwise("differs")
     )
-    return (
-        versions(raw, is_raw=True)
-        .unionByName(versions(stored, is_raw=False))
-        .where(F.col("order_id").isNotNull())
-        .groupBy("order_id", "digest")
-        .agg(F.expr("count_if(is_raw) AS raw_copies"), F.expr("count_if(NOT is_raw) AS stored_copies"))
-        .groupBy("order_id")
-        .agg(raw_rows.alias("raw_rows"), stored_rows.alias("stored_rows"), verdict.alias("verdict"))
+    return versions.groupBy("order_id").agg(
+        raw_rows.alias("raw_rows"), stored_rows.alias("stored_rows"), verdict.alias("verdict")
     )
 
 
@@ -50,8 +54,8 @@ def overwrite_losses(raw: DataFrame, stored: DataFrame) -> DataFrame:
     place = F.when(F.col("batch_rows").isNotNull(), partition).alias("stored_in")
     holdings = lookup(stored, replaced, CURATED_PARTITIONS).groupBy("order_id", place).count()
     fates = holdings.join(batch.select("order_id", partition.alias("lands_in")), "order_id", "left")
-    effects = fates.withColumn("place", F.coalesce("stored_in", "lands_in")).where("place IS NOT NULL")
-    per_holding = effects.selectExpr(
+    effects = fates.withColumn("place", F.coalesce("stored_in", "lands_in"))
+    per_holding = effects.where("place IS NOT NULL").selectExpr(
         "place.*",
         "if(stored_in IS NOT NULL, count, 0) AS stored_rows",
         "if(lands_in IS NULL, count, 0) AS lost_rows",

@@ -7,7 +7,8 @@ from orderlake.functions.dates import epoch_micros, hour_number
 from orderlake.functions.values import record_digest
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import lookup
-from orderlake.operators.timeline import HOT_KEY_ROWS, Timeline
+from orderlake.operators.skew import HOT_KEY_ROWS, per_key
+from orderlake.operators.timeline import Timeline
 from orderlake.schemas import ORDER_FIELDS, ORDER_KEY
 from orderlake.sources.scratch import materialize
 
@@ -16,9 +17,13 @@ PURCHASE = ("customer_id", "store_id", "product_id", "quantity")
 _MICROS_PER_SECOND = 1_000_000
 
 
-def conflicting_copies(raw: DataFrame) -> DataFrame:
+def conflicting_copies(raw: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Orders whose copies disagree, and the columns in which they do."""
     keyed = raw.where(F.col("order_id").isNotNull())
+    return per_key(keyed, ORDER_KEY, _conflicts, hot_key_rows=hot_key_rows)
+
+
+def _conflicts(keyed: DataFrame) -> DataFrame:
     versions = keyed.groupBy("order_id", *COMPARED_COLUMNS).agg(
         F.count("*").alias("copies"),
         F.min("uploaded_at").alias("first_at"),
@@ -48,14 +53,14 @@ def resent_uploads(raw: DataFrame) -> DataFrame:
     """How many of each upload's records were sent before, and which upload it repeats in full.
 
     Uploads are never compared in pairs. Each record is credited to the first upload that held it,
-    and uploads with the same records meet through an order-independent 256-bit signature.
+    and uploads with the same records meet through the exclusive or of their digests.
     """
     records = materialize(
         raw.groupBy("upload_id", record_digest(ORDER_FIELDS).alias("digest")).agg(
             F.count("*").alias("copies"), F.min("uploaded_at").alias("sent_at")
         )
     )
-    signature = {f"part_{n}": F.bit_xor(F.xxhash64(F.lit(n), "digest")) for n in range(4)}
+    signature = {half: F.bit_xor(f"digest.{half}") for half in ("high", "low")}
     uploads = materialize(
         records.groupBy("upload_id").agg(
             F.sum("copies").alias("row_count"),
@@ -112,46 +117,25 @@ def retry_groups(raw: DataFrame) -> DataFrame:
     return lookup(uploads, groups, ["component"]).drop("component", "started_at")
 
 
-def status_history(raw: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Each order's statuses as numbered versions that are valid from one upload to the next."""
-    status, at = F.col("status"), F.col("uploaded_at")
-    seen = raw.where(F.col("order_id").isNotNull() & status.isNotNull())
-    timeline = Timeline.fit(seen, ORDER_KEY, ["uploaded_at"], hour_number(at), hot_key_rows)
-
-    observations = seen.groupBy("order_id", at).agg(F.min(status).alias("status"))
-    observations = timeline.previous(observations, "status_before", status)
-    changed = ~status.eqNullSafe(F.col("status_before"))
-    versions = (
-        timeline.running_total(observations, "version_no", changed.cast("bigint"))
-        .groupBy("order_id", "version_no", status)
-        .agg(F.min(at).alias("uploaded_at"), F.count("*").alias("observation_count"))
-    )
-    return timeline.following(versions, "valid_to", at).selectExpr(
-        "order_id",
-        "version_no",
-        "status",
-        "uploaded_at AS valid_from",
-        "valid_to",
-        "valid_to IS NULL AS is_current",
-        "observation_count",
-    )
-
-
 def double_submissions(
     orders: DataFrame, within_seconds: int = 300, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Purchases that directly follow an identical one, under another id, within a short time."""
     time = F.col("order_date_parsed")
-    rows = orders.select("order_id", *PURCHASE, time).dropna()
     # Dates sent without a time pile up at midnight, so that instant is cut further by id.
     midnight = time == F.to_date(time).cast("timestamp_ntz")
-    segment = F.struct(hour_number(time), ~midnight, F.when(midnight, F.substring("order_id", 1, 2)))
-    timeline = Timeline.fit(rows, PURCHASE, ["order_date_parsed", "order_id"], segment, hot_key_rows)
+    id_range = F.when(midnight, F.substring("order_id", 1, 2))
+    segment = F.struct(hour_number(time), ~midnight, id_range)
 
-    linked = timeline.previous(rows.distinct(), "before", F.struct("order_id", time))
+    def link(purchases: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.previous(purchases.distinct(), "before", F.struct("order_id", time))
+
+    rows = orders.select("order_id", *PURCHASE, time).dropna()
+    timeline = Timeline(PURCHASE, ["order_date_parsed", "order_id"], segment)
     gap = epoch_micros(time) - epoch_micros(F.col("before.order_date_parsed"))
     return (
-        linked.withColumn("gap", gap)
+        timeline.apply(rows, link, hot_key_rows)
+        .withColumn("gap", gap)
         .where(f"before.order_id <> order_id AND gap <= {within_seconds * _MICROS_PER_SECOND}")
         .selectExpr(
             *rows.columns,

@@ -36,13 +36,12 @@ def date_styles(raw: DataFrame) -> DataFrame:
     """The date formats each store sends, and the dates whose day and month could be swapped."""
     text = F.col("order_date")
     style = F.try_element_at(F.lit(list(DATE_STYLES)), first_matching_format(text))
+    failure = F.when(text.isNull(), "missing").otherwise("unparsed")
     # Both short styles start with two two-digit numbers, one of which is the month.
     first, second = F.substring(text, 1, 2), F.substring(text, 4, 2)
     swappable = (F.greatest(first, second) <= "12") & (first != second)
     counts = (
-        raw.withColumn(
-            "date_style", F.when(text.isNull(), "missing").otherwise(F.nvl(style, F.lit("unparsed")))
-        )
+        raw.withColumn("date_style", F.coalesce(style, failure))
         .groupBy("store_id", "date_style")
         .agg(
             F.count("*").alias("row_count"),
@@ -75,7 +74,8 @@ def currency_mappings(raw: DataFrame, stores: DataFrame) -> DataFrame:
 
 def late_arrivals(orders: DataFrame) -> DataFrame:
     """How long after the order each region uploads it, and how often that reopens a past month."""
-    days = orders.groupBy("region", "date", F.to_date("order_date_parsed").alias("order_day")).count()
+    order_day = F.to_date("order_date_parsed").alias("order_day")
+    days = orders.groupBy("region", "date", order_day).count()
     lag = F.datediff("upload_day", "order_day")
     band = F.when(lag.isNull(), "unknown")
     for name, most_days in LAG_BANDS.items():

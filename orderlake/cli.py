@@ -13,6 +13,31 @@ from orderlake.session import job_session
 
 log = logging.getLogger(__name__)
 
+OPTION_HELP = {
+    "checkpoint": "folder in which the stream keeps its progress and state",
+    "database": "catalog database of the tables raw and orders",
+    "date_formats": "Spark datetime patterns for order dates, in the order to try them",
+    "job_name": "name under which the job bookmarks the files it has processed",
+    "max_rows_per_file": "most rows that a compacted file may hold",
+    "name": "name of the query, as the job 'queries' lists it",
+    "notice_folder": "folder that gets each warning and failure notice as a JSON file",
+    "orders_path": "folder of the table with each order's current state",
+    "output_folder": "folder under which the CSV result is saved",
+    "output_path": "folder that receives the output as Parquet",
+    "quarantine_path": "folder that receives unusable lines",
+    "raw_folder": "raw zone: JSON Lines under region=<region>/date=<upload day>",
+    "report_folder": "folder of the JSON quality reports",
+    "rules_path": "JSON Lines file of rules to run in place of the seven standard checks",
+    "side_path": "folder that receives the removed rows",
+    "snapshot": "folder with one <table>.parquet for each table that has no live folder",
+    "source_database": "catalog database of the table to clean",
+    "source_table": "name of the table to clean",
+    "table": "name of the table, usually raw or orders",
+    "target_path": "curated table: Parquet under region=/year=/month=",
+    "text": "the SQL statement",
+    "totals_path": "folder of the table with live daily revenue",
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job and return its exit status: 1 if it ends with one of the library's errors."""
@@ -20,8 +45,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     job, command = options.pop("job"), options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderlake").setLevel(logging.INFO)
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = spark or job_session(f"orderlake {job}")
     try:
-        command(spark or job_session(f"orderlake {job}"), **options)
+        command(**options)
     except OrderLakeError as failure:
         log.error("%s", failure)
         return 1
@@ -35,12 +62,18 @@ def _parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(command)
         job = jobs.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         job.set_defaults(command=command)
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
-            job.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=int if parameter.annotation is int else str,
-                required=parameter.default is parameter.empty,
-                default=parameter.default,
-            )
+        for parameter in inspect.signature(command).parameters.values():
+            if parameter.name != "spark":
+                _add_option(job, parameter)
     return parser
+
+
+def _add_option(job: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    job.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        help=OPTION_HELP[parameter.name],
+        type=int if parameter.annotation is int else str,
+        nargs="+" if parameter.annotation == Sequence[str] else None,
+        required=parameter.default is parameter.empty,
+        default=parameter.default,
+    )

@@ -1,44 +1,50 @@
-"""The jobs that the command line offers. Each parameter after ``spark`` is an option."""
+"""The jobs that the command line offers. Each parameter but ``spark`` is an option."""
 
 import inspect
 import logging
-from collections.abc import Callable
-from importlib import import_module
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from orderlake import notices, registry
+from orderlake.functions.dates import ORDER_DATE_FORMATS
 from orderlake.plans import maintenance, merges, quarantine
 from orderlake.plans.cleaning_job import run_cleaning_job
 from orderlake.plans.gated_load import GatedLoad
 from orderlake.plans.quality_job import run_quality_job
-from orderlake.quality.checks import ORDER_CHECKS
+from orderlake.quality.checks import ORDER_CHECKS, Check
 from orderlake.quality.rules import checks_from_table
 from orderlake.schemas import QUALITY_RULES
 from orderlake.sources import catalog, serving
+from orderlake.sources.lake import Lake
 from orderlake.sources.raw_zone import RawZone, as_uploads
 from orderlake.sources.table import PartitionedTable
 from orderlake.streaming import alerts, current_state, dedup, routing
 
 log = logging.getLogger(__name__)
 
-_QUERY_PACKAGES = (
-    "operators",
-    "sources",
-    "quality",
-    "plans",
-    "audits",
-    "analytics",
-    "streaming",
-    "sketches",
-    "models",
-)
-
 
 def daily_load(
-    spark: SparkSession, raw_folder: str, target_path: str, report_folder: str, database: str
+    spark: SparkSession,
+    raw_folder: str,
+    target_path: str,
+    report_folder: str,
+    database: str,
+    rules_path: str | None = None,
+    notice_folder: str | None = None,
+    date_formats: Sequence[str] = ORDER_DATE_FORMATS,
 ) -> None:
     """Catalog, clean and check new uploads, and publish them if the critical checks pass."""
-    result = GatedLoad(spark, target_path, report_folder, database).run_daily(raw_folder)
+    load = GatedLoad(
+        spark,
+        target_path,
+        report_folder,
+        database,
+        checks=_checks(spark, rules_path),
+        date_formats=date_formats,
+        notify=_notifier(spark, notice_folder),
+    )
+    result = load.run_daily(raw_folder)
     log.info("Published %d new orders; see %s", result.staged_rows, result.report.path)
 
 
@@ -49,21 +55,23 @@ def clean(
     source_table: str,
     target_path: str,
     raw_folder: str | None = None,
+    date_formats: Sequence[str] = ORDER_DATE_FORMATS,
 ) -> None:
     """Clean the records of a catalog table that this job hasn't taken yet, without a gate."""
     _register(spark, source_database, raw_folder, None)
-    run_cleaning_job(spark, job_name, source_database, source_table, target_path)
+    run_cleaning_job(spark, job_name, source_database, source_table, target_path, date_formats)
 
 
 def check(
-    spark: SparkSession, target_path: str, report_folder: str, rules_path: str | None = None
+    spark: SparkSession,
+    target_path: str,
+    report_folder: str,
+    rules_path: str | None = None,
+    notice_folder: str | None = None,
 ) -> None:
-    """Run the seven checks, or a JSON Lines file of rules, and fail on critical results."""
-    checks = ORDER_CHECKS
-    if rules_path:
-        rules = spark.read.schema(QUALITY_RULES).json(rules_path, mode="FAILFAST")
-        checks = checks_from_table(rules)
-    run_quality_job(spark, target_path, report_folder, checks)
+    """Run the seven checks, or a file of rules, on a curated table; fail on critical results."""
+    checks, notify = _checks(spark, rules_path), _notifier(spark, notice_folder)
+    run_quality_job(spark, target_path, report_folder, checks, notify)
 
 
 def ingest(spark: SparkSession, raw_folder: str, target_path: str, quarantine_path: str) -> None:
@@ -124,9 +132,13 @@ def repair_keys(spark: SparkSession, target_path: str, side_path: str) -> None:
     maintenance.repair_keys(PartitionedTable(spark, target_path).require_files(), side_path)
 
 
-def reparse_dates(spark: SparkSession, target_path: str) -> None:
+def reparse_dates(
+    spark: SparkSession,
+    target_path: str,
+    date_formats: Sequence[str] = maintenance.RECOVERY_FORMATS,
+) -> None:
     """Try further formats on unparsed order dates and move recovered rows into their months."""
-    maintenance.reparse_dates(PartitionedTable(spark, target_path).require_files())
+    maintenance.reparse_dates(PartitionedTable(spark, target_path).require_files(), date_formats)
 
 
 def compact(
@@ -147,12 +159,9 @@ def stream_dedup(spark: SparkSession, raw_folder: str, output_path: str, checkpo
     dedup.dedup_stream(RawZone(spark, raw_folder).stream(), output_path, checkpoint)
 
 
-def stream_route(
-    spark: SparkSession, raw_folder: str, accepted_path: str, dead_letter_path: str, checkpoint: str
-) -> None:
-    """Drain new lines into accepted records and dead letters."""
-    lines = RawZone(spark, raw_folder).stream_lines()
-    routing.route_stream(lines, accepted_path, dead_letter_path, checkpoint)
+def stream_route(spark: SparkSession, raw_folder: str, output_path: str, checkpoint: str) -> None:
+    """Drain new lines into a folder of accepted records and one of dead letters."""
+    routing.route_stream(RawZone(spark, raw_folder).stream_lines(), output_path, checkpoint)
 
 
 def stream_state(
@@ -170,28 +179,41 @@ def stream_state(
         current_state.upsert_stream(uploads, orders_path, checkpoint)
 
 
-def stream_monitor(spark: SparkSession, raw_folder: str, results_path: str, checkpoint: str) -> None:
+def stream_monitor(spark: SparkSession, raw_folder: str, output_path: str, checkpoint: str) -> None:
     """Drain new uploads into hourly fault counts and alert levels per region."""
-    alerts.monitor_stream(RawZone(spark, raw_folder).stream(), results_path, checkpoint)
+    alerts.monitor_stream(RawZone(spark, raw_folder).stream(), output_path, checkpoint)
 
 
-def stream_overdue(spark: SparkSession, raw_folder: str, alerts_path: str, checkpoint: str) -> None:
+def stream_overdue(spark: SparkSession, raw_folder: str, output_path: str, checkpoint: str) -> None:
     """Drain new uploads and alert on orders that stay pending for more than 72 hours."""
-    alerts.overdue_stream(RawZone(spark, raw_folder).stream(), alerts_path, checkpoint)
+    alerts.overdue_stream(RawZone(spark, raw_folder).stream(), output_path, checkpoint)
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> None:
-    """Run a report, audit or model on a snapshot; show its first rows or save it as Parquet."""
-    known = snapshot_queries()
-    if name not in known:
-        raise ValueError(f"no query is named {name!r}; there are {', '.join(sorted(known))}")
-    result = known[name](spark, data_dir)
+def query(
+    spark: SparkSession,
+    name: str,
+    snapshot: str | None = None,
+    raw_folder: str | None = None,
+    target_path: str | None = None,
+    report_folder: str | None = None,
+    output_path: str | None = None,
+) -> None:
+    """Run a report, audit or model on live folders or a snapshot; show it or save it as Parquet."""
+    result = registry.find(name)(spark, Lake(snapshot, raw_folder, target_path, report_folder))
     if output_path:
         result.write.parquet(output_path)
     else:
         result.show(truncate=40)
 
 
+def queries() -> None:
+    """List the queries and what each one returns."""
+    for package in registry.PACKAGES:
+        print(f"{package}:")
+        for name, function in registry.queries(package).items():
+            print(f"  {name:<31}{inspect.getdoc(function).splitlines()[0]}")
+
+
 COMMANDS = (
     daily_load,
     clean,
@@ -213,18 +235,18 @@ COMMANDS = (
     stream_monitor,
     stream_overdue,
     query,
+    queries,
 )
 
 
-def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
-    modules = [import_module(f"orderlake.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+def _checks(spark: SparkSession, rules_path: str | None) -> Sequence[Check]:
+    if rules_path is None:
+        return ORDER_CHECKS
+    return checks_from_table(spark.read.schema(QUALITY_RULES).json(rules_path, mode="FAILFAST"))
+
+
+def _notifier(spark: SparkSession, notice_folder: str | None) -> notices.Notifier:
+    return notices.outbox(spark, notice_folder) if notice_folder else notices.log_notice
 
 
 def _register(

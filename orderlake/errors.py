@@ -35,6 +35,18 @@ class CatalogConflict(OrderLakeError):
     code = "CATALOG_CONFLICT"
 
 
+class TableNotLocated(OrderLakeError):
+    """A query needs a table for which no place was given."""
+
+    code = "TABLE_NOT_LOCATED"
+
+
+class UnknownQuery(OrderLakeError):
+    """No query has the given name."""
+
+    code = "UNKNOWN_QUERY"
+
+
 class LoadFailed(OrderLakeError):
     """A step of a multi-step load failed; says which one, with what error and why."""
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ _ISO_FIELDS = {
     "mm": (":", "00"),
     "ss": (":", "00"),
 }
+_ISO_PATTERNS = ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd")
 _FIXED_WIDTH_FIELD = re.compile(r"yyyy|yy|MM|dd|HH|hh|mm|ss|S+")
 _PATTERN_PIECE = re.compile(r"(?s)'(?P<quoted>(?:[^']|'')*)'|(?P<letter>[A-Za-z])(?P=letter)*|.")
 _ZONE_LETTERS = frozenset("VzOXxZ")
@@ -49,7 +51,8 @@ def parse_time(text: Column, pattern: str) -> Column:
     for field, (separator, default) in _ISO_FIELDS.items():
         value = F.substring(text, found[field], len(field)) if field in found else F.lit(default)
         iso += [F.lit(separator), value]
-    return F.when((F.length(text) == width) & has_shape, F.concat(*iso).try_cast("timestamp_ntz"))
+    iso_text = text if pattern in _ISO_PATTERNS else F.concat(*iso)
+    return F.when((F.length(text) == width) & has_shape, iso_text.try_cast("timestamp_ntz"))
 
 
 def parse_first(text: Column, patterns: Sequence[str] = ORDER_DATE_FORMATS) -> Column:
@@ -67,6 +70,11 @@ def first_matching_format(text: Column, patterns: Sequence[str] = ORDER_DATE_FOR
     return F.coalesce(*positions, F.lit(None).cast("int"))
 
 
+def utc_stamp() -> str:
+    """The present second in UTC, spelled so that names which hold it sort by time."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+
+
 def utc_wall_clock(instant: Column) -> Column:
     """An instant as the ``timestamp_ntz`` that a clock in UTC shows."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -1,9 +1,15 @@
-"""Expressions that look into a line of JSON without assuming a schema."""
+"""Expressions that look into a line of JSON, under the declared schema or without any."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
-from orderlake.schemas import ORDER_FIELDS
+from orderlake.schemas import FLAG, ORDER_FIELDS, ORDER_RECORD, struct_of
+
+# These two fields stay variants at first, because it matters whether they were quoted.
+_SENT_RECORD = struct_of(ORDER_RECORD, order_id=VariantType(), quantity=VariantType())
+_ENVELOPE = struct_of(record=_SENT_RECORD, complete=FLAG)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_blank(line: Column) -> Column:
@@ -11,36 +17,42 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
+def order_record(line: Column) -> Column:
+    """The declared fields of a line that is one complete JSON object, else null.
+
+    Spark stops reading after the first value and keeps what it read before an error. Inside an
+    envelope, a line that is cut off or has trailing text never lets it reach the closing mark.
+    """
+    text = F.concat(F.lit('{"record":'), line, F.lit(',"complete":true}'))
+    # As the only element of an array, the envelope is parsed once although it is used twice.
+    envelopes = F.array(F.from_json(text, _ENVELOPE, _STRICT_JSON))
+    return F.transform(envelopes, lambda sent: F.when(sent.complete, sent.record))[0]
+
+
+def order_fields(record: Column) -> list[Column]:
+    """The eleven fields of an :func:`order_record`. Only an unquoted integer is a quantity."""
+    fields = {name: record[name] for name in ORDER_FIELDS}
+    fields["order_id"] = record.order_id.try_cast("string")
+    fields["quantity"] = F.when(
+        json_kind(record.quantity) == "bigint", record.quantity.try_cast("bigint")
+    )
+    return [value.alias(name) for name, value in fields.items()]
+
+
 def json_object(line: Column) -> Column:
-    """The line as a variant if it is one complete JSON object, else null."""
-    # Spark stops reading after the first value. Inside an envelope, trailing text is an error.
+    """The line as a variant with all its fields if it is one complete JSON object, else null."""
     envelope = F.try_parse_json(F.concat(F.lit('[{"line":'), line, F.lit("}]")))
     return F.when(line.rlike(r"\A\s*\{"), F.try_variant_get(envelope, "$[0].line", "variant"))
 
 
-def json_field(record: Column, name: str) -> Column:
-    """The top-level field of exactly this name as a variant; null if the record lacks it."""
-    return F.try_variant_get(record, f"$.{name}", "variant")
-
-
 def json_kind(value: Column) -> Column:
     """One of string, bigint, double, boolean, array and struct; null for a null or absent value.
 
     ``bigint`` is an integer within 64 bits written without point or exponent, and ``double`` is
-    any other number.
+    any other number. Spark's own type names are told apart by their first three letters.
     """
     kinds = F.expr(
         "map('STR', 'string', 'BIG', 'bigint', 'DEC', 'double', 'DOU', 'double',"
         " 'BOO', 'boolean', 'ARR', 'array', 'OBJ', 'struct')"
     )
     return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
-
-
-def order_fields(record: Column) -> list[Column]:
-    """The eleven declared fields. A quantity that isn't an unquoted integer becomes null."""
-    fields = {name: F.try_variant_get(record, f"$.{name}", "string") for name in ORDER_FIELDS}
-    fields["quantity"] = F.when(
-        json_kind(json_field(record, "quantity")) == "bigint",
-        F.try_variant_get(record, "$.quantity", "bigint"),
-    )
-    return [value.alias(name) for name, value in fields.items()]

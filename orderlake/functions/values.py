@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.sql_text import quoted
+
 # A well-formed currency code. ``\z`` is used because ``$`` also matches before a line break.
 CURRENCY_CODE = r"\A[A-Z]{3}\z"
 
@@ -54,13 +56,10 @@ def revenue() -> Column:
 
 
 def record_digest(columns: Sequence[str]) -> Column:
-    """The SHA-256 of the columns: 32 bytes to shuffle and compare in place of a whole record.
+    """A 128-bit hash of the columns, to shuffle and compare in place of a whole record.
 
-    Each value is preceded by its length, so null, the empty string and separators inside values
-    all stay distinguishable.
+    Among a trillion different records, the chance that any two share a digest is about 10^-15.
+    Spark's hashes skip nulls, so which columns are null is hashed as well.
     """
-    framed = ", ".join(
-        f"coalesce(concat(octet_length(string(`{name}`)), ':', string(`{name}`)), '-')"
-        for name in columns
-    )
-    return F.unhex(F.sha2(F.expr(f"concat({framed})"), 256))
+    values = ", ".join(f"{name}, isnull({name})" for name in map(quoted, columns))
+    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")

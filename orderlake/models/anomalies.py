@@ -38,27 +38,33 @@ def store_day_scores(raw: DataFrame, history: DataFrame) -> DataFrame:
     upload_days = sent.agg(F.collect_set("date")).scalar()
     expected = past.select("store_id").distinct().withColumn("dates", upload_days)
     store_days = expected.select("store_id", F.explode("dates").alias("date"))
-    observed = _signals(store_days.join(sent, ["store_id", "date"], "full").fillna(0), ["date"])
-
-    per_store = past.groupBy("store_id").agg(*(F.sum(c).alias(c) for c in past.columns[2:]))
-    usual = _signals(per_store.withColumn("date", F.lit("all")), ["date"])
-    overall = usual.groupBy("signal").agg(F.expr("(sum(hits) + 0.5) / (sum(trials) + 1) AS prior"))
-    own = usual.selectExpr("store_id", "signal", "hits AS past_hits", "trials AS past_trials")
-    blended = f"(nvl(past_hits, 0) + {_PRIOR_ORDERS} * prior) / (nvl(past_trials, 0) + {_PRIOR_ORDERS})"
-    compared = (
-        lookup(lookup(observed, own, ["store_id", "signal"]), overall, ["signal"], "inner")
-        .where("trials > 0")
-        .withColumns({"observed": F.expr("hits / trials"), "usual": F.expr(blended)})
-    )
-    score = _deviance_root(F.col("observed"), F.col("usual"), F.col("trials")).alias("anomaly_score")
+    observed = _signals(store_days.join(sent, ["store_id", "date"], "full").fillna(0))
+
+    score = _deviance_root(F.col("observed"), F.col("usual"), F.col("trials"))
+    finding = F.struct(score.alias("anomaly_score"), "signal", "observed", "usual")
     return (
-        compared.groupBy("store_id", "date", "order_count")
-        .agg(F.max(F.struct(score, "signal", "observed", "usual")).alias("worst"))
+        _with_usual_share(observed.where("trials > 0"), past)
+        .withColumn("observed", F.col("hits") / F.col("trials"))
+        .groupBy("store_id", "date", "order_count")
+        .agg(F.max(finding).alias("worst"))
         .select("store_id", "date", "order_count", "worst.*")
         .withColumn("is_anomalous", F.col("anomaly_score") >= ANOMALY_SCORE)
     )
 
 
+def _with_usual_share(signals: DataFrame, past: DataFrame) -> DataFrame:
+    """Add ``usual``: the store's share over its whole history, blended with that of all stores."""
+    counts = ["order_count", *FAULTS, *VALUE_MIX]
+    per_store = past.groupBy("store_id").agg(*(F.sum(name).alias(name) for name in counts))
+    history = _signals(per_store.withColumn("date", F.lit("all")))
+    own = history.selectExpr("store_id", "signal", "hits AS past_hits", "trials AS past_trials")
+    prior = history.groupBy("signal").agg(F.expr("(sum(hits) + 0.5) / (sum(trials) + 1) AS prior"))
+    hits = F.zeroifnull("past_hits") + _PRIOR_ORDERS * F.col("prior")
+    trials = F.zeroifnull("past_trials") + _PRIOR_ORDERS
+    matched = lookup(lookup(signals, own, ["store_id", "signal"]), prior, ["signal"], "inner")
+    return matched.withColumn("usual", hits / trials)
+
+
 def _store_days(orders: DataFrame) -> DataFrame:
     conditions = {name: check.is_unexpected(orders.schema) for name, check in FAULTS.items()}
     conditions |= {name: F.expr(condition) for name, condition in VALUE_MIX.items()}
@@ -67,13 +73,13 @@ def _store_days(orders: DataFrame) -> DataFrame:
     return by_day.agg(F.count("*").alias("order_count"), *counts)
 
 
-def _signals(store_days: DataFrame, period: list[str]) -> DataFrame:
-    """One row per store, period and ``signal``, with its ``hits`` out of ``trials``."""
-    totals = store_days.groupBy(*period).agg(F.sum("order_count").alias("all_orders"))
+def _signals(store_days: DataFrame) -> DataFrame:
+    """One row per store, date and ``signal``, with its ``hits`` out of ``trials``."""
+    totals = store_days.groupBy("date").agg(F.sum("order_count").alias("all_orders"))
     counts = [F.col("order_count").alias(VOLUME), *FAULTS, *VALUE_MIX]
     return (
-        lookup(store_days, totals, period)
-        .unpivot(["store_id", *period, "order_count", "all_orders"], counts, "signal", "hits")
+        lookup(store_days, totals, ["date"])
+        .unpivot(["store_id", "date", "order_count", "all_orders"], counts, "signal", "hits")
         .withColumn("trials", F.expr(f"if(signal = '{VOLUME}', all_orders, order_count)"))
     )
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def daily_orders(orders: DataFrame, first_day: date, last_day: date, horizon: int = 28) -> DataFrame:
+def daily_orders(
+    orders: DataFrame, first_day: date, last_day: date, horizon: int = 28
+) -> DataFrame:
     """Learn from the days ``first_day`` to ``last_day``; forecast the next ``horizon`` days.
 
     Orders are reduced to one count per region and day first, so the fit's windows hold a calendar.
@@ -24,14 +26,15 @@ def daily_orders(orders: DataFrame, first_day: date, last_day: date, horizon: in
         .agg(F.map_from_entries(F.collect_list(F.struct(day, "count"))).alias("by_day"))
         .where(F.array_min(F.map_keys("by_day")) <= last_day)
         .withColumn("order_day", F.explode(F.sequence(F.lit(first_day), F.lit(end))))
-        .selectExpr("region", "order_day", "nvl(try_element_at(by_day, order_day), 0) AS actual_orders")
+        .select("region", day, F.zeroifnull(F.try_element_at("by_day", day)).alias("actual_orders"))
     )
 
     trains = day <= last_day
     seen, day_no = F.when(trains, F.col("actual_orders")), F.datediff(day, F.lit(first_day))
     region = Window.partitionBy("region")
     weekday = Window.partitionBy("region", F.dayofweek(day))
-    line = F.regr_intercept(seen, day_no).over(region) + F.regr_slope(seen, day_no).over(region) * day_no
+    slope = F.regr_slope(seen, day_no).over(region)
+    line = F.regr_intercept(seen, day_no).over(region) + slope * day_no
     trend = F.col("trend")
     factor = F.try_divide(F.sum(seen).over(weekday), F.sum(F.when(trains, trend)).over(weekday))
     return (

@@ -53,7 +53,8 @@ def predicted_prices(orders: DataFrame, train_before: str) -> DataFrame:
         return materialize(
             _with_effects(offers, effects)
             .withColumn("any_region", any_region)
-            .select(*OFFER, "missing_rows", "held_out_rows", F.exp(bounded).alias("predicted_price"))
+            .withColumn("predicted_price", F.exp(bounded))
+            .select(*OFFER, "missing_rows", "held_out_rows", "predicted_price")
         )
 
 

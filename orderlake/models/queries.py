@@ -14,54 +14,54 @@ from orderlake.models import (
     segments,
 )
 from orderlake.operators.cleaning import clean
-from orderlake.sources.snapshot import load_table, load_tables
+from orderlake.sources.lake import Location, load_table, load_tables
 
 
 def refund_risk_model(
-    spark: SparkSession, data_dir: str, train_before: str = "2026-07-01"
+    spark: SparkSession, lake: Location, train_before: str = "2026-07-01"
 ) -> DataFrame:
     """The refund probability of each order placed since the cut-off, learned from earlier ones."""
-    return refunds.refund_risk(load_table(spark, data_dir, "curated_orders"), train_before)
+    return refunds.refund_risk(load_table(spark, lake, "curated_orders"), train_before)
 
 
 def price_imputation_model(
-    spark: SparkSession, data_dir: str, train_before: str = "2026-08-01"
+    spark: SparkSession, lake: Location, train_before: str = "2026-08-01"
 ) -> DataFrame:
     """An estimated selling price per region, store and product, for uploads that leave it out."""
-    return prices.predicted_prices(load_table(spark, data_dir, "curated_orders"), train_before)
+    return prices.predicted_prices(load_table(spark, lake, "curated_orders"), train_before)
 
 
 def daily_order_forecast(
     spark: SparkSession,
-    data_dir: str,
+    lake: Location,
     first_day: date = date(2025, 9, 1),
     last_day: date = date(2026, 8, 13),
 ) -> DataFrame:
     """Each region's expected daily orders for four weeks, against which short loads stand out."""
-    return forecast.daily_orders(load_table(spark, data_dir, "curated_orders"), first_day, last_day)
+    return forecast.daily_orders(load_table(spark, lake, "curated_orders"), first_day, last_day)
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, today: date = date(2026, 9, 11)
+    spark: SparkSession, lake: Location, today: date = date(2026, 9, 11)
 ) -> DataFrame:
     """Five segments of customers by frequency, recency and refund behaviour."""
-    return segments.customer_segments(load_table(spark, data_dir, "curated_orders"), today)
+    return segments.customer_segments(load_table(spark, lake, "curated_orders"), today)
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, train_before: str = "2026-07-01"
+    spark: SparkSession, lake: Location, train_before: str = "2026-07-01"
 ) -> DataFrame:
     """The ten products that each customer is most likely to buy for the first time."""
-    orders, products = load_tables(spark, data_dir, "curated_orders", "products")
+    orders, products = load_tables(spark, lake, "curated_orders", "products")
     return recommendations.recommend(orders, products, train_before)
 
 
-def upload_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_anomaly_scores(spark: SparkSession, lake: Location) -> DataFrame:
     """How far each store's daily upload departs from its usual volume, dirt and value mix."""
-    return anomalies.store_day_scores(*load_tables(spark, data_dir, "raw_orders", "curated_orders"))
+    return anomalies.store_day_scores(*load_tables(spark, lake, "raw_orders", "curated_orders"))
 
 
-def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_quality_rules(spark: SparkSession, lake: Location) -> DataFrame:
     """A rule table learned from the published history, and its verdict on the cleaned uploads."""
-    history, raw = load_tables(spark, data_dir, "curated_orders", "raw_orders")
+    history, raw = load_tables(spark, lake, "curated_orders", "raw_orders")
     return rule_suggestions.try_checks(rule_suggestions.suggest_checks(history), clean(raw))

@@ -11,6 +11,8 @@ from orderlake.sources.scratch import materialize
 
 # A rule needs repeated evidence that lies this many standard deviations above chance.
 _SIGNIFICANCE = 2.0
+# With enough orders the faintest link is significant, so a rule must also be this reliable.
+_MIN_CONFIDENCE = 0.005
 # Counted into every confidence as purchases that led nowhere, which weakens thinly founded rules.
 _DOUBT = 10
 _POPULARITY_WEIGHT = 0.5
@@ -36,15 +38,9 @@ def recommend(
     )
     offers = materialize(_offers(owned, materialize(_by_popularity(owned, listed))))
 
-    cues = F.expr(
-        "concat(transform(basket, bought -> struct(bought AS source, bigint(NULL) AS place)),"
-        f" transform(sequence(1L, size(basket) + {limit}), n -> struct(NULL AS source, n AS place)))"
-    )
-    baskets = owned.groupBy("customer_id").agg(F.collect_list("product_id").alias("basket"))
-    cued = baskets.select("customer_id", F.inline(cues))
     score = F.coalesce(F.sum("confidence"), F.lit(0.0)) + _POPULARITY_WEIGHT * F.max("popularity")
     candidates = (
-        lookup(cued, offers, ["source", "place"], "inner")
+        lookup(_cues(owned, limit), offers, ["source", "place"], "inner")
         .groupBy("customer_id", "product_id")
         .agg(F.round(score, 12).alias("score"), F.expr("count_if(source = product_id) AS owned"))
         .where("owned = 0")
@@ -58,7 +54,7 @@ def recommend(
 def purchase_rules(owned: DataFrame) -> DataFrame:
     """Each ``source`` and ``product_id`` that customers buy in a row more often than by chance."""
     in_turn = Window.partitionBy("customer_id").orderBy("first_at", "product_id")
-    steps = owned.select(F.col("product_id").alias("a"), F.lead("product_id").over(in_turn).alias("b"))
+    steps = owned.select("product_id", F.lead("product_id").over(in_turn)).toDF("a", "b")
     together = materialize(
         steps.dropna()
         .selectExpr("stack(2, a, b, b, a) AS (source, product_id)")
@@ -73,6 +69,7 @@ def purchase_rules(owned: DataFrame) -> DataFrame:
         together.withColumns({"leaving": leaving, "arriving": arriving})
         .where((seen > 1) & (seen > chance + _SIGNIFICANCE * F.sqrt(chance)))
         .select("source", "product_id", (seen / (F.col("leaving") + _DOUBT)).alias("confidence"))
+        .where(F.col("confidence") >= _MIN_CONFIDENCE)
     )
 
 
@@ -80,13 +77,23 @@ def _by_popularity(owned: DataFrame, listed: DataFrame) -> DataFrame:
     """Every listed product with its share of first purchases and its ``place``, from 1, by that."""
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     counted = listed.join(buyers, "product_id", "left").fillna({"buyers": 0})
-    whole = {"catalog": F.lit(0)}
-    ranking = Timeline.fit(
-        listed.withColumns(whole), ["catalog"], ["fewer", "product_id"], F.col("fewer")
-    )
-    ordered = counted.withColumns({**whole, "fewer": -F.col("buyers")})
-    popularity = F.try_divide("buyers", owned.agg(F.count("*")).scalar()).alias("popularity")
-    return ranking.running_total(ordered, "place", F.lit(1)).select("product_id", "place", popularity)
+    ordered = counted.withColumns({"catalog": F.lit(0), "fewer": -F.col("buyers")})
+    ranking = Timeline(["catalog"], ["fewer", "product_id"], segment=F.col("fewer"))
+    placed = ranking.running_total(ordered, "place", F.lit(1))
+    popularity = F.try_divide("buyers", owned.agg(F.count("*")).scalar())
+    return placed.select("product_id", "place", popularity.alias("popularity"))
+
+
+def _cues(owned: DataFrame, limit: int) -> DataFrame:
+    """Per customer, each purchase as a ``source`` and each ``place`` in the charts worth a look.
+
+    Both kinds come out of one aggregation, so a customer's candidates are scored where they arise.
+    """
+    purchases = "transform(basket, bought -> struct(bought AS source, bigint(NULL) AS place))"
+    chart = f"sequence(1L, size(basket) + {limit})"
+    places = f"transform({chart}, place -> struct(string(NULL) AS source, place AS place))"
+    baskets = owned.groupBy("customer_id").agg(F.collect_list("product_id").alias("basket"))
+    return baskets.selectExpr("customer_id", f"inline(concat({purchases}, {places}))")
 
 
 def _offers(owned: DataFrame, catalog: DataFrame) -> DataFrame:

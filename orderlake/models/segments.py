@@ -14,19 +14,22 @@ MAX_RECENCY_DAYS = 365
 _RESTARTS = 3
 
 
-def customer_segments(orders: DataFrame, today: date, segments: int = 5, seed: int = 0) -> DataFrame:
+def customer_segments(
+    orders: DataFrame, today: date, segments: int = 5, seed: int = 0
+) -> DataFrame:
     """Each customer's profile and segment, from the best of a few seeded fits.
 
     Customers with equal profiles become one weighted point, so the iterations run over distinct
     profiles, which are far fewer.
     """
     days_since = F.datediff(F.lit(today), F.to_date(F.max("order_date_parsed")))
+    recency = F.least(F.greatest(days_since, F.lit(0)), F.lit(MAX_RECENCY_DAYS))
     customers = materialize(
         orders.dropna(subset=["customer_id", "order_date_parsed"])
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("order_count"),
-            F.least(F.greatest(days_since, F.lit(0)), F.lit(MAX_RECENCY_DAYS)).alias("recency_days"),
+            recency.alias("recency_days"),
             (F.count_if(F.col("status") == "refunded") / F.count("*")).alias("refund_share"),
         )
     )
@@ -35,14 +38,16 @@ def customer_segments(orders: DataFrame, today: date, segments: int = 5, seed: i
     features = _standardized(customers).alias("features")
     with Scratch(orders.sparkSession) as scratch:
         points = scratch.save(customers.groupBy(*PROFILE).count().select(features, "count"))
-        learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01)
+        learner = KMeans(
+            k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01
+        )
         fits = [learner.setSeed(seed + attempt).fit(points) for attempt in range(_RESTARTS)]
         best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(customers.select("*", features)).drop("features")
 
 
 def _standardized(customers: DataFrame) -> Column:
-    """The profile as a vector with mean 0 and variance 1 in each feature, or 0 if it is constant."""
+    """The profile as a vector of features with mean 0 and variance 1; a constant one is 0."""
     features = [F.log("order_count"), F.col("recency_days"), F.col("refund_share")]
     moments = customers.agg(
         *(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in features)

@@ -1,8 +1,15 @@
 """Delivery of warning and failure notices through a channel of the caller's choice."""
 
+import json
 import logging
+import uuid
 from collections.abc import Callable
 
+from pyspark.sql import SparkSession
+
+from orderlake.functions.dates import utc_stamp
+from orderlake.sources.filesystem import FileSystem
+
 log = logging.getLogger(__name__)
 
 Notifier = Callable[[str, str], None]
@@ -13,6 +20,18 @@ def log_notice(subject: str, message: str) -> None:
     log.warning("%s\n%s", subject, message)
 
 
+def outbox(spark: SparkSession, folder: str) -> Notifier:
+    """A channel that also leaves each notice as a JSON file, for a mailer or pager to pick up."""
+
+    def write_notice(subject: str, message: str) -> None:
+        log_notice(subject, message)
+        path = f"{folder}/notice_{utc_stamp()}_{uuid.uuid4().hex}.json"
+        document = json.dumps({"subject": subject, "message": message})
+        FileSystem(spark, folder).create_text(path, document + "\n")
+
+    return write_notice
+
+
 def send(notify: Notifier, subject: str, message: str) -> None:
     """Deliver a notice; a broken channel is logged and never changes the outcome of a job."""
     try:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.values import record_digest, total
 from orderlake.operators.ranking import first_per_group
+from orderlake.operators.skew import HOT_KEY_ROWS, per_key
 from orderlake.schemas import ORDER_FIELDS, ORDER_KEY, RAW_COLUMNS, RAW_PARTITIONS
 
 
@@ -15,10 +16,11 @@ def deduplicate(
 ) -> DataFrame:
     """Keep one whole row per key: the first by ``prefer``, or any if there is no preference.
 
-    Keys compare exactly and all null keys count as one. Either way each map task forwards a single
-    row per key, so a placeholder id shared by millions of rows costs no more than any other.
+    Keys compare exactly and all null keys count as one. Each map task forwards a single row per
+    key, so a placeholder id shared by millions of rows costs no more than any other. For rows of
+    text this is also faster than ``dropDuplicates``, which aggregates every column separately.
     """
-    return first_per_group(rows, keys, prefer) if prefer else rows.dropDuplicates(list(keys))
+    return first_per_group(rows, keys, prefer or keys)
 
 
 def first_uploads(raw: DataFrame, keys: Sequence[str] = ORDER_KEY) -> DataFrame:
@@ -37,21 +39,28 @@ def latest_uploads(raw: DataFrame) -> DataFrame:
     return deduplicate(keyed, ORDER_KEY, [F.desc("uploaded_at"), *_by_raw_values(raw, ORDER_KEY)])
 
 
-def duplicate_counts(raw: DataFrame, by: Sequence[str] = RAW_PARTITIONS) -> DataFrame:
+def duplicate_counts(
+    raw: DataFrame, by: Sequence[str] = RAW_PARTITIONS, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """What deduplication removes in each group on its own, and in a total row with null groups.
 
     ``exact_repeats`` are the removed rows that equal another row in all eleven order fields; the
     rest of ``duplicates_removed`` differ from the copy that stays.
     """
-    record = ["order_id", "digest"]
-    records = (
-        raw.withColumn("digest", record_digest(ORDER_FIELDS))
-        .groupingSets([[*by, *record], record], *by, *record)
-        .agg(F.count("*").alias("copies"), (F.grouping_id() > 0).alias("overall"))
-    )
-    orders = records.groupBy("overall", *by, "order_id").agg(
-        F.sum("copies").alias("copies"), F.count("*").alias("versions")
-    )
+
+    def count_versions(records: DataFrame) -> DataFrame:
+        # Unlike grouping sets, explode keeps the records partitioned by order.
+        return (
+            records.withColumn("overall", F.explode(F.lit([False, True])))
+            .withColumns({name: F.when(~F.col("overall"), F.col(name)) for name in by})
+            .groupBy("overall", *by, "order_id", "digest")
+            .count()
+            .groupBy("overall", *by, "order_id")
+            .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
+        )
+
+    digests = raw.select("order_id", *by, record_digest(ORDER_FIELDS).alias("digest"))
+    orders = per_key(digests, ORDER_KEY, count_versions, hot_key_rows=hot_key_rows)
     empty_total = raw.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("overall"))
     return (
         orders.unionByName(empty_total, allowMissingColumns=True)

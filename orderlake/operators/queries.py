@@ -1,4 +1,4 @@
-"""Cleaning and deduplication applied to a snapshot's raw table."""
+"""Cleaning and deduplication applied to a lake's raw table."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import first_matching_format
 from orderlake.operators import cleaning, dedup
 from orderlake.schemas import CURATED_COLUMNS, ORDER_KEY, RAW_COLUMNS
-from orderlake.sources.snapshot import load_table
+from orderlake.sources.lake import Location, load_table
 
 # Reads a date with slashes month first where that is possible, and accepts plain days.
 MONTH_FIRST_FORMATS = (
@@ -21,21 +21,21 @@ MONTH_FIRST_FORMATS = (
 )
 
 
-def dedup_by_key(spark: SparkSession, data_dir: str, keys: Sequence[str] = ORDER_KEY) -> DataFrame:
+def dedup_by_key(spark: SparkSession, lake: Location, keys: Sequence[str] = ORDER_KEY) -> DataFrame:
     """One whole raw row per key, with no preference among copies."""
-    return dedup.deduplicate(load_table(spark, data_dir, "raw_orders").select(*RAW_COLUMNS), keys)
+    return dedup.deduplicate(load_table(spark, lake, "raw_orders").select(*RAW_COLUMNS), keys)
 
 
-def dedup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_stats(spark: SparkSession, lake: Location) -> DataFrame:
     """Rows before, after and removed by deduplication, per upload folder and overall."""
-    return dedup.duplicate_counts(load_table(spark, data_dir, "raw_orders"))
+    return dedup.duplicate_counts(load_table(spark, lake, "raw_orders"))
 
 
 def parse_dates_custom_formats(
-    spark: SparkSession, data_dir: str, formats: Sequence[str] = MONTH_FIRST_FORMATS
+    spark: SparkSession, lake: Location, formats: Sequence[str] = MONTH_FIRST_FORMATS
 ) -> DataFrame:
     """Every order date under the caller's own formats, with the number of the one that fits."""
-    return cleaning.with_order_time(load_table(spark, data_dir, "raw_orders"), formats).select(
+    return cleaning.with_order_time(load_table(spark, lake, "raw_orders"), formats).select(
         "order_id",
         "upload_id",
         "order_date",
@@ -45,39 +45,40 @@ def parse_dates_custom_formats(
     )
 
 
-def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_timestamps(spark: SparkSession, lake: Location) -> DataFrame:
     """Every order date under the four standard formats, flagged if none fits."""
-    raw = load_table(spark, data_dir, "raw_orders")
+    raw = load_table(spark, lake, "raw_orders")
     return cleaning.with_order_time(raw.select("order_id", "upload_id", "order_date"))
 
 
-def standardize_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_currency(spark: SparkSession, lake: Location) -> DataFrame:
     """Every raw currency beside its cleaned code, flagged if it is null or blank."""
-    raw = load_table(spark, data_dir, "raw_orders")
+    raw = load_table(spark, lake, "raw_orders")
     return cleaning.with_currency_code(raw.select("order_id", "upload_id", "currency"))
 
 
-def coerce_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def coerce_price(spark: SparkSession, lake: Location) -> DataFrame:
     """Every price as sent and as a number, flagged if it is missing or unreadable."""
-    raw = load_table(spark, data_dir, "raw_orders")
+    raw = load_table(spark, lake, "raw_orders")
     prices = raw.selectExpr("order_id", "upload_id", "unit_price AS price_text", "unit_price")
     return cleaning.with_numeric_price(prices)
 
 
-def line_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_total(spark: SparkSession, lake: Location) -> DataFrame:
     """Price times quantity for every raw row."""
-    priced = cleaning.with_numeric_price(load_table(spark, data_dir, "raw_orders"))
-    return cleaning.with_line_total(priced.select("order_id", "upload_id", "unit_price", "quantity"))
+    raw = load_table(spark, lake, "raw_orders")
+    amounts = raw.select("order_id", "upload_id", "unit_price", "quantity")
+    return cleaning.with_line_total(cleaning.with_numeric_price(amounts)).drop("price_missing")
 
 
-def calendar_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_partitions(spark: SparkSession, lake: Location) -> DataFrame:
     """The curated partition that each raw row belongs to, beside its upload day."""
-    timed = cleaning.with_order_time(load_table(spark, data_dir, "raw_orders"))
+    timed = cleaning.with_order_time(load_table(spark, lake, "raw_orders"))
     return cleaning.with_order_month(timed).select(
         "order_id", "upload_id", "date", "region", "year", "month"
     )
 
 
-def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_orders(spark: SparkSession, lake: Location) -> DataFrame:
     """The curated form of the raw table, computed without writing anything."""
-    return cleaning.clean(load_table(spark, data_dir, "raw_orders")).select(*CURATED_COLUMNS)
+    return cleaning.clean(load_table(spark, lake, "raw_orders")).select(*CURATED_COLUMNS)

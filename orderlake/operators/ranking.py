@@ -49,17 +49,17 @@ def lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     band = F.signum(value) * F.floor(F.log2(1 + F.abs(value)) * _BANDS_PER_DOUBLING)
     values = rows.groupBy(*keys, column).agg(F.count("*").alias("_rows")).withColumn("_band", band)
 
-    group = Window.partitionBy(*keys)
+    group, band_rows = Window.partitionBy(*keys), F.col("_band_rows")
     middle_bands = (
         values.groupBy(*keys, "_band")
         .agg(F.sum("_rows").alias("_band_rows"))
         .select(
             "*",
-            F.sum("_band_rows").over(group).alias("group_rows"),
-            (F.sum("_band_rows").over(group.orderBy("_band")) - F.col("_band_rows")).alias("_below"),
+            F.sum(band_rows).over(group).alias("group_rows"),
+            (F.sum(band_rows).over(group.orderBy("_band")) - band_rows).alias("_below"),
         )
         .withColumn("_position", F.expr("(group_rows + 1) div 2 - _below"))
-        .where(F.col("_position").between(1, F.col("_band_rows")))
+        .where(F.col("_position").between(1, band_rows))
     )
     return (
         lookup(values, middle_bands, [*keys, "_band"], "inner")

@@ -1,58 +1,45 @@
 """Ordered windows that no single hot key can pin to one task."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 20_000
-_MAX_LISTED_KEYS = 256
-_SAMPLED_ROWS_PER_HOT_KEY = 50
+from orderlake.operators.skew import HOT_KEY_ROWS, per_key
 
 Aggregate = Callable[[Column], Column]
+TimelineStep = Callable[[DataFrame, "Timeline"], DataFrame]
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in ``order``, with hot keys cut into consecutive segments.
+    """The rows of each key in ``order``, which must be unique within a key.
 
-    A plain window sorts all rows of a key in one task. Here each segment of a hot key gets its
-    own window. What it needs to know about the other segments is worked out from one summary row
-    per segment and put in front of it as a seed row. Results don't depend on which keys are cut.
+    A plain window sorts all rows of a key in one task. Given a ``segment``, each consecutive
+    stretch of a key gets its own window instead. What it needs to know about the other stretches
+    is worked out from one summary row each and put in front of it as a seed row, so results are
+    the same either way.
 
-    ``order`` must be unique within a key. ``segment`` is null for keys that stay whole, and None
-    if all do.
+    ``segment`` is a coarse, non-null form of the order that never falls as the order rises, such
+    as the hour of a time.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     segment: Column | None = None
 
-    @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        segment: Column,
-        hot_key_rows: int = HOT_KEY_ROWS,
-    ) -> "Timeline":
-        """Cut the keys that have about ``hot_key_rows`` rows or more by ``segment``.
-
-        ``segment`` is a coarse, non-null form of the order that never falls as the order rises,
-        such as the hour of a time. Key sizes are estimated from a sample of the key columns.
-        If there are too many hot keys to list, every key is cut.
-        """
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
-        key_hash = F.xxhash64(*keys)
-        sizes = rows.select(key_hash.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-        hot = sizes.where(F.col("count") >= hot_key_rows * fraction).take(_MAX_LISTED_KEYS + 1)
-        if not hot:
-            return cls(keys, order)
-        if len(hot) > _MAX_LISTED_KEYS:
-            return cls(keys, order, segment)
-        return cls(keys, order, F.when(key_hash.isin([row.key for row in hot]), segment))
+    def apply(
+        self, rows: DataFrame, step: TimelineStep, hot_key_rows: int = HOT_KEY_ROWS
+    ) -> DataFrame:
+        """Run ``step`` with segments for the hot keys, and with plain windows for all others."""
+        return per_key(
+            rows,
+            self.keys,
+            step=lambda ordinary: step(ordinary, replace(self, segment=None)),
+            hot_step=lambda hot: step(hot, self),
+            hot_key_rows=hot_key_rows,
+        )
 
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``name``: the nearest non-null ``value`` among the key's earlier rows."""
@@ -93,11 +80,11 @@ class Timeline:
 
         segments = [*self.keys, "_segment"]
         rows = rows.withColumns({"_segment": self.segment, "_seed": F.lit(False)})
+        carried_in = folded(self.keys, [direction("_segment")], -1)
         seeds = (
-            rows.where(F.col("_segment").isNotNull())
-            .groupBy(*segments)
+            rows.groupBy(*segments)
             .agg(summarize(F.col(name)).alias(name))
-            .withColumns({name: folded(self.keys, [direction("_segment")], -1), "_seed": F.lit(True)})
+            .withColumns({name: carried_in, "_seed": F.lit(True)})
         )
         return (
             rows.unionByName(seeds, allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of what the snapshot queries return.
+"""Plain DuckDB statements of what the queries return.
 
 Each package keeps them in its ``sql`` folder, one file per query. They spell a result out without
 any regard for scale, which makes them both documentation and the yardstick of the tests.

@@ -1,7 +1,7 @@
 """A run's share of the input: the files that no earlier run committed, and their orders."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Observation
@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import ORDER_DATE_FORMATS
 from orderlake.operators.cleaning import clean, require_rows
+from orderlake.plans.merges import unseen_orders
 from orderlake.schemas import CURATED_COLUMNS
 from orderlake.sources.bookmark import Bookmark, FileSource
 from orderlake.sources.file_versions import only_versions
 from orderlake.sources.raw_zone import as_uploads
 from orderlake.sources.scratch import Scratch
+from orderlake.sources.table import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -29,37 +31,43 @@ class DedupCounts:
     def removed(self) -> int:
         return self.rows_before - self.rows_after
 
+    def __str__(self) -> str:
+        return f"{self.rows_before} rows before, {self.rows_after} after, {self.removed} removed"
+
 
 class Batch:
-    """The uncommitted uploads of a source, cleaned. Raises ``RawDataEmpty`` if there are none.
+    """The uncommitted uploads of a source. Raises ``RawDataEmpty`` if there are none.
 
     The list of files is fixed once, so an upload that lands during the run waits for the next.
     """
 
-    def __init__(
-        self,
-        source: FileSource,
-        bookmark: Bookmark,
-        scratch: Scratch,
-        date_formats: Sequence[str] = ORDER_DATE_FORMATS,
-    ):
+    def __init__(self, source: FileSource, bookmark: Bookmark, scratch: Scratch):
         self._bookmark = bookmark
         self._files = scratch.save(bookmark.pending(source.list_files()))
-        raw = require_rows(as_uploads(only_versions(source.read(), self._files)), source.name)
-        self._before, self._after = Observation(), Observation()
-        rows = F.count("*").alias("rows")
-        cleaned = clean(raw.observe(self._before, rows), date_formats)
-        self.orders = cleaned.select(*CURATED_COLUMNS).observe(self._after, rows)
-
-    def report_counts(self) -> DedupCounts:
-        """Log and return the counts taken while ``orders`` was written, without another scan."""
-        counts = DedupCounts(self._before.get["rows"], self._after.get["rows"])
-        log.info(
-            "Deduplication kept %d of %d rows and removed %d",
-            counts.rows_after,
-            counts.rows_before,
-            counts.removed,
-        )
+        self._raw = require_rows(as_uploads(only_versions(source.read(), self._files)), source.name)
+
+    def stage(
+        self,
+        table: PartitionedTable,
+        staged: PartitionedTable,
+        date_formats: Sequence[str] = ORDER_DATE_FORMATS,
+        audit_values: Mapping[str, object] | None = None,
+    ) -> DedupCounts:
+        """Clean the uploads and write the orders that ``table`` lacks to ``staged``, in one pass.
+
+        ``audit_values``, such as a run number, become further columns of the written rows.
+        """
+        before, after, rows = Observation(), Observation(), F.count("*").alias("rows")
+        cleaned = clean(self._raw.observe(before, rows), date_formats).select(*CURATED_COLUMNS)
+        stamps = {name: F.lit(value) for name, value in (audit_values or {}).items()}
+        staged.append(unseen_orders(cleaned.observe(after, rows), table).withColumns(stamps))
+        if staged.has_files():
+            counts = DedupCounts(before.get["rows"], after.get["rows"])
+        else:
+            # Spark discards the observations of a query whose result turns out empty.
+            copies = self._raw.groupBy("order_id").count()
+            counts = DedupCounts(*copies.agg(F.sum("count"), F.count("*")).first())
+        log.info("Deduplication: %s", counts)
         return counts
 
     def commit(self) -> None:

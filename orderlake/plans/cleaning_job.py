@@ -3,11 +3,9 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.functions.dates import ORDER_DATE_FORMATS
 from orderlake.plans.batch import Batch, DedupCounts
-from orderlake.plans.merges import append_unseen
 from orderlake.sources.bookmark import Bookmark, FileSource
 from orderlake.sources.catalog import CatalogTable
 from orderlake.sources.scratch import Scratch
@@ -44,10 +42,10 @@ def load_new_uploads(
     simply run again: it reads the same files and adds whatever is still missing.
     ``audit_values``, such as a run number, are stored as further columns of the added rows.
     """
-    stamps = {name: F.lit(value) for name, value in (audit_values or {}).items()}
     with Scratch(table.spark) as scratch:
-        batch = Batch(source, bookmark, scratch, date_formats)
-        append_unseen(batch.orders.withColumns(stamps), table)
-        counts = batch.report_counts()
+        batch = Batch(source, bookmark, scratch)
+        with table.change() as change:
+            counts = batch.stage(table, change.staged, date_formats, audit_values)
+            change.publish()
         batch.commit()
     return counts

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -11,11 +11,10 @@ from orderlake.errors import LoadFailed
 from orderlake.functions.dates import ORDER_DATE_FORMATS
 from orderlake.notices import Notifier, log_notice, send
 from orderlake.plans.batch import Batch, DedupCounts
-from orderlake.plans.merges import unseen_rows
 from orderlake.quality.checks import ORDER_CHECKS, Check
 from orderlake.quality.report import QualityReport, check_and_report
 from orderlake.sources import catalog
-from orderlake.sources.bookmark import Bookmark, FileSource
+from orderlake.sources.bookmark import DAILY_JOB, Bookmark, FileSource
 from orderlake.sources.raw_zone import RawZone
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
@@ -44,7 +43,7 @@ class GatedLoad:
     target_path: str
     report_folder: str
     database: str
-    job_name: str = "daily-load"
+    job_name: str = DAILY_JOB
     checks: Sequence[Check] = ORDER_CHECKS
     date_formats: Sequence[str] = ORDER_DATE_FORMATS
     notify: Notifier = log_notice
@@ -71,21 +70,19 @@ class GatedLoad:
     def attempt(self, source: FileSource) -> LoadResult:
         """Stage a source's new orders, check them together with the stored ones, and publish.
 
-        Staged rows lie outside the table until the critical checks have passed. A rejected batch
+        Readers cannot see staged rows until the critical checks have passed. A rejected batch
         changes neither table nor bookmark, so its files are tried again by the next run.
         """
         table = PartitionedTable(self.spark, self.target_path)
         bookmark = Bookmark.of_job(self.spark, self.target_path, self.job_name)
-        with Scratch(self.spark) as scratch:
+        with ExitStack() as cleanup:
             with _step("clean"):
-                batch = Batch(source, bookmark, scratch, self.date_formats)
-                staged = scratch.save(batch.orders)
-                counts = batch.report_counts()
-                stored = table.read_for_update()
-                if table.has_files():
-                    staged = unseen_rows(staged, stored, scratch)
+                batch = Batch(source, bookmark, cleanup.enter_context(Scratch(self.spark)))
+                change = cleanup.enter_context(table.change())
+                counts = batch.stage(table, change.staged, self.date_formats)
             with _step("check"):
-                candidate = stored.unionByName(staged)
+                staged = change.staged.read()
+                candidate = table.read().unionByName(staged)
                 report = check_and_report(
                     candidate, self.target_path, self.report_folder, self.checks, self.notify
                 )
@@ -94,7 +91,7 @@ class GatedLoad:
                 log.error("Rejected %d new orders: %s", result.staged_rows, report.critical_names)
                 return result
             with _step("publish"):
-                table.append(staged)
+                change.publish()
                 catalog.serve(table, self.database)
             with _step("commit"):
                 batch.commit()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import parse_first
 from orderlake.operators.joins import lookup
 from orderlake.operators.ranking import first_per_group
-from orderlake.plans.merges import append_unseen
+from orderlake.plans.merges import append_once
 from orderlake.schemas import BIGINT, ORDER_KEY, TEXT, struct_of
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import FILE_NO, PartitionedTable
@@ -34,9 +34,10 @@ def removed_rows(table: PartitionedTable, path: str) -> PartitionedTable:
 
 def repair_keys(table: PartitionedTable, side_path: str) -> None:
     """Keep each order's first stored row; move its other rows, and those without an id, aside."""
-    stored = table.read_for_update().withColumns(
-        {"source_file": F.col("_metadata.file_path"), "source_row": F.col("_metadata.row_index")}
-    )
+    table = table.for_rewrite()
+    if not table.has_files():
+        return
+    stored = _with_address(table.read())
     keyed = F.col("order_id").isNotNull()
     faulty_ids = stored.groupBy(*ORDER_KEY).count().where(~keyed | (F.col("count") > 1))
     first_stored = [F.asc_nulls_last(name) for name in ("date", *stored.columns)]
@@ -46,8 +47,8 @@ def repair_keys(table: PartitionedTable, side_path: str) -> None:
         firsts = first_per_group(suspects.where(keyed), ORDER_KEY, first_stored)
         surplus = scratch.save(_without_rows(suspects, firsts))
         if affected := table.partitions_of(surplus):
-            append_unseen(surplus, removed_rows(table, side_path), keys=_ROW_ADDRESS)
-            kept = _without_rows(stored.where(table.in_partitions(affected)), surplus)
+            append_once(surplus, removed_rows(table, side_path), origin=_ROW_ADDRESS)
+            kept = _without_rows(_with_address(table.read_partitions(affected)), surplus)
             table.rewrite(kept.drop(*_ROW_ADDRESS), affected)
 
 
@@ -64,10 +65,9 @@ def reparse_dates(
     unparsed = F.col("order_date_parsed").isNull()
     time = F.col("_time")
     recovered = time.isNotNull()
-    retried = table.read_for_update().withColumn(
-        "_time", F.when(unparsed, parse_first(F.col("order_date"), formats))
-    )
-    sources = table.partitions_of(retried.where(unparsed & recovered))
+    retry = {"_time": F.when(unparsed, parse_first(F.col("order_date"), formats))}
+    table = table.for_rewrite()
+    sources = table.partitions_of(table.read().withColumns(retry).where(unparsed & recovered))
     if not sources:
         return
     new_values = {
@@ -81,13 +81,14 @@ def reparse_dates(
     }
     if flag_column:
         updates[flag_column] = recovered
-    rows = retried.where(table.in_partitions(sources)).withColumns(updates)
+    rows = table.read_partitions(sources).withColumns(retry).withColumns(updates)
     table.rewrite(rows.drop("_time"), sources)
 
 
 def file_counts(table: PartitionedTable) -> DataFrame:
     """The ``row_count`` and ``file_count`` of each partition, from file footers alone."""
-    return table.read().groupBy(*table.partition_columns).agg(
+    partitions = table.read().groupBy(*table.partition_columns)
+    return partitions.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("_metadata.file_name").alias("file_count"),
     )
@@ -98,7 +99,9 @@ def compact(table: PartitionedTable, max_rows_per_file: int = MAX_ROWS_PER_FILE)
 
     A large partition is dealt out to one task per file. Partitions already in range are untouched.
     """
-    stored = table.read_for_update()
+    table = table.for_rewrite()
+    if not table.has_files():
+        return
     needed, present = F.col("_files_needed"), F.col("file_count")
     sized = file_counts(table).withColumn(
         "_files_needed", F.ceil(F.col("row_count") / max_rows_per_file)
@@ -108,11 +111,18 @@ def compact(table: PartitionedTable, max_rows_per_file: int = MAX_ROWS_PER_FILE)
         targets = scratch.save(out_of_range.select(*table.partition_columns, needed))
         if fragmented := table.partitions_of(targets):
             spread = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-            rows = stored.where(table.in_partitions(fragmented)).withColumn(FILE_NO, spread)
+            rows = table.read_partitions(fragmented).withColumn(FILE_NO, spread)
             dealt = lookup(rows, targets, table.partition_columns, "inner").withColumn(
                 FILE_NO, F.pmod(FILE_NO, needed)
             )
-            table.rewrite(dealt.drop("_files_needed"), fragmented, max_rows_per_file)
+            with table.change() as change:
+                change.staged.append(dealt.drop("_files_needed"), max_rows_per_file)
+                change.publish(fragmented)
+
+
+def _with_address(stored: DataFrame) -> DataFrame:
+    places = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    return stored.withColumns(dict(zip(_ROW_ADDRESS, places)))
 
 
 def _without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:

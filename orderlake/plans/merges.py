@@ -1,8 +1,7 @@
-"""Three ways to bring a batch into a stored table: insert-only, upsert and backfill.
+"""Ways to bring a batch into a stored table: insert-only, upsert and backfill.
 
-History dwarfs a batch, and few of a batch's keys are in it. Merges therefore start by writing that
-overlap down, from the key columns alone. Knowing its size, Spark broadcasts it when it is small,
-so that whole rows of neither side are shuffled to be compared.
+History dwarfs a batch, so merges compare the two by their key columns alone. Whole stored rows are
+read only from the partitions that have to be rewritten.
 """
 
 from collections.abc import Sequence
@@ -18,16 +17,36 @@ from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
 
 
-def append_unseen(
-    batch: DataFrame, table: PartitionedTable, keys: Sequence[str] = ORDER_KEY
-) -> None:
-    """Add the rows whose key is stored in no partition yet. Repeating the call adds nothing."""
-    stored = table.read_for_update()
+def append_unseen(orders: DataFrame, table: PartitionedTable) -> None:
+    """Add the deduplicated orders that no partition holds yet. Repeating the call adds nothing."""
+    table.append(unseen_orders(orders, table))
+
+
+def unseen_orders(orders: DataFrame, table: PartitionedTable) -> DataFrame:
+    """The deduplicated orders whose id is nowhere in the table; null matches null.
+
+    The join runs where deduplication left the orders, so only the stored ids are shuffled for it.
+    That takes a plain equality, with the null id tested apart. It also takes an outer join: Spark
+    would move an anti join ahead of the deduplication, where a hot id still has all its copies.
+    """
+    table.recover()
     if not table.has_files():
-        table.append(batch)
-        return
-    with Scratch(table.spark) as scratch:
-        table.append(unseen_rows(scratch.save(batch), stored, scratch, keys))
+        return orders
+    ids = table.read().select("order_id")
+    is_null = F.isnull("order_id")
+    return (
+        orders.join(ids.distinct().withColumn("_stored", F.lit(True)), "order_id", "left")
+        .where(F.isnull("_stored") & ~(is_null & ids.where(is_null).exists()))
+        .select(*orders.columns)
+    )
+
+
+def append_once(rows: DataFrame, table: PartitionedTable, origin: Sequence[str]) -> None:
+    """Add, all or nothing, the rows whose ``origin``, such as a file, the table has no rows of."""
+    table.recover()
+    if table.has_files():
+        rows = lookup(rows, table.read().select(*origin).distinct(), origin, "left_anti")
+    table.rewrite(rows, replacing=())
 
 
 def upsert_latest(
@@ -39,17 +58,26 @@ def upsert_latest(
     If ``action_column`` is given, merged rows record there whether they were ``inserted`` or
     ``updated``.
     """
-    stored = table.read_for_update()
+    table = table.for_rewrite()
+    incoming = standardize(latest_uploads(raw)).select(*CURATED_COLUMNS)
     with Scratch(table.spark) as scratch:
-        incoming = scratch.save(standardize(latest_uploads(raw)).select(*CURATED_COLUMNS))
-        known_ids, outdated = locate_orders(incoming, table, stored, scratch)
+        places = scratch.save(stored_places(raw, table).distinct())
+        outdated = table.partitions_of(places)
+        known_ids = places.select("order_id")
         if action_column:
-            actions = known_ids.withColumn(action_column, F.lit("updated"))
-            incoming = lookup(incoming, actions, ORDER_KEY).fillna({action_column: "inserted"})
-        kept = lookup(stored.where(table.in_partitions(outdated)), known_ids, ORDER_KEY, "left_anti")
+            actions = known_ids.distinct().withColumn(action_column, F.lit("updated"))
+            incoming = incoming.join(actions, "order_id", "left").fillna("inserted", action_column)
+        kept = lookup(table.read_partitions(outdated), known_ids, ORDER_KEY, "left_anti")
         table.rewrite(kept.unionByName(incoming, allowMissingColumns=True), outdated)
 
 
+def stored_places(uploads: DataFrame, table: PartitionedTable) -> DataFrame:
+    """The id and partition of every stored row whose order occurs in the uploads."""
+    ids = uploads.select("order_id").dropna().distinct()
+    places = table.read().select("order_id", *table.partition_columns)
+    return lookup(places, ids, ORDER_KEY, "left_semi")
+
+
 def backfill(raw: DataFrame, table: PartitionedTable) -> None:
     """Replace every partition that the cleaned uploads have rows for, and no other.
 
@@ -57,23 +85,3 @@ def backfill(raw: DataFrame, table: PartitionedTable) -> None:
     whole months. ``audits.reconciliation.overwrite_losses`` tells beforehand what would be lost.
     """
     table.overwrite_partitions(clean(raw).select(*CURATED_COLUMNS))
-
-
-def unseen_rows(
-    batch: DataFrame, stored: DataFrame, scratch: Scratch, keys: Sequence[str] = ORDER_KEY
-) -> DataFrame:
-    """The rows of a written batch whose key is nowhere in ``stored``; null matches null."""
-    overlap = lookup(stored.select(*keys), batch.select(*keys).distinct(), keys, "left_semi")
-    return lookup(batch, scratch.save(overlap.distinct()), keys, "left_anti")
-
-
-def locate_orders(
-    batch: DataFrame, table: PartitionedTable, stored: DataFrame, scratch: Scratch
-) -> tuple[DataFrame, set[str]]:
-    """Which orders of a written batch of distinct ids are stored, and in which partitions."""
-    ids = batch.select(*ORDER_KEY)
-    if not table.has_files():
-        return ids.limit(0), set()
-    places = stored.select(*ORDER_KEY, *table.partition_columns)
-    overlap = scratch.save(lookup(places, ids, ORDER_KEY, "left_semi").distinct())
-    return overlap.select(*ORDER_KEY).distinct(), table.partitions_of(overlap)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_lines import is_blank, json_object, order_fields
+from orderlake.functions.json_lines import is_blank, order_fields, order_record
 from orderlake.notices import Notifier, log_notice
 from orderlake.operators.cleaning import clean, require_rows, standardize, with_numeric_price
 from orderlake.operators.dedup import deduplicate
-from orderlake.plans.merges import append_unseen
+from orderlake.plans.merges import append_once, append_unseen
 from orderlake.quality.checks import KEY_PRESENT, QUANTITY_POSITIVE
 from orderlake.quality.report import QualityReport, check_and_report
 from orderlake.schemas import (
@@ -58,7 +58,7 @@ def ingest_lines(
 
         quarantine = quarantined_lines(spark, quarantine_path)
         rejected = parsed.where(F.col("reason").isNotNull()).select(*quarantine.schema.names)
-        append_unseen(rejected, quarantine, keys=VERSION_COLUMNS)
+        append_once(rejected, quarantine, origin=VERSION_COLUMNS)
 
         records = require_rows(parsed.where(F.col("reason").isNull()), raw_folder)
         earliest = [F.asc_nulls_last(name) for name in ("date", *RAW_COLUMNS)]
@@ -83,7 +83,7 @@ def publish_valid_rows(
         QUANTITY_POSITIVE.is_unexpected(raw.schema), "bad_quantity"
     )
     rejected = raw.where(reason.isNotNull()).withColumn("reason", reason)
-    append_unseen(rejected, quarantined_rows(table.spark, quarantine_path), keys=["upload_id"])
+    append_once(rejected, quarantined_rows(table.spark, quarantine_path), origin=["upload_id"])
     append_unseen(clean(raw.where(reason.isNull())).select(*table.schema.names), table)
     return check_and_report(table.read(), table.path, report_folder, notify=notify)
 
@@ -94,7 +94,7 @@ def _parse(lines: DataFrame) -> DataFrame:
     reason = F.when(record.isNull(), "malformed").when(F.col("order_id").isNull(), "no_key")
     return (
         lines.where(~is_blank(line))
-        .select(line, *RAW_PARTITIONS, *source_version(), json_object(line).alias("record"))
+        .select(line, *RAW_PARTITIONS, *source_version(), order_record(line).alias("record"))
         .select("*", *order_fields(record))
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), line))

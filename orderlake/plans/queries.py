@@ -1,4 +1,4 @@
-"""Loads, merges and repairs, run on a copy of a snapshot. Each returns what the job stored."""
+"""Loads, merges and repairs, run on a copy of a lake. Each returns what the job stored."""
 
 import logging
 from collections.abc import Sequence
@@ -12,25 +12,26 @@ from orderlake.plans import maintenance, merges, quarantine
 from orderlake.plans.cleaning_job import run_cleaning_job
 from orderlake.plans.gated_load import GatedLoad
 from orderlake.plans.quality_job import run_quality_job
-from orderlake.quality.report import read_reports, report_outcomes
+from orderlake.quality.report import report_outcomes
 from orderlake.schemas import BIGINT, CURATED_COLUMNS, FLAG, TEXT
 from orderlake.sources import catalog
+from orderlake.sources.lake import Location, read_reports
 from orderlake.sources.sandbox import Sandbox
 
 log = logging.getLogger(__name__)
 
 
-def clean_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_orders_job(spark: SparkSession, lake: Location) -> DataFrame:
     """The table that the cleaning job writes from catalog table ``raw``."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     raw = sandbox.attach_raw()
     run_cleaning_job(spark, "clean-orders", raw.database, raw.table, sandbox.curated.path)
     return sandbox.curated.read()
 
 
-def quality_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_check_job(spark: SparkSession, lake: Location) -> DataFrame:
     """The report that the quality job writes on the curated folder, even if its gate fails."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     try:
         run_quality_job(spark, sandbox.restore_curated().path, sandbox.path("reports"))
     except QualityGateFailed as failure:
@@ -39,10 +40,10 @@ def quality_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_gated_load(
-    spark: SparkSession, data_dir: str, run_times: Sequence[str] = ("2026-09-26", "2026-10-10")
+    spark: SparkSession, lake: Location, run_times: Sequence[str] = ("2026-09-26", "2026-10-10")
 ) -> DataFrame:
     """The served table after the daily load has run at ``run_times`` and after the last upload."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     served = catalog.serve(sandbox.curated, sandbox.database)
     load = GatedLoad(spark, sandbox.curated.path, sandbox.path("reports"), sandbox.database)
     for _ in sandbox.replay_uploads(run_times):
@@ -54,9 +55,9 @@ def daily_gated_load(
     return served.read().select(*CURATED_COLUMNS)
 
 
-def gated_load_onto_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_load_onto_history(spark: SparkSession, lake: Location) -> DataFrame:
     """The verdict on loading all uploads onto the published table, and its size afterwards."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     table = sandbox.restore_curated()
     load = GatedLoad(spark, table.path, sandbox.path("reports"), sandbox.database)
     result = load.attempt(sandbox.attach_raw())
@@ -66,17 +67,17 @@ def gated_load_onto_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_jsonl_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_jsonl_orders(spark: SparkSession, lake: Location) -> DataFrame:
     """The curated table built from the unparsed uploads, with unusable lines quarantined."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     zone = sandbox.restore_lines()
     quarantine.ingest_lines(spark, zone.folder, sandbox.curated.path, sandbox.path("quarantine"))
     return sandbox.curated.read()
 
 
-def quarantine_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_and_publish(spark: SparkSession, lake: Location) -> DataFrame:
     """Each quarantined row with its reason, and each row that was published in spite of them."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     table = sandbox.curated.with_columns(upload_id=BIGINT)
     set_aside = quarantine.quarantined_rows(spark, sandbox.path("quarantine"))
     raw = sandbox.load("raw_orders")
@@ -86,41 +87,41 @@ def quarantine_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.unionByName(set_aside.read().selectExpr(*shown, "reason AS outcome"))
 
 
-def backfill_overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_overwrite_partitions(spark: SparkSession, lake: Location) -> DataFrame:
     """The published table after the uploads have replaced the partitions they have rows for."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     merges.backfill(sandbox.load("raw_orders"), sandbox.restore_curated())
     return sandbox.curated.read()
 
 
-def append_unseen_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_unseen_orders(spark: SparkSession, lake: Location) -> DataFrame:
     """The published table after the orders that it didn't hold were added, marked ``inserted``."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     table = sandbox.restore_curated().with_columns(inserted=FLAG)
     batch = clean(sandbox.load("raw_orders")).select(*CURATED_COLUMNS)
     merges.append_unseen(batch.withColumn("inserted", F.lit(True)), table)
     return table.read().fillna({"inserted": False})
 
 
-def upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_latest_orders(spark: SparkSession, lake: Location) -> DataFrame:
     """The published table after each order's latest upload was merged in, with what was done."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     table = sandbox.restore_curated().with_columns(merge_action=TEXT)
     merges.upsert_latest(sandbox.load("raw_orders"), table, action_column="merge_action")
     return table.read().fillna({"merge_action": "kept"})
 
 
-def repair_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_duplicate_keys(spark: SparkSession, lake: Location) -> DataFrame:
     """The published table after rows with a null or repeated order id were set aside."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     maintenance.repair_keys(sandbox.restore_curated(), sandbox.path("removed"))
     return sandbox.curated.read()
 
 
 def reparse_failed_dates(
-    spark: SparkSession, data_dir: str, formats: Sequence[str] = maintenance.RECOVERY_FORMATS
+    spark: SparkSession, lake: Location, formats: Sequence[str] = maintenance.RECOVERY_FORMATS
 ) -> DataFrame:
     """The published table after further date formats were tried, marking the ``repaired`` rows."""
-    table = Sandbox(spark, data_dir).restore_curated().with_columns(repaired=FLAG)
+    table = Sandbox(spark, lake).restore_curated().with_columns(repaired=FLAG)
     maintenance.reparse_dates(table, formats, flag_column="repaired")
     return table.read().fillna({"repaired": False})

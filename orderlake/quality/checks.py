@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.functions.sql_text import quoted
 from orderlake.functions.values import CURRENCY_CODE, total
-from orderlake.sources.catalog import quoted
 
 log = logging.getLogger(__name__)
 

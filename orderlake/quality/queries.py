@@ -1,65 +1,64 @@
-"""Quality checks, drill-downs and report history, run on a snapshot."""
+"""Quality checks, drill-downs and report history, run on a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import clean
 from orderlake.quality import checks, drilldown, history, profiling, rules
-from orderlake.quality.report import read_reports
 from orderlake.schemas import CURATED_PARTITIONS, RAW_COLUMNS
+from orderlake.sources.lake import Location, load_table, load_tables, read_reports
 from orderlake.sources.sandbox import Sandbox
-from orderlake.sources.snapshot import load_table, load_tables
 
 
-def check_key_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_key_not_null(spark: SparkSession, lake: Location) -> DataFrame:
     """Critical: every published row has an order id."""
-    return _published_outcome(spark, data_dir, checks.KEY_PRESENT)
+    return _published_outcome(spark, lake, checks.KEY_PRESENT)
 
 
-def check_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_key_unique(spark: SparkSession, lake: Location) -> DataFrame:
     """Critical: no order id is stored twice, in whatever partitions."""
-    return _published_outcome(spark, data_dir, checks.KEY_UNIQUE)
+    return _published_outcome(spark, lake, checks.KEY_UNIQUE)
 
 
-def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_row_count(spark: SparkSession, lake: Location) -> DataFrame:
     """Critical: the published table has at least one row."""
-    return _published_outcome(spark, data_dir, checks.HAS_ROWS)
+    return _published_outcome(spark, lake, checks.HAS_ROWS)
 
 
-def check_quantity_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_quantity_range(spark: SparkSession, lake: Location) -> DataFrame:
     """Critical: 99% of the known quantities are 1 or more."""
-    return _published_outcome(spark, data_dir, checks.QUANTITY_POSITIVE)
+    return _published_outcome(spark, lake, checks.QUANTITY_POSITIVE)
 
 
-def check_price_present(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_price_present(spark: SparkSession, lake: Location) -> DataFrame:
     """Warning: 90% of the rows have a price."""
-    return _published_outcome(spark, data_dir, checks.PRICE_PRESENT)
+    return _published_outcome(spark, lake, checks.PRICE_PRESENT)
 
 
-def check_currency_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_currency_pattern(spark: SparkSession, lake: Location) -> DataFrame:
     """Warning: 90% of the cleaned currencies are three capital letters."""
-    return _published_outcome(spark, data_dir, checks.CURRENCY_WELL_FORMED)
+    return _published_outcome(spark, lake, checks.CURRENCY_WELL_FORMED)
 
 
-def check_date_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_date_parsed(spark: SparkSession, lake: Location) -> DataFrame:
     """Warning: 90% of the rows have an order time."""
-    return _published_outcome(spark, data_dir, checks.DATE_PARSED)
+    return _published_outcome(spark, lake, checks.DATE_PARSED)
 
 
-def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_suite(spark: SparkSession, lake: Location) -> DataFrame:
     """The seven checks on the cleaned uploads, to see how a load would fare without running it."""
-    outcomes = checks.evaluate(clean(load_table(spark, data_dir, "raw_orders")))
+    outcomes = checks.evaluate(clean(load_table(spark, lake, "raw_orders")))
     return outcomes.withColumn("check_no", F.col("check_no").cast("int"))
 
 
-def quality_rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_rule_suite(spark: SparkSession, lake: Location) -> DataFrame:
     """The user's own table of rules, evaluated on the published orders."""
-    return rules.evaluate_rules(*load_tables(spark, data_dir, "curated_orders", "quality_rules"))
+    return rules.evaluate_rules(*load_tables(spark, lake, "curated_orders", "quality_rules"))
 
 
-def quality_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_by_partition(spark: SparkSession, lake: Location) -> DataFrame:
     """The seven checks inside every region and month, where local faults cannot hide."""
-    orders = load_table(spark, data_dir, "curated_orders")
+    orders = load_table(spark, lake, "curated_orders")
     return checks.evaluate(orders, by=CURATED_PARTITIONS).select(
         *CURATED_PARTITIONS,
         F.col("check_no").cast("int"),
@@ -70,48 +69,53 @@ def quality_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upload_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_batch_verdicts(spark: SparkSession, lake: Location) -> DataFrame:
     """Whether each region's daily upload would pass, warn or be rejected on its own."""
-    return drilldown.upload_verdicts(load_table(spark, data_dir, "raw_orders"))
+    return drilldown.upload_verdicts(load_table(spark, lake, "raw_orders"))
 
 
-def quality_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_failed_rows(spark: SparkSession, lake: Location) -> DataFrame:
     """Every published row behind a check's unexpected count, for stores to correct."""
-    return drilldown.failed_rows(load_table(spark, data_dir, "curated_orders"))
+    return drilldown.failed_rows(load_table(spark, lake, "curated_orders"))
 
 
-def quality_top_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_top_bad_values(spark: SparkSession, lake: Location) -> DataFrame:
     """The twenty most frequent offenders of the key, quantity, currency and date checks."""
-    return drilldown.top_bad_values(load_table(spark, data_dir, "curated_orders"))
+    return drilldown.top_bad_values(load_table(spark, lake, "curated_orders"))
 
 
-def quality_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_alert_messages(spark: SparkSession, lake: Location) -> DataFrame:
     """The warning notice and critical failures of every stored report with failed checks."""
-    return history.alert_messages(load_table(spark, data_dir, "quality_reports"))
+    return history.alert_messages(load_table(spark, lake, "quality_reports"))
 
 
-def quality_report_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report_trend(spark: SparkSession, lake: Location) -> DataFrame:
     """Whether quality is improving or degrading, read from the reports as a JSON archive."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     sandbox.load("quality_reports").write.json(sandbox.path("reports"))
     return history.trends(read_reports(spark, sandbox.path("reports")))
 
 
-def quality_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_failure_streaks(spark: SparkSession, lake: Location) -> DataFrame:
     """The stretches of consecutive runs in which a check kept failing."""
-    return history.failure_streaks(load_table(spark, data_dir, "quality_reports"))
+    return history.failure_streaks(load_table(spark, lake, "quality_reports"))
 
 
-def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_check_runs(spark: SparkSession, lake: Location) -> DataFrame:
+    """The days on which a table was not checked at all, which no failed report would reveal."""
+    return history.missed_runs(load_table(spark, lake, "quality_reports"))
+
+
+def profile_raw_columns(spark: SparkSession, lake: Location) -> DataFrame:
     """Nulls, blanks, distinct values, lengths and the most frequent value of every raw column."""
-    return profiling.profile(load_table(spark, data_dir, "raw_orders"), RAW_COLUMNS)
+    return profiling.profile(load_table(spark, lake, "raw_orders"), RAW_COLUMNS)
 
 
-def upload_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_distribution_drift(spark: SparkSession, lake: Location) -> DataFrame:
     """How far the mix of values in the uploads has moved from the published history."""
-    uploads, published = load_tables(spark, data_dir, "raw_orders", "curated_orders")
+    uploads, published = load_tables(spark, lake, "raw_orders", "curated_orders")
     return profiling.distribution_drift(uploads, published)
 
 
-def _published_outcome(spark: SparkSession, data_dir: str, check: checks.Check) -> DataFrame:
-    return checks.evaluate(load_table(spark, data_dir, "curated_orders"), [check]).drop("check_no")
+def _published_outcome(spark: SparkSession, lake: Location, check: checks.Check) -> DataFrame:
+    return checks.evaluate(load_table(spark, lake, "curated_orders"), [check]).drop("check_no")

@@ -4,13 +4,13 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime, timezone
 from itertools import count
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake.errors import QualityGateFailed
+from orderlake.functions.dates import utc_stamp
 from orderlake.notices import Notifier, log_notice, send
 from orderlake.quality.checks import (
     CRITICAL,
@@ -98,7 +98,7 @@ def check_and_report(
         raise ValueError("a report needs at least one check")
     outcomes = sorted(evaluate(rows, checks).collect(), key=lambda outcome: outcome.check_no)
     files = FileSystem(rows.sparkSession, report_folder)
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    stamp = utc_stamp()
     report = QualityReport(
         path=_unused_path(files, f"{report_folder.rstrip('/')}/quality_report_{stamp}"),
         timestamp_utc=stamp,
@@ -110,16 +110,11 @@ def check_and_report(
     passed = sum(entry.success for entry in report.results)
     log.info("%d of %d checks passed on %s; see %s", passed, len(checks), target_path, report.path)
     if report.warning_lines:
-        message = f"These checks failed on {target_path} but don't block it:\n{report.warning_lines}"
-        send(notify, "Order data quality warning", message)
+        heading = f"These checks failed on {target_path} but don't block it:"
+        send(notify, "Order data quality warning", f"{heading}\n{report.warning_lines}")
     return report
 
 
-def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """One report, or a whole folder of them, as nested rows."""
-    return spark.read.schema(QUALITY_REPORT).json(path, recursiveFileLookup=True)
-
-
 def report_outcomes(reports: DataFrame) -> DataFrame:
     """Reports as one row per check, numbered in report order."""
     return reports.select("*", F.posexplode("results").alias("position", "entry")).selectExpr(

@@ -11,7 +11,7 @@ applicable AS (
     SELECT r.* FROM quality_rules r JOIN (DESCRIBE curated_orders) c USING (column_name)
     WHERE kind IN ('not_null', 'unique')
        OR kind = 'between' AND column_type IN ('INTEGER', 'BIGINT', 'DOUBLE')
-       OR kind = 'regex' AND column_type = 'VARCHAR' AND regex_text IS NOT NULL
+       OR kind = 'regex' AND column_type = 'VARCHAR' AND try(regexp_matches('', regex_text)) IS NOT NULL
 ),
 counted AS (
     SELECT rule_id,

@@ -5,27 +5,47 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Jobs count on adaptive execution to split hot join keys and oversized output partitions.
-SETTINGS = {
+SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# State that is kept per order outgrows the executors' heaps, so it goes to their disks.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
+
 
 def job_session(app_name: str = "orderlake") -> SparkSession:
-    """A session whose master, resources and catalog come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+    """A session whose master, resources and catalog come from ``spark-submit``.
+
+    SQL settings that are given there win over the library's defaults.
+    """
+    spark = SparkSession.builder.appName(app_name).config(map=_AT_START).getOrCreate()
+    for key, value in (SQL_DEFAULTS | STATE_ON_DISK).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A single-machine session with one shuffle partition per core and no web UI."""
+    """A single-machine session for small data, where start-up costs outweigh the rows."""
     local = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        "spark.ui.enabled": "false",
+        # Writing many small folders keeps a task busy however few bytes it holds.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # Generated code is reused across queries and streaming runs.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.appName("orderlake").master(f"local[{cores}]")
-    return builder.config(map={**SETTINGS, **local, **(settings or {})}).getOrCreate()
+    return builder.config(map=_AT_START | SQL_DEFAULTS | local | dict(settings or {})).getOrCreate()

@@ -3,11 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sketches are merged in this many lanes first, so that no task receives one from every task.
 _MERGE_LANES = 256
+# Values are reported from this part of the wanted share on, as a margin for rounding.
+_REPORTED_FROM = 0.9
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.001) -> DataFrame:
@@ -17,25 +19,21 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     A frequent-items sketch of m counters overstates a count by under 3.5 / m of the rows and never
     understates it. With 14 / share counters that is a quarter of ``share``.
     """
-    counters = F.lit(math.ceil(14 / share))
-    reported = F.lit(math.ceil(2 / share))
-    lanes = rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy("_lane")
-    sketches = lanes.agg(
-        F.count("*").alias("_rows"),
-        *(
-            F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), counters).alias(name)
-            for name in columns
-        ),
-    )
-    merged = sketches.agg(
-        F.sum("_rows").alias("row_count"),
-        *(F.call_function("approx_top_k_combine", F.col(name), counters).alias(name) for name in columns),
-    )
-    tops = [F.call_function("approx_top_k_estimate", F.col(name), reported).alias(name) for name in columns]
+    counters = math.ceil(14 / share)
+
+    def per_column(function: str, size: int) -> list[Column]:
+        return [F.call_function(function, F.col(name), F.lit(size)).alias(name) for name in columns]
+
+    texts = [F.col(name).cast("string") for name in columns]
     return (
-        merged.where("row_count > 0")
-        .select("row_count", *tops)
+        rows.select(*texts, (F.spark_partition_id() % _MERGE_LANES).alias("_lane"))
+        .groupBy("_lane")
+        .agg(F.count("*").alias("_rows"), *per_column("approx_top_k_accumulate", counters))
+        .agg(F.sum("_rows").alias("row_count"), *per_column("approx_top_k_combine", counters))
+        .where("row_count > 0")
+        .select("row_count", *per_column("approx_top_k_estimate", math.ceil(2 / share)))
         .unpivot(["row_count"], list(columns), "column_name", "top")
         .select("column_name", F.inline("top").alias("key_value", "row_estimate"), "row_count")
-        .where(F.col("key_value").isNotNull() & (F.col("row_estimate") >= 0.9 * share * F.col("row_count")))
+        .where(F.col("key_value").isNotNull())
+        .where(F.col("row_estimate") >= _REPORTED_FROM * share * F.col("row_count"))
     )

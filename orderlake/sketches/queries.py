@@ -1,41 +1,41 @@
-"""The approximate summaries, run on a snapshot."""
+"""The approximate summaries, run on a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.sketches import distinct, frequent, membership, quantiles, sampling
+from orderlake.sources.lake import Location, load_table, load_tables
 from orderlake.sources.scratch import materialize
-from orderlake.sources.snapshot import load_table, load_tables
 
 KEY_COLUMNS = ("order_id", "customer_id", "product_id", "store_id")
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, lake: Location) -> DataFrame:
     """Distinct customers and orders per month, region and table, from stored summaries."""
-    orders = load_table(spark, data_dir, "curated_orders")
+    orders = load_table(spark, lake, "curated_orders")
     return distinct.estimates(materialize(distinct.partition_summaries(orders)))
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, lake: Location) -> DataFrame:
     """The median and upper percentiles of completed order values per region and currency."""
-    return quantiles.order_value_quantiles(load_table(spark, data_dir, "curated_orders"))
+    return quantiles.order_value_quantiles(load_table(spark, lake, "curated_orders"))
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, lake: Location) -> DataFrame:
     """The orders, customers, products and stores that hold 0.1% of the uploaded rows or more."""
-    raw = load_table(spark, data_dir, "raw_orders")
+    raw = load_table(spark, lake, "raw_orders")
     return frequent.frequent_values(raw, KEY_COLUMNS).drop("row_count")
 
 
-def approx_seen_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_seen_orders(spark: SparkSession, lake: Location) -> DataFrame:
     """Whether each uploaded order may be published already, by a stored filter of those ids."""
-    raw, published = load_tables(spark, data_dir, "raw_orders", "curated_orders")
+    raw, published = load_tables(spark, lake, "raw_orders", "curated_orders")
     ids = raw.select("order_id").dropna().groupBy("order_id").agg(F.count("*").alias("raw_rows"))
     return membership.screen(ids, materialize(membership.build_filter(published)))
 
 
 def stratified_audit_sample(
-    spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0
+    spark: SparkSession, lake: Location, size: int = 100, seed: int = 0
 ) -> DataFrame:
     """A repeatable, weighted sample of flagged and unflagged orders from each region."""
-    return sampling.audit_sample(load_table(spark, data_dir, "curated_orders"), size, seed)
+    return sampling.audit_sample(load_table(spark, lake, "curated_orders"), size, seed)

@@ -12,6 +12,8 @@ from orderlake.schemas import FILE_LEDGER
 from orderlake.sources.file_versions import VERSION_COLUMNS
 from orderlake.sources.table import PartitionedTable
 
+DAILY_JOB = "daily-load"
+
 
 class FileSource(Protocol):
     """Input that can be bookmarked: the raw zone or a catalog table."""

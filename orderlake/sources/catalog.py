@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake.errors import CatalogConflict
+from orderlake.functions.sql_text import quoted, string_literal
 from orderlake.schemas import RAW_PARTITIONS, UPLOAD_FOLDER, struct_of
 from orderlake.sources.file_versions import list_versions
 from orderlake.sources.filesystem import FileSystem
@@ -73,18 +74,17 @@ class CatalogTable:
         """Define the table over files in place, or bring its definition up to date."""
         files = FileSystem(self.spark, location)
         location = files.qualify(location)
-        if not files.exists(location):
-            files.make_folder(location)
+        files.make_folder(location)
         if self.exists():
             self._drop_outdated_definition(location, schema)
         create_database(self.spark, self.database)
         partitions = ", ".join(map(quoted, partition_columns))
-        settings = ", ".join(f"{key} {_literal(value)}" for key, value in (options or {}).items())
+        settings = ", ".join(f"{key} {string_literal(options[key])}" for key in options or {})
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema.toDDL()}) USING {file_format}"
             + (f" OPTIONS ({settings})" if settings else "")
             + (f" PARTITIONED BY ({partitions})" if partitions else "")
-            + f" LOCATION {_literal(location)}"
+            + f" LOCATION {string_literal(location)}"
         )
         self.refresh()
         return self
@@ -108,7 +108,7 @@ class CatalogTable:
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists."""
-    place = f" LOCATION {_literal(location)}" if location else ""
+    place = f" LOCATION {string_literal(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{place}")
 
 
@@ -134,7 +134,7 @@ def catalog_raw_folders(zone: RawZone, database: str) -> CatalogTable:
 
 def crawl_curated_folder(table: PartitionedTable, database: str) -> CatalogTable:
     """Register or refresh table ``orders`` under the merged schema of the curated files."""
-    return serve(table.with_schema_of_files(), database)
+    return serve(table.require_files().with_schema_of_files(), database)
 
 
 def serve(table: PartitionedTable, database: str) -> CatalogTable:
@@ -144,14 +144,5 @@ def serve(table: PartitionedTable, database: str) -> CatalogTable:
     return served.register(table.path, "parquet", schema, table.partition_columns)
 
 
-def quoted(name: str) -> str:
-    """A name as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}

@@ -25,10 +25,10 @@ def source_version() -> list[Column]:
 
 def list_versions(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The current version of each non-empty file under ``folder``, without opening any."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     # Spark sizes tasks by file length, although no content is read here.
     tasks = spark.sparkContext.defaultParallelism
-    return reader.load(folder).select(*source_version()).coalesce(tasks)
+    return files.select(*source_version()).coalesce(tasks)
 
 
 def only_versions(

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import posixpath
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -9,45 +11,64 @@ class FileSystem:
     """The file system that holds ``root``, with the session's configuration and credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
-        self.path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self.hadoop = self.path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
-        return self.hadoop.exists(self.path(path))
-
-    def make_folder(self, path: str) -> None:
-        self.hadoop.mkdirs(self.path(path))
+        return self._hadoop.exists(self._path(path))
 
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
-        return self.hadoop.makeQualified(self.path(path)).toString()
-
-    def from_uri(self, uri: str) -> str:
-        """The path behind a percent-encoded URI, as Spark reports file locations."""
-        return self.path(getattr(self._jvm, "java.net.URI")(uri)).toString()
+        return self._hadoop.makeQualified(self._path(path)).toString()
 
     def glob(self, pattern: str) -> list[str]:
-        found = self.hadoop.globStatus(self.path(pattern)) or []
+        found = self._hadoop.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
-    def has_data_files(self, path: str) -> bool:
-        """Whether Spark's readers would see a file under ``path``; stops at the first one."""
-        return self.exists(path) and self._has_visible_file(self.path(path))
+    def has_data_files(self, folder: str) -> bool:
+        """Whether Spark's readers would see a file under ``folder``; stops at the first one."""
+        return self.exists(folder) and any(
+            is_file or self.has_data_files(f"{folder}/{name}")
+            for name, is_file in self._visible_entries(folder)
+        )
+
+    def make_folder(self, path: str) -> None:
+        if not self.exists(path):
+            self._hadoop.mkdirs(self._path(path))
+
+    def make_own_folder(self, parent: str, label: str) -> str:
+        """Create a uniquely named folder, the only kind that can be removed again."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._own_folders.add(folder)
+        return folder
+
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a folder that :meth:`make_own_folder` of this very object returned."""
+        if folder not in self._own_folders:
+            raise PermissionError(f"{folder} was not made by this run")
+        self._hadoop.delete(self._path(folder), True)
+        self._own_folders.remove(folder)
 
     def rename(self, source: str, target: str) -> None:
-        if not self.hadoop.rename(self.path(source), self.path(target)):
+        if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def move_under(self, root: str, path: str, levels: int) -> None:
-        """Move a file or folder under ``root``, keeping the last ``levels`` names of its path."""
-        *parents, name = path.split("/")[-levels:]
-        folder = "/".join([root, *parents])
-        self.make_folder(folder)
-        self.rename(path, f"{folder}/{name}")
+    def move_folder(self, source: str, target: str) -> None:
+        """Move a folder, or its data files if the target exists. A repeat ends a cut-off move."""
+        if not self.exists(source):
+            return
+        if not self.exists(target):
+            self.make_folder(posixpath.dirname(target))
+            self.rename(source, target)
+            return
+        for name, is_file in self._visible_entries(source):
+            move = self.rename if is_file else self.move_folder
+            move(f"{source}/{name}", f"{target}/{name}")
 
     def read_text(self, path: str) -> str:
-        stream = self.hadoop.open(self.path(path))
+        stream = self._hadoop.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
@@ -57,18 +78,17 @@ class FileSystem:
         """Create a small file that appears whole or not at all; an existing file is an error."""
         if self.exists(path):
             raise FileExistsError(path)
-        draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
-        stream = self.hadoop.create(self.path(draft), False)
+        draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+        stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
         self.rename(draft, path)
 
-    def _has_visible_file(self, folder) -> bool:
-        for status in self.hadoop.listStatus(folder):
-            child = status.getPath()
-            hidden = child.getName().startswith(("_", "."))
-            if not hidden and (status.isFile() or self._has_visible_file(child)):
-                return True
-        return False
+    def _visible_entries(self, folder: str) -> Iterator[tuple[str, bool]]:
+        """Each name that Spark's readers don't skip as hidden, and whether it is a file."""
+        for status in self._hadoop.listStatus(self._path(folder)):
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name, status.isFile()

@@ -1,4 +1,4 @@
-"""Scans, crawls, bookmarks and SQL serving, run on a snapshot."""
+"""Scans, crawls, bookmarks and SQL serving, run on a lake."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -11,9 +11,9 @@ from orderlake.operators.cleaning import require_rows
 from orderlake.schemas import CURATED_PARTITIONS, RAW_COLUMNS, RAW_PARTITIONS
 from orderlake.sources import catalog, file_versions, schema_discovery, serving
 from orderlake.sources.bookmark import Bookmark
+from orderlake.sources.lake import Location, load_table, load_tables
 from orderlake.sources.sandbox import Sandbox
 from orderlake.sources.scratch import materialize
-from orderlake.sources.snapshot import load_table, load_tables
 from orderlake.sources.table import read_months
 
 MONTHLY_REVENUE_SQL = """
@@ -37,31 +37,31 @@ GROUP BY region, status
 """
 
 
-def scan_raw_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_raw_jsonl(spark: SparkSession, lake: Location) -> DataFrame:
     """The unparsed uploads read from partitioned JSON Lines under the declared schema."""
-    return Sandbox(spark, data_dir).restore_lines().read().select(*RAW_COLUMNS)
+    return Sandbox(spark, lake).restore_lines().read().select(*RAW_COLUMNS)
 
 
-def write_raw_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_raw_jsonl(spark: SparkSession, lake: Location) -> DataFrame:
     """The raw table written as JSON Lines by region and upload day, and read back."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     sandbox.zone.write(sandbox.load("raw_orders").select(*RAW_COLUMNS))
     return sandbox.zone.read().select(*RAW_COLUMNS)
 
 
-def discover_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_raw_schema(spark: SparkSession, lake: Location) -> DataFrame:
     """Every top-level field of the unparsed uploads, with the one type that fits its values."""
-    return schema_discovery.field_census(load_table(spark, data_dir, "raw_lines"))
+    return schema_discovery.field_census(load_table(spark, lake, "raw_lines"))
 
 
-def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift_report(spark: SparkSession, lake: Location) -> DataFrame:
     """Undeclared, absent and mistyped fields per upload folder."""
-    return schema_discovery.schema_drift(load_table(spark, data_dir, "raw_lines"))
+    return schema_discovery.schema_drift(load_table(spark, lake, "raw_lines"))
 
 
-def crawl_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crawl the unparsed uploads, then count records and orders per folder through table ``raw``."""
-    sandbox = Sandbox(spark, data_dir)
+def crawl_raw_zone(spark: SparkSession, lake: Location) -> DataFrame:
+    """Crawl the unparsed uploads, then count each folder's records and orders in table ``raw``."""
+    sandbox = Sandbox(spark, lake)
     raw = catalog.crawl_raw_zone(sandbox.restore_lines(), sandbox.database).read()
     return raw.groupBy(*RAW_PARTITIONS).agg(
         F.count("*").alias("record_count"),
@@ -70,28 +70,27 @@ def crawl_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_catalog_table(spark: SparkSession, lake: Location) -> DataFrame:
     """Table ``raw`` read by database and name; fails with ``RAW_DATA_EMPTY`` if it has no rows."""
-    raw = Sandbox(spark, data_dir).attach_raw()
+    raw = Sandbox(spark, lake).attach_raw()
     return require_rows(raw.read(), raw.name).select(*RAW_COLUMNS)
 
 
-def write_partitioned_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_partitioned_parquet(spark: SparkSession, lake: Location) -> DataFrame:
     """The published rows written as Parquet by region, year and month, and read back."""
-    return Sandbox(spark, data_dir).restore_curated().require_files().read()
+    return Sandbox(spark, lake).restore_curated().require_files().read()
 
 
 def publish_curated_table(
-    spark: SparkSession, data_dir: str, first_crawl_day: str = "2026-08-16"
+    spark: SparkSession, lake: Location, first_crawl_day: str = "2026-08-16"
 ) -> DataFrame:
     """Crawl the curated folder as it stood on one day and again now; summarize table ``orders``."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     published = sandbox.load("curated_orders")
     earlier = F.col("date") < first_crawl_day
     for loaded in (earlier, ~earlier):
         sandbox.curated.append(published.where(loaded))
-        register = catalog.crawl_curated_folder if sandbox.curated.has_files() else catalog.serve
-        orders = register(sandbox.curated, sandbox.database).read()
+        orders = catalog.serve(sandbox.curated.with_schema_of_files(), sandbox.database).read()
     return orders.groupBy(*CURATED_PARTITIONS).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("order_id").alias("order_count"),
@@ -102,21 +101,21 @@ def publish_curated_table(
 
 def scan_curated_partitions(
     spark: SparkSession,
-    data_dir: str,
+    lake: Location,
     regions: Sequence[str] = ("EU", "UK"),
     first: tuple[int, int] = (2025, 11),
     last: tuple[int, int] = (2026, 2),
 ) -> DataFrame:
     """Some regions and months of the curated folder, with all other partitions left unread."""
-    return read_months(Sandbox(spark, data_dir).restore_curated(), regions, first, last)
+    return read_months(Sandbox(spark, lake).restore_curated(), regions, first, last)
 
 
-def pending_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_raw_files(spark: SparkSession, lake: Location) -> DataFrame:
     """New, missed and rewritten uploads with the records waiting in them; then bookmarks them."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     bookmark = Bookmark(spark, sandbox.path("ledger"))
     bookmark.ledger.append(sandbox.load("file_ledger"))
-    records = sandbox.load("raw_orders").groupBy("upload_id").agg(F.count("*").alias("record_count"))
+    records = sandbox.load("raw_orders").groupBy("upload_id").agg(F.expr("count(*) record_count"))
     pending = materialize(
         bookmark.explain_pending(file_versions.current_uploads(sandbox.load("raw_files")))
         .join(records, "upload_id", "left")
@@ -126,9 +125,11 @@ def pending_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending.select("upload_id", "file_path", "modified_at", "reason", "record_count")
 
 
-def incremental_scan(spark: SparkSession, data_dir: str, first_run: str = "2026-10-01") -> DataFrame:
+def incremental_scan(
+    spark: SparkSession, lake: Location, first_run: str = "2026-10-01"
+) -> DataFrame:
     """Every record of the raw zone with the number of the bookmarked run that read it."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     zone, bookmark = sandbox.zone, Bookmark(spark, sandbox.path("ledger"))
     runs = []
     for run_no in sandbox.replay_uploads([first_run]):
@@ -140,36 +141,36 @@ def incremental_scan(spark: SparkSession, data_dir: str, first_run: str = "2026-
 
 
 def raw_zone_as_of(
-    spark: SparkSession, data_dir: str, instant: datetime = datetime(2026, 10, 1, 2)
+    spark: SparkSession, lake: Location, instant: datetime = datetime(2026, 10, 1, 2)
 ) -> DataFrame:
     """The raw table as it stood at a past instant, for replaying the run of that night."""
-    raw, history = load_tables(spark, data_dir, "raw_orders", "raw_files")
+    raw, history = load_tables(spark, lake, "raw_orders", "raw_files")
     return file_versions.records_as_of(raw, history, instant)
 
 
-def preview_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_raw(spark: SparkSession, lake: Location) -> DataFrame:
     """Any ten rows of table ``raw``."""
-    return Sandbox(spark, data_dir).attach_raw().preview().select(*RAW_COLUMNS)
+    return Sandbox(spark, lake).attach_raw().preview().select(*RAW_COLUMNS)
 
 
-def preview_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_curated(spark: SparkSession, lake: Location) -> DataFrame:
     """Any ten rows of table ``orders``."""
-    return Sandbox(spark, data_dir).attach_curated().preview()
+    return Sandbox(spark, lake).attach_curated().preview()
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, text: str = STATUS_BY_ZONE_SQL) -> DataFrame:
+def adhoc_sql(spark: SparkSession, lake: Location, text: str = STATUS_BY_ZONE_SQL) -> DataFrame:
     """Any SQL over tables ``raw`` and ``orders``; by default, their rows per region and status."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     sandbox.attach_raw()
     sandbox.attach_curated()
     return serving.run_sql(spark, text, sandbox.database)
 
 
 def sql_query_export(
-    spark: SparkSession, data_dir: str, text: str = MONTHLY_REVENUE_SQL
+    spark: SparkSession, lake: Location, text: str = MONTHLY_REVENUE_SQL
 ) -> DataFrame:
     """SQL over the catalog, saved as CSV and read back; by default, monthly completed revenue."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     sandbox.attach_raw()
     sandbox.attach_curated()
     return serving.export_query(spark, text, sandbox.database, sandbox.path("results")).read()

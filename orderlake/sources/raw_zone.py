@@ -27,6 +27,7 @@ READ_OPTIONS = {"pathGlobFilter": UPLOAD_FILES, "lineSep": "\n"}
 
 # A record may state its upload time; otherwise its file's modification time counts.
 STORED_RECORD = struct_of(ORDER_RECORD, struct_of(uploaded_at=TIME), UPLOAD_FOLDER)
+LINE_ORIGIN = struct_of(struct_of(file_path=TEXT), UPLOAD_FOLDER)
 _STORED_LINE = struct_of(struct_of(line_text=TEXT), UPLOAD_FOLDER)
 
 # By default a file stream skips files that are a week older than the newest one it has seen.

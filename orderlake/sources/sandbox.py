@@ -1,4 +1,4 @@
-"""A private lake in which jobs that write can be run on a snapshot without changing it."""
+"""A private place in which jobs that write can be tried on a lake without changing it."""
 
 import uuid
 from collections.abc import Iterator, Sequence
@@ -7,10 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.sources.catalog import CURATED_TABLE, RAW_TABLE, CatalogTable, create_database
+from orderlake.sources.catalog import CatalogTable, create_database
+from orderlake.sources.lake import Lake, Location
 from orderlake.sources.raw_zone import RawZone
 from orderlake.sources.scratch import new_folder
-from orderlake.sources.snapshot import TABLES, load_table, table_path
 from orderlake.sources.table import PartitionedTable
 
 
@@ -20,9 +20,9 @@ class Sandbox:
     Results are read lazily from its files, so they stay until that folder is cleaned.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, lake: Location):
         self.spark = spark
-        self.data_dir = data_dir
+        self.lake = Lake.at(lake)
         self.root = new_folder(spark, "sandbox")
         self.zone = RawZone(spark, self.path("raw"))
         self.curated = PartitionedTable(spark, self.path("orders"))
@@ -37,15 +37,15 @@ class Sandbox:
         return f"{self.root}/{name}"
 
     def load(self, name: str) -> DataFrame:
-        return load_table(self.spark, self.data_dir, name)
+        return self.lake.read(self.spark, name)
 
     def attach_raw(self) -> CatalogTable:
-        """The snapshot's uploads as catalog table ``raw``, read in place."""
-        return self._attach("raw_orders", RAW_TABLE)
+        """The lake's uploads as table ``raw`` of the sandbox's database, read in place."""
+        return self.lake.attach_raw(self.spark, self.database)
 
     def attach_curated(self) -> CatalogTable:
-        """The snapshot's published rows as catalog table ``orders``, read in place."""
-        return self._attach("curated_orders", CURATED_TABLE)
+        """The lake's published rows as table ``orders`` of that database, read in place."""
+        return self.lake.attach_curated(self.spark, self.database)
 
     def restore_curated(self) -> PartitionedTable:
         """Copy the published rows into the sandbox's table, by region, year and month."""
@@ -67,12 +67,6 @@ class Sandbox:
             self.zone.write(delivery)
             yield run_no
 
-    def _attach(self, name: str, table: str) -> CatalogTable:
-        location = table_path(self.data_dir, name)
-        return CatalogTable(self.spark, self.database, table).register(
-            location, "parquet", TABLES[name]
-        )
-
 
 def arrivals(rows: DataFrame, column: str, run_times: Sequence[str]) -> Iterator[DataFrame]:
     """Split all rows by a non-null arrival time: what is new at each run time, then the rest."""

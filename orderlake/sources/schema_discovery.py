@@ -28,7 +28,7 @@ _COLUMN_TYPES = {
 
 
 def field_census(lines: DataFrame) -> DataFrame:
-    """Per top-level field: the type that fits all its values, and the lines and files holding it."""
+    """Per top-level field: the type that fits all its values, and the lines and files with it."""
     per_file = (
         _fields(lines, ["file_id"])
         .groupBy("field_name", "file_id")
@@ -74,7 +74,7 @@ def infer_record_schema(lines: DataFrame) -> T.StructType:
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
-    """Per upload folder and field, the lines and files where it is undeclared, absent or mistyped."""
+    """Per folder and field, the lines and files in which it is undeclared, absent or mistyped."""
     name, kind = F.col("field_name"), F.col("kind")
     well_typed = (
         F.when(name == "quantity", kind == "bigint")
@@ -102,8 +102,9 @@ def schema_drift(lines: DataFrame) -> DataFrame:
             F.col("records").alias("owed"),
         ),
     )
+    entries = F.when(F.col("records") > 0, F.concat(own, owed)).otherwise(own)
     per_file = (
-        found.select(*file, F.inline(F.when(F.col("records") > 0, F.concat(own, owed)).otherwise(own)))
+        found.select(*file, F.inline(entries))
         .groupBy(*file, "field_name")
         .agg(*(F.sum(count).alias(count) for count in ("present", "mistyped", "owed")))
     )

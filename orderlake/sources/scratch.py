@@ -39,15 +39,16 @@ class Scratch:
     """A fresh folder for one job's intermediate tables, removed when the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession):
+        parent = shared_folder(spark)
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self._files = FileSystem(spark, parent)
+        self._folder = self._files.make_own_folder(parent, "orderlake-scratch")
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_) -> None:
-        files = FileSystem(self._spark, self._folder)
-        files.hadoop.delete(files.path(self._folder), True)
+        self._files.remove_own_folder(self._folder)
 
     def new_path(self) -> str:
         return f"{self._folder}/{uuid.uuid4().hex}"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.sources.catalog import quoted
+from orderlake.functions.sql_text import quoted
 
 _CSV_OPTIONS = {
     "header": True,

@@ -1,33 +1,37 @@
 """A partitioned Parquet folder, such as the curated table, and the safe ways to change it."""
 
-import json
-import logging
-import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from orderlake.errors import ProcessedDataEmpty
+from orderlake.functions.dates import utc_stamp
 from orderlake.schemas import CURATED, CURATED_PARTITIONS, struct_of
+from orderlake.sources import swaps
 from orderlake.sources.filesystem import FileSystem
 from orderlake.sources.writing import appender
 
-log = logging.getLogger(__name__)
+# A partition's values as text. Null is the empty string, as the two share a folder.
+Partition = tuple[str, ...]
 
 # Rows that carry this column are written together with the rows that share its value.
 FILE_NO = "_file_no"
 
+_NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_VALUE_SEPARATOR = "\x1f"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """Plain Parquet under ``path``, readable by any engine. One job may write at a time.
 
-    Partitions are passed around as labels such as ``US/2026/9``. Lists of labels grow with the
-    regions and months that a change touches, never with its rows.
+    Sets of partitions grow with the regions and months that a change touches, never with its rows.
     """
 
     spark: SparkSession
@@ -48,7 +52,7 @@ class PartitionedTable:
             raise ProcessedDataEmpty(f"{self.path} holds no files; no load has written to it yet")
         return self
 
-    def with_columns(self, **columns) -> "PartitionedTable":
+    def with_columns(self, **columns: DataType) -> "PartitionedTable":
         """The same folder read with further columns, which are null where files lack them."""
         return replace(self, schema=struct_of(self.schema, **columns))
 
@@ -58,11 +62,17 @@ class PartitionedTable:
         Declared columns come first, so the order doesn't depend on which file is read first.
         Partition columns keep their declared types, which folder names alone cannot tell.
         """
-        self.require_files()
+        if not self.has_files():
+            return self
         reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
         found = {column.name: column.dataType for column in reader.parquet(self.path).schema}
         return self.with_columns(**dict(sorted(found.items())))
 
+    def for_rewrite(self) -> "PartitionedTable":
+        """The table made whole after any stop, with every column that a rewrite must carry over."""
+        self.recover()
+        return self.with_schema_of_files()
+
     def read(self) -> DataFrame:
         """All rows in declared column order; none if the folder doesn't exist yet."""
         if not self.files.exists(self.path):
@@ -70,98 +80,63 @@ class PartitionedTable:
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def read_for_update(self) -> DataFrame:
-        """All rows, after finishing any rewrite that a stopped job left half done."""
-        self.recover()
-        return self.read()
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of some partitions. Spark tests folder names, so no other file is opened."""
+        wanted = sorted(_VALUE_SEPARATOR.join(partition) for partition in partitions)
+        label = F.concat_ws(_VALUE_SEPARATOR, *self._partition_texts())
+        return self.read().where(label.isin(wanted))
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The labels of the partitions that ``rows`` belong to."""
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that ``rows`` belong to."""
         distinct = rows.select(*self.partition_columns).distinct()
-        return {row[0] for row in distinct.select(self._label()).collect()}
+        return set(map(tuple, distinct.select(*self._partition_texts()).collect()))
 
-    def in_partitions(self, labels: Collection[str]) -> Column:
-        """A filter that Spark applies to folder names, so that other partitions stay unread."""
-        return self._label().isin(sorted(labels))
+    def partition_folders(self) -> dict[str, Partition]:
+        """Each partition folder, relative to the table, with the partition that it stands for."""
+        depth = len(self.partition_columns)
+        found = [path.split("/")[-depth:] for path in self.files.glob(self.path + "/*=*" * depth)]
+        return {"/".join(names): tuple(map(self._folder_value, names)) for names in found}
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files; existing files stay as they are."""
+    def append(self, rows: DataFrame, max_rows_per_file: int = 0) -> None:
+        """Add rows as new files. A stop during the commit can leave only some of them added."""
         self.recover()
-        appender(self._arrange(rows)).partitionBy(*self.partition_columns).parquet(self.path)
+        writer = appender(self._arrange(rows)).partitionBy(*self.partition_columns)
+        writer.option("maxRecordsPerFile", max_rows_per_file).parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace exactly the partitions that ``rows`` has rows for.
+        """Have Spark replace exactly the partitions that ``rows`` has rows for.
 
-        Meant for rows that can be computed again from elsewhere. Use :meth:`rewrite` for rows
-        that come from this table.
+        Meant for rows that can be computed again from elsewhere, since a stop can leave a
+        partition missing. Use :meth:`rewrite` for rows that come from this table.
         """
         self.recover()
-        self._overwrite(rows)
-
-    def rewrite(self, rows: DataFrame, labels: Collection[str], max_rows_per_file: int = 0) -> None:
-        """Store ``rows`` in place of the listed partitions' content, safely across a stop.
+        writer = self._arrange(rows).write.mode("overwrite").partitionBy(*self.partition_columns)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-        Rows that belong to an unlisted partition are added to it, and its files stay as they are.
+    def rewrite(self, rows: DataFrame, replacing: Collection[Partition]) -> None:
+        """Store ``rows`` in place of some partitions' content: all of them or, after a stop, none.
 
-        Spark swaps partitions one by one, so a stop in between could lose rows that exist nowhere
-        else. They are therefore saved under ``_rewrites`` first, followed by a note of the plan.
-        Before the note exists the table is unchanged; once it does, :meth:`recover` can finish.
+        Rows that belong to another partition are added to it, and its files stay as they are.
         """
-        if not labels:
-            self.append(rows)
-            return
-        folder = f"{self.path}/_rewrites/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{folder}/rows")
-        saved = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-        filled = self.partitions_of(saved)
-        if receiving := filled.difference(labels):
-            additions = replace(self, path=f"{folder}/additions")
-            additions.append(saved.where(self.in_partitions(receiving)))
-        plan = {
-            "replaced": sorted(filled.intersection(labels)),
-            "emptied": sorted(set(labels) - filled),
-            "schema": rows.schema.jsonValue(),
-            "max_rows_per_file": max_rows_per_file,
-        }
-        self.files.create_text(f"{folder}/plan.json", json.dumps(plan))
-        self._finish_rewrite(folder)
-        self.files.hadoop.delete(self.files.path(folder), True)
-
-    def recover(self) -> None:
-        """Finish the rewrites of stopped jobs. Their saved rows are left for inspection."""
-        for note in self.files.glob(f"{self.path}/_rewrites/*/plan.json"):
-            log.warning("Finishing the interrupted rewrite %s", note)
-            self._finish_rewrite(note.removesuffix("/plan.json"))
-
-    def _finish_rewrite(self, folder: str) -> None:
-        """Carry out a saved plan. Every step can be repeated."""
-        plan = json.loads(self.files.read_text(f"{folder}/plan.json"))
-        rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{folder}/rows")
-        self._overwrite(rows.where(self.in_partitions(plan["replaced"])), plan["max_rows_per_file"])
-        depth = len(self.partition_columns)
-        for file in self.files.glob(f"{folder}/additions/{'*=*/' * depth}part-*"):
-            self.files.move_under(self.path, file, levels=depth + 1)
-        self._retire(plan["emptied"])
-        self.files.rename(f"{folder}/plan.json", f"{folder}/finished.json")
+        with self.change() as change:
+            change.staged.append(rows)
+            change.publish(replacing)
 
-    def _overwrite(self, rows: DataFrame, max_rows_per_file: int = 0) -> None:
-        writer = self._arrange(rows).write.mode("overwrite").partitionBy(*self.partition_columns)
-        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=max_rows_per_file)
-        writer.parquet(self.path)
-
-    def _retire(self, labels: Collection[str]) -> None:
-        """Take partitions that lost all their rows out of the table, keeping their old files.
+    @contextmanager
+    def change(self) -> Iterator["Change"]:
+        """A hidden place for new rows, which are discarded unless the block publishes them."""
+        self.recover()
+        folder = self.files.make_own_folder(f"{self.path}/{swaps.STAGING}", utc_stamp())
+        swap = swaps.Swap(self.files, self.path, folder)
+        try:
+            yield Change(self, swap)
+        finally:
+            if not swap.is_under_way():
+                self.files.remove_own_folder(folder)
 
-        An overwrite passes over partitions it has no rows for, so these are set aside under
-        ``_retired``, where readers don't look.
-        """
-        if not labels:
-            return
-        stale = self.read().where(self.in_partitions(labels))
-        folder_uri = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-        archive = f"{self.path}/_retired/{uuid.uuid4().hex}"
-        for (uri,) in stale.select(folder_uri).distinct().collect():
-            self.files.move_under(archive, self.files.from_uri(uri), len(self.partition_columns))
+    def recover(self) -> None:
+        """Finish any change that a stopped job was publishing. Call it before reading to write."""
+        swaps.finish_interrupted(self.files, self.path)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if FILE_NO in rows.columns:
@@ -169,10 +144,29 @@ class PartitionedTable:
         # One file for a small partition, and as many tasks as it takes for a large one.
         return rows.hint("rebalance", *self.partition_columns)
 
-    def _label(self) -> Column:
-        # Null and the empty string share a label, as they share a folder.
-        values = (f"url_encode(coalesce(string(`{name}`), ''))" for name in self.partition_columns)
-        return F.expr(f"concat_ws('/', {', '.join(values)})")
+    def _partition_texts(self) -> list[Column]:
+        return [F.nvl(F.col(name).cast("string"), F.lit("")) for name in self.partition_columns]
+
+    def _folder_value(self, folder_name: str) -> str:
+        column, _, value = map(unquote, folder_name.partition("="))
+        if value == _NULL_FOLDER_VALUE:
+            return ""
+        # Other writers pad numbers, as in month=09.
+        return str(int(value)) if isinstance(self.schema[column].dataType, IntegralType) else value
+
+
+class Change:
+    """Rows on their way into a table. ``staged`` can be written and checked like any table."""
+
+    def __init__(self, table: PartitionedTable, swap: swaps.Swap):
+        self._table = table
+        self._swap = swap
+        self.staged = replace(table, path=swap.rows_path)
+
+    def publish(self, replacing: Collection[Partition] = ()) -> None:
+        """Move the staged files into the table, without reading or writing a row again."""
+        folders = self._table.partition_folders() if replacing else {}
+        self._swap.run([folder for folder, partition in folders.items() if partition in replacing])
 
 
 def read_months(

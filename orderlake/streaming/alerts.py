@@ -105,7 +105,8 @@ class _DeadlineWatcher:
                     "last_seen AS clock",
                 )
             )
-            clock = changed.select("clock").union(before.select("clock")).agg(F.max("clock").alias("clock"))
+            clocks = changed.select("clock").union(before.select("clock"))
+            clock = clocks.agg(F.max("clock").alias("clock"))
             unsettled = changed.where("settled_at IS NULL OR settled_at > deadline")
             open_orders = (
                 lookup(before, changed.select(*ORDER_KEY), ORDER_KEY, "left_anti")

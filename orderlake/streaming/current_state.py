@@ -7,22 +7,9 @@ from pyspark.sql import functions as F
 
 from orderlake.analytics.sales import daily_revenue
 from orderlake.operators.cleaning import standardize
-from orderlake.operators.dedup import deduplicate, latest_uploads
-from orderlake.operators.joins import lookup
-from orderlake.plans.merges import locate_orders
-from orderlake.schemas import (
-    BIGINT,
-    CURATED,
-    DAY,
-    DOUBLE,
-    INT,
-    ORDER_KEY,
-    RAW_COLUMNS,
-    TEXT,
-    TIME,
-    struct_of,
-)
-from orderlake.sources.scratch import Scratch
+from orderlake.operators.dedup import latest_uploads
+from orderlake.plans.merges import stored_places
+from orderlake.schemas import BIGINT, CURATED, DAY, DOUBLE, INT, RAW_COLUMNS, TEXT, TIME, struct_of
 from orderlake.sources.table import PartitionedTable
 from orderlake.streaming.runs import drain_batches
 
@@ -71,28 +58,25 @@ class _Merger:
     totals: PartitionedTable | None = None
 
     def __call__(self, batch: DataFrame, _: int) -> None:
-        stored = self.orders.read_for_update()
-        latest = latest_uploads(batch).withColumn("price_text", F.col("unit_price"))
-        with Scratch(self.orders.spark) as scratch:
-            incoming = scratch.save(standardize(latest).select(*CURRENT_ORDERS.names))
-            known_ids, outdated = locate_orders(incoming, self.orders, stored, scratch)
-            affected = stored.where(self.orders.in_partitions(outdated))
-            merged = _merge(affected, incoming, known_ids) if outdated else incoming
+        orders = self.orders
+        with orders.change() as change:
+            outdated = orders.partitions_of(stored_places(batch, orders))
+            change.staged.append(_merge(orders.read_partitions(outdated), batch))
             # Totals go first: once the orders have moved, a replay cannot tell where they were.
             if self.totals is not None:
-                joined = self.orders.partitions_of(incoming) - outdated
-                months = merged.unionByName(stored.where(self.orders.in_partitions(joined)))
-                self.totals.rewrite(_revenue_by_month(months), outdated | joined)
-            self.orders.rewrite(merged, outdated)
-
-
-def _merge(stored: DataFrame, incoming: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """Both sides with one row per order. Only the orders on both sides are ranked."""
-    rows = stored.unionByName(incoming)
-    as_sent = ["price_text" if name == "unit_price" else name for name in RAW_COLUMNS]
-    latest = [F.desc("uploaded_at"), *map(F.asc_nulls_last, as_sent)]
-    winners = deduplicate(lookup(rows, known_ids, ORDER_KEY, "left_semi"), ORDER_KEY, latest)
-    return lookup(rows, known_ids, ORDER_KEY, "left_anti").unionByName(winners)
+                extended = set(change.staged.partition_folders().values()) - outdated
+                months = change.staged.read().unionByName(orders.read_partitions(extended))
+                self.totals.rewrite(_revenue_by_month(months), outdated | extended)
+            change.publish(outdated)
+
+
+def _merge(stored: DataFrame, uploads: DataFrame) -> DataFrame:
+    """One row per order of either side. Stored rows compete as the uploads that they once were."""
+    sent = [*RAW_COLUMNS, "uploaded_at"]
+    earlier = stored.withColumn("unit_price", F.col("price_text")).select(*sent)
+    latest = latest_uploads(uploads.select(*sent).unionByName(earlier))
+    current = standardize(latest.withColumn("price_text", F.col("unit_price")))
+    return current.select(*CURRENT_ORDERS.names)
 
 
 def _revenue_by_month(orders: DataFrame) -> DataFrame:

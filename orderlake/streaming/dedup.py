@@ -25,7 +25,9 @@ def clean_stream(uploads: DataFrame, table: PartitionedTable, checkpoint: str) -
     drain_batches(uploads, add_batch, checkpoint)
 
 
-def without_recent_retries(uploads: DataFrame, horizon_hours: int = RETRY_HORIZON_HOURS) -> DataFrame:
+def without_recent_retries(
+    uploads: DataFrame, horizon_hours: int = RETRY_HORIZON_HOURS
+) -> DataFrame:
     """The stream without orders seen within the horizon; older ids are dropped from the state.
 
     Rows without an id, and rows that lag the stream by more than the horizon, are left out.

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed a snapshot's uploads in time order and restarted between deliveries."""
+"""The streaming jobs, fed a lake's uploads in time order and restarted between deliveries."""
 
 from collections.abc import Iterator, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schemas import CURATED_COLUMNS
+from orderlake.sources.lake import Location
 from orderlake.sources.raw_zone import ANY_FILE_AGE
 from orderlake.sources.sandbox import Sandbox, arrivals
 from orderlake.sources.writing import appender
@@ -16,20 +17,20 @@ RUN_TIMES = ("2026-09-21", "2026-10-01")
 
 
 def stream_clean_orders(
-    spark: SparkSession, data_dir: str, run_times: Sequence[str] = RUN_TIMES
+    spark: SparkSession, lake: Location, run_times: Sequence[str] = RUN_TIMES
 ) -> DataFrame:
     """The table that the cleaning stream builds from JSON Lines files, one row per order."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     for _ in sandbox.replay_uploads(run_times):
         dedup.clean_stream(sandbox.zone.stream(), sandbox.curated, sandbox.path("checkpoint"))
     return sandbox.curated.read()
 
 
 def stream_dedup_within_horizon(
-    spark: SparkSession, data_dir: str, run_times: Sequence[str] = RUN_TIMES
+    spark: SparkSession, lake: Location, run_times: Sequence[str] = RUN_TIMES
 ) -> DataFrame:
     """The uploads that remain when retries within 72 hours are dropped."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     for uploads in _replay_orders(sandbox, run_times):
         kept = uploads.select("order_id", "uploaded_at", "upload_id", "region", "status")
         dedup.dedup_stream(kept, sandbox.path("output"), sandbox.path("checkpoint"))
@@ -37,26 +38,25 @@ def stream_dedup_within_horizon(
 
 
 def stream_route_lines(
-    spark: SparkSession, data_dir: str, run_days: Sequence[str] = RUN_TIMES
+    spark: SparkSession, lake: Location, run_days: Sequence[str] = RUN_TIMES
 ) -> DataFrame:
     """The route that every non-blank line took, from both outputs together."""
-    sandbox = Sandbox(spark, data_dir)
-    origin = sandbox.load("raw_lines").drop("line_text").schema
-    accepted = routing.accepted_records(spark, sandbox.path("accepted"), origin)
-    rejected = routing.dead_letters(spark, sandbox.path("dead-letters"), origin)
-    for delivery in arrivals(sandbox.load("raw_lines"), "date", run_days):
-        lines = _deliver(sandbox, delivery)
-        routing.route_stream(lines, accepted.path, rejected.path, sandbox.path("checkpoint"))
-    shown = ["file_id", "line_no", "region", "date", "route", "order_id"]
-    good = accepted.read().withColumn("route", F.lit(routing.ACCEPTED))
-    return good.select(*shown).unionByName(rejected.read().select(*shown))
+    sandbox = Sandbox(spark, lake)
+    lines, output = sandbox.load("raw_lines"), sandbox.path("routed")
+    for delivery in arrivals(lines, "date", run_days):
+        routing.route_stream(_deliver(sandbox, delivery), output, sandbox.path("checkpoint"))
+    origin = lines.drop("line_text").schema
+    rejected = routing.dead_letters(spark, output, origin).drop("line_text")
+    accepted = routing.accepted_records(spark, output, origin)
+    labelled = accepted.withColumn("route", F.lit(routing.ACCEPTED)).select(*rejected.columns)
+    return labelled.unionByName(rejected)
 
 
 def stream_upsert_latest(
-    spark: SparkSession, data_dir: str, run_times: Sequence[str] = RUN_TIMES
+    spark: SparkSession, lake: Location, run_times: Sequence[str] = RUN_TIMES
 ) -> DataFrame:
     """The table of every order's current state."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     orders = current_state.current_orders(spark, sandbox.path("current"))
     for uploads in _replay_orders(sandbox, run_times):
         current_state.upsert_stream(uploads, orders.path, sandbox.path("checkpoint"))
@@ -64,10 +64,10 @@ def stream_upsert_latest(
 
 
 def stream_daily_revenue(
-    spark: SparkSession, data_dir: str, run_times: Sequence[str] = RUN_TIMES
+    spark: SparkSession, lake: Location, run_times: Sequence[str] = RUN_TIMES
 ) -> DataFrame:
     """Live daily revenue, with retries counted once and refunds and corrections withdrawn."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     totals = current_state.revenue_totals(spark, sandbox.path("revenue"))
     for uploads in _replay_orders(sandbox, run_times):
         current_state.revenue_stream(
@@ -77,20 +77,20 @@ def stream_daily_revenue(
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, run_times: Sequence[str] = RUN_TIMES
+    spark: SparkSession, lake: Location, run_times: Sequence[str] = RUN_TIMES
 ) -> DataFrame:
     """Fault counts and the alert level of each region's uploads, hour by hour."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     for uploads in _replay_orders(sandbox, run_times):
         alerts.monitor_stream(uploads, sandbox.path("hours"), sandbox.path("checkpoint"))
     return alerts.hourly_results(spark, sandbox.path("hours")).read()
 
 
 def stream_overdue_pending(
-    spark: SparkSession, data_dir: str, run_times: Sequence[str] = RUN_TIMES
+    spark: SparkSession, lake: Location, run_times: Sequence[str] = RUN_TIMES
 ) -> DataFrame:
     """The alerts on orders that stayed pending for more than 72 hours of upload time."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, lake)
     for uploads in _replay_orders(sandbox, run_times):
         alerts.overdue_stream(uploads, sandbox.path("alerts"), sandbox.path("checkpoint"))
     return alerts.overdue_alerts(spark, sandbox.path("alerts")).read()

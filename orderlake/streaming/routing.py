@@ -1,75 +1,68 @@
-"""Validation of raw lines as they arrive, with a dead-letter folder for the bad ones."""
+"""Validation of raw lines as they arrive, with a dead-letter folder for the bad ones.
+
+Both outputs are folders of one file sink, ``output=accepted`` and ``output=dead_letters``. Its log
+commits a batch to both at once, so no restart can leave a line in neither or write it twice. Each
+line is parsed once and nothing is shuffled.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.functions.json_lines import (
-    is_blank,
-    json_field,
-    json_kind,
-    json_object,
-    order_fields,
-)
-from orderlake.schemas import BIGINT, ORDER_RECORD, TEXT, struct_of
-from orderlake.sources.scratch import Scratch
-from orderlake.sources.table import PartitionedTable
-from orderlake.streaming.runs import drain_batches
-
-ACCEPTED = "accepted"
-
-
-def accepted_records(spark: SparkSession, path: str, origin: StructType) -> PartitionedTable:
-    """Good records under the declared schema, after the ``origin`` columns of their line."""
-    schema = struct_of(origin, ORDER_RECORD, batch_id=BIGINT)
-    return PartitionedTable(spark, path, schema, ["batch_id"])
-
+from orderlake.functions.json_lines import is_blank, json_kind, order_fields, order_record
+from orderlake.schemas import ORDER_FIELDS, ORDER_RECORD, TEXT, struct_of
+from orderlake.sources.raw_zone import LINE_ORIGIN
+from orderlake.streaming.runs import drain
 
-def dead_letters(spark: SparkSession, path: str, origin: StructType) -> PartitionedTable:
-    """Bad lines as they were sent, with their route and, if it is readable, their order id."""
-    schema = struct_of(origin, route=TEXT, order_id=TEXT, line_text=TEXT, batch_id=BIGINT)
-    return PartitionedTable(spark, path, schema, ["batch_id"])
+ACCEPTED, DEAD_LETTERS = "accepted", "dead_letters"
 
 
 def route_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with their fields and a route: malformed, no_key, bad_type or accepted."""
     record = F.col("record")
-    has_key = json_kind(json_field(record, "order_id")).eqNullSafe("string")
     route = (
         F.when(record.isNull(), "malformed")
-        .when(~has_key, "no_key")
-        .when(json_kind(json_field(record, "quantity")) != "bigint", "bad_type")
+        .when(~json_kind(record.order_id).eqNullSafe("string"), "no_key")
+        .when(json_kind(record.quantity) != "bigint", "bad_type")
         .otherwise(ACCEPTED)
     )
     return (
         lines.where(~is_blank(F.col("line_text")))
-        .withColumn("record", json_object(F.col("line_text")))
+        .withColumn("record", order_record(F.col("line_text")))
         .select(*lines.columns, *order_fields(record), route.alias("route"))
         .withColumn("order_id", F.when(F.col("route") != "no_key", F.col("order_id")))
     )
 
 
-def route_stream(
-    lines: DataFrame, accepted_path: str, dead_letter_path: str, checkpoint: str
-) -> None:
-    """Parse each ``line_text`` once and write it to exactly one of the two outputs.
-
-    The stream's other columns say where a line came from and go to both outputs. Every batch owns
-    one partition of each output, which a replay overwrites.
-    """
-    spark, origin = lines.sparkSession, lines.drop("line_text").schema
+def route_stream(lines: DataFrame, output_path: str, checkpoint: str) -> None:
+    """Write each ``line_text`` to exactly one output; other columns say where it came from."""
     is_accepted = F.col("route") == ACCEPTED
-    outputs = [
-        (accepted_records(spark, accepted_path, origin), is_accepted),
-        (dead_letters(spark, dead_letter_path, origin), ~is_accepted),
-    ]
+    routed = route_lines(lines).withColumns(
+        {
+            "line_text": F.when(~is_accepted, F.col("line_text")),
+            "output": F.when(is_accepted, ACCEPTED).otherwise(DEAD_LETTERS),
+        }
+    )
+    writer = routed.writeStream.format("parquet").partitionBy("output")
+    drain(writer.option("path", output_path), checkpoint)
+
+
+def accepted_records(
+    spark: SparkSession, output_path: str, origin: StructType = LINE_ORIGIN
+) -> DataFrame:
+    """Good records under the declared schema, after the ``origin`` columns of their line."""
+    return _read(spark, output_path, origin, ACCEPTED).select(*origin.names, *ORDER_FIELDS)
+
+
+def dead_letters(
+    spark: SparkSession, output_path: str, origin: StructType = LINE_ORIGIN
+) -> DataFrame:
+    """Bad lines as they were sent, with their route and, if it is readable, their order id."""
+    rejected = _read(spark, output_path, origin, DEAD_LETTERS)
+    return rejected.select(*origin.names, "route", "order_id", "line_text")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        kept_text = F.when(~is_accepted, F.col("line_text"))
-        with Scratch(spark) as scratch:
-            routed = scratch.save(batch.withColumn("line_text", kept_text))
-            for table, belongs in outputs:
-                rows = routed.where(belongs).withColumn("batch_id", F.lit(batch_id))
-                table.overwrite_partitions(rows.select(*table.schema.names))
 
-    drain_batches(route_lines(lines), write_batch, checkpoint)
+def _read(spark: SparkSession, output_path: str, origin: StructType, output: str) -> DataFrame:
+    # Only a read of the root consults the sink's log, which hides uncommitted files.
+    schema = struct_of(origin, ORDER_RECORD, route=TEXT, line_text=TEXT, output=TEXT)
+    return spark.read.schema(schema).parquet(output_path).where(F.col("output") == output)
