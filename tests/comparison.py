@@ -6,14 +6,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orderlake.sources.snapshot import TABLES, table_path
+from orderlake.sources.lake import TABLES, Lake
 
 
 def connect(data_dir: str, **results: DataFrame):
     """A DuckDB connection with the snapshot's tables, and any Spark results, as views."""
     connection = duckdb.connect()
     for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        connection.execute(f"CREATE VIEW {name} AS FROM '{Lake(data_dir).snapshot_path(name)}'")
     for name, result in results.items():
         connection.register(name, result.toArrow())
     return connection
