@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import hour_number
 from orderlake.functions.values import record_digest
 from orderlake.operators.joins import lookup
 from orderlake.operators.skew import HOT_KEY_ROWS
@@ -76,8 +75,6 @@ def _with_predecessor(history: DataFrame, hot_key_rows: int) -> DataFrame:
     def link(versions: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.previous(versions, "previous_upload_id", F.col("upload_id"))
 
-    by_path = Timeline(
-        ["file_path"], ["modified_at", "upload_id"], hour_number(F.col("modified_at"))
-    )
+    by_path = Timeline(["file_path"], ["modified_at", "upload_id"])
     versions = history.select("upload_id", "file_path", "modified_at")
     return by_path.apply(versions, link, hot_key_rows).dropna(subset=["previous_upload_id"])

@@ -50,7 +50,7 @@ def last_known_prices(orders: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> Da
         quote = F.when(~F.col("is_request"), F.struct("price", time.alias("as_of")))
         return timeline.previous(events, "quote", quote).where("is_request")
 
-    timeline = Timeline(MARKET, ["order_date_parsed", "is_request"], F.to_date(time))
+    timeline = Timeline(MARKET, ["order_date_parsed", "is_request"])
     answers = timeline.apply(relevant, answer, hot_key_rows)
     return lookup(orders.where(is_absent(price)), answers, instant).selectExpr(
         "order_id",

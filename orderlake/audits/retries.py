@@ -1,9 +1,9 @@
 """What retried uploads contain, and what deduplication by order id loses or misses."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import epoch_micros, hour_number
+from orderlake.functions.dates import epoch_micros
 from orderlake.functions.values import record_digest
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import lookup
@@ -20,7 +20,13 @@ _MICROS_PER_SECOND = 1_000_000
 def conflicting_copies(raw: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Orders whose copies disagree, and the columns in which they do."""
     keyed = raw.where(F.col("order_id").isNotNull())
-    return per_key(keyed, ORDER_KEY, _conflicts, hot_key_rows=hot_key_rows)
+    return per_key(keyed, ORDER_KEY, _conflicts_of_resent, _conflicts, hot_key_rows)
+
+
+def _conflicts_of_resent(keyed: DataFrame) -> DataFrame:
+    """Most orders are sent once, and a count is far cheaper than comparing their columns."""
+    sent = keyed.withColumn("times_sent", F.count("*").over(Window.partitionBy("order_id")))
+    return _conflicts(sent.where("times_sent > 1"))
 
 
 def _conflicts(keyed: DataFrame) -> DataFrame:
@@ -122,16 +128,12 @@ def double_submissions(
 ) -> DataFrame:
     """Purchases that directly follow an identical one, under another id, within a short time."""
     time = F.col("order_date_parsed")
-    # Dates sent without a time pile up at midnight, so that instant is cut further by id.
-    midnight = time == F.to_date(time).cast("timestamp_ntz")
-    id_range = F.when(midnight, F.substring("order_id", 1, 2))
-    segment = F.struct(hour_number(time), ~midnight, id_range)
 
     def link(purchases: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.previous(purchases.distinct(), "before", F.struct("order_id", time))
 
     rows = orders.select("order_id", *PURCHASE, time).dropna()
-    timeline = Timeline(PURCHASE, ["order_date_parsed", "order_id"], segment)
+    timeline = Timeline(PURCHASE, ["order_date_parsed", "order_id"])
     gap = epoch_micros(time) - epoch_micros(F.col("before.order_date_parsed"))
     return (
         timeline.apply(rows, link, hot_key_rows)

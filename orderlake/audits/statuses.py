@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import epoch_micros, hour_number
+from orderlake.functions.dates import epoch_micros
 from orderlake.operators.skew import HOT_KEY_ROWS
 from orderlake.operators.timeline import Timeline, TimelineStep
 from orderlake.schemas import ORDER_KEY
@@ -48,9 +48,8 @@ def status_transitions(raw: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> Data
 
 
 def _along_statuses(raw: DataFrame, step: TimelineStep, hot_key_rows: int) -> DataFrame:
-    timeline = Timeline(ORDER_KEY, ["uploaded_at"], hour_number(F.col("uploaded_at")))
     seen = raw.select("order_id", "status", "uploaded_at").dropna()
-    return timeline.apply(seen, step, hot_key_rows)
+    return Timeline(ORDER_KEY, ["uploaded_at"]).apply(seen, step, hot_key_rows)
 
 
 def _status_versions(seen: DataFrame, timeline: Timeline) -> DataFrame:

@@ -29,6 +29,12 @@ class QualityGateFailed(OrderLakeError):
     code = "CRITICAL_CHECKS_FAILED"
 
 
+class InvalidRules(OrderLakeError):
+    """A set of checks cannot serve as a gate."""
+
+    code = "INVALID_RULES"
+
+
 class CatalogConflict(OrderLakeError):
     """The table name is taken by a table that this library must not redefine."""
 

@@ -87,11 +87,6 @@ def epoch_micros(wall_clock: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch, wall_clock)
 
 
-def hour_number(wall_clock: Column) -> Column:
-    """The clock hour of a ``timestamp_ntz`` as a running number."""
-    return F.unix_date(F.to_date(wall_clock)).cast("bigint") * 24 + F.hour(wall_clock)
-
-
 def hour_start(wall_clock: Column) -> Column:
     """The start of the clock hour; ``date_trunc`` would go through the session's zone."""
     midnight = F.to_date(wall_clock).cast("timestamp_ntz")

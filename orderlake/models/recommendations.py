@@ -12,7 +12,7 @@ from orderlake.sources.scratch import materialize
 # A rule needs repeated evidence that lies this many standard deviations above chance.
 _SIGNIFICANCE = 2.0
 # With enough orders the faintest link is significant, so a rule must also be this reliable.
-_MIN_CONFIDENCE = 0.005
+_MIN_CONFIDENCE = 0.01
 # Counted into every confidence as purchases that led nowhere, which weakens thinly founded rules.
 _DOUBT = 10
 _POPULARITY_WEIGHT = 0.5
@@ -78,7 +78,7 @@ def _by_popularity(owned: DataFrame, listed: DataFrame) -> DataFrame:
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     counted = listed.join(buyers, "product_id", "left").fillna({"buyers": 0})
     ordered = counted.withColumns({"catalog": F.lit(0), "fewer": -F.col("buyers")})
-    ranking = Timeline(["catalog"], ["fewer", "product_id"], segment=F.col("fewer"))
+    ranking = Timeline(["catalog"], ["fewer", "product_id"])
     placed = ranking.running_total(ordered, "place", F.lit(1))
     popularity = F.try_divide("buyers", owned.agg(F.count("*")).scalar())
     return placed.select("product_id", "place", popularity.alias("popularity"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.skew import HOT_KEY_ROWS, per_key
+from orderlake.sources.scratch import materialize
 
 Aggregate = Callable[[Column], Column]
 TimelineStep = Callable[[DataFrame, "Timeline"], DataFrame]
@@ -16,18 +17,15 @@ TimelineStep = Callable[[DataFrame, "Timeline"], DataFrame]
 class Timeline:
     """The rows of each key in ``order``, which must be unique within a key.
 
-    A plain window sorts all rows of a key in one task. Given a ``segment``, each consecutive
-    stretch of a key gets its own window instead. What it needs to know about the other stretches
-    is worked out from one summary row each and put in front of it as a seed row, so results are
-    the same either way.
-
-    ``segment`` is a coarse, non-null form of the order that never falls as the order rises, such
-    as the hour of a time.
+    A plain window sorts all rows of a key in one task. A ``segmented`` timeline first cuts the
+    rows into consecutive ranges of about equal size, and gives each range of a key its own window.
+    What it needs to know about the other ranges is worked out from one summary row each and put
+    in front of it as a seed row, so results are the same either way.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    segment: Column | None = None
+    segmented: bool = True
 
     def apply(
         self, rows: DataFrame, step: TimelineStep, hot_key_rows: int = HOT_KEY_ROWS
@@ -36,7 +34,7 @@ class Timeline:
         return per_key(
             rows,
             self.keys,
-            step=lambda ordinary: step(ordinary, replace(self, segment=None)),
+            step=lambda ordinary: step(ordinary, replace(self, segmented=False)),
             hot_step=lambda hot: step(hot, self),
             hot_key_rows=hot_key_rows,
         )
@@ -75,11 +73,13 @@ class Timeline:
         order = [direction(column) for column in self.order]
         last_row = 0 if own_row else -1
         rows = rows.withColumn(name, value)
-        if self.segment is None:
+        if not self.segmented:
             return rows.withColumn(name, folded(self.keys, order, last_row))
 
-        segments = [*self.keys, "_segment"]
-        rows = rows.withColumns({"_segment": self.segment, "_seed": F.lit(False)})
+        # Spark samples the range bounds anew for every use, so the cut is written down once.
+        ranges = rows.repartitionByRange(*self.keys, *self.order)
+        marks = {"_segment": F.spark_partition_id(), "_seed": F.lit(False)}
+        rows, segments = materialize(ranges.withColumns(marks)), [*self.keys, "_segment"]
         carried_in = folded(self.keys, [direction("_segment")], -1)
         seeds = (
             rows.groupBy(*segments)

@@ -16,6 +16,11 @@ from orderlake.schemas import CURATED_COLUMNS, ORDER_KEY
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
 
+# From this size on, extra passes over a batch cost less than shuffling all of a table's ids.
+LARGE_TABLE_BYTES = 10 * 2**30
+# As 64-bit hashes, this many ids take 40 MB.
+MAX_BROADCAST_IDS = 5_000_000
+
 
 def append_unseen(orders: DataFrame, table: PartitionedTable) -> None:
     """Add the deduplicated orders that no partition holds yet. Repeating the call adds nothing."""
@@ -32,15 +37,25 @@ def unseen_orders(orders: DataFrame, table: PartitionedTable) -> DataFrame:
     table.recover()
     if not table.has_files():
         return orders
-    ids = table.read().select("order_id")
+    stored_ids = _ids_worth_comparing(orders, table).distinct().withColumn("_stored", F.lit(True))
     is_null = F.isnull("order_id")
     return (
-        orders.join(ids.distinct().withColumn("_stored", F.lit(True)), "order_id", "left")
-        .where(F.isnull("_stored") & ~(is_null & ids.where(is_null).exists()))
+        orders.join(stored_ids, "order_id", "left")
+        .where(F.isnull("_stored") & ~(is_null & table.read().where(is_null).exists()))
         .select(*orders.columns)
     )
 
 
+def _ids_worth_comparing(orders: DataFrame, table: PartitionedTable) -> DataFrame:
+    """The table's ids. Those of a large table are sieved in the scan if the batch is small."""
+    ids = table.read().select("order_id")
+    if table.files.size_bytes(table.path) < LARGE_TABLE_BYTES or orders.count() > MAX_BROADCAST_IDS:
+        return ids
+    id_hash = F.xxhash64("order_id").alias("_hash")
+    sieve = F.broadcast(orders.select(id_hash))
+    return ids.select("order_id", id_hash).join(sieve, "_hash", "left_semi").drop("_hash")
+
+
 def append_once(rows: DataFrame, table: PartitionedTable, origin: Sequence[str]) -> None:
     """Add, all or nothing, the rows whose ``origin``, such as a file, the table has no rows of."""
     table.recover()
@@ -81,7 +96,7 @@ def stored_places(uploads: DataFrame, table: PartitionedTable) -> DataFrame:
 def backfill(raw: DataFrame, table: PartitionedTable) -> None:
     """Replace every partition that the cleaned uploads have rows for, and no other.
 
-    Stored rows of those partitions are gone unless ``raw`` holds them too, so it should cover
-    whole months. ``audits.reconciliation.overwrite_losses`` tells beforehand what would be lost.
+    Stored rows of those partitions leave the table unless ``raw`` holds them too, so it should
+    cover whole months. ``audits.reconciliation.overwrite_losses`` counts such rows beforehand.
     """
     table.overwrite_partitions(clean(raw).select(*CURATED_COLUMNS))

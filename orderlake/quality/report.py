@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderlake.errors import QualityGateFailed
+from orderlake.errors import InvalidRules, QualityGateFailed
 from orderlake.functions.dates import utc_stamp
 from orderlake.notices import Notifier, log_notice, send
 from orderlake.quality.checks import (
@@ -41,6 +41,10 @@ class CheckResult:
     success: bool
     result: dict[str, int | float | None]
 
+    def __str__(self) -> str:
+        name = CRITICAL_NAME % (self.expectation_type, self.column_name)
+        return f"{self.severity} check {name} {'passed' if self.success else 'failed'}"
+
 
 @dataclass(frozen=True)
 class QualityReport:
@@ -94,8 +98,7 @@ def check_and_report(
 
     Failing on critical results is left to the caller, through :meth:`QualityReport.enforce`.
     """
-    if not checks:
-        raise ValueError("a report needs at least one check")
+    _require_usable(checks)
     outcomes = sorted(evaluate(rows, checks).collect(), key=lambda outcome: outcome.check_no)
     files = FileSystem(rows.sparkSession, report_folder)
     stamp = utc_stamp()
@@ -107,8 +110,9 @@ def check_and_report(
         results=tuple(map(_as_result, outcomes)),
     )
     files.create_text(report.path, report.to_json() + "\n")
-    passed = sum(entry.success for entry in report.results)
-    log.info("%d of %d checks passed on %s; see %s", passed, len(checks), target_path, report.path)
+    log.info("Checked %d rows of %s; see %s", report.row_count, target_path, report.path)
+    for entry in report.results:
+        log.info("%s", entry)
     if report.warning_lines:
         heading = f"These checks failed on {target_path} but don't block it:"
         send(notify, "Order data quality warning", f"{heading}\n{report.warning_lines}")
@@ -130,6 +134,15 @@ def report_outcomes(reports: DataFrame) -> DataFrame:
     )
 
 
+def _require_usable(checks: Sequence[Check]) -> None:
+    """An empty suite or a mistyped severity would let every table pass, so both are errors."""
+    if not checks:
+        raise InvalidRules("there is no check to run")
+    for check in checks:
+        if check.check_no is None or check.severity not in (CRITICAL, WARNING):
+            raise InvalidRules(f"{check} needs a number and the severity {CRITICAL} or {WARNING}")
+
+
 def _as_result(outcome: Row) -> CheckResult:
     metrics = dict.fromkeys(CHECK_METRICS.names)
     checked, unexpected = outcome.checked_count, outcome.unexpected_count

@@ -12,14 +12,6 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# State that is kept per order outgrows the executors' heaps, so it goes to their disks.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
 
 
@@ -29,7 +21,7 @@ def job_session(app_name: str = "orderlake") -> SparkSession:
     SQL settings that are given there win over the library's defaults.
     """
     spark = SparkSession.builder.appName(app_name).config(map=_AT_START).getOrCreate()
-    for key, value in (SQL_DEFAULTS | STATE_ON_DISK).items():
+    for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -29,8 +29,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
         rows.select(*texts, (F.spark_partition_id() % _MERGE_LANES).alias("_lane"))
         .groupBy("_lane")
         .agg(F.count("*").alias("_rows"), *per_column("approx_top_k_accumulate", counters))
+        # Unlike an ungrouped aggregate, this one isn't evaluated when there is nothing to merge.
+        .groupBy(F.lit("all lanes"))
         .agg(F.sum("_rows").alias("row_count"), *per_column("approx_top_k_combine", counters))
-        .where("row_count > 0")
         .select("row_count", *per_column("approx_top_k_estimate", math.ceil(2 / share)))
         .unpivot(["row_count"], list(columns), "column_name", "top")
         .select("column_name", F.inline("top").alias("key_value", "row_estimate"), "row_count")

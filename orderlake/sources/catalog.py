@@ -72,9 +72,7 @@ class CatalogTable:
         options: Mapping[str, str] | None = None,
     ) -> "CatalogTable":
         """Define the table over files in place, or bring its definition up to date."""
-        files = FileSystem(self.spark, location)
-        location = files.qualify(location)
-        files.make_folder(location)
+        location = FileSystem(self.spark, location).qualify(location)
         if self.exists():
             self._drop_outdated_definition(location, schema)
         create_database(self.spark, self.database)
@@ -129,7 +127,7 @@ def catalog_raw_folders(zone: RawZone, database: str) -> CatalogTable:
     """
     table = CatalogTable(zone.spark, database, RAW_TABLE)
     schema = table.read().schema if table.exists() else STORED_RECORD
-    return table.register(zone.folder, "json", schema, RAW_PARTITIONS, READ_OPTIONS)
+    return table.register(zone.require_folder(), "json", schema, RAW_PARTITIONS, READ_OPTIONS)
 
 
 def crawl_curated_folder(table: PartitionedTable, database: str) -> CatalogTable:
@@ -139,6 +137,7 @@ def crawl_curated_folder(table: PartitionedTable, database: str) -> CatalogTable
 
 def serve(table: PartitionedTable, database: str) -> CatalogTable:
     """Register or refresh table ``orders``; columns that it already has are kept."""
+    table.files.make_folder(table.path)
     served = CatalogTable(table.spark, database, CURATED_TABLE)
     schema = struct_of(served.read().schema, table.schema) if served.exists() else table.schema
     return served.register(table.path, "parquet", schema, table.partition_columns)

@@ -37,18 +37,36 @@ def only_versions(
     """Restrict a scan of files to the given versions.
 
     Up to ``max_listed`` versions become a filter on file metadata, so no other file is opened.
-    A larger backlog is joined instead, after skipping the files that are older than all of it.
+    A larger backlog is joined instead, after skipping the folders that hold none of it and the
+    files that are older than all of it.
     """
-    fingerprints = versions.select(F.xxhash64(*VERSION_COLUMNS).alias("_version"))
-    tagged = scan.select("*", "_metadata", F.xxhash64(*source_version()).alias("_version"))
-    listed = fingerprints.take(max_listed + 1)
-    if len(listed) <= max_listed:
-        numbers = ", ".join(f"{row[0]}L" for row in listed)
-        return tagged.where(f"_version IN ({numbers})" if listed else "false").drop("_version")
+    wanted = versions.select(*_fingerprints(*map(F.col, VERSION_COLUMNS)))
+    path, modified_at, size = source_version()
+    rows = scan.select("*", "_metadata", *_fingerprints(path, modified_at, size))
+    if is_wanted := _listed(wanted, "_version", max_listed):
+        return rows.where(is_wanted).drop(*wanted.columns)
+    if in_wanted_folder := _listed(wanted.select("_folder").distinct(), "_folder", max_listed):
+        rows = rows.where(in_wanted_folder)
     oldest = versions.agg(F.min("modified_at").cast("string")).first()[0]
-    modified_at = utc_wall_clock(F.col("_metadata.file_modification_time"))
-    recent = tagged.where(modified_at >= F.lit(oldest).cast("timestamp_ntz"))
-    return lookup(recent, fingerprints, ["_version"], "left_semi").drop("_version")
+    recent = rows.where(modified_at >= F.lit(oldest).cast("timestamp_ntz"))
+    return lookup(recent, wanted, ["_version"], "left_semi").drop(*wanted.columns)
+
+
+def _fingerprints(path: Column, modified_at: Column, size: Column) -> list[Column]:
+    file_name = F.substring_index(path, "/", -1)
+    folder = F.left(path, F.length(path) - F.length(file_name))
+    return [
+        F.xxhash64(path, modified_at, size).alias("_version"),
+        F.xxhash64(folder).alias("_folder"),
+    ]
+
+
+def _listed(rows: DataFrame, column: str, max_listed: int) -> str | None:
+    """A SQL test for the numbers in a column; None if there are more than ``max_listed``."""
+    found = rows.select(column).take(max_listed + 1)
+    if len(found) > max_listed:
+        return None
+    return f"{column} IN ({', '.join(f'{row[0]}L' for row in found)})" if found else "false"
 
 
 def current_uploads(history: DataFrame, as_of: datetime | None = None) -> DataFrame:

@@ -33,6 +33,11 @@ class FileSystem:
             for name, is_file in self._visible_entries(folder)
         )
 
+    def size_bytes(self, folder: str) -> int:
+        """The size of a folder's content, leaving out what is hidden directly inside it."""
+        paths = (self._path(f"{folder}/{name}") for name, _ in self._visible_entries(folder))
+        return sum(self._hadoop.getContentSummary(path).getLength() for path in paths)
+
     def make_folder(self, path: str) -> None:
         if not self.exists(path):
             self._hadoop.mkdirs(self._path(path))

@@ -50,7 +50,7 @@ class Lake:
             view = _RAW_ZONE_VIEWS[name](RawZone(spark, self.raw_folder))
             return view.select(*TABLES[name].names)
         if self.target_path and name == "curated_orders":
-            return PartitionedTable(spark, self.target_path).require_files().read()
+            return self._curated(spark).read()
         if self.target_path and name == "file_ledger":
             return Bookmark.of_job(spark, self.target_path, self.job_name).ledger.read()
         if self.report_folder and name == "quality_reports":
@@ -66,7 +66,7 @@ class Lake:
     def attach_curated(self, spark: SparkSession, database: str) -> catalog.CatalogTable:
         """The published rows as catalog table ``orders``, read in place."""
         if self.target_path:
-            return catalog.serve(PartitionedTable(spark, self.target_path), database)
+            return catalog.serve(self._curated(spark), database)
         table = catalog.CatalogTable(spark, database, catalog.CURATED_TABLE)
         return self._attach("curated_orders", table)
 
@@ -75,6 +75,9 @@ class Lake:
             raise TableNotLocated(f"neither a snapshot nor a live folder is given for {name}")
         return f"{self.snapshot}/{name}.parquet"
 
+    def _curated(self, spark: SparkSession) -> PartitionedTable:
+        return PartitionedTable(spark, self.target_path).require_files()
+
     def _attach(self, name: str, table: catalog.CatalogTable) -> catalog.CatalogTable:
         return table.register(self.snapshot_path(name), "parquet", TABLES[name])
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from orderlake.errors import RawDataEmpty
 from orderlake.functions.dates import utc_wall_clock
 from orderlake.schemas import (
     ORDER_FIELDS,
@@ -45,9 +46,15 @@ class RawZone:
     def name(self) -> str:
         return self.folder
 
+    def require_folder(self) -> str:
+        """Return the folder, or raise :class:`RawDataEmpty` if it doesn't exist."""
+        if not FileSystem(self.spark, self.folder).exists(self.folder):
+            raise RawDataEmpty(f"{self.folder} does not exist")
+        return self.folder
+
     def list_files(self) -> DataFrame:
         """The current version of every finished upload."""
-        return list_versions(self.spark, self.folder, UPLOAD_FILES)
+        return list_versions(self.spark, self.require_folder(), UPLOAD_FILES)
 
     def read(self) -> DataFrame:
         """One row per non-blank line under the declared schema, with region and date as text.
@@ -55,11 +62,11 @@ class RawZone:
         Absent and mistyped fields are null and undeclared ones are ignored. A broken line gives
         a row of nulls, which the key check then rejects.
         """
-        return self.spark.read.schema(STORED_RECORD).options(**READ_OPTIONS).json(self.folder)
+        return self.spark.read.json(self.require_folder(), STORED_RECORD, **READ_OPTIONS)
 
     def read_lines(self) -> DataFrame:
         """Every line as ``line_text``, with region and date."""
-        return self.spark.read.schema(_STORED_LINE).options(**READ_OPTIONS).text(self.folder)
+        return self.spark.read.schema(_STORED_LINE).text(self.require_folder(), **READ_OPTIONS)
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The uploads as a stream in order of modification time, shaped by :func:`as_uploads`."""
@@ -92,7 +99,7 @@ class RawZone:
         reader.options(**READ_OPTIONS, maxFileAge=ANY_FILE_AGE)
         if max_files:
             reader.option("maxFilesPerTrigger", max_files)
-        return reader.load(self.folder)
+        return reader.load(self.require_folder())
 
 
 def as_uploads(records: DataFrame) -> DataFrame:

@@ -29,12 +29,15 @@ class Swap:
         self._files = files
         self._table_path = table_path
         self._folder = folder
+        self._archive = f"{table_path}/{RETIRED}/{posixpath.basename(folder)}"
         self.rows_path = f"{folder}/rows"
 
     def run(self, replaced_folders: Collection[str]) -> None:
         """Add the staged files, in place of some partition folders given relative to the table."""
         self._files.create_text(self._note(_RETIRING), json.dumps(sorted(replaced_folders)))
         self.resume()
+        if replaced_folders:
+            log.info("Replaced %d partitions, kept under %s", len(replaced_folders), self._archive)
 
     def is_under_way(self) -> bool:
         """Whether the table already depends on the staged files."""
@@ -43,9 +46,8 @@ class Swap:
     def resume(self) -> None:
         files = self._files
         if files.exists(self._note(_RETIRING)):
-            archive = f"{self._table_path}/{RETIRED}/{posixpath.basename(self._folder)}"
             for partition in json.loads(files.read_text(self._note(_RETIRING))):
-                files.move_folder(f"{self._table_path}/{partition}", f"{archive}/{partition}")
+                files.move_folder(f"{self._table_path}/{partition}", f"{self._archive}/{partition}")
             files.rename(self._note(_RETIRING), self._note(_INSTALLING))
         files.move_folder(self.rows_path, self._table_path)
         files.rename(self._note(_INSTALLING), self._note(_FINISHED))

@@ -91,6 +91,10 @@ class PartitionedTable:
         distinct = rows.select(*self.partition_columns).distinct()
         return set(map(tuple, distinct.select(*self._partition_texts()).collect()))
 
+    def partitions(self) -> set[Partition]:
+        """The partitions that are stored, from folder names alone."""
+        return set(self.partition_folders().values())
+
     def partition_folders(self) -> dict[str, Partition]:
         """Each partition folder, relative to the table, with the partition that it stands for."""
         depth = len(self.partition_columns)
@@ -104,17 +108,13 @@ class PartitionedTable:
         writer.option("maxRecordsPerFile", max_rows_per_file).parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Have Spark replace exactly the partitions that ``rows`` has rows for.
-
-        Meant for rows that can be computed again from elsewhere, since a stop can leave a
-        partition missing. Use :meth:`rewrite` for rows that come from this table.
-        """
-        self.recover()
-        writer = self._arrange(rows).write.mode("overwrite").partitionBy(*self.partition_columns)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        """Replace exactly the partitions that ``rows`` has rows for."""
+        with self.change() as change:
+            change.staged.append(rows)
+            change.publish(change.staged.partitions())
 
     def rewrite(self, rows: DataFrame, replacing: Collection[Partition]) -> None:
-        """Store ``rows`` in place of some partitions' content: all of them or, after a stop, none.
+        """Store ``rows`` in place of some partitions' content, safely across a stop.
 
         Rows that belong to another partition are added to it, and its files stay as they are.
         """

@@ -13,7 +13,7 @@ from orderlake.quality.drilldown import FAULTS, fault_counts, verdict
 from orderlake.schemas import BIGINT, INT, ORDER_KEY, TEXT, TIME, struct_of
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
-from orderlake.streaming.runs import drain_batches
+from orderlake.streaming.runs import drain_batches, state_on_disk
 
 PENDING_LIMIT_HOURS = 72
 SETTLED_STATUSES = ("completed", "cancelled", "refunded")
@@ -76,7 +76,8 @@ def overdue_stream(
         spark, f"{checkpoint}/watched", struct_of(OVERDUE_ORDER, clock=TIME, slot=INT), ["slot"]
     )
     watcher = _DeadlineWatcher(watched, overdue_alerts(spark, alerts_path), limit_hours)
-    drain_batches(milestones, watcher, checkpoint, output_mode="update")
+    with state_on_disk(spark):
+        drain_batches(milestones, watcher, checkpoint, output_mode="update")
 
 
 @dataclass(frozen=True)

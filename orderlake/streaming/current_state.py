@@ -64,7 +64,7 @@ class _Merger:
             change.staged.append(_merge(orders.read_partitions(outdated), batch))
             # Totals go first: once the orders have moved, a replay cannot tell where they were.
             if self.totals is not None:
-                extended = set(change.staged.partition_folders().values()) - outdated
+                extended = change.staged.partitions() - outdated
                 months = change.staged.read().unionByName(orders.read_partitions(extended))
                 self.totals.rewrite(_revenue_by_month(months), outdated | extended)
             change.publish(outdated)

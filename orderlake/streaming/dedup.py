@@ -1,5 +1,9 @@
 """Dropping retried orders from the upload stream, for ever or within a horizon."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +11,7 @@ from orderlake.functions.dates import epoch_micros
 from orderlake.operators.cleaning import clean
 from orderlake.plans.merges import append_unseen
 from orderlake.sources.table import PartitionedTable
-from orderlake.streaming.runs import drain, drain_batches
+from orderlake.streaming.runs import drain, drain_batches, state_on_disk
 
 RETRY_HORIZON_HOURS = 72
 
@@ -31,17 +35,14 @@ def without_recent_retries(
     """The stream without orders seen within the horizon; older ids are dropped from the state.
 
     Rows without an id, and rows that lag the stream by more than the horizon, are left out.
-    Streaming deduplication has no map-side step, so a first pass salted by input split keeps a hot
-    id from flooding the one task that owns it in the second.
     """
     event_time = F.timestamp_micros(epoch_micros(F.col("uploaded_at")))
     return (
-        uploads.where(F.col("order_id").isNotNull())
-        .withColumns({"_event_time": event_time, "_split": F.spark_partition_id()})
+        _without_nearby_copies(uploads.where(F.col("order_id").isNotNull()))
+        .withColumn("_event_time", event_time)
         .withWatermark("_event_time", f"{horizon_hours} hours")
-        .dropDuplicatesWithinWatermark(["order_id", "_split"])
         .dropDuplicatesWithinWatermark(["order_id"])
-        .drop("_event_time", "_split")
+        .drop("_event_time")
     )
 
 
@@ -50,4 +51,20 @@ def dedup_stream(
 ) -> None:
     """Write :func:`without_recent_retries` to a Parquet folder of its own, exactly once."""
     writer = without_recent_retries(uploads, horizon_hours).writeStream
-    drain(writer.format("parquet").option("path", output_path), checkpoint)
+    with state_on_disk(uploads.sparkSession):
+        drain(writer.format("parquet").option("path", output_path), checkpoint)
+
+
+def _without_nearby_copies(uploads: DataFrame) -> DataFrame:
+    """Keep one row per id of every Arrow batch.
+
+    Streaming deduplication has no map-side step of its own, so a hot id would otherwise flood the
+    one task that owns its state.
+    """
+
+    def keep_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["order_id"]
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+
+    return uploads.mapInArrow(keep_firsts, uploads.schema)

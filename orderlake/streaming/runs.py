@@ -1,12 +1,37 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep state in RocksDB, unless the session names another store.
+
+    State that is kept per order outgrows the executors' heaps, where Spark puts it by default.
+    """
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since ``checkpoint`` was last used, then stop."""

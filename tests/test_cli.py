@@ -49,6 +49,26 @@ def test_from_uploads_to_sql_and_audits(spark, run, zone, table, database, tmp_p
     assert values(spark.read.parquet(str(audit)), "verdict") == ["same", "same"]
 
 
+@pytest.mark.parametrize(
+    "job, output, others",
+    [
+        ("backfill", "target_path", []),
+        ("upsert", "target_path", []),
+        ("ingest", "target_path", ["quarantine_path"]),
+        ("stream-clean", "target_path", ["checkpoint"]),
+        ("stream-dedup", "output_path", ["checkpoint"]),
+        ("stream-route", "output_path", ["checkpoint"]),
+        ("stream-monitor", "output_path", ["checkpoint"]),
+        ("stream-state", "orders_path", ["checkpoint"]),
+    ],
+)
+def test_a_job_takes_an_upload_to_a_new_output(spark, run, zone, tmp_path, job, output, others):
+    upload(zone, "day1.jsonl", order("a"))
+    folders = {option: str(tmp_path / option) for option in (output, *others)}
+    assert run(job, raw_folder=zone.folder, **folders) == 0
+    assert spark.read.parquet(folders[output]).count() == 1
+
+
 def test_a_rule_file_replaces_the_standard_checks(spark, run, table, tmp_path):
     table.append(curated(spark, stored_order("a")))
     rule = {"rule_id": 1, "kind": "row_count", "min_value": 5, "severity": "critical"}

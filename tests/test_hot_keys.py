@@ -71,7 +71,7 @@ def test_hot_keys_are_found_and_too_many_make_every_key_hot(skewed):
 
 
 def test_a_timeline_spreads_a_hot_key_over_tasks(skewed):
-    timeline = Timeline(["key"], ["id"], segment=F.expr("id div 500"))
+    timeline = Timeline(["key"], ["id"])
     linked = timeline.apply(skewed, lambda rows, on: on.previous(rows, "before", F.col("id")), 2000)
     assert max(rows_per_task(linked)) < ROWS / 6
     assert linked.where("before = id - 3").count() == ROWS / 3 - 1

@@ -3,7 +3,7 @@
 import pytest
 
 from orderlake.errors import LoadFailed, RawDataEmpty
-from orderlake.plans import quarantine
+from orderlake.plans import merges, quarantine
 from orderlake.plans.batch import DedupCounts
 from orderlake.plans.cleaning_job import run_cleaning_job
 from orderlake.plans.gated_load import GatedLoad
@@ -25,10 +25,14 @@ def load(spark, table, tmp_path, database, notices):
     )
 
 
-def test_the_cleaning_job_takes_only_new_files_and_keeps_earlier_days(spark, zone, table, database):
+@pytest.mark.parametrize("large_table_bytes", [merges.LARGE_TABLE_BYTES, 1])
+def test_the_cleaning_job_takes_only_new_files_and_keeps_earlier_days(
+    spark, zone, table, database, monkeypatch, large_table_bytes
+):
     def run():
         return run_cleaning_job(spark, "nightly", database, "raw", table.path)
 
+    monkeypatch.setattr(merges, "LARGE_TABLE_BYTES", large_table_bytes)
     upload(zone, "day1.jsonl", order("a"), order("a"), order("b"))
     catalog.catalog_raw_folders(zone, database)
     assert run() == DedupCounts(rows_before=3, rows_after=2)

@@ -28,7 +28,7 @@ def test_an_upsert_moves_an_order_and_empties_its_old_partitions(spark, table, j
     for _ in range(2):
         merges.upsert_latest(raw(spark, order("a", region="EU"), order(None)), table)
         assert values(table.read(), "order_id", "region") == [("a", "EU"), ("jan", "US")]
-    assert set(table.partition_folders().values()) == {("EU", "2026", "9"), ("US", "2026", "1")}
+    assert table.partitions() == {("EU", "2026", "9"), ("US", "2026", "1")}
     assert data_files(table.path, JANUARY) == january
 
 

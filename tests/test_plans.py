@@ -1,5 +1,6 @@
 """Properties of physical plans that decide whether a job scales."""
 
+import os
 import re
 from contextlib import redirect_stdout
 from io import StringIO
@@ -7,12 +8,13 @@ from io import StringIO
 import pytest
 
 from orderlake.operators.cleaning import clean
-from orderlake.plans.merges import unseen_orders
+from orderlake.plans import merges
 from orderlake.quality.checks import evaluate
 from orderlake.registry import queries
 from orderlake.sources.bookmark import Bookmark
 from orderlake.sources.file_versions import only_versions
 from orderlake.sources.lake import load_table
+from orderlake.sources.scratch import materialize
 from orderlake.streaming.routing import route_lines
 from tests.samples import curated, order, stored_order, upload, values
 
@@ -48,12 +50,24 @@ def test_copies_are_dropped_before_the_shuffle_that_the_join_with_history_reuses
     spark, odd_data, table
 ):
     table.append(curated(spark, stored_order("a")))
-    text = plan(unseen_orders(clean(load_table(spark, odd_data, "raw_orders")), table))
+    text = plan(merges.unseen_orders(clean(load_table(spark, odd_data, "raw_orders")), table))
     steps = re.findall(r"SortMergeJoin|Exchange hashpartitioning|Final$|Partial$", text, re.M)
     shuffle = "Exchange hashpartitioning"
     assert steps == ["SortMergeJoin", "Final", shuffle, "Partial", shuffle]
 
 
+@pytest.mark.parametrize("max_ids, broadcasts", [(3, True), (2, False)])
+def test_only_a_small_batch_is_broadcast_to_sieve_a_large_table(
+    spark, table, monkeypatch, max_ids, broadcasts
+):
+    monkeypatch.setattr(merges, "LARGE_TABLE_BYTES", 1)
+    monkeypatch.setattr(merges, "MAX_BROADCAST_IDS", max_ids)
+    table.append(curated(spark, *map(stored_order, ["a", "b", None])))
+    unseen = merges.unseen_orders(curated(spark, *map(stored_order, ["a", "c", None])), table)
+    assert ("BroadcastExchange" in plan(unseen)) == broadcasts
+    assert values(unseen, "order_id") == ["c"]
+
+
 def test_seven_checks_take_two_scans_of_just_their_columns(spark, odd_data):
     text = plan(evaluate(load_table(spark, odd_data, "curated_orders")))
     columns_read = [schema.count(":") for schema in re.findall("ReadSchema: struct<(.*)>", text)]
@@ -64,11 +78,14 @@ def test_a_line_is_parsed_once(spark, odd_data):
     assert plan(route_lines(load_table(spark, odd_data, "raw_lines"))).count("from_json(") == 1
 
 
-def test_committed_files_are_not_opened_again(spark, zone, tmp_path):
+@pytest.mark.parametrize("max_listed", [1, 10])
+def test_committed_files_are_not_opened_again(spark, zone, tmp_path, max_listed):
     bookmark = Bookmark(spark, str(tmp_path / "ledger"))
-    committed = upload(zone, "old.jsonl", order("old"))
+    committed = upload(zone, "old.jsonl", order("old"), date="2026-09-01")
     bookmark.commit(zone.list_files())
     upload(zone, "new.jsonl", order("new"))
-    pending = only_versions(zone.read(), bookmark.pending(zone.list_files()))
+    os.utime(upload(zone, "backdated.jsonl", order("backdated")), (1000, 1000))
+    files = materialize(bookmark.pending(zone.list_files()))
+    pending = only_versions(zone.read(), files, max_listed)
     committed.unlink()
-    assert values(pending, "order_id") == ["new"]
+    assert values(pending, "order_id") == ["backdated", "new"]

@@ -3,11 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from orderlake.errors import ProcessedDataEmpty, QualityGateFailed
+from orderlake.errors import InvalidRules, ProcessedDataEmpty, QualityGateFailed
 from orderlake.plans.quality_job import run_quality_job
 from orderlake.quality import checks, rules
 from orderlake.quality.checks import Check, evaluate
 from orderlake.quality.history import alert_messages
+from orderlake.quality.report import check_and_report
 from orderlake.sources.lake import read_reports
 from tests.samples import curated, frame, stop, stored_order, values
 
@@ -53,6 +54,12 @@ def test_checks_survive_a_round_trip_through_a_rule_table(spark):
     assert rules.evaluate_rules(curated(spark), table.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("suite", [[], [Check(1, checks.NOT_NULL, "order_id", "Critical")]])
+def test_a_suite_that_could_never_fail_is_refused(spark, tmp_path, suite):
+    with pytest.raises(InvalidRules):
+        check_and_report(curated(spark), "orders", str(tmp_path), suite)
+
+
 def test_a_folder_without_files_fails_before_any_report(spark, table, tmp_path):
     with pytest.raises(ProcessedDataEmpty):
         run_quality_job(spark, table.path, str(tmp_path / "reports"))

@@ -65,6 +65,10 @@ def test_a_barely_frequent_value_survives_the_merging_of_full_sketches(spark):
     assert found.key_value == "-1" and abs(found.row_estimate - 400) <= 200
 
 
+def test_an_empty_table_has_no_frequent_values(spark):
+    assert frequent.frequent_values(curated(spark), ["order_id"]).collect() == []
+
+
 def test_the_id_filter_misses_no_stored_order_and_passes_few_new_ones(spark, data):
     counts = connect(data, result=queries.approx_seen_orders(spark, data)).sql("""
         SELECT count(*) FILTER (is_stored AND NOT maybe_stored),

@@ -5,13 +5,13 @@ from datetime import datetime
 
 import pytest
 
-from orderlake.errors import CatalogConflict, TableNotLocated
+from orderlake.errors import CatalogConflict, RawDataEmpty, TableNotLocated
 from orderlake.schemas import RAW_COLUMNS
 from orderlake.sources import catalog, queries, serving
 from orderlake.sources.bookmark import Bookmark
 from orderlake.sources.file_versions import only_versions
 from orderlake.sources.lake import TABLES, Lake, load_table
-from orderlake.sources.raw_zone import as_uploads
+from orderlake.sources.raw_zone import RawZone, as_uploads
 from tests.samples import curated, frame, order, stored_order, upload, values
 
 
@@ -32,7 +32,7 @@ def test_a_record_without_an_upload_time_takes_that_of_its_file(zone):
     assert values(as_uploads(zone.read()), "uploaded_at") == [datetime(1970, 1, 2)]
 
 
-@pytest.mark.parametrize("max_listed", [0, 10])
+@pytest.mark.parametrize("max_listed", [0, 1, 10])
 def test_a_bookmark_finds_new_backdated_and_rewritten_files(spark, zone, tmp_path, max_listed):
     bookmark = Bookmark(spark, str(tmp_path / "ledger"))
     upload(zone, "done.jsonl", order("done"))
@@ -48,6 +48,12 @@ def test_a_bookmark_finds_new_backdated_and_rewritten_files(spark, zone, tmp_pat
     assert values(records, "order_id") == ["backdated", "rewritten"]
 
 
+def test_a_mistyped_raw_folder_is_an_error_and_is_not_created(spark, tmp_path, database):
+    with pytest.raises(RawDataEmpty, match="does not exist"):
+        catalog.catalog_raw_folders(RawZone(spark, str(tmp_path / "typo")), database)
+    assert not (tmp_path / "typo").exists()
+
+
 def test_a_later_crawl_adds_partitions_and_fields(spark, zone, database):
     upload(zone, "a.jsonl", '{"order_id": "a", "currency": "USD"}', '{"Currency": "EUR"}')
     assert values(catalog.crawl_raw_zone(zone, database).read(), "currency") == [None, "USD"]

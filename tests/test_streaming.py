@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from orderlake.session import STATE_ON_DISK
 from orderlake.sources.lake import load_table
 from orderlake.streaming import alerts, current_state, dedup, routing
 from orderlake.streaming.queries import stream_dedup_within_horizon
@@ -117,16 +116,13 @@ def test_late_rows_update_their_hour_and_a_replay_counts_nothing_twice(
     ]
 
 
-def test_an_order_is_overdue_once_the_clock_passes_its_deadline(
-    spark, zone, output, checkpoint, configure
-):
+def test_an_order_is_overdue_once_the_clock_passes_its_deadline(spark, zone, output, checkpoint):
     def run(hour, **statuses):
         sent = [order(id_, status=now, uploaded_at=hours(hour)) for id_, now in statuses.items()]
         upload(zone, f"{hour}.jsonl", *sent)
         alerts.overdue_stream(zone.stream(), output, checkpoint)
         return values(alerts.overdue_alerts(spark, output).read(), "order_id", "deadline")
 
-    configure(STATE_ON_DISK)
     assert run(0, silent="pending", just_in_time="pending", settled_first="completed") == []
     assert run(72, just_in_time="cancelled", settled_first="pending") == []
     assert run(73, other="completed") == [("silent", hours(72))]
