@@ -79,6 +79,15 @@ def ingest(spark: SparkSession, raw_folder: str, target_path: str, quarantine_pa
     quarantine.ingest_lines(spark, raw_folder, target_path, quarantine_path)
 
 
+def publish_valid(
+    spark: SparkSession, raw_folder: str, target_path: str, quarantine_path: str, report_folder: str
+) -> None:
+    """Publish a batch that daily-load rejects, without the rows that break critical checks."""
+    quarantine.release_rejected_uploads(
+        spark, raw_folder, target_path, quarantine_path, report_folder
+    )
+
+
 def crawl_raw(spark: SparkSession, raw_folder: str, database: str) -> None:
     """Register the uploads as table raw, under one schema inferred from every line."""
     catalog.crawl_raw_zone(RawZone(spark, raw_folder), database).read().printSchema()
@@ -129,7 +138,7 @@ def upsert(spark: SparkSession, raw_folder: str, target_path: str) -> None:
 
 def repair_keys(spark: SparkSession, target_path: str, side_path: str) -> None:
     """Move rows with a null or repeated order id to a side folder."""
-    maintenance.repair_keys(PartitionedTable(spark, target_path).require_files(), side_path)
+    maintenance.repair_keys(_table_to_maintain(spark, target_path), side_path)
 
 
 def reparse_dates(
@@ -138,14 +147,14 @@ def reparse_dates(
     date_formats: Sequence[str] = maintenance.RECOVERY_FORMATS,
 ) -> None:
     """Try further formats on unparsed order dates and move recovered rows into their months."""
-    maintenance.reparse_dates(PartitionedTable(spark, target_path).require_files(), date_formats)
+    maintenance.reparse_dates(_table_to_maintain(spark, target_path), date_formats)
 
 
 def compact(
     spark: SparkSession, target_path: str, max_rows_per_file: int = maintenance.MAX_ROWS_PER_FILE
 ) -> None:
     """Merge the small files that daily loads leave in each partition."""
-    maintenance.compact(PartitionedTable(spark, target_path).require_files(), max_rows_per_file)
+    maintenance.compact(_table_to_maintain(spark, target_path), max_rows_per_file)
 
 
 def stream_clean(spark: SparkSession, raw_folder: str, target_path: str, checkpoint: str) -> None:
@@ -219,6 +228,7 @@ COMMANDS = (
     clean,
     check,
     ingest,
+    publish_valid,
     crawl_raw,
     crawl_curated,
     sql,
@@ -239,6 +249,13 @@ COMMANDS = (
 )
 
 
+def _table_to_maintain(spark: SparkSession, target_path: str) -> PartitionedTable:
+    """Recovery comes first, since a stop in the middle of a swap can make a table look empty."""
+    table = PartitionedTable(spark, target_path)
+    table.recover()
+    return table.require_files()
+
+
 def _checks(spark: SparkSession, rules_path: str | None) -> Sequence[Check]:
     if rules_path is None:
         return ORDER_CHECKS

@@ -1 +1 @@
-"""Models learned from published orders. Each trains before a cut-off and is judged after it."""
+"""Models learned from published orders, to score, complete and anticipate later ones."""

@@ -21,14 +21,16 @@ VALUE_MIX = {
 ANOMALY_SCORE = 4.0
 # A store's usual shares are drawn towards those of all stores as if by this many orders.
 _PRIOR_ORDERS = 100
+# The median of a chi-squared variable, and so of the deviances that chance alone would give.
+_MEDIAN_DEVIANCE_BY_CHANCE = 0.455
 
 
 def store_day_scores(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Per store and upload day, the signal that departs most from the usual, and by how much.
 
     Every signal is a share: of the day's volume, of faulty rows, of a status or a payment method.
-    ``anomaly_score`` is the root of its binomial deviance and reads like standard deviations.
-    Stores with a history are scored on the days they sent nothing, too.
+    ``anomaly_score`` reads like a number of standard deviations. Stores with a history are scored
+    on the days they sent nothing, too.
     """
     past = materialize(_store_days(history))
     keyed = F.col("order_id").isNotNull()
@@ -38,13 +40,11 @@ def store_day_scores(raw: DataFrame, history: DataFrame) -> DataFrame:
     upload_days = sent.agg(F.collect_set("date")).scalar()
     expected = past.select("store_id").distinct().withColumn("dates", upload_days)
     store_days = expected.select("store_id", F.explode("dates").alias("date"))
-    observed = _signals(store_days.join(sent, ["store_id", "date"], "full").fillna(0))
+    signals = _signals(store_days.join(sent, ["store_id", "date"], "full").fillna(0))
 
-    score = _deviance_root(F.col("observed"), F.col("usual"), F.col("trials"))
-    finding = F.struct(score.alias("anomaly_score"), "signal", "observed", "usual")
+    finding = F.struct("anomaly_score", "signal", "observed", "usual")
     return (
-        _with_usual_share(observed.where("trials > 0"), past)
-        .withColumn("observed", F.col("hits") / F.col("trials"))
+        _with_score(_with_usual_share(signals.where("trials > 0"), past))
         .groupBy("store_id", "date", "order_count")
         .agg(F.max(finding).alias("worst"))
         .select("store_id", "date", "order_count", "worst.*")
@@ -84,9 +84,22 @@ def _signals(store_days: DataFrame) -> DataFrame:
     )
 
 
-def _deviance_root(observed: Column, usual: Column, trials: Column) -> Column:
+def _with_score(signals: DataFrame) -> DataFrame:
+    """Add the ``observed`` share, and the root of its binomial deviance as ``anomaly_score``.
+
+    Real days vary more than coin tosses do, and with enough orders every one would stand out. So
+    each signal's deviances are scaled down until the typical store-day looks like chance.
+    """
+
     def part(share: Column, expected: Column) -> Column:
         return F.when(share > 0, share * F.log(share / expected)).otherwise(0.0)
 
-    divergence = part(observed, usual) + part(1 - observed, 1 - usual)
-    return F.sqrt(2 * trials * F.greatest(divergence, F.lit(0.0)))
+    observed, usual = F.col("hits") / F.col("trials"), F.col("usual")
+    divergence = F.greatest(part(observed, usual) + part(1 - observed, 1 - usual), F.lit(0.0))
+    deviances = materialize(
+        signals.withColumns({"observed": observed, "deviance": 2 * F.col("trials") * divergence})
+    )
+    excess = F.percentile_approx("deviance", 0.5) / _MEDIAN_DEVIANCE_BY_CHANCE
+    noise = deviances.groupBy("signal").agg(F.greatest(excess, F.lit(1.0)).alias("noise"))
+    scaled = lookup(deviances, noise, ["signal"])
+    return scaled.withColumn("anomaly_score", F.sqrt(F.col("deviance") / F.col("noise")))

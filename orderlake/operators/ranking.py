@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
+from orderlake.operators.skew import HOT_KEY_ROWS
+from orderlake.operators.timeline import Timeline
+from orderlake.sources.scratch import materialize
 
 # Spark applies a rank limit before the shuffle up to this rank (windowGroupLimitThreshold).
 _MAP_SIDE_RANK_LIMIT = 1000
 _SALT_VALUES = 1024
-_BANDS_PER_DOUBLING = 512
 
 
 def first_per_group(
@@ -39,32 +41,21 @@ def top_per_group(
     return ranked(rows, keys)
 
 
-def lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per group, the exact lower ``median`` of a column of finite numbers, and ``group_rows``.
+def lower_median(
+    rows: DataFrame, keys: Sequence[str], column: str, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Per group, the exact lower ``median`` of a column without nulls, and ``group_rows``.
 
-    No group is ever sorted whole. A histogram over narrow logarithmic bands locates the band that
-    holds the middle position, and only the distinct values of that band are put in order.
+    Only distinct values are put in order, each with the number of rows up to and including it.
     """
-    value = F.col(column)
-    band = F.signum(value) * F.floor(F.log2(1 + F.abs(value)) * _BANDS_PER_DOUBLING)
-    values = rows.groupBy(*keys, column).agg(F.count("*").alias("_rows")).withColumn("_band", band)
-
-    group, band_rows = Window.partitionBy(*keys), F.col("_band_rows")
-    middle_bands = (
-        values.groupBy(*keys, "_band")
-        .agg(F.sum("_rows").alias("_band_rows"))
-        .select(
-            "*",
-            F.sum(band_rows).over(group).alias("group_rows"),
-            (F.sum(band_rows).over(group.orderBy("_band")) - band_rows).alias("_below"),
-        )
-        .withColumn("_position", F.expr("(group_rows + 1) div 2 - _below"))
-        .where(F.col("_position").between(1, band_rows))
-    )
+
+    def count_up(values: DataFrame, ascending: Timeline) -> DataFrame:
+        return ascending.running_total(values, "_reached", F.col("_rows"))
+
+    counts = materialize(rows.groupBy(*keys, column).agg(F.count("*").alias("_rows")))
+    sizes = counts.groupBy(*keys).agg(F.sum("_rows").alias("group_rows"))
     return (
-        lookup(values, middle_bands, [*keys, "_band"], "inner")
-        .withColumn("_reached", F.sum("_rows").over(group.orderBy(column)))
-        .where(F.col("_reached") >= F.col("_position"))
-        .groupBy(*keys, "group_rows")
-        .agg(F.min(column).alias("median"))
+        lookup(Timeline(keys, [column]).apply(counts, count_up, hot_key_rows), sizes, keys)
+        .where("(group_rows + 1) div 2 BETWEEN _reached - _rows + 1 AND _reached")
+        .select(*keys, "group_rows", F.col(column).alias("median"))
     )

@@ -21,6 +21,7 @@ RECOVERY_FORMATS = (
     "yyyy-MM-dd HH:mm:ss.SSS",
 )
 MAX_ROWS_PER_FILE = 1_000_000
+_SPARE_FILE_SHARE = 0.05
 
 # Where a row was stored, which tells even exact copies apart.
 _ROW_ADDRESS = ("source_file", "source_row")
@@ -97,29 +98,31 @@ def file_counts(table: PartitionedTable) -> DataFrame:
 def compact(table: PartitionedTable, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Bring each partition to at least the files the limit needs, and under twice as many.
 
-    A large partition is dealt out to one task per file. Partitions already in range are untouched.
+    Partitions that are already in that range stay untouched.
     """
     table = table.for_rewrite()
     if not table.has_files():
         return
-    needed, present = F.col("_files_needed"), F.col("file_count")
-    sized = file_counts(table).withColumn(
-        "_files_needed", F.ceil(F.col("row_count") / max_rows_per_file)
-    )
+    needed, present = F.ceil(F.col("row_count") / max_rows_per_file), F.col("file_count")
+    # Rows are dealt out by hash, so files that were all meant to be full would often overflow.
+    planned = (needed + F.floor(needed * _SPARE_FILE_SHARE)).alias("_files")
+    out_of_range = file_counts(table).where((present < needed) | (present >= 2 * needed))
     with Scratch(table.spark) as scratch:
-        out_of_range = sized.where((present < needed) | (present >= 2 * needed))
-        targets = scratch.save(out_of_range.select(*table.partition_columns, needed))
+        targets = scratch.save(out_of_range.select(*table.partition_columns, planned))
         if fragmented := table.partitions_of(targets):
-            spread = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-            rows = table.read_partitions(fragmented).withColumn(FILE_NO, spread)
-            dealt = lookup(rows, targets, table.partition_columns, "inner").withColumn(
-                FILE_NO, F.pmod(FILE_NO, needed)
-            )
+            dealt = _dealt_to_files(table.read_partitions(fragmented), targets)
             with table.change() as change:
-                change.staged.append(dealt.drop("_files_needed"), max_rows_per_file)
+                change.staged.append(dealt, max_rows_per_file)
                 change.publish(fragmented)
 
 
+def _dealt_to_files(stored: DataFrame, targets: DataFrame) -> DataFrame:
+    """Assign each row to one of its partition's ``_files``, which can be written in parallel."""
+    lottery = stored.withColumn(FILE_NO, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    sized = lookup(lottery, targets, targets.drop("_files").columns, "inner")
+    return sized.withColumn(FILE_NO, F.pmod(FILE_NO, "_files")).drop("_files")
+
+
 def _with_address(stored: DataFrame) -> DataFrame:
     places = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     return stored.withColumns(dict(zip(_ROW_ADDRESS, places)))

@@ -90,7 +90,7 @@ def stored_places(uploads: DataFrame, table: PartitionedTable) -> DataFrame:
     """The id and partition of every stored row whose order occurs in the uploads."""
     ids = uploads.select("order_id").dropna().distinct()
     places = table.read().select("order_id", *table.partition_columns)
-    return lookup(places, ids, ORDER_KEY, "left_semi")
+    return lookup(places, ids, ORDER_KEY, "left_semi") if table.has_files() else places
 
 
 def backfill(raw: DataFrame, table: PartitionedTable) -> None:

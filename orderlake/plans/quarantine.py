@@ -20,9 +20,14 @@ from orderlake.schemas import (
     UPLOADED_ORDERS,
     struct_of,
 )
-from orderlake.sources.bookmark import Bookmark
-from orderlake.sources.file_versions import VERSION_COLUMNS, only_versions, source_version
-from orderlake.sources.raw_zone import RawZone
+from orderlake.sources.bookmark import DAILY_JOB, Bookmark
+from orderlake.sources.file_versions import (
+    VERSION_COLUMNS,
+    only_versions,
+    source_id,
+    source_version,
+)
+from orderlake.sources.raw_zone import RawZone, as_uploads
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
 
@@ -88,6 +93,27 @@ def publish_valid_rows(
     return check_and_report(table.read(), table.path, report_folder, notify=notify)
 
 
+def release_rejected_uploads(
+    spark: SparkSession,
+    raw_folder: str,
+    target_path: str,
+    quarantine_path: str,
+    report_folder: str,
+    job_name: str = DAILY_JOB,
+) -> QualityReport:
+    """Unblock a gated load: publish the valid rows of its pending files, then commit the files."""
+    zone = RawZone(spark, raw_folder)
+    table = PartitionedTable(spark, target_path)
+    bookmark = Bookmark.of_job(spark, target_path, job_name)
+    with Scratch(spark) as scratch:
+        files = scratch.save(bookmark.pending(zone.list_files()))
+        records = require_rows(only_versions(zone.read(), files), raw_folder)
+        raw = as_uploads(records, source_id().alias("upload_id"))
+        report = publish_valid_rows(raw, table, quarantine_path, report_folder)
+        bookmark.commit(files)
+    return report
+
+
 def _parse(lines: DataFrame) -> DataFrame:
     """Non-blank lines as order fields; rejected lines also keep their text and get a ``reason``."""
     line, record = F.col("line_text"), F.col("record")

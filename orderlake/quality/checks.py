@@ -186,7 +186,7 @@ def _tally_repeats(rows: DataFrame, position: int, value: Column, by: Sequence[s
 
 
 def _compiles(spark: SparkSession, regex: str | None) -> bool:
-    # Spark matches with Java's dialect, so Python's own module cannot be the judge.
+    # Spark matches with Java's dialect, which Python's own module doesn't share.
     if regex is None:
         return False
     try:

@@ -1,8 +1,9 @@
+-- Values are compared as text; adding 0 keeps -0.0 from differing from 0.0 there.
 WITH cells AS (
     SELECT column_name, value, count(*) AS copies
     FROM (SELECT COLUMNS(*)::VARCHAR
-          FROM (SELECT * REPLACE (if(isnan(unit_price), NULL, unit_price) AS unit_price,
-                                  if(isnan(line_total), NULL, line_total) AS line_total)
+          FROM (SELECT * REPLACE (if(isnan(unit_price), NULL, unit_price + 0) AS unit_price,
+                                  if(isnan(line_total), NULL, line_total + 0) AS line_total)
                 FROM curated_orders))
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     GROUP BY column_name, value

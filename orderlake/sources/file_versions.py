@@ -23,6 +23,11 @@ def source_version() -> list[Column]:
     ]
 
 
+def source_id() -> Column:
+    """A number that stands for the file version that each row of a scan comes from."""
+    return F.xxhash64(*source_version())
+
+
 def list_versions(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The current version of each non-empty file under ``folder``, without opening any."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)

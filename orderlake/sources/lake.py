@@ -9,7 +9,7 @@ from orderlake import schemas
 from orderlake.errors import TableNotLocated
 from orderlake.sources import catalog
 from orderlake.sources.bookmark import DAILY_JOB, Bookmark
-from orderlake.sources.file_versions import VERSION_COLUMNS, source_version
+from orderlake.sources.file_versions import VERSION_COLUMNS, source_id
 from orderlake.sources.raw_zone import RawZone, as_uploads
 from orderlake.sources.table import PartitionedTable
 
@@ -30,6 +30,10 @@ TABLES = {
 class Lake:
     """The places of the :data:`TABLES`. Queries only ever read them.
 
+    ``raw_orders`` holds every uploaded record and ``raw_lines`` unparsed uploads. ``raw_files``
+    lists the versions of the upload files and ``file_ledger`` those that a job has processed.
+    ``curated_orders`` is the published table and ``quality_reports`` the archive of check runs.
+
     A table comes from the live folder that holds it if that is given, and otherwise from
     ``<snapshot>/<table>.parquet``. Stores, products and rules always come from the snapshot.
     """
@@ -100,13 +104,13 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _uploaded_orders(zone: RawZone) -> DataFrame:
-    return as_uploads(zone.read()).withColumn("upload_id", F.xxhash64(*source_version()))
+    return as_uploads(zone.read(), source_id().alias("upload_id"))
 
 
 def _uploaded_lines(zone: RawZone) -> DataFrame:
     # Files are read in parallel pieces, so lines get distinct numbers rather than their positions.
     return zone.read_lines().withColumns(
-        {"file_id": F.xxhash64(*source_version()), "line_no": F.monotonically_increasing_id()}
+        {"file_id": source_id(), "line_no": F.monotonically_increasing_id()}
     )
 
 

@@ -102,8 +102,8 @@ class RawZone:
         return reader.load(self.require_folder())
 
 
-def as_uploads(records: DataFrame) -> DataFrame:
-    """The thirteen raw columns under their declared types, and ``uploaded_at``.
+def as_uploads(records: DataFrame, *further: Column) -> DataFrame:
+    """The thirteen raw columns under their declared types, ``uploaded_at`` and any further ones.
 
     ``records`` is a scan of files. A crawled table may lack a declared column or hold it under
     a wider type; what doesn't fit becomes null.
@@ -118,4 +118,5 @@ def as_uploads(records: DataFrame) -> DataFrame:
     return records.select(
         *(declared(column.name, column.dataType) for column in RAW),
         F.coalesce(declared("uploaded_at", TIME), file_time).alias("uploaded_at"),
+        *further,
     )

@@ -1,9 +1,9 @@
 """Moving staged files into a table so that a stop at any point loses and repeats no row.
 
-A swap goes through two phases, each announced by a note in its staging folder. While
-``retiring.json`` exists, the partition folders that it lists are moved out of the table. While
-``installing.json`` exists, the staged files are moved in. Either phase can be repeated, so the
-next job simply carries on from the note that it finds. Without a note the table is untouched.
+A swap is a fixed list of moves: each replaced partition goes out and its successor comes in, and
+then all other staged files are added. A note in the staging folder lists the partitions, and its
+name says which move is next. A move can be repeated, so the next job simply carries on from the
+note that it finds. Without a note the table is untouched.
 
 Replaced files are never deleted. They stay under ``_retired``, where readers don't look, so that
 a change can be inspected or undone.
@@ -12,14 +12,14 @@ a change can be inspected or undone.
 import json
 import logging
 import posixpath
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 from orderlake.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
 STAGING, RETIRED = "_staging", "_retired"
-_RETIRING, _INSTALLING, _FINISHED = "retiring.json", "installing.json", "finished.json"
+_NEXT_MOVE, _FINISHED = "next-move-", "finished"
 
 
 class Swap:
@@ -34,30 +34,44 @@ class Swap:
 
     def run(self, replaced_folders: Collection[str]) -> None:
         """Add the staged files, in place of some partition folders given relative to the table."""
-        self._files.create_text(self._note(_RETIRING), json.dumps(sorted(replaced_folders)))
+        self._files.create_text(self._note(0), json.dumps(sorted(replaced_folders)))
         self.resume()
         if replaced_folders:
             log.info("Replaced %d partitions, kept under %s", len(replaced_folders), self._archive)
 
     def is_under_way(self) -> bool:
         """Whether the table already depends on the staged files."""
-        return any(self._files.exists(self._note(phase)) for phase in (_RETIRING, _INSTALLING))
+        return self._next_move() is not None
 
     def resume(self) -> None:
-        files = self._files
-        if files.exists(self._note(_RETIRING)):
-            for partition in json.loads(files.read_text(self._note(_RETIRING))):
-                files.move_folder(f"{self._table_path}/{partition}", f"{self._archive}/{partition}")
-            files.rename(self._note(_RETIRING), self._note(_INSTALLING))
-        files.move_folder(self.rows_path, self._table_path)
-        files.rename(self._note(_INSTALLING), self._note(_FINISHED))
+        first = self._next_move()
+        moves = list(self._moves(json.loads(self._files.read_text(self._note(first)))))
+        for number in range(first, len(moves)):
+            self._files.move_folder(*moves[number])
+            self._files.rename(self._note(number), self._note(number + 1))
+        self._files.rename(self._note(len(moves)), f"{self._folder}/{_FINISHED}")
 
-    def _note(self, phase: str) -> str:
-        return f"{self._folder}/{phase}"
+    def _moves(self, replaced_folders: list[str]) -> Iterator[tuple[str, str]]:
+        for partition in replaced_folders:
+            yield f"{self._table_path}/{partition}", f"{self._archive}/{partition}"
+            yield f"{self.rows_path}/{partition}", f"{self._table_path}/{partition}"
+        yield self.rows_path, self._table_path
+
+    def _next_move(self) -> int | None:
+        # An object store renames by copying, so a stop can leave an outdated note behind.
+        if self._files.exists(f"{self._folder}/{_FINISHED}"):
+            return None
+        notes = self._files.glob(self._note("*"))
+        return max((int(note.rpartition(_NEXT_MOVE)[2]) for note in notes), default=None)
+
+    def _note(self, move: int | str) -> str:
+        return f"{self._folder}/{_NEXT_MOVE}{move}"
 
 
 def finish_interrupted(files: FileSystem, table_path: str) -> None:
     """Complete any swap that a stopped job left half done."""
-    for note in files.glob(f"{table_path}/{STAGING}/*/{{{_RETIRING},{_INSTALLING}}}"):
-        log.warning("Finishing the interrupted change %s", note)
-        Swap(files, table_path, posixpath.dirname(note)).resume()
+    for folder in files.glob(f"{table_path}/{STAGING}/*"):
+        swap = Swap(files, table_path, folder)
+        if swap.is_under_way():
+            log.warning("Finishing the interrupted change %s", folder)
+            swap.resume()

@@ -98,6 +98,8 @@ class PartitionedTable:
     def partition_folders(self) -> dict[str, Partition]:
         """Each partition folder, relative to the table, with the partition that it stands for."""
         depth = len(self.partition_columns)
+        if not depth:
+            raise ValueError(f"{self.path} is not partitioned")
         found = [path.split("/")[-depth:] for path in self.files.glob(self.path + "/*=*" * depth)]
         return {"/".join(names): tuple(map(self._folder_value, names)) for names in found}
 

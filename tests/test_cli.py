@@ -5,7 +5,8 @@ import pytest
 
 from orderlake.cli import main
 from orderlake.commands import COMMANDS
-from tests.samples import curated, order, stored_order, upload, values
+from orderlake.sources.filesystem import FileSystem
+from tests.samples import Stop, curated, order, stop, stored_order, upload, values
 
 
 @pytest.fixture
@@ -55,6 +56,7 @@ def test_from_uploads_to_sql_and_audits(spark, run, zone, table, database, tmp_p
         ("backfill", "target_path", []),
         ("upsert", "target_path", []),
         ("ingest", "target_path", ["quarantine_path"]),
+        ("publish-valid", "target_path", ["quarantine_path", "report_folder"]),
         ("stream-clean", "target_path", ["checkpoint"]),
         ("stream-dedup", "output_path", ["checkpoint"]),
         ("stream-route", "output_path", ["checkpoint"]),
@@ -69,6 +71,21 @@ def test_a_job_takes_an_upload_to_a_new_output(spark, run, zone, tmp_path, job,
     assert spark.read.parquet(folders[output]).count() == 1
 
 
+def test_a_compaction_that_stopped_with_no_partition_in_place_is_simply_run_again(
+    spark, run, table, monkeypatch
+):
+    for order_id in "ab":
+        table.append(curated(spark, stored_order(order_id)))
+    move = FileSystem.move_folder
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(FileSystem, "move_folder", lambda *places: stop(move(*places)))
+        run("compact", target_path=table.path)
+    assert not table.has_files()
+
+    assert run("compact", target_path=table.path) == 0
+    assert values(table.read(), "order_id") == ["a", "b"]
+
+
 def test_a_rule_file_replaces_the_standard_checks(spark, run, table, tmp_path):
     table.append(curated(spark, stored_order("a")))
     rule = {"rule_id": 1, "kind": "row_count", "min_value": 5, "severity": "critical"}

@@ -47,13 +47,19 @@ def skewed(spark, configure):
     return spark.range(ROWS, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
 
 
+@pytest.fixture
+def small_segments(configure):
+    """Keep Spark from merging the ranges of a few rows back into one."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def rows_per_task(rows) -> list[int]:
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     return tasks.value_counts().field("counts").to_pylist()
 
 
 @pytest.mark.parametrize("name", ROUTED_BY_KEY_SIZE)
-def test_results_do_not_depend_on_which_keys_are_hot(spark, odd_data, name):
+def test_results_do_not_depend_on_which_keys_are_hot(spark, small_segments, odd_data, name):
     operator, *tables = ROUTED_BY_KEY_SIZE[name]
     result = operator(*load_tables(spark, odd_data, *tables), hot_key_rows=4)
     assert_matches_sql(result, statement(name), odd_data)
@@ -88,12 +94,13 @@ def test_long_top_lists_are_exact(skewed):
     assert values(top, "place", "id") == [(place + 1, 3 * place) for place in range(1500)]
 
 
-def test_lower_medians_are_exact(spark):
+@pytest.mark.parametrize("hot_key_rows", [5, skew.HOT_KEY_ROWS])
+def test_lower_medians_are_exact(spark, small_segments, hot_key_rows):
     pick = random.Random(0)
     groups = {size: [round(pick.gauss(0, 50), 1) for _ in range(size)] for size in (1, 2, 5, 400)}
     groups[None] = [1e300, -1e300, 0.0, 1e-300, 7.0, 7.0000001]
     rows = frame(spark, "key int, x double", [(key, x) for key in groups for x in groups[key]])
-    medians = dict(values(ranking.lower_median(rows, ["key"], "x"), "key", "median"))
+    medians = dict(values(ranking.lower_median(rows, ["key"], "x", hot_key_rows), "key", "median"))
     assert medians == {key: statistics.median_low(group) for key, group in groups.items()}
 
 

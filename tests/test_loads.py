@@ -126,3 +126,16 @@ def test_a_sound_copy_stands_in_for_a_quarantined_first_upload(spark, table, tmp
         (None, "null_key"),
         ("a", "bad_quantity"),
     ]
+
+
+def test_releasing_a_rejected_batch_unblocks_the_daily_load(spark, zone, table, load, tmp_path):
+    upload(zone, "day1.jsonl", order("a"), order("b", quantity=0))
+    assert not load.attempt(zone).accepted
+
+    side = str(tmp_path / "quarantine")
+    quarantine.release_rejected_uploads(spark, zone.folder, table.path, side, load.report_folder)
+    upload(zone, "day2.jsonl", order("c"))
+
+    assert load.attempt(zone).accepted
+    assert values(table.read(), "order_id") == ["a", "c"]
+    assert values(quarantine.quarantined_rows(spark, side).read(), "order_id") == ["b"]

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, and must give sound output on odd ones."""
+"""Models are measured on held-out rows, and must give sound output on odd ones."""
 
 import math
 from collections import defaultdict
@@ -6,12 +6,13 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.models import anomalies, forecast, prices, queries, refunds, rule_suggestions
 from orderlake.quality.checks import evaluate
 from orderlake.sources.lake import load_table
 from tests.comparison import connect
-from tests.samples import curated, order, raw, stored_order, values
+from tests.samples import curated, frame, order, raw, stored_order, values
 
 PURCHASES = """
     purchases AS (
@@ -137,6 +138,19 @@ def test_a_silent_store_and_one_that_drops_its_prices_stand_out(spark):
     ]
 
 
+def test_everyday_variation_is_no_anomaly_however_many_orders_there_are(spark):
+    def repeated(template, volumes):
+        stores = frame(spark, "store string, orders int", volumes.items())
+        rows = stores.selectExpr("store", "explode(sequence(1, orders)) AS n").join(template)
+        return rows.withColumns({"store_id": F.col("store"), "order_id": F.concat("store", "n")})
+
+    history = repeated(curated(spark, stored_order("old")), dict.fromkeys("abcdefgh", 5000))
+    volumes = dict(zip("abcdefgh", [4500, 5500, 4600, 5400, 4400, 5600, 5000, 100]))
+    uploads = repeated(raw(spark, order("new")), volumes)
+    scores = anomalies.store_day_scores(uploads, history)
+    assert values(scores.where("is_anomalous"), "store_id") == ["h"]
+
+
 def test_anomaly_scores_are_finite_on_odd_rows(spark, odd_data):
     scores = values(queries.upload_anomaly_scores(spark, odd_data), "anomaly_score")
     assert scores and all(math.isfinite(score) and score >= 0 for score in scores)

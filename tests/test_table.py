@@ -70,7 +70,8 @@ def test_a_stop_at_any_step_of_a_rewrite_leaves_all_old_or_all_new_rows(
         outcomes.append(values(table.read(), "order_id"))
 
     assert outcomes[0] == ["old-1", "old-2", "old-3"]
-    assert outcomes[1:] == [["new-1", "new-3", "old-3"]] * 6
+    # Four moves of data, five advances of the note, and its closing.
+    assert outcomes[1:] == [["new-1", "new-3", "old-3"]] * 10
 
 
 def test_staged_rows_are_invisible_and_discarded_unless_published(spark, table):
