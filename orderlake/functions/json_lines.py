@@ -4,12 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from orderlake.schemas import FLAG, ORDER_FIELDS, ORDER_RECORD, struct_of
+from orderlake.schemas import FLAG, ORDER_FIELDS, ORDER_RECORD, TEXT, struct_of
+
+# Where Spark's JSON readers put the text of a record in which they met an error.
+FAULTY_TEXT = "_faulty_text"
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": FAULTY_TEXT,
+}
 
 # These two fields stay variants at first, because it matters whether they were quoted.
 _SENT_RECORD = struct_of(ORDER_RECORD, order_id=VariantType(), quantity=VariantType())
-_ENVELOPE = struct_of(record=_SENT_RECORD, complete=FLAG)
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENVELOPE = struct_of(record=_SENT_RECORD, complete=FLAG, **{FAULTY_TEXT: TEXT})
 
 
 def is_blank(line: Column) -> Column:
@@ -20,13 +27,16 @@ def is_blank(line: Column) -> Column:
 def order_record(line: Column) -> Column:
     """The declared fields of a line that is one complete JSON object, else null.
 
-    Spark stops reading after the first value and keeps what it read before an error. Inside an
-    envelope, a line that is cut off or has trailing text never lets it reach the closing mark.
+    Spark stops reading after the first value. Inside an envelope, a line with trailing text either
+    causes an error or keeps Spark from reaching the closing mark.
     """
+
+    def unpack(envelope: Column) -> Column:
+        return F.when(envelope.complete & envelope[FAULTY_TEXT].isNull(), envelope.record)
+
     text = F.concat(F.lit('{"record":'), line, F.lit(',"complete":true}'))
-    # As the only element of an array, the envelope is parsed once although it is used twice.
-    envelopes = F.array(F.from_json(text, _ENVELOPE, _STRICT_JSON))
-    return F.transform(envelopes, lambda sent: F.when(sent.complete, sent.record))[0]
+    # As the only element of an array, the envelope is parsed once however often it is used.
+    return F.transform(F.array(F.from_json(text, _ENVELOPE, STRICT_JSON)), unpack)[0]
 
 
 def order_fields(record: Column) -> list[Column]:

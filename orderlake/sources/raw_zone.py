@@ -4,10 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
 from orderlake.errors import RawDataEmpty
 from orderlake.functions.dates import utc_wall_clock
+from orderlake.functions.json_lines import FAULTY_TEXT, STRICT_JSON, json_object
 from orderlake.schemas import (
     ORDER_FIELDS,
     ORDER_RECORD,
@@ -28,6 +30,7 @@ READ_OPTIONS = {"pathGlobFilter": UPLOAD_FILES, "lineSep": "\n"}
 
 # A record may state its upload time; otherwise its file's modification time counts.
 STORED_RECORD = struct_of(ORDER_RECORD, struct_of(uploaded_at=TIME), UPLOAD_FOLDER)
+_SCANNED_RECORD = struct_of(STORED_RECORD, **{FAULTY_TEXT: TEXT})
 LINE_ORIGIN = struct_of(struct_of(file_path=TEXT), UPLOAD_FOLDER)
 _STORED_LINE = struct_of(struct_of(line_text=TEXT), UPLOAD_FOLDER)
 
@@ -62,7 +65,8 @@ class RawZone:
         Absent and mistyped fields are null and undeclared ones are ignored. A broken line gives
         a row of nulls, which the key check then rejects.
         """
-        return self.spark.read.json(self.require_folder(), STORED_RECORD, **READ_OPTIONS)
+        reader = self.spark.read.schema(_SCANNED_RECORD).options(**READ_OPTIONS, **STRICT_JSON)
+        return _without_fragments(reader.json(self.require_folder()))
 
     def read_lines(self) -> DataFrame:
         """Every line as ``line_text``, with region and date."""
@@ -70,11 +74,12 @@ class RawZone:
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The uploads as a stream in order of modification time, shaped by :func:`as_uploads`."""
-        return as_uploads(self._stream(STORED_RECORD, "json", max_files_per_batch))
+        reader = self._stream_reader(_SCANNED_RECORD, max_files_per_batch).options(**STRICT_JSON)
+        return as_uploads(_without_fragments(reader.json(self.require_folder())))
 
     def stream_lines(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The uploads as a stream of ``line_text`` with region, date and ``file_path``."""
-        lines = self._stream(_STORED_LINE, "text", max_files_per_batch)
+        lines = self._stream_reader(_STORED_LINE, max_files_per_batch).text(self.require_folder())
         return lines.select("_metadata.file_path", *RAW_PARTITIONS, "line_text")
 
     def write(self, orders: DataFrame) -> None:
@@ -94,12 +99,10 @@ class RawZone:
         for path in files.glob(f"{self.folder}/region=*/date=*/part-*.txt"):
             files.rename(path, path.removesuffix(".txt") + ".jsonl")
 
-    def _stream(self, schema: StructType, file_format: str, max_files: int | None) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).format(file_format)
-        reader.options(**READ_OPTIONS, maxFileAge=ANY_FILE_AGE)
-        if max_files:
-            reader.option("maxFilesPerTrigger", max_files)
-        return reader.load(self.require_folder())
+    def _stream_reader(self, schema: StructType, max_files: int | None) -> DataStreamReader:
+        limits = {"maxFilesPerTrigger": max_files} if max_files else {}
+        reader = self.spark.readStream.schema(schema)
+        return reader.options(**READ_OPTIONS, **limits, maxFileAge=ANY_FILE_AGE)
 
 
 def as_uploads(records: DataFrame, *further: Column) -> DataFrame:
@@ -120,3 +123,14 @@ def as_uploads(records: DataFrame, *further: Column) -> DataFrame:
         F.coalesce(declared("uploaded_at", TIME), file_time).alias("uploaded_at"),
         *further,
     )
+
+
+def _without_fragments(scan: DataFrame) -> DataFrame:
+    """Blank the fields that Spark salvages from some broken lines.
+
+    Spark reports a broken line and a mistyped field alike, so those few lines are parsed again.
+    """
+    text = F.col(FAULTY_TEXT)
+    fields = {name: F.when(F.col("_whole"), F.col(name)) for name in (*ORDER_FIELDS, "uploaded_at")}
+    checked = scan.withColumn("_whole", text.isNull() | json_object(text).isNotNull())
+    return checked.withColumns(fields).select(*STORED_RECORD.names)

@@ -5,6 +5,7 @@ import pytest
 
 from orderlake.cli import main
 from orderlake.commands import COMMANDS
+from orderlake.session import job_session
 from orderlake.sources.filesystem import FileSystem
 from tests.samples import Stop, curated, order, stop, stored_order, upload, values
 
@@ -25,6 +26,10 @@ def test_every_job_explains_itself(command, capsys):
     assert command.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_settings_of_the_submitted_session_win_over_the_defaults(spark):
+    assert job_session().conf.get("spark.sql.session.timeZone") == "America/New_York"
+
+
 def test_queries_are_listed_without_a_session(capsys):
     assert main(["queries"]) == 0
     assert "uploads_to_revenue" in capsys.readouterr().out

@@ -18,9 +18,10 @@ from tests.samples import curated, frame, order, stored_order, upload, values
 def test_a_scan_tolerates_bad_lines_and_skips_unfinished_files(zone):
     upload(zone, "a.jsonl", '{"order_id": "a", "quantity": "2", "unit_price": 9.50}', "  ")
     upload(zone, "b.json", '{"extra": [1], "quantity": 3, "order_id": "b"}', region="007")
-    upload(zone, "c.jsonl", '{"order_id": "cut off", "quanti')
+    upload(zone, "c.jsonl", '{"order_id": "cut", "quanti', '{"order_id": "cut", "unit_price": {"a"')
     upload(zone, "d.jsonl.tmp", order("unfinished"))
     assert values(zone.read(), "order_id", "quantity", "unit_price", "region") == [
+        (None, None, None, "US"),
         (None, None, None, "US"),
         ("a", None, "9.50", "US"),
         ("b", 3, None, "007"),
