@@ -12,7 +12,8 @@ from orderlake.functions.dates import ORDER_DATE_FORMATS
 from orderlake.notices import Notifier, log_notice, send
 from orderlake.plans.batch import Batch, DedupCounts
 from orderlake.quality.checks import ORDER_CHECKS, Check
-from orderlake.quality.report import QualityReport, check_and_report
+from orderlake.quality.incremental import evaluate_with_batch
+from orderlake.quality.report import QualityReport, require_usable, write_report
 from orderlake.sources import catalog
 from orderlake.sources.bookmark import DAILY_JOB, Bookmark, FileSource
 from orderlake.sources.raw_zone import RawZone
@@ -81,12 +82,9 @@ class GatedLoad:
                 change = cleanup.enter_context(table.change())
                 counts = batch.stage(table, change.staged, self.date_formats)
             with _step("check"):
-                staged = change.staged.read()
-                candidate = table.read().unionByName(staged)
-                report = check_and_report(
-                    candidate, self.target_path, self.report_folder, self.checks, self.notify
-                )
-                result = LoadResult(counts, staged.count(), report)
+                outcomes = evaluate_with_batch(table, change.staged, require_usable(self.checks))
+                report = write_report(outcomes, self.target_path, self.report_folder, self.notify)
+                result = LoadResult(counts, change.staged.read().count(), report)
             if not result.accepted:
                 log.error("Rejected %d new orders: %s", result.staged_rows, report.critical_names)
                 return result

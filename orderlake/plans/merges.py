@@ -16,8 +16,6 @@ from orderlake.schemas import CURATED_COLUMNS, ORDER_KEY
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
 
-# From this size on, extra passes over a batch cost less than shuffling all of a table's ids.
-LARGE_TABLE_BYTES = 10 * 2**30
 # As 64-bit hashes, this many ids take 40 MB.
 MAX_BROADCAST_IDS = 5_000_000
 
@@ -49,7 +47,7 @@ def unseen_orders(orders: DataFrame, table: PartitionedTable) -> DataFrame:
 def _ids_worth_comparing(orders: DataFrame, table: PartitionedTable) -> DataFrame:
     """The table's ids. Those of a large table are sieved in the scan if the batch is small."""
     ids = table.read().select("order_id")
-    if table.files.size_bytes(table.path) < LARGE_TABLE_BYTES or orders.count() > MAX_BROADCAST_IDS:
+    if not table.is_large() or orders.count() > MAX_BROADCAST_IDS:
         return ids
     id_hash = F.xxhash64("order_id").alias("_hash")
     sieve = F.broadcast(orders.select(id_hash))

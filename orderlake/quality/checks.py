@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from orderlake.functions.sql_text import quoted
 from orderlake.functions.values import CURRENCY_CODE, total
+from orderlake.schemas import BIGINT, INT, struct_of
 
 log = logging.getLogger(__name__)
 
@@ -97,9 +98,13 @@ ORDER_CHECKS = (
     DATE_PARSED,
 )
 
+COUNTS = ("row_count", "checked_count", "unexpected_count")
+TALLY = struct_of(position=INT, **dict.fromkeys(COUNTS, BIGINT))
+
+_ENTRY_TYPE = "struct<position: int, checked_count: bigint, unexpected_count: bigint>"
 _SETTINGS_TYPE = (
     "array<struct<check_no: bigint, kind: string, column: string, severity: string,"
-    " mostly: double, min_value: double, max_value: double, applicable: boolean>>"
+    " mostly: double, min_value: double, max_value: double>>"
 )
 
 
@@ -113,62 +118,62 @@ def evaluate(
 ) -> DataFrame:
     """The outcome of every check, for the whole table or inside each group of ``by``.
 
+    A check that cannot be applied fails with null counts and doesn't stop the others.
+    """
+    return decide(tally(rows, checks, by), checks, by)
+
+
+def tally(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+    """The :data:`COUNTS` of each check, which is known by its ``position`` in ``checks``.
+
     All row-by-row checks share one scan of just their columns. Each uniqueness check adds a
-    shuffle of its column's distinct values. A check that cannot be applied fails with null counts
-    and doesn't stop the others.
+    shuffle of its column's distinct values.
     """
     schema = rows.schema
     no_count = F.lit(None).cast("bigint")
-    settings, scanned, keyed = [], [], []
+    scanned, keyed = [], []
     for position, check in enumerate(checks):
         obstacle = check.obstacle(rows.sparkSession, schema)
-        settings.append({**asdict(check), "applicable": obstacle is None})
         if obstacle:
             log.warning("Check %s cannot be applied: %s", check.check_no, obstacle)
         if obstacle or check.kind == ROW_COUNT:
-            scanned.append(_tally(position, no_count, no_count))
+            scanned.append(_entry(position, no_count, no_count))
         elif check.kind == UNIQUE:
             keyed.append(_tally_repeats(rows, position, check.value(schema), by))
         else:
-            scanned.append(_tally(position, *check.counts(schema)))
+            scanned.append(_entry(position, *check.counts(schema)))
 
-    one_scan = rows.groupBy(*by).agg(F.count("*").alias("row_count"), _tallies(scanned))
+    one_scan = rows.groupBy(*by).agg(F.count("*").alias("row_count"), _entries(scanned))
+    everything = reduce(DataFrame.unionByName, keyed, one_scan)
+    return everything.select(*by, "row_count", F.inline("entries"))
+
+
+def decide(tallies: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+    """The outcomes that follow from the counts of :func:`tally`."""
     check = F.col("check")
-    checked, unexpected, row_count = map(F.col, ("checked_count", "unexpected_count", "row_count"))
+    row_count, checked, unexpected = map(F.col, COUNTS)
     out_of_bounds = (row_count < check["min_value"]) | (row_count > check["max_value"])
-    success = (
-        F.when(~check["applicable"], False)
-        .when(check["kind"] == ROW_COUNT, ~out_of_bounds.eqNullSafe(True))
-        .otherwise(passes(checked, unexpected, check["mostly"]))
+    success = F.when(check["kind"] == ROW_COUNT, ~out_of_bounds.eqNullSafe(True)).otherwise(
+        checked.isNotNull() & passes(checked, unexpected, check["mostly"])
     )
-    all_settings = F.from_json(F.lit(json.dumps(settings)), _SETTINGS_TYPE)
-    return (
-        reduce(DataFrame.unionByName, keyed, one_scan)
-        .select(*by, "row_count", F.inline("tallies"))
-        .withColumn("check", F.get(all_settings, "position"))
-        .select(
-            *by,
-            "check.check_no",
-            check["kind"].alias("expectation_type"),
-            check["column"].alias("column_name"),
-            "check.severity",
-            row_count,
-            checked,
-            unexpected,
-            success.alias("success"),
-        )
+    settings = F.from_json(F.lit(json.dumps(list(map(asdict, checks)))), _SETTINGS_TYPE)
+    return tallies.withColumn("check", F.get(settings, "position")).select(
+        *by,
+        "check.check_no",
+        check["kind"].alias("expectation_type"),
+        check["column"].alias("column_name"),
+        "check.severity",
+        *COUNTS,
+        success.alias("success"),
     )
 
 
-def _tally(position: int, checked: Column, unexpected: Column) -> Column:
-    return F.struct(F.lit(position), checked, unexpected).cast(
-        "struct<position: int, checked_count: bigint, unexpected_count: bigint>"
-    )
+def _entry(position: int, checked: Column, unexpected: Column) -> Column:
+    return F.struct(F.lit(position), checked, unexpected).cast(_ENTRY_TYPE)
 
 
-def _tallies(tallies: Sequence[Column]) -> Column:
-    kind = "array<struct<position: int, checked_count: bigint, unexpected_count: bigint>>"
-    return F.array(*tallies).cast(kind).alias("tallies")
+def _entries(entries: Sequence[Column]) -> Column:
+    return F.array(*entries).cast(f"array<{_ENTRY_TYPE}>").alias("entries")
 
 
 def _tally_repeats(rows: DataFrame, position: int, value: Column, by: Sequence[str]) -> DataFrame:
@@ -180,7 +185,7 @@ def _tally_repeats(rows: DataFrame, position: int, value: Column, by: Sequence[s
         .groupBy(*by)
         .agg(
             total("_copies").alias("row_count"),
-            _tallies([_tally(position, total(copies), total(repeated))]),
+            _entries([_entry(position, total(copies), total(repeated))]),
         )
     )
 

@@ -98,9 +98,16 @@ def check_and_report(
 
     Failing on critical results is left to the caller, through :meth:`QualityReport.enforce`.
     """
-    _require_usable(checks)
-    outcomes = sorted(evaluate(rows, checks).collect(), key=lambda outcome: outcome.check_no)
-    files = FileSystem(rows.sparkSession, report_folder)
+    outcomes = evaluate(rows, require_usable(checks))
+    return write_report(outcomes, target_path, report_folder, notify)
+
+
+def write_report(
+    evaluated: DataFrame, target_path: str, report_folder: str, notify: Notifier = log_notice
+) -> QualityReport:
+    """Save the outcomes of one table's checks as a report, and give notice of warnings."""
+    outcomes = sorted(evaluated.collect(), key=lambda outcome: outcome.check_no)
+    files = FileSystem(evaluated.sparkSession, report_folder)
     stamp = utc_stamp()
     report = QualityReport(
         path=_unused_path(files, f"{report_folder.rstrip('/')}/quality_report_{stamp}"),
@@ -134,13 +141,14 @@ def report_outcomes(reports: DataFrame) -> DataFrame:
     )
 
 
-def _require_usable(checks: Sequence[Check]) -> None:
+def require_usable(checks: Sequence[Check]) -> Sequence[Check]:
     """An empty suite or a mistyped severity would let every table pass, so both are errors."""
     if not checks:
         raise InvalidRules("there is no check to run")
     for check in checks:
         if check.check_no is None or check.severity not in (CRITICAL, WARNING):
             raise InvalidRules(f"{check} needs a number and the severity {CRITICAL} or {WARNING}")
+    return checks
 
 
 def _as_result(outcome: Row) -> CheckResult:

@@ -23,6 +23,9 @@ Partition = tuple[str, ...]
 # Rows that carry this column are written together with the rows that share its value.
 FILE_NO = "_file_no"
 
+# From this size on, extra passes over a batch cost less than shuffling all of a table's ids.
+LARGE_TABLE_BYTES = 10 * 2**30
+
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _VALUE_SEPARATOR = "\x1f"
 
@@ -46,6 +49,9 @@ class PartitionedTable:
     def has_files(self) -> bool:
         return self.files.has_data_files(self.path)
 
+    def is_large(self) -> bool:
+        return self.has_files() and self.files.size_bytes(self.path) >= LARGE_TABLE_BYTES
+
     def require_files(self) -> "PartitionedTable":
         """Return the table, or raise :class:`ProcessedDataEmpty` if its folder has no files."""
         if not self.has_files():

@@ -49,6 +49,11 @@ def table(spark, tmp_path):
     return PartitionedTable(spark, str(tmp_path / "orders"))
 
 
+@pytest.fixture
+def any_table_is_large(monkeypatch):
+    monkeypatch.setattr("orderlake.sources.table.LARGE_TABLE_BYTES", 1)
+
+
 @pytest.fixture
 def database():
     return f"test_{uuid.uuid4().hex}"

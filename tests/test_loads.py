@@ -1,15 +1,20 @@
 """Bookmarked, gated and quarantining loads over several runs. Broken lines here are made up."""
 
+from dataclasses import replace
+
 import pytest
 
 from orderlake.errors import LoadFailed, RawDataEmpty
-from orderlake.plans import merges, quarantine
+from orderlake.plans import quarantine
 from orderlake.plans.batch import DedupCounts
 from orderlake.plans.cleaning_job import run_cleaning_job
 from orderlake.plans.gated_load import GatedLoad
+from orderlake.quality import incremental
+from orderlake.quality.checks import UNIQUE, Check
+from orderlake.quality.report import check_and_report
 from orderlake.sources import catalog
 from orderlake.sources.bookmark import Bookmark
-from tests.samples import Stop, data_files, order, raw, stop, upload, values
+from tests.samples import Stop, curated, data_files, order, raw, stop, stored_order, upload, values
 
 
 @pytest.fixture
@@ -25,14 +30,15 @@ def load(spark, table, tmp_path, database, notices):
     )
 
 
-@pytest.mark.parametrize("large_table_bytes", [merges.LARGE_TABLE_BYTES, 1])
+@pytest.mark.parametrize("large", [False, True])
 def test_the_cleaning_job_takes_only_new_files_and_keeps_earlier_days(
-    spark, zone, table, database, monkeypatch, large_table_bytes
+    spark, zone, table, database, request, large
 ):
     def run():
         return run_cleaning_job(spark, "nightly", database, "raw", table.path)
 
-    monkeypatch.setattr(merges, "LARGE_TABLE_BYTES", large_table_bytes)
+    if large:
+        request.getfixturevalue("any_table_is_large")
     upload(zone, "day1.jsonl", order("a"), order("a"), order("b"))
     catalog.catalog_raw_folders(zone, database)
     assert run() == DedupCounts(rows_before=3, rows_after=2)
@@ -139,3 +145,34 @@ def test_releasing_a_rejected_batch_unblocks_the_daily_load(spark, zone, table,
     assert load.attempt(zone).accepted
     assert values(table.read(), "order_id") == ["a", "c"]
     assert values(quarantine.quarantined_rows(spark, side).read(), "order_id") == ["b"]
+
+
+def test_loads_onto_a_large_table_count_only_their_own_rows_yet_report_on_all(
+    spark, zone, table, load, any_table_is_large, monkeypatch
+):
+    counted, tally = [], incremental.tally
+
+    def watched_tally(rows, checks):
+        counted.append(values(rows, "order_id"))
+        return tally(rows, checks)
+
+    monkeypatch.setattr(incremental, "tally", watched_tally)
+    table.append(curated(spark, stored_order("old", unit_price=None)))
+    for number, sent in enumerate([order("a", quantity=None), order("b"), order("b")]):
+        upload(zone, f"{number}.jsonl", sent)
+        report = load.attempt(zone).report
+    assert counted == [["old"], ["a"], ["b"]]
+    assert report.results == check_and_report(table.read(), table.path, load.report_folder).results
+
+    table.append(curated(spark, stored_order("a", 1)))
+    upload(zone, "after another writer.jsonl", order("c"))
+    assert load.attempt(zone).report.critical_names == "unique(order_id)"
+
+
+def test_uniqueness_of_other_columns_is_checked_across_history_and_batch(
+    spark, zone, table, load, any_table_is_large
+):
+    table.append(curated(spark, stored_order("old")))
+    upload(zone, "day1.jsonl", order("a"))
+    one_order_each = replace(load, checks=[Check(1, UNIQUE, "customer_id")])
+    assert not one_order_each.attempt(zone).accepted

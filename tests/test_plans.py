@@ -26,7 +26,7 @@ def plan(rows) -> str:
 
 
 @pytest.fixture(autouse=True)
-def as_if_every_table_were_large(configure):
+def without_automatic_broadcasts(configure):
     configure(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
     )
@@ -58,9 +58,8 @@ def test_copies_are_dropped_before_the_shuffle_that_the_join_with_history_reuses
 
 @pytest.mark.parametrize("max_ids, broadcasts", [(3, True), (2, False)])
 def test_only_a_small_batch_is_broadcast_to_sieve_a_large_table(
-    spark, table, monkeypatch, max_ids, broadcasts
+    spark, table, any_table_is_large, monkeypatch, max_ids, broadcasts
 ):
-    monkeypatch.setattr(merges, "LARGE_TABLE_BYTES", 1)
     monkeypatch.setattr(merges, "MAX_BROADCAST_IDS", max_ids)
     table.append(curated(spark, *map(stored_order, ["a", "b", None])))
     unseen = merges.unseen_orders(curated(spark, *map(stored_order, ["a", "c", None])), table)
