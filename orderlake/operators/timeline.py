@@ -49,6 +49,10 @@ class Timeline:
             rows, name, value, _last_known, self._edge(F.min_by), own_row=False, direction=F.desc
         )
 
+    def previous_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add ``name``: the largest ``value`` among the key's earlier rows."""
+        return self._scan(rows, name, value, F.max, F.max, own_row=False)
+
     def running_total(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``name``: the sum of ``value`` over the key's rows up to and including this one."""
         return self._scan(rows, name, value, F.sum, F.sum, own_row=True)
