@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.arrays import binary_column, blocks_of, offsets_of, ranges
 from orderlake.llm.expressions import or_empty, total
 from orderlake.llm.tokenizer import RankFile, Tokenizer
-from orderlake.llm.workspace import keep
+from orderlake.llm.workspace import keep, reuse_worker_memory
 from orderlake.operators.timeline import Timeline
 
 SEQUENCE_SCHEMA = "doc_id long, start long, length int, tokens binary"
@@ -75,6 +75,7 @@ def sequences(docs: DataFrame, rank_file: RankFile, max_length: int) -> DataFram
 
     ``start`` is the position in the document, and ``tokens`` holds ids of the tokenizer's type.
     """
+    reuse_worker_memory(docs.sparkSession)
     content = docs.sparkSession.sparkContext.broadcast(rank_file.content)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,7 @@ from orderlake.llm.arrays import (
 )
 from orderlake.llm.expressions import or_empty
 from orderlake.llm.packets import encoded_cell
+from orderlake.llm.workspace import reuse_worker_memory
 
 BLOCK_BYTES = 6 << 20
 
@@ -39,6 +40,7 @@ def word_blocks(docs: DataFrame, carried: list[Column], block_bytes: int) -> Dat
     ``n_words`` and ``n_distinct``, the hashes ``words``, and, as encoded numbers, the ``tokens``
     of all documents and their ``lengths``.
     """
+    reuse_worker_memory(docs.sparkSession)
     texts = docs.select(F.struct(*carried).alias("document"), or_empty("text").alias("text"))
     schema = (
         f"documents array<{texts.schema['document'].dataType.simpleString()}>, n_words long, "

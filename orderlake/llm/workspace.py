@@ -21,6 +21,14 @@ _PARQUET = {
     "parquet.page.size.row.check.min": 1,
 }
 
+# Settings of NumPy, Arrow and the GNU C library under which freed arrays are used again.
+_WORKER_MEMORY = {
+    "NUMPY_MADVISE_HUGEPAGE": "0",
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(128 << 20),
+}
+
 
 class Workspace(Scratch):
     """A scratch folder for such tables, removed when the ``with`` block ends."""
@@ -34,6 +42,16 @@ def keep(rows: DataFrame) -> DataFrame:
     return _write(rows, new_folder(rows.sparkSession, "corpus"))
 
 
+def reuse_worker_memory(spark: SparkSession) -> None:
+    """Let Python workers recycle their memory, unless ``spark.executorEnv`` says otherwise.
+
+    Tasks make many short-lived arrays of some megabytes. Getting fresh pages for each from the
+    kernel can cost more than the arithmetic on them, above all in virtual machines.
+    """
+    for name, value in _WORKER_MEMORY.items():
+        spark.sparkContext.environment.setdefault(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
