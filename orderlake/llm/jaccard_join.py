@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.documents import KEY, once_without
 from orderlake.llm.expressions import indexes, once
+from orderlake.llm.link_graph import components
 from orderlake.llm.shingle_sets import Similarity, shingle_sets
 from orderlake.llm.tile_join import TilePair
 from orderlake.llm.workspace import Workspace, keep
-from orderlake.operators.components import connected_components
 from orderlake.operators.joins import lookup
 
 _SET = ["size", "shared", "prefix", "matches"]
@@ -63,7 +63,9 @@ def _grouped(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
             )
         )
         members = workspace.save(_canopy_members(sets, similarity))
-        groups = _first_of_component(sets, _links(members, similarity, workspace), workspace)
+        links = _links(members, similarity, workspace)
+        labels = components(links, similarity.shard_links, workspace)
+        groups = _first_of_component(sets, labels, workspace)
         if count_links:
             groups = groups.join(_link_counts(sets, members, similarity, workspace), "set_id")
 
@@ -174,11 +176,10 @@ def _tile_pairs(members: DataFrame, similarity: Similarity, workspace: Workspace
     )
 
 
-def _first_of_component(sets: DataFrame, links: DataFrame, workspace: Workspace) -> DataFrame:
+def _first_of_component(sets: DataFrame, labels: DataFrame, workspace: Workspace) -> DataFrame:
     """Per ``set_id``, the ``first`` document of all sets that it is connected with."""
-    components = connected_components(links).withColumnRenamed("node", "set_id")
     labelled = workspace.save(
-        sets.join(components, "set_id", "left").select(
+        sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
             "set_id", "first", F.coalesce("component", "set_id").alias("component")
         )
     )

@@ -40,6 +40,7 @@ class Similarity:
     max_matches: int = 8
     block_bytes: int = BLOCK_BYTES
     shard_shingles: int = 1_500_000
+    shard_links: int = 1_000_000
     tile_sets: int = 256
     tile_shingles: int = 500_000
 
