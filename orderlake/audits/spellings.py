@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.values import parse_price
 from orderlake.operators.joins import lookup
 from orderlake.sources.scratch import materialize
 
@@ -56,7 +57,7 @@ def readable_prices(raw: DataFrame) -> DataFrame:
     comma_means = F.when(style == "decimal_comma", ".").otherwise("")
     value = F.replace(number, F.lit(","), comma_means).try_cast("double")
     return (
-        raw.where(text.isNotNull() & text.try_cast("double").isNull())
+        raw.where(text.isNotNull() & parse_price(text).isNull())
         .select("order_id", "upload_id", "store_id", text)
         .withColumn("number", F.regexp_replace(F.trim(text), _CURRENCY_SYMBOL, ""))
         .withColumn("price_style", F.coalesce(*styles, F.lit("unreadable")))

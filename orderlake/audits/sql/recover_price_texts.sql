@@ -7,7 +7,7 @@ WITH styled AS (
                 WHEN digits SIMILAR TO '-?\d{1,3}(,\d{3})+(\.\d+)?' THEN 'thousands_comma'
                 ELSE 'unreadable' END AS price_style
     FROM raw_orders
-    WHERE unit_price IS NOT NULL AND try_cast(trim(unit_price) AS DOUBLE) IS NULL
+    WHERE unit_price IS NOT NULL AND {{numeric_price}} IS NULL
 )
 SELECT * EXCLUDE (digits),
        try_cast(CASE price_style WHEN 'currency_symbol' THEN digits

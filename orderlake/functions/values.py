@@ -10,6 +10,15 @@ from orderlake.functions.sql_text import quoted
 # A well-formed currency code. ``\z`` is used because ``$`` also matches before a line break.
 CURRENCY_CODE = r"\A[A-Z]{3}\z"
 
+# Spark's cast also reads Java's own spellings, such as ``9.99d``, ``0x1p3`` and ``inf``.
+_NUMBER = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_FLOATING_POINT = rf"\A\s*+[+-]?(?:{_NUMBER}|NaN|Infinity)\s*+\z"
+
+
+def parse_price(text: Column) -> Column:
+    """The double that a trimmed text spells as a plain floating-point literal, else null."""
+    return F.when(text.rlike(_FLOATING_POINT), text.try_cast("double"))
+
 
 def clean_currency(currency: Column) -> Column:
     """The ASCII letters of a currency in upper case; null if it is null, empty or only spaces.

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from orderlake.errors import RawDataEmpty
 from orderlake.functions.dates import ORDER_DATE_FORMATS, parse_first
-from orderlake.functions.values import clean_currency
+from orderlake.functions.values import clean_currency, parse_price
 from orderlake.operators.dedup import first_uploads
+from orderlake.schemas import TEXT
 
 
 def clean(raw: DataFrame, date_formats: Sequence[str] = ORDER_DATE_FORMATS) -> DataFrame:
@@ -39,7 +40,9 @@ def with_currency_code(rows: DataFrame) -> DataFrame:
 
 def with_numeric_price(rows: DataFrame) -> DataFrame:
     """Make ``unit_price`` a double, and add ``price_missing`` for null or unreadable text."""
-    price = F.col("unit_price").try_cast("double")
+    sent = F.col("unit_price")
+    is_text = rows.schema["unit_price"].dataType == TEXT
+    price = parse_price(sent) if is_text else sent.try_cast("double")
     return _derive_and_flag(rows, "unit_price", price, "price_missing")
 
 

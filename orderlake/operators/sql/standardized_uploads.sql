@@ -1,6 +1,6 @@
 -- Every raw row with the curated columns. tie_break orders rows by their raw values.
 WITH typed AS (
-    SELECT * REPLACE (try_cast(trim(unit_price) AS DOUBLE) AS unit_price),
+    SELECT * REPLACE ({{numeric_price}} AS unit_price),
            {{order_time}} AS order_date_parsed,
            CASE WHEN replace(currency, ' ', '') <> ''
                 THEN upper(regexp_replace(currency, '[^A-Za-z]', '', 'g')) END AS currency_clean

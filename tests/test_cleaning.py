@@ -142,3 +142,13 @@ def test_empty_input_is_an_error_that_names_the_source(spark):
 
 def test_duplicate_counts_of_nothing_are_zero(spark):
     assert values(dedup.duplicate_counts(raw(spark))) == [(None, None, 0, 0, 0, 0)]
+
+
+def test_only_plain_floating_point_literals_are_prices(spark):
+    readable = {"950e-2": "9.5", " .5\t": "0.5", "+7.": "7.0", "NaN": "nan", "-Infinity": "-inf"}
+    unreadable = ["9.99d", "5f", "0x1p3", "inf", "nan", "1e", ".", "1_0"]
+    sent = frame(spark, "sent string", [(text,) for text in (*readable, *unreadable)])
+    priced = cleaning.with_numeric_price(sent.selectExpr("sent", "sent AS unit_price"))
+    found = {text: (repr(price), missing) for text, price, missing in priced.collect()}
+    expected = {text: (price, False) for text, price in readable.items()}
+    assert found == expected | dict.fromkeys(unreadable, ("None", True))
