@@ -14,9 +14,11 @@ from orderlake.session import job_session
 log = logging.getLogger(__name__)
 
 OPTION_HELP = {
+    "carry_undeclared": "also publish every other field of a record, in the variant 'undeclared'",
     "checkpoint": "folder in which the stream keeps its progress and state",
     "database": "catalog database of the tables raw and orders",
     "date_formats": "Spark datetime patterns for order dates, in the order to try them",
+    "history_path": "folder of the table with all check outcomes",
     "job_name": "name under which the job bookmarks the files it has processed",
     "max_rows_per_file": "most rows that a compacted file may hold",
     "name": "name of the query, as the job 'queries' lists it",
@@ -36,6 +38,7 @@ OPTION_HELP = {
     "target_path": "curated table: Parquet under region=/year=/month=",
     "text": "the SQL statement",
     "totals_path": "folder of the table with live daily revenue",
+    "upload_folders": "the folders to withdraw, each as <region>/<upload day>",
 }
 
 
@@ -69,9 +72,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_option(job: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option, explanation = f"--{parameter.name.replace('_', '-')}", OPTION_HELP[parameter.name]
+    if parameter.annotation is bool:
+        job.add_argument(option, help=explanation, action="store_true")
+        return
     job.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        help=OPTION_HELP[parameter.name],
+        option,
+        help=explanation,
         type=int if parameter.annotation is int else str,
         nargs="+" if parameter.annotation == Sequence[str] else None,
         required=parameter.default is parameter.empty,

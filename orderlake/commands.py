@@ -4,18 +4,20 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import notices, registry
 from orderlake.functions.dates import ORDER_DATE_FORMATS
-from orderlake.plans import maintenance, merges, quarantine
+from orderlake.plans import maintenance, merges, quarantine, report_history
 from orderlake.plans.cleaning_job import run_cleaning_job
 from orderlake.plans.gated_load import GatedLoad
 from orderlake.plans.quality_job import run_quality_job
+from orderlake.plans.withdrawal import withdraw_uploads
 from orderlake.quality.checks import ORDER_CHECKS, Check
 from orderlake.quality.rules import checks_from_table
 from orderlake.schemas import QUALITY_RULES
-from orderlake.sources import catalog, serving
+from orderlake.sources import catalog, crawler, serving
+from orderlake.sources.bookmark import Bookmark
 from orderlake.sources.lake import Lake
 from orderlake.sources.raw_zone import RawZone, as_uploads
 from orderlake.sources.table import PartitionedTable
@@ -33,8 +35,9 @@ def daily_load(
     rules_path: str | None = None,
     notice_folder: str | None = None,
     date_formats: Sequence[str] = ORDER_DATE_FORMATS,
+    carry_undeclared: bool = False,
 ) -> None:
-    """Catalog, clean and check new uploads, and publish them if the critical checks pass."""
+    """Crawl, clean and check new uploads, and publish them if the critical checks pass."""
     load = GatedLoad(
         spark,
         target_path,
@@ -43,6 +46,7 @@ def daily_load(
         checks=_checks(spark, rules_path),
         date_formats=date_formats,
         notify=_notifier(spark, notice_folder),
+        carry_undeclared=carry_undeclared,
     )
     result = load.run_daily(raw_folder)
     log.info("Published %d new orders; see %s", result.staged_rows, result.report.path)
@@ -74,9 +78,17 @@ def check(
     run_quality_job(spark, target_path, report_folder, checks, notify)
 
 
-def ingest(spark: SparkSession, raw_folder: str, target_path: str, quarantine_path: str) -> None:
+def ingest(
+    spark: SparkSession,
+    raw_folder: str,
+    target_path: str,
+    quarantine_path: str,
+    database: str | None = None,
+    carry_undeclared: bool = False,
+) -> None:
     """Load new uploads, setting aside the lines that are unreadable or have no order id."""
-    quarantine.ingest_lines(spark, raw_folder, target_path, quarantine_path)
+    folders = raw_folder, target_path, quarantine_path
+    quarantine.ingest_lines(spark, *folders, database=database, carry_undeclared=carry_undeclared)
 
 
 def publish_valid(
@@ -89,8 +101,8 @@ def publish_valid(
 
 
 def crawl_raw(spark: SparkSession, raw_folder: str, database: str) -> None:
-    """Register the uploads as table raw, under one schema inferred from every line."""
-    catalog.crawl_raw_zone(RawZone(spark, raw_folder), database).read().printSchema()
+    """Learn the fields of new uploads, and register or update table raw."""
+    crawler.crawl_raw_zone(RawZone(spark, raw_folder), database).read().printSchema()
 
 
 def crawl_curated(spark: SparkSession, target_path: str, database: str) -> None:
@@ -126,16 +138,29 @@ def preview(
 
 def backfill(spark: SparkSession, raw_folder: str, target_path: str) -> None:
     """Replace every region and month that the folder's uploads have orders for."""
-    uploads = as_uploads(RawZone(spark, raw_folder).read())
+    uploads = _sound_uploads(spark, raw_folder, target_path)
     merges.backfill(uploads, PartitionedTable(spark, target_path))
 
 
 def upsert(spark: SparkSession, raw_folder: str, target_path: str) -> None:
     """Make each order's latest upload in the folder its one stored row."""
-    uploads = as_uploads(RawZone(spark, raw_folder).read())
+    uploads = _sound_uploads(spark, raw_folder, target_path)
     merges.upsert_latest(uploads, PartitionedTable(spark, target_path))
 
 
+def withdraw(
+    spark: SparkSession, raw_folder: str, target_path: str, upload_folders: Sequence[str]
+) -> None:
+    """Take the rows of faulty upload folders out of the table; other uploads take their place."""
+    folders = [folder.rpartition("/")[::2] for folder in upload_folders]
+    withdraw_uploads(spark, raw_folder, target_path, folders)
+
+
+def import_reports(spark: SparkSession, report_folder: str, history_path: str) -> None:
+    """Add new JSON quality reports, indented or not, to a table with one row per check outcome."""
+    report_history.import_reports(spark, report_folder, history_path)
+
+
 def repair_keys(spark: SparkSession, target_path: str, side_path: str) -> None:
     """Move rows with a null or repeated order id to a side folder."""
     maintenance.repair_keys(_table_to_maintain(spark, target_path), side_path)
@@ -235,6 +260,8 @@ COMMANDS = (
     preview,
     backfill,
     upsert,
+    withdraw,
+    import_reports,
     repair_keys,
     reparse_dates,
     compact,
@@ -249,6 +276,13 @@ COMMANDS = (
 )
 
 
+def _sound_uploads(spark: SparkSession, raw_folder: str, target_path: str) -> DataFrame:
+    """All uploads but those that were withdrawn from the target."""
+    zone, withdrawn = RawZone(spark, raw_folder), Bookmark.of_withdrawals(spark, target_path)
+    sound = withdrawn.pending(zone.list_files()) if withdrawn.ledger.has_files() else None
+    return as_uploads(zone.read(sound))
+
+
 def _table_to_maintain(spark: SparkSession, target_path: str) -> PartitionedTable:
     """Recovery comes first, since a stop in the middle of a swap can make a table look empty."""
     table = PartitionedTable(spark, target_path)
@@ -271,6 +305,6 @@ def _register(
 ) -> None:
     """Without a metastore, tables last only for a session and are registered from their folders."""
     if raw_folder:
-        catalog.catalog_raw_folders(RawZone(spark, raw_folder), database)
+        crawler.catalog_raw_folders(RawZone(spark, raw_folder), database)
     if target_path:
         catalog.crawl_curated_folder(PartitionedTable(spark, target_path), database)

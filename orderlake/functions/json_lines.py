@@ -1,68 +1,113 @@
-"""Expressions that look into a line of JSON, under the declared schema or without any."""
+"""The one definition of a blank line and of a valid one, which every reader of uploads shares.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+A line is valid if it is exactly one JSON object in strict syntax, with nothing but white space
+around it. Of a repeated key, the last value counts.
 
-from orderlake.schemas import FLAG, ORDER_FIELDS, ORDER_RECORD, TEXT, struct_of
+Spark's parsers stop after the first value and salvage what they can of a broken one. So a line is
+parsed inside an envelope, followed by a random mark that no line can know. Only a single, complete
+value leaves that mark in second place. The expressions are SQL text, so that views can hold them.
+"""
 
-# Where Spark's JSON readers put the text of a record in which they met an error.
-FAULTY_TEXT = "_faulty_text"
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": FAULTY_TEXT,
-}
+import uuid
+from collections.abc import Mapping
 
-# These two fields stay variants at first, because it matters whether they were quoted.
-_SENT_RECORD = struct_of(ORDER_RECORD, order_id=VariantType(), quantity=VariantType())
-_ENVELOPE = struct_of(record=_SENT_RECORD, complete=FLAG, **{FAULTY_TEXT: TEXT})
+from pyspark.sql import SparkSession
+from pyspark.sql.types import ArrayType, StructType
 
+from orderlake.functions.sql_text import string_literal
+from orderlake.schemas import FLAG, ORDER_FIELDS, ORDER_RECORD, TEXT, VARIANT, struct_of
 
-def is_blank(line: Column) -> Column:
-    """True for a line that is empty or only white space."""
-    return ~line.rlike(r"\S")
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_MARK = f"m{uuid.uuid4().hex[-12:]}"
+_TEXT_FIELDS = [field.name for field in ORDER_RECORD if field.dataType == TEXT]
 
-def order_record(line: Column) -> Column:
-    """The declared fields of a line that is one complete JSON object, else null.
+# Spark respells a fraction that it reads as text, so its digits are first copied into a string.
+_FRACTION = rf'"({"|".join(_TEXT_FIELDS)})"\s*+:\s*+(-?\d++[.eE][-+.eE\d]*+|-0)(?=\s*+[,}}])'
+_WITH_DIGITS = f'$0,"{_MARK}_$1":"$2"'
 
-    Spark stops reading after the first value. Inside an envelope, a line with trailing text either
-    causes an error or keeps Spark from reaching the closing mark.
-    """
+# Two fields stay variants at first, because it matters whether they were quoted.
+_SENT_RECORD = struct_of(
+    ORDER_RECORD,
+    order_id=VARIANT,
+    quantity=VARIANT,
+    uploaded_at=TEXT,
+    **{f"{_MARK}_{name}": TEXT for name in _TEXT_FIELDS},
+)
 
-    def unpack(envelope: Column) -> Column:
-        return F.when(envelope.complete & envelope[FAULTY_TEXT].isNull(), envelope.record)
 
-    text = F.concat(F.lit('{"record":'), line, F.lit(',"complete":true}'))
-    # As the only element of an array, the envelope is parsed once however often it is used.
-    return F.transform(F.array(F.from_json(text, _ENVELOPE, STRICT_JSON)), unpack)[0]
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Make variants keep the last value of a repeated key, as structs do, instead of failing."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def is_filled(line: str) -> str:
+    """False for a line that is empty or only white space."""
+    return rf"{line} RLIKE '\\S'"
 
 
-def order_fields(record: Column) -> list[Column]:
-    """The eleven fields of an :func:`order_record`. Only an unquoted integer is a quantity."""
-    fields = {name: record[name] for name in ORDER_FIELDS}
-    fields["order_id"] = record.order_id.try_cast("string")
-    fields["quantity"] = F.when(
-        json_kind(record.quantity) == "bigint", record.quantity.try_cast("bigint")
+def json_struct(text: str, schema: StructType, options: Mapping[str, str] = STRICT_JSON) -> str:
+    """The text under ``schema`` if it is exactly one object whose values fit, else null."""
+    items = ArrayType(struct_of(schema, **{_MARK: FLAG}))
+    envelope = struct_of(**{_MARK: items, f"{_MARK}_fault": TEXT})
+    settings = {**options, "columnNameOfCorruptRecord": f"{_MARK}_fault"}
+    parsed = (
+        f"""from_json(concat('{{"{_MARK}":[', {text}, ',{{"{_MARK}":true}}]}}'), """
+        f"{string_literal(envelope.simpleString())}, "
+        f"map({', '.join(string_literal(part) for pair in settings.items() for part in pair)}))"
     )
-    return [value.alias(name) for name, value in fields.items()]
+    whole = f"e.{_MARK}_fault IS NULL AND get(e.{_MARK}, 1).{_MARK}"
+    # As the only element of an array, the envelope is parsed once however often it is used.
+    return f"transform(array({parsed}), e -> if({whole}, e.{_MARK}[0], NULL))[0]"
+
+
+def order_record(line: str) -> str:
+    """What :func:`order_fields` needs of a valid line; null for any other."""
+    spelled = f"regexp_replace({line}, {string_literal(_FRACTION)}, {string_literal(_WITH_DIGITS)})"
+    return json_struct(spelled, _SENT_RECORD)
+
+
+def order_fields(record: str) -> list[str]:
+    """The eleven fields of an :func:`order_record`, each under its name.
+
+    Only an unquoted integer is a quantity, and a number in a text field keeps its digits.
+    """
+    sent = {name: f"try_cast({record}.{name} AS string)" for name in _TEXT_FIELDS}
+    fields = {name: f"coalesce({record}.{_MARK}_{name}, {value})" for name, value in sent.items()}
+    quantity = f"{record}.quantity"
+    is_integer = f"schema_of_variant({quantity}) = 'BIGINT'"
+    fields["quantity"] = f"if({is_integer}, try_cast({quantity} AS bigint), NULL)"
+    return [f"{fields[name]} AS {name}" for name in ORDER_FIELDS]
+
+
+def stated_upload_time(record: str) -> str:
+    """The ``uploaded_at`` that an :func:`order_record` gives itself, if it is a readable time."""
+    return f"try_cast({record}.uploaded_at AS timestamp_ntz) AS uploaded_at"
+
+
+def json_object(line: str) -> str:
+    """A valid line as a variant with all its fields; null for any other."""
+    parsed = f"""try_parse_json(concat('{{"{_MARK}":[', {line}, ',"{_MARK}"]}}'))"""
+    whole = f"try_variant_get(e, '$.{_MARK}[1]', 'string') = '{_MARK}'"
+    first = f"transform(array({parsed}), e -> if({whole}, variant_get(e, '$.{_MARK}[0]'), NULL))[0]"
+    return rf"if({line} RLIKE '\\A\\s*\\{{', {first}, NULL)"
 
 
-def json_object(line: Column) -> Column:
-    """The line as a variant with all its fields if it is one complete JSON object, else null."""
-    envelope = F.try_parse_json(F.concat(F.lit('[{"line":'), line, F.lit("}]")))
-    return F.when(line.rlike(r"\A\s*\{"), F.try_variant_get(envelope, "$[0].line", "variant"))
+def undeclared_fields(line: str) -> str:
+    """A valid line's other top-level fields, as a map from their exact names to variants."""
+    declared = ", ".join(map(string_literal, ORDER_FIELDS))
+    fields = f"cast({json_object(line)} AS map<string, variant>)"
+    return f"map_filter({fields}, (name, value) -> name NOT IN ({declared}))"
 
 
-def json_kind(value: Column) -> Column:
+def json_kind(value: str) -> str:
     """One of string, bigint, double, boolean, array and struct; null for a null or absent value.
 
     ``bigint`` is an integer within 64 bits written without point or exponent, and ``double`` is
     any other number. Spark's own type names are told apart by their first three letters.
     """
-    kinds = F.expr(
+    kinds = (
         "map('STR', 'string', 'BIG', 'bigint', 'DEC', 'double', 'DOU', 'double',"
         " 'BOO', 'boolean', 'ARR', 'array', 'OBJ', 'struct')"
     )
-    return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
+    return f"try_element_at({kinds}, substring(schema_of_variant({value}), 1, 3))"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.values import record_digest, total
 from orderlake.operators.ranking import first_per_group
 from orderlake.operators.skew import HOT_KEY_ROWS, per_key
-from orderlake.schemas import ORDER_FIELDS, ORDER_KEY, RAW_COLUMNS, RAW_PARTITIONS
+from orderlake.schemas import ORDER_FIELDS, ORDER_KEY, RAW_COLUMNS, RAW_PARTITIONS, UNDECLARED
 
 
 def deduplicate(
@@ -77,4 +77,5 @@ def duplicate_counts(
 
 def _by_raw_values(raw: DataFrame, keys: Sequence[str]) -> list[Column]:
     present = set(raw.columns) - set(keys)
-    return [F.asc_nulls_last(name) for name in (*RAW_COLUMNS, "upload_id") if name in present]
+    order = [F.asc_nulls_last(name) for name in (*RAW_COLUMNS, "upload_id") if name in present]
+    return [*order, F.to_json(UNDECLARED)] if UNDECLARED in present else order

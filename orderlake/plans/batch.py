@@ -4,15 +4,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import ORDER_DATE_FORMATS
 from orderlake.operators.cleaning import clean, require_rows
-from orderlake.plans.merges import unseen_orders
-from orderlake.schemas import CURATED_COLUMNS
+from orderlake.plans.merges import append_unseen
+from orderlake.schemas import CURATED_COLUMNS, UNDECLARED
 from orderlake.sources.bookmark import Bookmark, FileSource
-from orderlake.sources.file_versions import only_versions
 from orderlake.sources.raw_zone import as_uploads
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
@@ -39,12 +38,20 @@ class Batch:
     """The uncommitted uploads of a source. Raises ``RawDataEmpty`` if there are none.
 
     The list of files is fixed once, so an upload that lands during the run waits for the next.
+    A caller that has just listed the source passes that ``listing``.
     """
 
-    def __init__(self, source: FileSource, bookmark: Bookmark, scratch: Scratch):
+    def __init__(
+        self,
+        source: FileSource,
+        bookmark: Bookmark,
+        scratch: Scratch,
+        listing: DataFrame | None = None,
+    ):
+        listing = source.list_files() if listing is None else listing
         self._bookmark = bookmark
-        self._files = scratch.save(bookmark.pending(source.list_files()))
-        self._raw = require_rows(as_uploads(only_versions(source.read(), self._files)), source.name)
+        self._files = scratch.save(bookmark.pending(listing))
+        self._records = require_rows(source.read(self._files), source.name)
 
     def stage(
         self,
@@ -53,20 +60,18 @@ class Batch:
         date_formats: Sequence[str] = ORDER_DATE_FORMATS,
         audit_values: Mapping[str, object] | None = None,
     ) -> DedupCounts:
-        """Clean the uploads and write the orders that ``table`` lacks to ``staged``, in one pass.
+        """Clean the uploads and write the orders that ``table`` lacks to ``staged``.
 
         ``audit_values``, such as a run number, become further columns of the written rows.
+        Undeclared fields are carried along if the table has a column for them.
         """
         before, after, rows = Observation(), Observation(), F.count("*").alias("rows")
-        cleaned = clean(self._raw.observe(before, rows), date_formats).select(*CURATED_COLUMNS)
+        carried = {UNDECLARED}.intersection(table.schema.names, self._records.columns)
+        raw = as_uploads(self._records, *carried)
+        cleaned = clean(raw.observe(before, rows), date_formats).select(*CURATED_COLUMNS, *carried)
         stamps = {name: F.lit(value) for name, value in (audit_values or {}).items()}
-        staged.append(unseen_orders(cleaned.observe(after, rows), table).withColumns(stamps))
-        if staged.has_files():
-            counts = DedupCounts(before.get["rows"], after.get["rows"])
-        else:
-            # Spark discards the observations of a query whose result turns out empty.
-            copies = self._raw.groupBy("order_id").count()
-            counts = DedupCounts(*copies.agg(F.sum("count"), F.count("*")).first())
+        append_unseen(cleaned.observe(after, rows).withColumns(stamps), table, into=staged)
+        counts = DedupCounts(before.get["rows"], after.get["rows"])
         log.info("Deduplication: %s", counts)
         return counts
 

@@ -8,6 +8,7 @@ from orderlake.functions.dates import ORDER_DATE_FORMATS
 from orderlake.plans.batch import Batch, DedupCounts
 from orderlake.sources.bookmark import Bookmark, FileSource
 from orderlake.sources.catalog import CatalogTable
+from orderlake.sources.crawler import file_source
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
 
@@ -22,7 +23,7 @@ def run_cleaning_job(
 ) -> DedupCounts:
     """Clean what earlier runs of ``job_name`` haven't taken from a catalog table."""
     return load_new_uploads(
-        CatalogTable(spark, source_database, source_table),
+        file_source(CatalogTable(spark, source_database, source_table)),
         PartitionedTable(spark, target_path),
         Bookmark.of_job(spark, target_path, job_name),
         date_formats,

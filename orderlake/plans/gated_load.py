@@ -5,16 +5,17 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.errors import LoadFailed
 from orderlake.functions.dates import ORDER_DATE_FORMATS
 from orderlake.notices import Notifier, log_notice, send
 from orderlake.plans.batch import Batch, DedupCounts
 from orderlake.quality.checks import ORDER_CHECKS, Check
-from orderlake.quality.incremental import evaluate_with_batch
+from orderlake.quality.incremental import outcomes_with_batch
 from orderlake.quality.report import QualityReport, require_usable, write_report
-from orderlake.sources import catalog
+from orderlake.schemas import UNDECLARED, VARIANT
+from orderlake.sources import catalog, crawler
 from orderlake.sources.bookmark import DAILY_JOB, Bookmark, FileSource
 from orderlake.sources.raw_zone import RawZone
 from orderlake.sources.scratch import Scratch
@@ -38,7 +39,11 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class GatedLoad:
-    """Loads into the table at ``target_path``, which is served as ``<database>.orders``."""
+    """Loads into the table at ``target_path``, which is served as ``<database>.orders``.
+
+    With ``carry_undeclared``, all fields beyond the declared ones are published too, as the variant
+    ``undeclared``. SQL reads them as ``undeclared:coupon_code`` from the run that brings them.
+    """
 
     spark: SparkSession
     target_path: str
@@ -48,6 +53,7 @@ class GatedLoad:
     checks: Sequence[Check] = ORDER_CHECKS
     date_formats: Sequence[str] = ORDER_DATE_FORMATS
     notify: Notifier = log_notice
+    carry_undeclared: bool = False
 
     def run_daily(self, raw_folder: str) -> LoadResult:
         """Take the raw zone's new uploads all the way to the served table.
@@ -58,8 +64,9 @@ class GatedLoad:
         zone = RawZone(self.spark, raw_folder)
         try:
             with _step("catalog"):
-                catalog.catalog_raw_folders(zone, self.database)
-            result = self.attempt(zone)
+                listing = zone.list_files()
+                crawler.crawl_raw_zone(zone, self.database, listing)
+            result = self.attempt(zone, listing)
             with _step("check"):
                 result.report.enforce()
         except LoadFailed as failure:
@@ -68,29 +75,35 @@ class GatedLoad:
             raise
         return result
 
-    def attempt(self, source: FileSource) -> LoadResult:
+    def attempt(self, source: FileSource, listing: DataFrame | None = None) -> LoadResult:
         """Stage a source's new orders, check them together with the stored ones, and publish.
 
         Readers cannot see staged rows until the critical checks have passed. A rejected batch
         changes neither table nor bookmark, so its files are tried again by the next run.
         """
-        table = PartitionedTable(self.spark, self.target_path)
+        carried = {UNDECLARED: VARIANT} if self.carry_undeclared else {}
+        table = PartitionedTable(self.spark, self.target_path).with_columns(**carried)
         bookmark = Bookmark.of_job(self.spark, self.target_path, self.job_name)
         with ExitStack() as cleanup:
             with _step("clean"):
-                batch = Batch(source, bookmark, cleanup.enter_context(Scratch(self.spark)))
+                batch = Batch(source, bookmark, cleanup.enter_context(Scratch(self.spark)), listing)
                 change = cleanup.enter_context(table.change())
                 counts = batch.stage(table, change.staged, self.date_formats)
             with _step("check"):
-                outcomes = evaluate_with_batch(table, change.staged, require_usable(self.checks))
-                report = write_report(outcomes, self.target_path, self.report_folder, self.notify)
-                result = LoadResult(counts, change.staged.read().count(), report)
+                checks = require_usable(self.checks)
+                outcomes, staged_rows = outcomes_with_batch(table, change.staged, checks)
+                report = write_report(
+                    self.spark, outcomes, self.target_path, self.report_folder, self.notify
+                )
+                result = LoadResult(counts, staged_rows, report)
             if not result.accepted:
                 log.error("Rejected %d new orders: %s", result.staged_rows, report.critical_names)
                 return result
             with _step("publish"):
+                # Partitions are announced first: after a stop, a rerun would find no row to add.
+                served = catalog.serve(table, self.database, change.staged.partition_folders())
                 change.publish()
-                catalog.serve(table, self.database)
+                served.forget_cached_files()
             with _step("commit"):
                 batch.commit()
         return result

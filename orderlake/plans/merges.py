@@ -1,7 +1,7 @@
 """Ways to bring a batch into a stored table: insert-only, upsert and backfill.
 
-History dwarfs a batch, so merges compare the two by their key columns alone. Whole stored rows are
-read only from the partitions that have to be rewritten.
+History dwarfs a batch, so it is never shuffled. Its id column is scanned through a filter of the
+batch's ids, and whole stored rows are read only from the files that have to be rewritten.
 """
 
 from collections.abc import Sequence
@@ -13,45 +13,26 @@ from orderlake.operators.cleaning import clean, standardize
 from orderlake.operators.dedup import latest_uploads
 from orderlake.operators.joins import lookup
 from orderlake.schemas import CURATED_COLUMNS, ORDER_KEY
+from orderlake.sketches.membership import possibly_among
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
 
-# As 64-bit hashes, this many ids take 40 MB.
-MAX_BROADCAST_IDS = 5_000_000
 
+def append_unseen(
+    orders: DataFrame, table: PartitionedTable, into: PartitionedTable | None = None
+) -> None:
+    """Add the deduplicated orders that no partition holds yet; null matches null.
 
-def append_unseen(orders: DataFrame, table: PartitionedTable) -> None:
-    """Add the deduplicated orders that no partition holds yet. Repeating the call adds nothing."""
-    table.append(unseen_orders(orders, table))
-
-
-def unseen_orders(orders: DataFrame, table: PartitionedTable) -> DataFrame:
-    """The deduplicated orders whose id is nowhere in the table; null matches null.
-
-    The join runs where deduplication left the orders, so only the stored ids are shuffled for it.
-    That takes a plain equality, with the null id tested apart. It also takes an outer join: Spark
-    would move an anti join ahead of the deduplication, where a hot id still has all its copies.
+    They go to ``into`` if that is given. ``orders`` is computed once, and a repeat adds nothing.
     """
     table.recover()
     if not table.has_files():
-        return orders
-    stored_ids = _ids_worth_comparing(orders, table).distinct().withColumn("_stored", F.lit(True))
-    is_null = F.isnull("order_id")
-    return (
-        orders.join(stored_ids, "order_id", "left")
-        .where(F.isnull("_stored") & ~(is_null & table.read().where(is_null).exists()))
-        .select(*orders.columns)
-    )
-
-
-def _ids_worth_comparing(orders: DataFrame, table: PartitionedTable) -> DataFrame:
-    """The table's ids. Those of a large table are sieved in the scan if the batch is small."""
-    ids = table.read().select("order_id")
-    if not table.is_large() or orders.count() > MAX_BROADCAST_IDS:
-        return ids
-    id_hash = F.xxhash64("order_id").alias("_hash")
-    sieve = F.broadcast(orders.select(id_hash))
-    return ids.select("order_id", id_hash).join(sieve, "_hash", "left_semi").drop("_hash")
+        (into or table).append(orders)
+        return
+    with Scratch(table.spark) as scratch:
+        batch = scratch.save(orders)
+        rivals = scratch.save(possibly_among(table.read().select("order_id"), batch))
+        (into or table).append(lookup(batch, rivals.distinct(), ORDER_KEY, "left_anti"))
 
 
 def append_once(rows: DataFrame, table: PartitionedTable, origin: Sequence[str]) -> None:
@@ -67,28 +48,25 @@ def upsert_latest(
 ) -> None:
     """Make each order's latest upload its one stored row, in whatever partition that now is.
 
-    Only partitions that hold an uploaded order are rewritten; other partitions at most gain files.
-    If ``action_column`` is given, merged rows record there whether they were ``inserted`` or
-    ``updated``.
+    Only files that hold an uploaded order are rewritten. If ``action_column`` is given, merged
+    rows record there whether they were ``inserted`` or ``updated``.
     """
     table = table.for_rewrite()
-    incoming = standardize(latest_uploads(raw)).select(*CURATED_COLUMNS)
     with Scratch(table.spark) as scratch:
-        places = scratch.save(stored_places(raw, table).distinct())
-        outdated = table.partitions_of(places)
-        known_ids = places.select("order_id")
+        incoming = scratch.save(standardize(latest_uploads(raw)).select(*CURATED_COLUMNS))
+        places = scratch.save(stored_places(incoming, table))
+        outdated, known_ids = table.files_of(places), places.select("order_id").distinct()
         if action_column:
-            actions = known_ids.distinct().withColumn(action_column, F.lit("updated"))
+            actions = known_ids.withColumn(action_column, F.lit("updated"))
             incoming = incoming.join(actions, "order_id", "left").fillna("inserted", action_column)
-        kept = lookup(table.read_partitions(outdated), known_ids, ORDER_KEY, "left_anti")
-        table.rewrite(kept.unionByName(incoming, allowMissingColumns=True), outdated)
+        kept = lookup(table.read_files(outdated), known_ids, ORDER_KEY, "left_anti")
+        table.rewrite_files(kept.unionByName(incoming, allowMissingColumns=True), outdated)
 
 
-def stored_places(uploads: DataFrame, table: PartitionedTable) -> DataFrame:
-    """The id and partition of every stored row whose order occurs in the uploads."""
-    ids = uploads.select("order_id").dropna().distinct()
-    places = table.read().select("order_id", *table.partition_columns)
-    return lookup(places, ids, ORDER_KEY, "left_semi") if table.has_files() else places
+def stored_places(orders: DataFrame, table: PartitionedTable) -> DataFrame:
+    """The id and ``_file`` of every stored row whose id is among the deduplicated ``orders``."""
+    places = possibly_among(table.read_with_file().select("order_id", "_file"), orders)
+    return lookup(places, orders.select("order_id"), ORDER_KEY, "left_semi")
 
 
 def backfill(raw: DataFrame, table: PartitionedTable) -> None:

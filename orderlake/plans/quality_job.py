@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from orderlake.notices import Notifier, log_notice
+from orderlake.errors import OrderLakeError
+from orderlake.notices import Notifier, log_notice, send
 from orderlake.quality.checks import ORDER_CHECKS, Check
 from orderlake.quality.report import QualityReport, check_and_report
 from orderlake.sources.table import PartitionedTable
@@ -21,8 +22,13 @@ def run_quality_job(
 
     A folder without files raises ``ProcessedDataEmpty`` and leaves no report. A failed critical
     check raises ``QualityGateFailed``, but only after the report and the warning notice are out.
+    Either failure also sends a notice of its own.
     """
-    orders = PartitionedTable(spark, target_path).require_files().read()
-    report = check_and_report(orders, target_path, report_folder, checks, notify)
-    report.enforce()
+    try:
+        orders = PartitionedTable(spark, target_path).require_files().read()
+        report = check_and_report(orders, target_path, report_folder, checks, notify)
+        report.enforce()
+    except OrderLakeError as failure:
+        send(notify, "check failed", f"On {target_path}: {failure}")
+        raise
     return report

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_lines import is_blank, order_fields, order_record
+from orderlake.functions import json_lines
 from orderlake.notices import Notifier, log_notice
 from orderlake.operators.cleaning import clean, require_rows, standardize, with_numeric_price
 from orderlake.operators.dedup import deduplicate
@@ -16,17 +16,15 @@ from orderlake.schemas import (
     RAW_COLUMNS,
     RAW_PARTITIONS,
     TEXT,
+    UNDECLARED,
     UPLOAD_FOLDER,
     UPLOADED_ORDERS,
+    VARIANT,
     struct_of,
 )
+from orderlake.sources import catalog, crawler
 from orderlake.sources.bookmark import DAILY_JOB, Bookmark
-from orderlake.sources.file_versions import (
-    VERSION_COLUMNS,
-    only_versions,
-    source_id,
-    source_version,
-)
+from orderlake.sources.file_versions import VERSION_COLUMNS, source_id, source_version
 from orderlake.sources.raw_zone import RawZone, as_uploads
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
@@ -49,27 +47,39 @@ def ingest_lines(
     target_path: str,
     quarantine_path: str,
     job_name: str = "ingest",
+    database: str | None = None,
+    carry_undeclared: bool = False,
 ) -> None:
     """Load new JSON Lines uploads, quarantining lines that are ``malformed`` or have ``no_key``.
 
-    Each line is parsed once. An order keeps the record of its earliest upload day. If no line
-    gives a record, the rejected ones are still quarantined and ``RawDataEmpty`` is raised.
+    An order keeps the record of its earliest upload day. If no line gives a record, the rejected
+    ones are still quarantined and ``RawDataEmpty`` is raised. Given a ``database``, the uploads
+    are crawled first and the table is served. ``carry_undeclared`` also stores each record's
+    other fields, however many, as the variant ``undeclared``.
     """
     zone = RawZone(spark, raw_folder)
     bookmark = Bookmark.of_job(spark, target_path, job_name)
+    carried = {UNDECLARED: VARIANT} if carry_undeclared else {}
+    table = PartitionedTable(spark, target_path).with_columns(**carried)
+    listing = zone.list_files()
+    if database:
+        crawler.crawl_raw_zone(zone, database, listing)
     with Scratch(spark) as scratch:
-        files = scratch.save(bookmark.pending(zone.list_files()))
-        parsed = scratch.save(_parse(only_versions(zone.read_lines(), files)))
+        files = scratch.save(bookmark.pending(listing))
+        parsed = scratch.save(_parse(zone.read_lines(files), keep_text=carry_undeclared))
 
         quarantine = quarantined_lines(spark, quarantine_path)
         rejected = parsed.where(F.col("reason").isNotNull()).select(*quarantine.schema.names)
         append_once(rejected, quarantine, origin=VERSION_COLUMNS)
 
         records = require_rows(parsed.where(F.col("reason").isNull()), raw_folder)
-        earliest = [F.asc_nulls_last(name) for name in ("date", *RAW_COLUMNS)]
-        orders = deduplicate(with_numeric_price(records.select(*RAW_COLUMNS)), ORDER_KEY, earliest)
-        table = PartitionedTable(spark, target_path)
-        append_unseen(standardize(orders).select(*table.schema.names), table)
+        sent = with_numeric_price(records.select(*RAW_COLUMNS, "line_text"))
+        earliest = [F.asc_nulls_last(name) for name in ("date", *sent.columns)]
+        others = F.to_variant_object(F.expr(json_lines.undeclared_fields("line_text")))
+        orders = standardize(deduplicate(sent, ORDER_KEY, earliest)).withColumn(UNDECLARED, others)
+        append_unseen(orders.select(*table.schema.names), table)
+        if database:
+            catalog.serve(table, database, table.partition_folders())
         bookmark.commit(files)
 
 
@@ -107,22 +117,24 @@ def release_rejected_uploads(
     bookmark = Bookmark.of_job(spark, target_path, job_name)
     with Scratch(spark) as scratch:
         files = scratch.save(bookmark.pending(zone.list_files()))
-        records = require_rows(only_versions(zone.read(), files), raw_folder)
+        records = require_rows(zone.read(files), raw_folder)
         raw = as_uploads(records, source_id().alias("upload_id"))
         report = publish_valid_rows(raw, table, quarantine_path, report_folder)
         bookmark.commit(files)
     return report
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    """Non-blank lines as order fields; rejected lines also keep their text and get a ``reason``."""
-    line, record = F.col("line_text"), F.col("record")
-    reason = F.when(record.isNull(), "malformed").when(F.col("order_id").isNull(), "no_key")
+def _parse(lines: DataFrame, keep_text: bool) -> DataFrame:
+    """Non-blank lines as order fields. Rejected ones get a ``reason`` and keep their text."""
+    json_lines.allow_repeated_keys(lines.sparkSession)
+    record = F.expr(json_lines.order_record("line_text")).alias("record")
+    reason = F.when(F.isnull("record"), "malformed").when(F.isnull("order_id"), "no_key")
+    text = F.when(F.col("reason").isNotNull() | keep_text, F.col("line_text"))
     return (
-        lines.where(~is_blank(line))
-        .select(line, *RAW_PARTITIONS, *source_version(), order_record(line).alias("record"))
-        .select("*", *order_fields(record))
+        lines.where(json_lines.is_filled("line_text"))
+        .select("line_text", *RAW_PARTITIONS, *source_version(), record)
+        .selectExpr("*", *json_lines.order_fields("record"))
         .withColumn("reason", reason)
-        .withColumn("line_text", F.when(F.col("reason").isNotNull(), line))
+        .withColumn("line_text", text)
         .drop("record")
     )

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +10,39 @@ from pyspark.sql import functions as F
 from orderlake.errors import LoadFailed, QualityGateFailed, RawDataEmpty
 from orderlake.operators.cleaning import clean
 from orderlake.plans import maintenance, merges, quarantine
-from orderlake.plans.cleaning_job import run_cleaning_job
+from orderlake.plans.cleaning_job import load_new_uploads, run_cleaning_job
 from orderlake.plans.gated_load import GatedLoad
 from orderlake.plans.quality_job import run_quality_job
+from orderlake.plans.withdrawal import withdraw_uploads
 from orderlake.quality.report import report_outcomes
-from orderlake.schemas import BIGINT, CURATED_COLUMNS, FLAG, TEXT
+from orderlake.schemas import BIGINT, CURATED_COLUMNS, FLAG, TEXT, UNDECLARED, VARIANT
 from orderlake.sources import catalog
-from orderlake.sources.lake import Location, read_reports
+from orderlake.sources.bookmark import DAILY_JOB, Bookmark
+from orderlake.sources.crawler import file_source
+from orderlake.sources.lake import Location
+from orderlake.sources.reports import read_reports
 from orderlake.sources.sandbox import Sandbox
 
 log = logging.getLogger(__name__)
 
+FAULTY_FOLDERS = (
+    ("EU", "2026-09-18"),
+    ("EU", "2026-09-19"),
+    ("EU", "2026-09-20"),
+    ("US", "2026-10-05"),
+)
+
+# Undeclared fields that stores are known to send: the column to show, its path and its type.
+SHOWN_FIELDS = {
+    "coupon_code": ("$.coupon_code", "string"),
+    "loyalty_points": ("$.loyalty_points", "string"),
+    "tax_rate": ("$.tax_rate", "double"),
+    "gift_wrap": ("$.gift_wrap", "boolean"),
+    "tags": ("$.tags", "array<string>"),
+    "shipping_mode": ("$.shipping.mode", "string"),
+    "shipping_days": ("$.shipping.days", "bigint"),
+}
+
 
 def clean_orders_job(spark: SparkSession, lake: Location) -> DataFrame:
     """The table that the cleaning job writes from catalog table ``raw``."""
@@ -60,7 +83,7 @@ def gated_load_onto_history(spark: SparkSession, lake: Location) -> DataFrame:
     sandbox = Sandbox(spark, lake)
     table = sandbox.restore_curated()
     load = GatedLoad(spark, table.path, sandbox.path("reports"), sandbox.database)
-    result = load.attempt(sandbox.attach_raw())
+    result = load.attempt(file_source(sandbox.attach_raw()))
     sizes = {"staged_rows": result.staged_rows, "published_rows": table.read().count()}
     return report_outcomes(read_reports(spark, result.report.path)).withColumns(
         {name: F.lit(rows).cast("bigint") for name, rows in sizes.items()}
@@ -75,6 +98,41 @@ def ingest_jsonl_orders(spark: SparkSession, lake: Location) -> DataFrame:
     return sandbox.curated.read()
 
 
+def evolving_schema_load(
+    spark: SparkSession, lake: Location, run_days: Sequence[str] = ("2026-09-19", "2026-09-29")
+) -> DataFrame:
+    """The served table after loads that carry undeclared fields along, showing some of them."""
+    sandbox = Sandbox(spark, lake)
+    table = sandbox.curated.with_columns(**{UNDECLARED: VARIANT})
+    served = catalog.serve(table, sandbox.database)
+    folders = sandbox.zone.folder, table.path, sandbox.path("quarantine")
+    for _ in sandbox.replay_lines(run_days):
+        with suppress(RawDataEmpty):
+            quarantine.ingest_lines(
+                spark, *folders, database=served.database, carry_undeclared=True
+            )
+    fields = F.col(UNDECLARED).cast("map<string, variant>")
+    filled = F.map_filter(fields, lambda _, value: value.isNotNull() & ~F.is_variant_null(value))
+    return served.read().select(
+        *CURATED_COLUMNS,
+        F.array_join(F.sort_array(F.map_keys(filled)), ",").alias("extra_fields"),
+        *(F.try_variant_get(UNDECLARED, *at).alias(name) for name, at in SHOWN_FIELDS.items()),
+    )
+
+
+def withdraw_bad_uploads(
+    spark: SparkSession, lake: Location, folders: Sequence[tuple[str, str]] = FAULTY_FOLDERS
+) -> DataFrame:
+    """The table after all uploads were loaded and some folders withdrawn, marking ``replaced``."""
+    sandbox = Sandbox(spark, lake)
+    zone, table = sandbox.zone, sandbox.curated.with_columns(replaced=FLAG)
+    zone.write(sandbox.load("raw_orders"))
+    with suppress(RawDataEmpty):
+        load_new_uploads(zone, table, Bookmark.of_job(spark, table.path, DAILY_JOB))
+    withdraw_uploads(spark, zone.folder, table.path, folders, flag_column="replaced")
+    return table.read().fillna({"replaced": False})
+
+
 def quarantine_and_publish(spark: SparkSession, lake: Location) -> DataFrame:
     """Each quarantined row with its reason, and each row that was published in spite of them."""
     sandbox = Sandbox(spark, lake)

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from orderlake.functions.sql_text import quoted
 from orderlake.functions.values import CURRENCY_CODE, total
-from orderlake.schemas import BIGINT, INT, struct_of
+from orderlake.sources.scratch import new_folder
+from orderlake.sources.writing import appender
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +100,7 @@ ORDER_CHECKS = (
 )
 
 COUNTS = ("row_count", "checked_count", "unexpected_count")
-TALLY = struct_of(position=INT, **dict.fromkeys(COUNTS, BIGINT))
+CHECKS_PER_PASS = 250
 
 _ENTRY_TYPE = "struct<position: int, checked_count: bigint, unexpected_count: bigint>"
 _SETTINGS_TYPE = (
@@ -114,16 +115,28 @@ def passes(checked: Column, unexpected: Column, mostly: Column | float) -> Colum
 
 
 def evaluate(
-    rows: DataFrame, checks: Sequence[Check] = ORDER_CHECKS, by: Sequence[str] = ()
+    rows: DataFrame,
+    checks: Sequence[Check] = ORDER_CHECKS,
+    by: Sequence[str] = (),
+    known_unique: Collection[str] = (),
 ) -> DataFrame:
     """The outcome of every check, for the whole table or inside each group of ``by``.
 
-    A check that cannot be applied fails with null counts and doesn't stop the others.
+    A check that cannot be applied fails with null counts and doesn't stop the others. Columns that
+    are ``known_unique`` are only counted. A suite too large for one plan runs in several passes.
     """
-    return decide(tally(rows, checks, by), checks, by)
+    if len(checks) <= CHECKS_PER_PASS:
+        return decide(tally(rows, checks, by, known_unique), checks, by)
+    folder = new_folder(rows.sparkSession, "outcomes")
+    for start in range(0, len(checks), CHECKS_PER_PASS):
+        outcomes = evaluate(rows, checks[start : start + CHECKS_PER_PASS], by, known_unique)
+        appender(outcomes).parquet(folder)
+    return rows.sparkSession.read.schema(outcomes.schema).parquet(folder)
 
 
-def tally(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+def tally(
+    rows: DataFrame, checks: Sequence[Check], by: Sequence[str], known_unique: Collection[str]
+) -> DataFrame:
     """The :data:`COUNTS` of each check, which is known by its ``position`` in ``checks``.
 
     All row-by-row checks share one scan of just their columns. Each uniqueness check adds a
@@ -138,6 +151,8 @@ def tally(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> D
             log.warning("Check %s cannot be applied: %s", check.check_no, obstacle)
         if obstacle or check.kind == ROW_COUNT:
             scanned.append(_entry(position, no_count, no_count))
+        elif check.kind == UNIQUE and check.column in known_unique:
+            scanned.append(_entry(position, F.count(check.value(schema)), F.lit(0)))
         elif check.kind == UNIQUE:
             keyed.append(_tally_repeats(rows, position, check.value(schema), by))
         else:

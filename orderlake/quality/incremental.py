@@ -1,53 +1,49 @@
-"""Checking a table together with a batch of new orders, without going through history each time.
+"""Checking a table together with a batch of new orders, without shuffling the stored ids.
 
-The counts behind the checks add up over files. They are saved under ``<table>/_checked``, named by
-a fingerprint of the checks and of the very files that they cover. A load that finds the table as
-the last one left it only counts its own rows. Any other change to the files or the checks gives
-another name, so the whole table is counted again.
+Every stored and staged row is read, whatever the size of the table. Only the test for repeated ids
+would need a shuffle. Once a set of ids has passed it, a checksum of the ids themselves is noted
+under ``<table>/_checked``, and a later run that reads ids with that checksum knows the answer.
+Nothing is taken on trust from file names, sizes or times: any change to the ids gives another
+checksum and so a full test, while compacting or moving rows does not.
 """
 
-import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderlake.quality.checks import COUNTS, TALLY, UNIQUE, Check, decide, evaluate, tally
-from orderlake.sources.file_versions import list_versions
+from orderlake.functions.values import record_digest
+from orderlake.quality.checks import UNIQUE, Check, evaluate
+from orderlake.schemas import ORDER_KEY
 from orderlake.sources.table import PartitionedTable
 
 
-def evaluate_with_batch(
+def outcomes_with_batch(
     table: PartitionedTable, staged: PartitionedTable, checks: Sequence[Check]
-) -> DataFrame:
-    """The outcomes on stored and staged rows together; no order id may be among both."""
-    adds_up = all(check.kind != UNIQUE or check.column == "order_id" for check in checks)
-    if not (adds_up and table.is_large()):
-        return evaluate(table.read().unionByName(staged.read()), checks)
-
-    stored_files = _fingerprint(table)
-    before = _saved_tallies(table, checks, stored_files)
-    if not before.has_files():
-        before.rewrite(tally(table.read(), checks), replacing=())
-    after = _saved_tallies(table, checks, stored_files ^ _fingerprint(staged))
-    if not after.has_files():
-        both = before.read().unionByName(tally(staged.read(), checks)).groupBy("position")
-        after.rewrite(both.agg(*(F.sum(name).alias(name) for name in COUNTS)), replacing=())
-    return decide(after.read(), checks)
-
-
-def _fingerprint(table: PartitionedTable) -> int:
-    """The exclusive or of a hash of each file's place in the table and its size."""
-    place = F.substring_index("file_path", "/", -1 - len(table.partition_columns))
-    files = list_versions(table.spark, table.path)
-    return (files.agg(F.bit_xor(F.xxhash64(place, "size_bytes"))).first()[0] or 0) % 2**64
-
-
-def _saved_tallies(
-    table: PartitionedTable, checks: Sequence[Check], fingerprint: int
-) -> PartitionedTable:
-    suite = hashlib.sha256(repr(tuple(checks)).encode()).hexdigest()
-    path = f"{table.path}/_checked/{suite}/{fingerprint:016x}"
-    saved = PartitionedTable(table.spark, path, TALLY, partition_columns=())
-    saved.recover()
-    return saved
+) -> tuple[list[Row], int]:
+    """The outcomes on stored and staged rows together, and the number of staged rows.
+
+    The staged orders must be deduplicated, and none of them may be stored yet.
+    """
+    rows = table.read().unionByName(staged.read())
+    before, after, staged_rows = _id_checksums(table.read(), staged.read())
+    proofs = f"{table.path}/_checked/unique-ids"
+    proven = not table.has_files() or table.files.exists(f"{proofs}-{before}")
+    outcomes = evaluate(rows, checks, known_unique=ORDER_KEY if proven else ()).collect()
+
+    on_ids = (o for o in outcomes if o.expectation_type == UNIQUE and o.column_name in ORDER_KEY)
+    if any(o.unexpected_count == 0 for o in on_ids) and not table.files.exists(f"{proofs}-{after}"):
+        table.files.create_text(f"{proofs}-{after}", "")
+    return outcomes, staged_rows
+
+
+def _id_checksums(stored: DataFrame, staged: DataFrame) -> tuple[str, str, int]:
+    """Of the stored ids and of all: their number and the sum of their 128-bit hashes."""
+    digest = record_digest(ORDER_KEY).alias("digest")
+    ids = stored.select(digest, F.lit(True).alias("old")).union(staged.select(digest, F.lit(False)))
+    terms = [F.lit(1), *(F.col(f"digest.{half}").cast("decimal(28)") for half in ("high", "low"))]
+    checksums = (
+        F.concat_ws("_", *(F.sum(F.when(included, term)).cast("string") for term in terms))
+        for included in (F.col("old"), F.lit(True))
+    )
+    return tuple(ids.agg(*checksums, F.count_if(~F.col("old"))).first())

@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import clean
 from orderlake.quality import checks, drilldown, history, profiling, rules
-from orderlake.schemas import CURATED_PARTITIONS, RAW_COLUMNS
-from orderlake.sources.lake import Location, load_table, load_tables, read_reports
+from orderlake.schemas import CURATED_PARTITIONS, ORDER_KEY, RAW_COLUMNS
+from orderlake.sources.lake import Location, load_table, load_tables
+from orderlake.sources.reports import read_reports
 from orderlake.sources.sandbox import Sandbox
 
+# Reports are read a file at a time.
+_REPORTS_PER_FILE = 1000
+
 
 def check_key_not_null(spark: SparkSession, lake: Location) -> DataFrame:
     """Critical: every published row has an order id."""
@@ -47,7 +51,8 @@ def check_date_parsed(spark: SparkSession, lake: Location) -> DataFrame:
 
 def quality_suite(spark: SparkSession, lake: Location) -> DataFrame:
     """The seven checks on the cleaned uploads, to see how a load would fare without running it."""
-    outcomes = checks.evaluate(clean(load_table(spark, lake, "raw_orders")))
+    cleaned = clean(load_table(spark, lake, "raw_orders"))
+    outcomes = checks.evaluate(cleaned, known_unique=ORDER_KEY)
     return outcomes.withColumn("check_no", F.col("check_no").cast("int"))
 
 
@@ -92,7 +97,8 @@ def quality_alert_messages(spark: SparkSession, lake: Location) -> DataFrame:
 def quality_report_trend(spark: SparkSession, lake: Location) -> DataFrame:
     """Whether quality is improving or degrading, read from the reports as a JSON archive."""
     sandbox = Sandbox(spark, lake)
-    sandbox.load("quality_reports").write.json(sandbox.path("reports"))
+    writer = sandbox.load("quality_reports").write.option("maxRecordsPerFile", _REPORTS_PER_FILE)
+    writer.json(sandbox.path("reports"))
     return history.trends(read_reports(spark, sandbox.path("reports")))
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.errors import InvalidRules, QualityGateFailed
@@ -98,16 +98,20 @@ def check_and_report(
 
     Failing on critical results is left to the caller, through :meth:`QualityReport.enforce`.
     """
-    outcomes = evaluate(rows, require_usable(checks))
-    return write_report(outcomes, target_path, report_folder, notify)
+    outcomes = evaluate(rows, require_usable(checks)).collect()
+    return write_report(rows.sparkSession, outcomes, target_path, report_folder, notify)
 
 
 def write_report(
-    evaluated: DataFrame, target_path: str, report_folder: str, notify: Notifier = log_notice
+    spark: SparkSession,
+    outcomes: Sequence[Row],
+    target_path: str,
+    report_folder: str,
+    notify: Notifier = log_notice,
 ) -> QualityReport:
     """Save the outcomes of one table's checks as a report, and give notice of warnings."""
-    outcomes = sorted(evaluated.collect(), key=lambda outcome: outcome.check_no)
-    files = FileSystem(evaluated.sparkSession, report_folder)
+    outcomes = sorted(outcomes, key=lambda outcome: outcome.check_no)
+    files = FileSystem(spark, report_folder)
     stamp = utc_stamp()
     report = QualityReport(
         path=_unused_path(files, f"{report_folder.rstrip('/')}/quality_report_{stamp}"),

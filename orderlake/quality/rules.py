@@ -8,18 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from orderlake.errors import InvalidRules
 from orderlake.quality.checks import ROW_COUNT, Check, evaluate
 from orderlake.schemas import QUALITY_RULES
 
-MAX_RULES = 10_000
-
 
 def checks_from_table(rules: DataFrame) -> list[Check]:
     """Read a rule table, which is configuration: each row becomes part of a query plan."""
-    found = rules.take(MAX_RULES + 1)
-    if len(found) > MAX_RULES:
-        raise InvalidRules(f"a suite holds at most {MAX_RULES} rules; split the table")
     return [
         Check(
             check_no=rule.rule_id,
@@ -31,7 +25,7 @@ def checks_from_table(rules: DataFrame) -> list[Check]:
             max_value=_number(rule.max_value),
             regex=rule.regex_text,
         )
-        for rule in found
+        for rule in rules.collect()
     ]
 
 

@@ -9,6 +9,7 @@ DOUBLE = T.DoubleType()
 FLAG = T.BooleanType()
 DAY = T.DateType()
 TIME = T.TimestampNTZType()
+VARIANT = T.VariantType()
 
 
 def struct_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
@@ -53,6 +54,9 @@ CURATED_COLUMNS = tuple(CURATED.names)
 RAW_PARTITIONS = ("region", "date")
 CURATED_PARTITIONS = ("region", "year", "month")
 
+# The variant that holds every top-level field of a record that is not declared.
+UNDECLARED = "undeclared"
+
 UPLOADED_ORDERS = struct_of(RAW, upload_id=BIGINT, uploaded_at=TIME)
 UPLOADED_LINES = struct_of(file_id=BIGINT, line_no=BIGINT, region=TEXT, date=TEXT, line_text=TEXT)
 FILE_VERSION = struct_of(file_path=TEXT, modified_at=TIME, size_bytes=BIGINT)

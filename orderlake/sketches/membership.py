@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 IDS_PER_BLOCK = 16
+# Broadcast, this many blocks take about 256 MB. They hold 64 million ids at full accuracy.
+MAX_BROADCAST_BLOCKS = 4_000_000
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 
-def build_filter(orders: DataFrame) -> DataFrame:
+def build_filter(orders: DataFrame, block_count: int | None = None) -> DataFrame:
     """The filter of the non-null order ids: one row per block that has a bit set."""
-    block_count = max(1, math.ceil(orders.count() / IDS_PER_BLOCK))
+    block_count = block_count or _blocks_for(orders)
     return (
         _with_bits(orders.select("order_id").dropna(), block_count)
         .groupBy("block")
@@ -28,12 +30,29 @@ def build_filter(orders: DataFrame) -> DataFrame:
 def screen(ids: DataFrame, id_filter: DataFrame) -> DataFrame:
     """Add ``maybe_stored`` to distinct order ids. False is certain; true needs a real lookup."""
     any_block = id_filter.select("block_count").first()
-    blocks = id_filter.select("block", *(F.col(word).alias(f"stored_{word}") for word in _WORDS))
+    return _probe(ids, id_filter, any_block.block_count if any_block else 1)
+
+
+def possibly_among(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ``stored`` rows whose order id is null or may be in ``batch``, found without a shuffle.
+
+    The batch's filter is broadcast and probed in the scan. Its size is bounded: a batch that
+    outgrows it lets more other rows through, but never loses one.
+    """
+    block_count = min(_blocks_for(batch), MAX_BROADCAST_BLOCKS)
+    probed = _probe(stored, F.broadcast(build_filter(batch, block_count)), block_count)
+    return probed.where(F.col("maybe_stored") | F.isnull("order_id")).drop("maybe_stored")
+
+
+def _blocks_for(orders: DataFrame) -> int:
+    return max(1, math.ceil(orders.count() / IDS_PER_BLOCK))
+
+
+def _probe(ids: DataFrame, id_filter: DataFrame, block_count: int) -> DataFrame:
+    blocks = id_filter.selectExpr("block", *(f"{word} AS stored_{word}" for word in _WORDS))
     all_set = " AND ".join(f"(stored_{word} & {word}) <=> {word}" for word in _WORDS)
-    probes = _with_bits(ids, any_block.block_count if any_block else 1)
-    return probes.join(blocks, "block", "left").select(
-        *ids.columns, F.expr(all_set).alias("maybe_stored")
-    )
+    probes = _with_bits(ids, block_count).join(blocks, "block", "left")
+    return probes.select(*ids.columns, F.expr(all_set).alias("maybe_stored"))
 
 
 def _with_bits(ids: DataFrame, block_count: int) -> DataFrame:

@@ -25,8 +25,8 @@ class FileSource(Protocol):
     def list_files(self) -> DataFrame:
         """The current file versions."""
 
-    def read(self) -> DataFrame:
-        """A scan that covers at least the files listed before it."""
+    def read(self, versions: DataFrame | None = None) -> DataFrame:
+        """A scan of all files, or of some ``versions`` that were listed before."""
 
 
 @dataclass(frozen=True)
@@ -39,18 +39,27 @@ class Bookmark:
 
     spark: SparkSession
     path: str
+    withdrawn: "Bookmark | None" = None
 
     @classmethod
     def of_job(cls, spark: SparkSession, target_path: str, job_name: str) -> "Bookmark":
         """A job's bookmark. It lies hidden in the target, so the two are restored together."""
-        return cls(spark, f"{target_path}/_bookmarks/job-{quote(job_name, safe='')}")
+        path = f"{target_path}/_bookmarks/job-{quote(job_name, safe='')}"
+        return cls(spark, path, cls.of_withdrawals(spark, target_path))
+
+    @classmethod
+    def of_withdrawals(cls, spark: SparkSession, target_path: str) -> "Bookmark":
+        """The versions that no job may load into the target any more."""
+        return cls(spark, f"{target_path}/_bookmarks/withdrawn")
 
     @property
     def ledger(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path, FILE_LEDGER, partition_columns=())
 
     def pending(self, listing: DataFrame) -> DataFrame:
-        """The listed versions that aren't committed."""
+        """The listed versions that are neither committed nor withdrawn."""
+        if self.withdrawn and self.withdrawn.ledger.has_files():
+            listing = self.withdrawn.pending(listing)
         committed = self.ledger.read().select(*VERSION_COLUMNS).distinct()
         return listing.join(committed, list(VERSION_COLUMNS), "left_anti")
 

@@ -1,7 +1,7 @@
-"""External catalog tables over the raw zone and the curated folder."""
+"""External catalog tables and views over folders in place."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,10 @@ from pyspark.sql.types import StructType
 
 from orderlake.errors import CatalogConflict
 from orderlake.functions.sql_text import quoted, string_literal
-from orderlake.schemas import RAW_PARTITIONS, UPLOAD_FOLDER, struct_of
-from orderlake.sources.file_versions import list_versions
+from orderlake.schemas import struct_of
+from orderlake.sources.file_versions import list_versions, only_versions
 from orderlake.sources.filesystem import FileSystem
-from orderlake.sources.raw_zone import READ_OPTIONS, STORED_RECORD, RawZone
-from orderlake.sources.schema_discovery import infer_record_schema
-from orderlake.sources.table import PartitionedTable
+from orderlake.sources.table import PartitionedTable, folder_value
 
 RAW_TABLE = "raw"
 CURATED_TABLE = "orders"
@@ -39,8 +37,13 @@ class CatalogTable:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
 
-    def read(self) -> DataFrame:
-        return self.spark.table(self.identifier)
+    def read(self, versions: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of some ``versions`` that :meth:`list_files` gave."""
+        rows = self.spark.table(self.identifier)
+        return rows if versions is None else only_versions(rows, versions)
+
+    def properties(self) -> dict[str, str]:
+        return self._describe().get("table_properties", {})
 
     def preview(self, rows: int = 10) -> DataFrame:
         """Any few rows, for a first look; Spark stops reading as soon as it has them."""
@@ -61,7 +64,33 @@ class CatalogTable:
         if self._describe().get("partition_columns"):
             self.spark.sql(f"REPAIR TABLE {self.identifier} SYNC PARTITIONS")
         else:
-            self.spark.catalog.refreshTable(self.identifier)
+            self.forget_cached_files()
+
+    def forget_cached_files(self) -> None:
+        """Make new files in the partitions that the catalog knows visible to this session."""
+        self.spark.catalog.refreshTable(self.identifier)
+
+    def add_partitions(self, folders: Collection[str], columns: Sequence[str]) -> None:
+        """Like :meth:`refresh` if only these partition folders are new, but listing no other."""
+
+        def clause(folder: str) -> str:
+            values = map(folder_value, folder.split("/")[-len(columns) :])
+            spelled = (f"{quoted(c)} = {string_literal(v) if v else 'NULL'}" for c, v in values)
+            return f"PARTITION ({', '.join(spelled)}) LOCATION {string_literal(folder)}"
+
+        if folders:
+            clauses = " ".join(map(clause, folders))
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {clauses}")
+        self.forget_cached_files()
+
+    def define_view(self, text: str, properties: Mapping[str, str]) -> "CatalogTable":
+        """Create the view, or replace one that has the same ``properties``."""
+        if self.exists() and not properties.items() <= self.properties().items():
+            raise CatalogConflict(f"{self.name} exists and isn't a view with {dict(properties)}")
+        listed = ", ".join(" = ".join(map(string_literal, entry)) for entry in properties.items())
+        definition = f"VIEW {self.identifier} TBLPROPERTIES ({listed}) AS {text}"
+        self.spark.sql(f"CREATE OR REPLACE {definition}")
+        return self
 
     def register(
         self,
@@ -70,27 +99,35 @@ class CatalogTable:
         schema: StructType,
         partition_columns: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
+        new_folders: Collection[str] | None = None,
     ) -> "CatalogTable":
-        """Define the table over files in place, or bring its definition up to date."""
+        """Define the table over files in place, or bring its definition up to date.
+
+        A caller that knows the ``new_folders`` spares an existing table the search for them. They
+        need not have been written yet.
+        """
         location = FileSystem(self.spark, location).qualify(location)
         if self.exists():
             self._drop_outdated_definition(location, schema)
-        create_database(self.spark, self.database)
-        partitions = ", ".join(map(quoted, partition_columns))
-        settings = ", ".join(f"{key} {string_literal(options[key])}" for key in options or {})
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema.toDDL()}) USING {file_format}"
-            + (f" OPTIONS ({settings})" if settings else "")
-            + (f" PARTITIONED BY ({partitions})" if partitions else "")
-            + f" LOCATION {string_literal(location)}"
-        )
-        self.refresh()
+        if is_new := not self.exists():
+            create_database(self.spark, self.database)
+            partitions = ", ".join(map(quoted, partition_columns))
+            settings = ", ".join(f"{key} {string_literal(options[key])}" for key in options or {})
+            self.spark.sql(
+                f"CREATE TABLE {self.identifier} ({schema.toDDL()}) USING {file_format}"
+                + (f" OPTIONS ({settings})" if settings else "")
+                + (f" PARTITIONED BY ({partitions})" if partitions else "")
+                + f" LOCATION {string_literal(location)}"
+            )
+        if is_new or new_folders is None:
+            self.refresh()
+        self.add_partitions(new_folders or (), partition_columns)
         return self
 
     def _drop_outdated_definition(self, location: str, schema: StructType) -> None:
         # Only an external table can be dropped without touching its files.
         current = self._describe()
-        if current["type"] != "EXTERNAL" or current["location"] != location:
+        if current["type"] != "EXTERNAL" or current.get("location") != location:
             raise CatalogConflict(f"{self.name} exists and isn't an external table at {location}")
         if _column_types(self.read().schema) != _column_types(schema):
             self.spark.sql(f"DROP TABLE {self.identifier}")
@@ -110,37 +147,23 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{place}")
 
 
-def crawl_raw_zone(zone: RawZone, database: str) -> CatalogTable:
-    """Register the uploads as table ``raw`` under one schema inferred from every line.
-
-    A later crawl adds the partitions and fields that have appeared since.
-    """
-    schema = struct_of(infer_record_schema(zone.read_lines()), UPLOAD_FOLDER)
-    table = CatalogTable(zone.spark, database, RAW_TABLE)
-    return table.register(zone.folder, "json", schema, RAW_PARTITIONS, READ_OPTIONS)
-
-
-def catalog_raw_folders(zone: RawZone, database: str) -> CatalogTable:
-    """Make table ``raw`` cover all upload folders without opening a file.
-
-    A table that exists keeps the columns a crawl gave it; a new one gets the declared schema.
-    """
-    table = CatalogTable(zone.spark, database, RAW_TABLE)
-    schema = table.read().schema if table.exists() else STORED_RECORD
-    return table.register(zone.require_folder(), "json", schema, RAW_PARTITIONS, READ_OPTIONS)
-
-
 def crawl_curated_folder(table: PartitionedTable, database: str) -> CatalogTable:
     """Register or refresh table ``orders`` under the merged schema of the curated files."""
     return serve(table.require_files().with_schema_of_files(), database)
 
 
-def serve(table: PartitionedTable, database: str) -> CatalogTable:
-    """Register or refresh table ``orders``; columns that it already has are kept."""
+def serve(
+    table: PartitionedTable, database: str, new_folders: Collection[str] | None = None
+) -> CatalogTable:
+    """Register or refresh table ``orders``; columns that it already has are kept.
+
+    ``new_folders`` are relative to the table. Without them, all partitions are searched for.
+    """
     table.files.make_folder(table.path)
     served = CatalogTable(table.spark, database, CURATED_TABLE)
     schema = struct_of(served.read().schema, table.schema) if served.exists() else table.schema
-    return served.register(table.path, "parquet", schema, table.partition_columns)
+    folders = new_folders and [table.files.qualify(f"{table.path}/{name}") for name in new_folders]
+    return served.register(table.path, "parquet", schema, table.partition_columns, None, folders)
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

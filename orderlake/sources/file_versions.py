@@ -1,6 +1,7 @@
 """Listings of file versions. A version is a path with its modification time and size."""
 
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,12 @@ def list_versions(spark: SparkSession, folder: str, pattern: str = "*") -> DataF
     return files.select(*source_version()).coalesce(tasks)
 
 
+def folders_of(versions: DataFrame) -> list[str]:
+    """The folders that hold these files."""
+    folders = versions.select(_folder(F.col("file_path"))).distinct().collect()
+    return sorted(unquote(row[0]) for row in folders)
+
+
 def only_versions(
     scan: DataFrame, versions: DataFrame, max_listed: int = MAX_LISTED_VERSIONS
 ) -> DataFrame:
@@ -47,25 +54,27 @@ def only_versions(
     """
     wanted = versions.select(*_fingerprints(*map(F.col, VERSION_COLUMNS)))
     path, modified_at, size = source_version()
-    rows = scan.select("*", "_metadata", *_fingerprints(path, modified_at, size))
+    rows = scan.select("*", *_fingerprints(path, modified_at, size))
     if is_wanted := _listed(wanted, "_version", max_listed):
         return rows.where(is_wanted).drop(*wanted.columns)
     if in_wanted_folder := _listed(wanted.select("_folder").distinct(), "_folder", max_listed):
         rows = rows.where(in_wanted_folder)
     oldest = versions.agg(F.min("modified_at").cast("string")).first()[0]
     recent = rows.where(modified_at >= F.lit(oldest).cast("timestamp_ntz"))
-    return lookup(recent, wanted, ["_version"], "left_semi").drop(*wanted.columns)
+    return recent.where(F.col("_version").isin(wanted.select("_version"))).drop(*wanted.columns)
 
 
 def _fingerprints(path: Column, modified_at: Column, size: Column) -> list[Column]:
-    file_name = F.substring_index(path, "/", -1)
-    folder = F.left(path, F.length(path) - F.length(file_name))
     return [
         F.xxhash64(path, modified_at, size).alias("_version"),
-        F.xxhash64(folder).alias("_folder"),
+        F.xxhash64(_folder(path)).alias("_folder"),
     ]
 
 
+def _folder(path: Column) -> Column:
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
+
+
 def _listed(rows: DataFrame, column: str, max_listed: int) -> str | None:
     """A SQL test for the numbers in a column; None if there are more than ``max_listed``."""
     found = rows.select(column).take(max_listed + 1)

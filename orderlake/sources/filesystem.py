@@ -1,11 +1,24 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+Move = tuple[str, str]
+
+# A rename mostly waits for the file system, so many can be under way at once.
+_RENAMES_AT_ONCE = 32
+_RENAMES_PER_THREAD = 8
+
+
+def glob_escaped(path: str) -> str:
+    """The pattern that matches just this path, for readers that take patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class FileSystem:
     """The file system that holds ``root``, with the session's configuration and credentials."""
@@ -14,6 +27,7 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_folders: set[str] = set()
+        self._own_files: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
@@ -33,10 +47,10 @@ class FileSystem:
             for name, is_file in self._visible_entries(folder)
         )
 
-    def size_bytes(self, folder: str) -> int:
-        """The size of a folder's content, leaving out what is hidden directly inside it."""
-        paths = (self._path(f"{folder}/{name}") for name, _ in self._visible_entries(folder))
-        return sum(self._hadoop.getContentSummary(path).getLength() for path in paths)
+    def data_files(self, folder: str) -> Iterator[str]:
+        """The files under ``folder`` that Spark's readers would see."""
+        for name, is_file in self._visible_entries(folder):
+            yield from [f"{folder}/{name}"] if is_file else self.data_files(f"{folder}/{name}")
 
     def make_folder(self, path: str) -> None:
         if not self.exists(path):
@@ -56,21 +70,42 @@ class FileSystem:
         self._hadoop.delete(self._path(folder), True)
         self._own_folders.remove(folder)
 
+    def remember_own_files(self, staged: str) -> None:
+        """Note the files under a folder inside an own one. Spark has made their names unique."""
+        if posixpath.dirname(staged) not in self._own_folders:
+            raise PermissionError(f"{staged} was not made by this run")
+        self._own_files.update(path.removeprefix(f"{staged}/") for path in self.data_files(staged))
+
+    def remove_own_files(self, folder: str, paths: Collection[str]) -> None:
+        """Of ``paths`` under ``folder``, remove those that this very object noted as its own."""
+        for path in self._own_files.intersection(paths):
+            self._hadoop.delete(self._path(f"{folder}/{path}"), False)
+            self._own_files.remove(path)
+
     def rename(self, source: str, target: str) -> None:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def rename_all(self, moves: Sequence[Move]) -> None:
+        """Rename into folders that exist, many at a time."""
+        _in_parallel(self.rename, moves)
+
+    def move_files(self, moves: Sequence[Move]) -> None:
+        """Move the files that are still at their source, so a repeat ends a cut-off move."""
+
+        def move(source: str, target: str) -> None:
+            if self.exists(source):
+                self.rename(source, target)
+
+        for folder in {posixpath.dirname(target) for _, target in moves}:
+            self.make_folder(folder)
+        _in_parallel(move, moves)
+
     def move_folder(self, source: str, target: str) -> None:
         """Move a folder, or its data files if the target exists. A repeat ends a cut-off move."""
-        if not self.exists(source):
-            return
-        if not self.exists(target):
+        if self.exists(source):
             self.make_folder(posixpath.dirname(target))
-            self.rename(source, target)
-            return
-        for name, is_file in self._visible_entries(source):
-            move = self.rename if is_file else self.move_folder
-            move(f"{source}/{name}", f"{target}/{name}")
+            self.rename_all(list(self._fewest_moves(source, target)))
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -91,9 +126,23 @@ class FileSystem:
             stream.close()
         self.rename(draft, path)
 
+    def _fewest_moves(self, source: str, target: str) -> Iterator[Move]:
+        if not self.exists(target):
+            yield source, target
+            return
+        for name, is_file in self._visible_entries(source):
+            move = f"{source}/{name}", f"{target}/{name}"
+            yield from [move] if is_file else self._fewest_moves(*move)
+
     def _visible_entries(self, folder: str) -> Iterator[tuple[str, bool]]:
         """Each name that Spark's readers don't skip as hidden, and whether it is a file."""
         for status in self._hadoop.listStatus(self._path(folder)):
             name = status.getPath().getName()
             if not name.startswith(("_", ".")):
                 yield name, status.isFile()
+
+
+def _in_parallel(action: Callable[[str, str], None], moves: Sequence[Move]) -> None:
+    threads = min(len(moves) // _RENAMES_PER_THREAD + 1, _RENAMES_AT_ONCE)
+    with ThreadPoolExecutor(threads) as pool:
+        list(pool.map(lambda move: action(*move), moves))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.errors import TableNotLocated
-from orderlake.sources import catalog
+from orderlake.sources import catalog, crawler
 from orderlake.sources.bookmark import DAILY_JOB, Bookmark
 from orderlake.sources.file_versions import VERSION_COLUMNS, source_id
 from orderlake.sources.raw_zone import RawZone, as_uploads
+from orderlake.sources.reports import read_reports
 from orderlake.sources.table import PartitionedTable
 
 TABLES = {
@@ -64,7 +65,7 @@ class Lake:
     def attach_raw(self, spark: SparkSession, database: str) -> catalog.CatalogTable:
         """The uploads as catalog table ``raw``, read in place."""
         if self.raw_folder:
-            return catalog.catalog_raw_folders(RawZone(spark, self.raw_folder), database)
+            return crawler.catalog_raw_folders(RawZone(spark, self.raw_folder), database)
         return self._attach("raw_orders", catalog.CatalogTable(spark, database, catalog.RAW_TABLE))
 
     def attach_curated(self, spark: SparkSession, database: str) -> catalog.CatalogTable:
@@ -98,11 +99,6 @@ def load_tables(spark: SparkSession, lake: Location, *names: str) -> list[DataFr
     return [load_table(spark, lake, name) for name in names]
 
 
-def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """One quality report, or a whole folder of them, as nested rows."""
-    return spark.read.schema(schemas.QUALITY_REPORT).json(path, recursiveFileLookup=True)
-
-
 def _uploaded_orders(zone: RawZone) -> DataFrame:
     return as_uploads(zone.read(), source_id().alias("upload_id"))
 

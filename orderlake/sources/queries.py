@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import require_rows
 from orderlake.schemas import CURATED_PARTITIONS, RAW_COLUMNS, RAW_PARTITIONS
-from orderlake.sources import catalog, file_versions, schema_discovery, serving
+from orderlake.sources import catalog, crawler, file_versions, schema_discovery, serving
 from orderlake.sources.bookmark import Bookmark
 from orderlake.sources.lake import Location, load_table, load_tables
 from orderlake.sources.sandbox import Sandbox
@@ -62,7 +62,7 @@ def schema_drift_report(spark: SparkSession, lake: Location) -> DataFrame:
 def crawl_raw_zone(spark: SparkSession, lake: Location) -> DataFrame:
     """Crawl the unparsed uploads, then count each folder's records and orders in table ``raw``."""
     sandbox = Sandbox(spark, lake)
-    raw = catalog.crawl_raw_zone(sandbox.restore_lines(), sandbox.database).read()
+    raw = crawler.crawl_raw_zone(sandbox.restore_lines(), sandbox.database).read()
     return raw.groupBy(*RAW_PARTITIONS).agg(
         F.count("*").alias("record_count"),
         F.count("order_id").alias("keyed_count"),
@@ -70,6 +70,22 @@ def crawl_raw_zone(spark: SparkSession, lake: Location) -> DataFrame:
     )
 
 
+def crawl_new_uploads(
+    spark: SparkSession, lake: Location, run_days: Sequence[str] = ("2026-09-19", "2026-09-29")
+) -> DataFrame:
+    """What each of several crawls, reading only new uploads, changes in the raw table's fields."""
+    sandbox = Sandbox(spark, lake)
+    runs, earlier = [], None
+    for run_no in sandbox.replay_lines(run_days):
+        listing = sandbox.zone.list_files()
+        crawler.crawl_raw_zone(sandbox.zone, sandbox.database, listing)
+        census = materialize(crawler.crawled_fields(sandbox.zone, listing))
+        changes = schema_discovery.type_changes(census, earlier or census.limit(0))
+        runs.append(changes.select(F.lit(run_no).alias("run_no"), "*"))
+        earlier = census
+    return reduce(DataFrame.unionByName, runs)
+
+
 def scan_catalog_table(spark: SparkSession, lake: Location) -> DataFrame:
     """Table ``raw`` read by database and name; fails with ``RAW_DATA_EMPTY`` if it has no rows."""
     raw = Sandbox(spark, lake).attach_raw()
@@ -134,7 +150,7 @@ def incremental_scan(
     runs = []
     for run_no in sandbox.replay_uploads([first_run]):
         files = materialize(bookmark.pending(zone.list_files()))
-        records = file_versions.only_versions(zone.read(), files)
+        records = zone.read(files)
         runs.append(records.select(*RAW_COLUMNS, F.lit(run_no).alias("run_no")))
         bookmark.commit(files)
     return reduce(DataFrame.unionByName, runs)

@@ -4,35 +4,45 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from orderlake.errors import RawDataEmpty
+from orderlake.functions import json_lines
 from orderlake.functions.dates import utc_wall_clock
-from orderlake.functions.json_lines import FAULTY_TEXT, STRICT_JSON, json_object
 from orderlake.schemas import (
     ORDER_FIELDS,
-    ORDER_RECORD,
     RAW,
     RAW_PARTITIONS,
     TEXT,
     TIME,
+    UNDECLARED,
     UPLOAD_FOLDER,
     struct_of,
 )
-from orderlake.sources.file_versions import list_versions
-from orderlake.sources.filesystem import FileSystem
+from orderlake.sources.file_versions import folders_of, list_versions, only_versions
+from orderlake.sources.filesystem import FileSystem, glob_escaped
 from orderlake.sources.writing import appender
 
 # Anything else, such as ``.jsonl.tmp``, is an upload still in progress.
 UPLOAD_FILES = "*.{json,jsonl}"
 READ_OPTIONS = {"pathGlobFilter": UPLOAD_FILES, "lineSep": "\n"}
 
-# A record may state its upload time; otherwise its file's modification time counts.
-STORED_RECORD = struct_of(ORDER_RECORD, struct_of(uploaded_at=TIME), UPLOAD_FOLDER)
-_SCANNED_RECORD = struct_of(STORED_RECORD, **{FAULTY_TEXT: TEXT})
 LINE_ORIGIN = struct_of(struct_of(file_path=TEXT), UPLOAD_FOLDER)
-_STORED_LINE = struct_of(struct_of(line_text=TEXT), UPLOAD_FOLDER)
+STORED_LINE = struct_of(struct_of(line_text=TEXT), UPLOAD_FOLDER)
+
+# Spark reads the folder of an empty value back as null, which region and date never are.
+FOLDER_VALUES = [f"coalesce({name}, '') AS {name}" for name in RAW_PARTITIONS]
+
+# The two projections that turn non-blank lines into records. Only what a query uses is parsed.
+PARSED_LINE = [
+    f"{json_lines.order_record('line_text')} AS record",
+    f"{json_lines.undeclared_fields('line_text')} AS others",
+]
+RECORD_COLUMNS = [
+    *json_lines.order_fields("record"),
+    json_lines.stated_upload_time("record"),
+    f"to_variant_object(others) AS {UNDECLARED}",
+]
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
@@ -40,14 +50,15 @@ ANY_FILE_AGE = "36500d"
 
 @dataclass(frozen=True)
 class RawZone:
-    """The folder that stores upload to."""
+    """The folder that stores upload to. Messages call it ``known_as`` if that is given."""
 
     spark: SparkSession
     folder: str
+    known_as: str | None = None
 
     @property
     def name(self) -> str:
-        return self.folder
+        return self.known_as or self.folder
 
     def require_folder(self) -> str:
         """Return the folder, or raise :class:`RawDataEmpty` if it doesn't exist."""
@@ -59,27 +70,31 @@ class RawZone:
         """The current version of every finished upload."""
         return list_versions(self.spark, self.require_folder(), UPLOAD_FILES)
 
-    def read(self) -> DataFrame:
-        """One row per non-blank line under the declared schema, with region and date as text.
+    def read(self, versions: DataFrame | None = None) -> DataFrame:
+        """One row per non-blank line of all files, or of some ``versions``, with region and date.
 
-        Absent and mistyped fields are null and undeclared ones are ignored. A broken line gives
-        a row of nulls, which the key check then rejects.
+        Absent and mistyped fields are null, and the variant ``undeclared`` holds all others. A
+        line that is not valid gives a row of nulls, which the key check then rejects.
         """
-        reader = self.spark.read.schema(_SCANNED_RECORD).options(**READ_OPTIONS, **STRICT_JSON)
-        return _without_fragments(reader.json(self.require_folder()))
-
-    def read_lines(self) -> DataFrame:
-        """Every line as ``line_text``, with region and date."""
-        return self.spark.read.schema(_STORED_LINE).text(self.require_folder(), **READ_OPTIONS)
+        return _records(self.read_lines(versions))
+
+    def read_lines(self, versions: DataFrame | None = None) -> DataFrame:
+        """Lines as ``line_text``. For some ``versions``, only their folders are listed."""
+        reader = self.spark.read.schema(STORED_LINE).options(**READ_OPTIONS)
+        if versions is None:
+            scan = reader.text(self.require_folder())
+        else:
+            folders = list(map(glob_escaped, folders_of(versions)))
+            scan = only_versions(reader.option("basePath", self.folder).text(folders), versions)
+        return scan.selectExpr("line_text", *FOLDER_VALUES)
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The uploads as a stream in order of modification time, shaped by :func:`as_uploads`."""
-        reader = self._stream_reader(_SCANNED_RECORD, max_files_per_batch).options(**STRICT_JSON)
-        return as_uploads(_without_fragments(reader.json(self.require_folder())))
+        return as_uploads(_records(self._line_stream(max_files_per_batch)))
 
     def stream_lines(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The uploads as a stream of ``line_text`` with region, date and ``file_path``."""
-        lines = self._stream_reader(_STORED_LINE, max_files_per_batch).text(self.require_folder())
+        lines = self._line_stream(max_files_per_batch)
         return lines.select("_metadata.file_path", *RAW_PARTITIONS, "line_text")
 
     def write(self, orders: DataFrame) -> None:
@@ -96,25 +111,29 @@ class RawZone:
         appender(texts).partitionBy(*RAW_PARTITIONS).text(self.folder)
         # Spark's text writer has no say in the extension.
         files = FileSystem(self.spark, self.folder)
-        for path in files.glob(f"{self.folder}/region=*/date=*/part-*.txt"):
-            files.rename(path, path.removesuffix(".txt") + ".jsonl")
+        written = files.glob(f"{self.folder}/region=*/date=*/part-*.txt")
+        files.rename_all([(path, path.removesuffix(".txt") + ".jsonl") for path in written])
 
-    def _stream_reader(self, schema: StructType, max_files: int | None) -> DataStreamReader:
+    def _line_stream(self, max_files: int | None) -> DataFrame:
         limits = {"maxFilesPerTrigger": max_files} if max_files else {}
-        reader = self.spark.readStream.schema(schema)
-        return reader.options(**READ_OPTIONS, **limits, maxFileAge=ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(STORED_LINE)
+        reader = reader.options(**READ_OPTIONS, **limits, maxFileAge=ANY_FILE_AGE)
+        return reader.text(self.require_folder()).selectExpr("line_text", *FOLDER_VALUES)
 
 
-def as_uploads(records: DataFrame, *further: Column) -> DataFrame:
+def as_uploads(records: DataFrame, *further: Column | str) -> DataFrame:
     """The thirteen raw columns under their declared types, ``uploaded_at`` and any further ones.
 
-    ``records`` is a scan of files. A crawled table may lack a declared column or hold it under
-    a wider type; what doesn't fit becomes null.
+    ``records`` is a scan of files. A record that states no upload time takes that of its file. A
+    user's own table may lack a declared column or hold it under a wider type; what doesn't fit
+    becomes null.
     """
     found = {column.name.lower(): column.dataType for column in records.schema}
 
     def declared(name: str, kind: DataType) -> Column:
         value = F.col(name) if name in found else F.lit(None)
+        if isinstance(kind, IntegralType) and isinstance(found.get(name), FractionalType):
+            value = F.when(value % 1 == 0, value)
         return (value if found.get(name) == kind else value.try_cast(kind)).alias(name)
 
     file_time = utc_wall_clock(F.col("_metadata.file_modification_time"))
@@ -125,12 +144,8 @@ def as_uploads(records: DataFrame, *further: Column) -> DataFrame:
     )
 
 
-def _without_fragments(scan: DataFrame) -> DataFrame:
-    """Blank the fields that Spark salvages from some broken lines.
-
-    Spark reports a broken line and a mistyped field alike, so those few lines are parsed again.
-    """
-    text = F.col(FAULTY_TEXT)
-    fields = {name: F.when(F.col("_whole"), F.col(name)) for name in (*ORDER_FIELDS, "uploaded_at")}
-    checked = scan.withColumn("_whole", text.isNull() | json_object(text).isNotNull())
-    return checked.withColumns(fields).select(*STORED_RECORD.names)
+def _records(lines: DataFrame) -> DataFrame:
+    json_lines.allow_repeated_keys(lines.sparkSession)
+    filled = lines.where(json_lines.is_filled("line_text"))
+    parsed = filled.selectExpr(*PARSED_LINE, *RAW_PARTITIONS)
+    return parsed.selectExpr(*RECORD_COLUMNS, *RAW_PARTITIONS)

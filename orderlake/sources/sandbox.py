@@ -67,6 +67,12 @@ class Sandbox:
             self.zone.write(delivery)
             yield run_no
 
+    def replay_lines(self, run_days: Sequence[str]) -> Iterator[int]:
+        """Like :meth:`replay_uploads`, for the unparsed uploads and by the day of their folder."""
+        for run_no, delivery in enumerate(arrivals(self.load("raw_lines"), "date", run_days), 1):
+            self.zone.write_lines(delivery)
+            yield run_no
+
 
 def arrivals(rows: DataFrame, column: str, run_times: Sequence[str]) -> Iterator[DataFrame]:
     """Split all rows by a non-null arrival time: what is new at each run time, then the rest."""

@@ -8,69 +8,74 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from orderlake.functions.json_lines import json_kind, json_object
+from orderlake.functions.json_lines import allow_repeated_keys, json_kind, json_object
 from orderlake.operators.ranking import first_per_group
-from orderlake.schemas import ORDER_FIELDS, ORDER_RECORD, RAW_PARTITIONS, struct_of
+from orderlake.schemas import ORDER_FIELDS, RAW_COLUMNS, RAW_PARTITIONS, UNDECLARED
 
-MAX_TABLE_COLUMNS = 10_000
+TABLE_COLUMNS = 500
 
-# Nested values become variants, which SQL reads as ``shipping:city`` whatever their shape.
+# Nested values stay variants, which SQL reads as ``shipping:city`` whatever their shape.
 _COLUMN_TYPES = {
-    "string": T.StringType(),
-    "bigint": T.LongType(),
-    "double": T.DoubleType(),
-    "boolean": T.BooleanType(),
-    "array": T.VariantType(),
-    "struct": T.VariantType(),
+    "string": "string",
+    "bigint": "bigint",
+    "double": "double",
+    "boolean": "boolean",
+    "array": "variant",
+    "struct": "variant",
 }
+KIND_COUNTS = ("present_count", "non_null_count", *_COLUMN_TYPES)
 
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Per top-level field: the type that fits all its values, and the lines and files with it."""
-    per_file = (
-        _fields(lines, ["file_id"])
-        .groupBy("field_name", "file_id")
-        .agg(F.count("*").alias("present"), *_kind_counts())
-    )
+    return merged_types(kind_counts(lines, ["file_id"]))
+
+
+def kind_counts(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """The :data:`KIND_COUNTS` per file and field. Lines without any field count under null."""
+    overall = [F.count("*").alias("present_count"), F.count("kind").alias("non_null_count")]
+    per_kind = [F.count_if(F.col("kind") == kind).alias(kind) for kind in _COLUMN_TYPES]
+    return _fields(lines, file).groupBy(*file, "field_name").agg(*overall, *per_kind)
+
+
+def merged_types(counts: DataFrame) -> DataFrame:
+    """The :func:`field_census` that follows from :func:`kind_counts`."""
+    file_count = F.count_if(F.col("present_count") > 0).alias("file_count")
     return (
-        per_file.where(F.col("field_name").isNotNull())
+        counts.where(F.col("field_name").isNotNull())
         .groupBy("field_name")
-        .agg(
-            F.sum("present").alias("present_count"),
-            F.count("*").alias("file_count"),
-            *(F.sum(name).alias(name) for name in ["non_null_count", *_COLUMN_TYPES]),
-        )
+        .agg(file_count, *(F.sum(name).alias(name) for name in KIND_COUNTS))
         .select("field_name", _merged_type(), "present_count", "non_null_count", "file_count")
     )
 
 
-def infer_record_schema(lines: DataFrame) -> T.StructType:
-    """One table schema for all lines: the declared fields first, then the others by name.
+def table_columns(census: DataFrame) -> dict[str, str]:
+    """By name, the SQL types of the undeclared fields that get a column of their own.
 
-    Catalog columns ignore case, so of several spellings the declared one, or else the most
-    frequent, becomes the column. The folder columns win over fields of the same name.
+    These are the :data:`TABLE_COLUMNS` most used ones whose name a catalog can hold. It ignores
+    case, so of several spellings the declared one, or else the most used, is the column. No field
+    is lost by that: each is in the variant ``undeclared`` too, under its exact name.
     """
-    name = F.col("field_name")
-    fields = (
-        _fields(lines, [])
-        .groupBy("field_name")
-        .agg(*_kind_counts())
-        .withColumn("folded", F.lower(name))
-        .where(~F.col("folded").isin("", *RAW_PARTITIONS))
+    name, by_use = F.col("field_name"), [F.desc("non_null_count"), "field_name"]
+    taken = F.lower(name).isin(*RAW_COLUMNS, "uploaded_at", UNDECLARED)
+    eligible = census.where(name.rlike(r"(?U)\A\w[\w -]{0,127}\z") & ~taken)
+    spellings = first_per_group(eligible.withColumn("folded", F.lower(name)), ["folded"], by_use)
+    chosen = spellings.orderBy(*by_use).limit(TABLE_COLUMNS).select(name, "merged_type")
+    return {field: _COLUMN_TYPES[kind] for field, kind in sorted(chosen.collect())}
+
+
+def type_changes(census: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each field of a census with its ``previous_type``: added, retyped or unchanged."""
+    previous = earlier.select("field_name", F.col("merged_type").alias("previous_type"))
+    change = (
+        F.when(F.col("previous_type").isNull(), "added")
+        .when(F.col("previous_type") != F.col("merged_type"), "retyped")
+        .otherwise("unchanged")
+    )
+    return census.join(previous, "field_name", "left").select(
+        "field_name", "merged_type", "previous_type", change.alias("change"), "non_null_count"
     )
-    preferred = [name.isin(*ORDER_FIELDS).desc(), F.desc("non_null_count"), name]
-    spellings = first_per_group(fields, ["folded"], preferred).select(name, _merged_type())
-    found = spellings.take(MAX_TABLE_COLUMNS + 1)
-    if len(found) > MAX_TABLE_COLUMNS:
-        raise ValueError(f"the uploads hold more than {MAX_TABLE_COLUMNS} different fields")
-    columns = {
-        field: _COLUMN_TYPES[kind]
-        for field, kind in sorted(found)
-        if field in ORDER_FIELDS or field.lower() not in ORDER_FIELDS
-    }
-    return struct_of(ORDER_RECORD, **columns)
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
@@ -131,7 +136,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 def _fields(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per line and top-level field, or a single row with a null name if it has none."""
-    records = lines.select(*keep, json_object(F.col("line_text")).alias("record"))
+    allow_repeated_keys(lines.sparkSession)
+    records = lines.select(*keep, F.expr(json_object("line_text")).alias("record"))
     entries = lines.sparkSession.tvf.variant_explode_outer(F.col("record").outer())
     return (
         records.withColumn("complete", F.col("record").isNotNull())
@@ -139,17 +145,12 @@ def _fields(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
         .select(
             *keep,
             F.col("key").alias("field_name"),
-            json_kind(F.col("value")).alias("kind"),
+            F.expr(json_kind("value")).alias("kind"),
             F.expr("complete AND coalesce(pos, 0) = 0").alias("opens_record"),
         )
     )
 
 
-def _kind_counts() -> list[Column]:
-    per_kind = [F.count_if(F.col("kind") == kind).alias(kind) for kind in _COLUMN_TYPES]
-    return [F.count("kind").alias("non_null_count"), *per_kind]
-
-
 def _merged_type() -> Column:
     values = F.col("non_null_count")
     merged = F.when(values == 0, "string")

@@ -1,18 +1,20 @@
 """Moving staged files into a table so that a stop at any point loses and repeats no row.
 
-A swap is a fixed list of moves: each replaced partition goes out and its successor comes in, and
-then all other staged files are added. A note in the staging folder lists the partitions, and its
-name says which move is next. A move can be repeated, so the next job simply carries on from the
-note that it finds. Without a note the table is untouched.
+A swap is a fixed list of moves: single replaced files go out, each replaced partition goes out and
+its successor comes in, and then all other staged files are added. A note in the staging folder
+lists what is replaced, and its name says which move is next. A move can be repeated, so the next
+job simply carries on from the note that it finds. Without a note the table is untouched.
 
-Replaced files are never deleted. They stay under ``_retired``, where readers don't look, so that
-a change can be inspected or undone.
+Files of earlier runs are never deleted. They stay under ``_retired``, where readers don't look, so
+that a change can be inspected or undone.
 """
 
 import json
 import logging
 import posixpath
-from collections.abc import Collection, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator
+from functools import partial
 
 from orderlake.sources.filesystem import FileSystem
 
@@ -32,12 +34,19 @@ class Swap:
         self._archive = f"{table_path}/{RETIRED}/{posixpath.basename(folder)}"
         self.rows_path = f"{folder}/rows"
 
-    def run(self, replaced_folders: Collection[str]) -> None:
-        """Add the staged files, in place of some partition folders given relative to the table."""
-        self._files.create_text(self._note(0), json.dumps(sorted(replaced_folders)))
+    def run(self, folders: Collection[str] = (), files: Collection[str] = ()) -> None:
+        """Add the staged files in place of some partition folders and files of the table.
+
+        A replaced file that the same run had published is only an intermediate state, and goes.
+        """
+        emptied = self._folders_emptied_by(files)
+        single = [file for file in files if posixpath.dirname(file) not in emptied]
+        replaced = {"folders": sorted({*folders, *emptied}), "files": sorted(single)}
+        self._files.create_text(self._note(0), json.dumps(replaced))
         self.resume()
-        if replaced_folders:
-            log.info("Replaced %d partitions, kept under %s", len(replaced_folders), self._archive)
+        self._files.remove_own_files(self._archive, files)
+        if folders or files:
+            log.info("What was replaced is kept under %s", self._archive)
 
     def is_under_way(self) -> bool:
         """Whether the table already depends on the staged files."""
@@ -45,17 +54,31 @@ class Swap:
 
     def resume(self) -> None:
         first = self._next_move()
-        moves = list(self._moves(json.loads(self._files.read_text(self._note(first)))))
+        replaced = json.loads(self._files.read_text(self._note(first)))
+        moves = list(self._moves(**replaced))
         for number in range(first, len(moves)):
-            self._files.move_folder(*moves[number])
+            moves[number]()
             self._files.rename(self._note(number), self._note(number + 1))
         self._files.rename(self._note(len(moves)), f"{self._folder}/{_FINISHED}")
 
-    def _moves(self, replaced_folders: list[str]) -> Iterator[tuple[str, str]]:
-        for partition in replaced_folders:
-            yield f"{self._table_path}/{partition}", f"{self._archive}/{partition}"
-            yield f"{self.rows_path}/{partition}", f"{self._table_path}/{partition}"
-        yield self.rows_path, self._table_path
+    def _folders_emptied_by(self, files: Collection[str]) -> set[str]:
+        """The partitions that lose all their files. They go whole, leaving no empty folder."""
+        losses = Counter(folder for folder in map(posixpath.dirname, files) if folder)
+        return {
+            folder
+            for folder, lost in losses.items()
+            if lost == len(list(self._files.data_files(f"{self._table_path}/{folder}")))
+        }
+
+    def _moves(self, folders: list[str], files: list[str]) -> Iterator[Callable[[], None]]:
+        table, move_folder = self._table_path, self._files.move_folder
+        if files:
+            retired = [(f"{table}/{file}", f"{self._archive}/{file}") for file in files]
+            yield partial(self._files.move_files, retired)
+        for folder in folders:
+            yield partial(move_folder, f"{table}/{folder}", f"{self._archive}/{folder}")
+            yield partial(move_folder, f"{self.rows_path}/{folder}", f"{table}/{folder}")
+        yield partial(move_folder, self.rows_path, table)
 
     def _next_move(self) -> int | None:
         # An object store renames by copying, so a stop can leave an outdated note behind.

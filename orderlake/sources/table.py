@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 
 from orderlake.errors import ProcessedDataEmpty
 from orderlake.functions.dates import utc_stamp
+from orderlake.functions.sql_text import string_literal
 from orderlake.schemas import CURATED, CURATED_PARTITIONS, struct_of
 from orderlake.sources import swaps
 from orderlake.sources.filesystem import FileSystem
@@ -23,9 +24,6 @@ Partition = tuple[str, ...]
 # Rows that carry this column are written together with the rows that share its value.
 FILE_NO = "_file_no"
 
-# From this size on, extra passes over a batch cost less than shuffling all of a table's ids.
-LARGE_TABLE_BYTES = 10 * 2**30
-
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _VALUE_SEPARATOR = "\x1f"
 
@@ -34,7 +32,7 @@ _VALUE_SEPARATOR = "\x1f"
 class PartitionedTable:
     """Plain Parquet under ``path``, readable by any engine. One job may write at a time.
 
-    Sets of partitions grow with the regions and months that a change touches, never with its rows.
+    Sets of partitions and files grow with what a change touches, never with the table.
     """
 
     spark: SparkSession
@@ -49,9 +47,6 @@ class PartitionedTable:
     def has_files(self) -> bool:
         return self.files.has_data_files(self.path)
 
-    def is_large(self) -> bool:
-        return self.has_files() and self.files.size_bytes(self.path) >= LARGE_TABLE_BYTES
-
     def require_files(self) -> "PartitionedTable":
         """Return the table, or raise :class:`ProcessedDataEmpty` if its folder has no files."""
         if not self.has_files():
@@ -88,15 +83,36 @@ class PartitionedTable:
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions. Spark tests folder names, so no other file is opened."""
+        return self.read().where(self.is_partition_among(partitions))
+
+    def is_partition_among(self, partitions: Collection[Partition]) -> Column:
         wanted = sorted(_VALUE_SEPARATOR.join(partition) for partition in partitions)
-        label = F.concat_ws(_VALUE_SEPARATOR, *self._partition_texts())
-        return self.read().where(label.isin(wanted))
+        return F.concat_ws(_VALUE_SEPARATOR, *self._partition_texts()).isin(wanted)
+
+    def read_with_file(self) -> DataFrame:
+        """All rows with ``_file``, the place of their file in the table as Spark spells it."""
+        if not self.files.exists(self.path):
+            return self.read().withColumn("_file", F.lit(""))
+        place = F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_columns))
+        return self.read().withColumn("_file", place)
+
+    def files_of(self, rows: DataFrame) -> set[str]:
+        """The files that some rows of :meth:`read_with_file` come from."""
+        return {row[0] for row in rows.select("_file").distinct().collect()}
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some files. Spark tests their paths, so no other file is opened."""
+        return self.read_with_file().where(is_file_among(files)).drop("_file")
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong to."""
         distinct = rows.select(*self.partition_columns).distinct()
         return set(map(tuple, distinct.select(*self._partition_texts()).collect()))
 
+    def partitions_with(self, files: Collection[str]) -> set[Partition]:
+        """The partitions that some :meth:`files_of` the table lie in."""
+        return {tuple(map(self._folder_value, unquote(file).split("/")[:-1])) for file in files}
+
     def partitions(self) -> set[Partition]:
         """The partitions that are stored, from folder names alone."""
         return set(self.partition_folders().values())
@@ -130,6 +146,12 @@ class PartitionedTable:
             change.staged.append(rows)
             change.publish(replacing)
 
+    def rewrite_files(self, rows: DataFrame, replacing: Collection[str]) -> None:
+        """Store ``rows`` in place of some :meth:`files_of` the table, safely across a stop."""
+        with self.change() as change:
+            change.staged.append(rows)
+            change.publish_for_files(replacing)
+
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """A hidden place for new rows, which are discarded unless the block publishes them."""
@@ -156,11 +178,10 @@ class PartitionedTable:
         return [F.nvl(F.col(name).cast("string"), F.lit("")) for name in self.partition_columns]
 
     def _folder_value(self, folder_name: str) -> str:
-        column, _, value = map(unquote, folder_name.partition("="))
-        if value == _NULL_FOLDER_VALUE:
-            return ""
+        column, value = folder_value(folder_name)
+        is_number = value and isinstance(self.schema[column].dataType, IntegralType)
         # Other writers pad numbers, as in month=09.
-        return str(int(value)) if isinstance(self.schema[column].dataType, IntegralType) else value
+        return str(int(value)) if is_number else value
 
 
 class Change:
@@ -176,6 +197,22 @@ class Change:
         folders = self._table.partition_folders() if replacing else {}
         self._swap.run([folder for folder, partition in folders.items() if partition in replacing])
 
+    def publish_for_files(self, replacing: Collection[str]) -> None:
+        """Like :meth:`publish`, in place of single files; their partitions' others stay."""
+        self._table.files.remember_own_files(self.staged.path)
+        self._swap.run(files=list(map(unquote, replacing)))
+
+
+def folder_value(folder_name: str) -> tuple[str, str]:
+    """The column and the value that a partition folder's name spells; null is empty."""
+    column, _, value = map(unquote, folder_name.partition("="))
+    return column, "" if value == _NULL_FOLDER_VALUE else value
+
+
+def is_file_among(files: Collection[str]) -> Column:
+    """True for the rows of :meth:`PartitionedTable.read_with_file` that lie in these files."""
+    return F.expr(f"_file IN ({', '.join(map(string_literal, sorted(files) or ['/']))})")
+
 
 def read_months(
     table: PartitionedTable, regions: Sequence[str], first: tuple[int, int], last: tuple[int, int]

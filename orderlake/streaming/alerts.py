@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import hour_start
 from orderlake.operators.cleaning import standardize
 from orderlake.operators.joins import lookup
-from orderlake.plans.merges import append_unseen
+from orderlake.plans.merges import append_unseen, stored_places
 from orderlake.quality.drilldown import FAULTS, fault_counts, verdict
-from orderlake.schemas import BIGINT, INT, ORDER_KEY, TEXT, TIME, struct_of
+from orderlake.schemas import BIGINT, DAY, ORDER_KEY, TEXT, TIME, struct_of
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
 from orderlake.streaming.runs import drain_batches, state_on_disk
@@ -23,9 +23,12 @@ HOURLY_QUALITY = struct_of(
 )
 OVERDUE_ORDER = struct_of(order_id=TEXT, region=TEXT, pending_since=TIME, deadline=TIME)
 
+_HOUR = ("region", "hour_start")
+_WATCHED_ORDER = struct_of(OVERDUE_ORDER, clock=TIME, deadline_day=DAY)
+
 
 def hourly_results(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, HOURLY_QUALITY, ["region"])
+    return PartitionedTable(spark, path, struct_of(HOURLY_QUALITY, day=DAY), ["day"])
 
 
 def overdue_alerts(spark: SparkSession, path: str) -> PartitionedTable:
@@ -46,15 +49,20 @@ def monitor_stream(uploads: DataFrame, results_path: str, checkpoint: str) -> No
     """Keep :func:`hourly_quality` current in a table.
 
     There is no watermark, so late rows always count. The state is one row of counters per region
-    and hour, whatever the number of orders.
+    and hour, whatever the number of orders, and a batch rewrites only the days that it changes.
     """
     results = hourly_results(uploads.sparkSession, results_path)
-    drain_batches(
-        hourly_quality(uploads),
-        lambda hours, _: results.overwrite_partitions(hours),
-        checkpoint,
-        output_mode="complete",
-    )
+
+    def update_days(hours: DataFrame, _: int) -> None:
+        results.recover()
+        with Scratch(results.spark) as scratch:
+            changed = scratch.save(hours.withColumn("day", F.to_date("hour_start")))
+            days = results.is_partition_among(results.partitions_of(changed))
+            files = results.files_of(results.read_with_file().where(days))
+            kept = lookup(results.read_files(files), changed.select(*_HOUR), _HOUR, "left_anti")
+            results.rewrite_files(kept.unionByName(changed), files)
+
+    drain_batches(hourly_quality(uploads), update_days, checkpoint, output_mode="update")
 
 
 def overdue_stream(
@@ -72,9 +80,7 @@ def overdue_stream(
         F.min(F.when(status.isin(*SETTLED_STATUSES), at)).alias("settled_at"),
         F.max(at).alias("last_seen"),
     )
-    watched = PartitionedTable(
-        spark, f"{checkpoint}/watched", struct_of(OVERDUE_ORDER, clock=TIME, slot=INT), ["slot"]
-    )
+    watched = PartitionedTable(spark, f"{checkpoint}/watched", _WATCHED_ORDER, ["deadline_day"])
     watcher = _DeadlineWatcher(watched, overdue_alerts(spark, alerts_path), limit_hours)
     with state_on_disk(spark):
         drain_batches(milestones, watcher, checkpoint, output_mode="update")
@@ -84,18 +90,19 @@ def overdue_stream(
 class _DeadlineWatcher:
     """Carries the open orders from batch to batch, since they fall due without any new row.
 
-    Batches write two slots in turn and read the other, so a replay finds its input unchanged.
-    Each slot also holds one row with only the ``clock``, the latest upload time so far.
+    They lie by the day of their deadline, and a batch rewrites only the files with an order that
+    changed or fell due. One more row, without an id, holds the ``clock``: the latest upload time.
+    Alerts go out before the list is updated, so a replay neither loses nor repeats one.
     """
 
     watched: PartitionedTable
     alerts: PartitionedTable
     limit_hours: int
 
-    def __call__(self, milestones: DataFrame, batch_id: int) -> None:
-        slot = batch_id % 2
-        before = self.watched.read().where(F.col("slot") == 1 - slot)
-        with Scratch(self.watched.spark) as scratch:
+    def __call__(self, milestones: DataFrame, _: int) -> None:
+        watched = self.watched
+        watched.recover()
+        with Scratch(watched.spark) as scratch:
             changed = scratch.save(
                 milestones.selectExpr(
                     "order_id",
@@ -106,16 +113,22 @@ class _DeadlineWatcher:
                     "last_seen AS clock",
                 )
             )
-            clocks = changed.select("clock").union(before.select("clock"))
-            clock = clocks.agg(F.max("clock").alias("clock"))
+            stored, holds_clock = watched.read_with_file(), F.col("deadline_day").isNull()
+            clocks = changed.select("clock").union(stored.where(holds_clock).select("clock"))
+            clock = F.lit(clocks.agg(F.max("clock").cast("string")).first()[0]).cast(TIME)
+            is_due = (F.col("deadline_day") <= F.to_date(clock)) & (F.col("deadline") < clock)
+            places = stored.where(is_due | holds_clock).select("order_id", "_file")
+            files = watched.files_of(places.union(stored_places(changed, watched)))
+
+            before = watched.read_files(files)
             unsettled = changed.where("settled_at IS NULL OR settled_at > deadline")
             open_orders = (
                 lookup(before, changed.select(*ORDER_KEY), ORDER_KEY, "left_anti")
                 .unionByName(unsettled, allowMissingColumns=True)
-                .select(*OVERDUE_ORDER.names)
+                .select(*OVERDUE_ORDER.names, F.to_date("deadline").alias("deadline_day"))
                 .dropna(subset=["order_id", "deadline"])
             )
-            is_due = F.col("deadline") < clock.scalar()
-            append_unseen(open_orders.where(is_due), self.alerts)
-            waiting = open_orders.where(~is_due).unionByName(clock, allowMissingColumns=True)
-            self.watched.overwrite_partitions(waiting.withColumn("slot", F.lit(slot)))
+            append_unseen(open_orders.where(is_due).drop("deadline_day"), self.alerts)
+            now = watched.spark.range(1, numPartitions=1).select(clock.alias("clock"))
+            waiting = open_orders.where(~is_due).unionByName(now, allowMissingColumns=True)
+            watched.rewrite_files(waiting, files)

@@ -8,9 +8,22 @@ from pyspark.sql import functions as F
 from orderlake.analytics.sales import daily_revenue
 from orderlake.operators.cleaning import standardize
 from orderlake.operators.dedup import latest_uploads
+from orderlake.operators.joins import lookup
 from orderlake.plans.merges import stored_places
-from orderlake.schemas import BIGINT, CURATED, DAY, DOUBLE, INT, RAW_COLUMNS, TEXT, TIME, struct_of
-from orderlake.sources.table import PartitionedTable
+from orderlake.schemas import (
+    BIGINT,
+    CURATED,
+    DAY,
+    DOUBLE,
+    INT,
+    ORDER_KEY,
+    RAW_COLUMNS,
+    TEXT,
+    TIME,
+    struct_of,
+)
+from orderlake.sources.scratch import Scratch
+from orderlake.sources.table import PartitionedTable, is_file_among
 from orderlake.streaming.runs import drain_batches
 
 # The price is also kept as it was sent, because it breaks ties between uploads of one instant.
@@ -24,6 +37,7 @@ DAILY_REVENUE = struct_of(
     year=INT,
     month=INT,
 )
+_SENT = (*RAW_COLUMNS, "uploaded_at")
 
 
 def current_orders(spark: SparkSession, path: str) -> PartitionedTable:
@@ -52,29 +66,40 @@ def revenue_stream(uploads: DataFrame, orders_path: str, totals_path: str, check
 
 @dataclass(frozen=True)
 class _Merger:
-    """Merges a batch. The latest of two rows is the same whichever came first or how often."""
+    """Merges a batch. The latest of two rows is the same whichever came first or how often.
+
+    Only stored rows with an id of the batch compete, and only the files that hold them are written
+    anew. A run thus leaves at most one retired copy of the table, however many batches it has.
+    """
 
     orders: PartitionedTable
     totals: PartitionedTable | None = None
 
     def __call__(self, batch: DataFrame, _: int) -> None:
         orders = self.orders
-        with orders.change() as change:
-            outdated = orders.partitions_of(stored_places(batch, orders))
-            change.staged.append(_merge(orders.read_partitions(outdated), batch))
+        with orders.change() as change, Scratch(orders.spark) as scratch:
+            uploads = scratch.save(latest_uploads(batch.select(*_SENT)))
+            outdated = orders.files_of(stored_places(uploads, orders))
+            stored, ids = orders.read_files(outdated), uploads.select(*ORDER_KEY)
+            winners = _merge(lookup(stored, ids, ORDER_KEY, "left_semi"), uploads)
+            change.staged.append(lookup(stored, ids, ORDER_KEY, "left_anti").unionByName(winners))
             # Totals go first: once the orders have moved, a replay cannot tell where they were.
             if self.totals is not None:
-                extended = change.staged.partitions() - outdated
-                months = change.staged.read().unionByName(orders.read_partitions(extended))
-                self.totals.rewrite(_revenue_by_month(months), outdated | extended)
-            change.publish(outdated)
+                self._sum_afresh(change.staged, outdated)
+            change.publish_for_files(outdated)
+
+    def _sum_afresh(self, staged: PartitionedTable, outdated: set[str]) -> None:
+        orders, totals = self.orders, self.totals
+        touched = orders.is_partition_among(staged.partitions() | orders.partitions_with(outdated))
+        staying = orders.read_with_file().where(touched & ~is_file_among(outdated)).drop("_file")
+        months = _revenue_by_month(staged.read().unionByName(staying))
+        totals.rewrite_files(months, totals.files_of(totals.read_with_file().where(touched)))
 
 
 def _merge(stored: DataFrame, uploads: DataFrame) -> DataFrame:
     """One row per order of either side. Stored rows compete as the uploads that they once were."""
-    sent = [*RAW_COLUMNS, "uploaded_at"]
-    earlier = stored.withColumn("unit_price", F.col("price_text")).select(*sent)
-    latest = latest_uploads(uploads.select(*sent).unionByName(earlier))
+    earlier = stored.withColumn("unit_price", F.col("price_text")).select(*_SENT)
+    latest = latest_uploads(uploads.unionByName(earlier))
     current = standardize(latest.withColumn("price_text", F.col("unit_price")))
     return current.select(*CURRENT_ORDERS.names)
 

@@ -1,27 +1,30 @@
-"""Dropping retried orders from the upload stream, for ever or within a horizon."""
+"""Dropping retried orders from the upload stream, for ever or within a horizon.
 
-from collections.abc import Iterator
+In both jobs the output table is the memory of what was seen, so a replayed batch adds nothing and
+no state store has to hold ids. Neither has a watermark: no record, however wrong its time, can
+make the stream drop another.
+"""
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import epoch_micros
 from orderlake.operators.cleaning import clean
+from orderlake.operators.dedup import first_uploads
 from orderlake.plans.merges import append_unseen
+from orderlake.schemas import DAY, struct_of
+from orderlake.sketches.membership import possibly_among
+from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
-from orderlake.streaming.runs import drain, drain_batches, state_on_disk
+from orderlake.streaming.runs import drain_batches
 
 RETRY_HORIZON_HOURS = 72
 
+_MICROS_PER_HOUR = 3_600_000_000
 
-def clean_stream(uploads: DataFrame, table: PartitionedTable, checkpoint: str) -> None:
-    """Clean each batch and add the orders that the table doesn't hold yet.
 
-    The table's own id column is the memory of what was seen. A retry is recognised however late
-    it comes, a replayed batch adds nothing, and no state store has to hold every id for ever.
-    """
+def clean_stream(uploads: DataFrame, table: PartitionedTable, checkpoint: str) -> None:
+    """Clean each batch and add the orders that the table doesn't hold yet."""
 
     def add_batch(batch: DataFrame, _: int) -> None:
         append_unseen(clean(batch).select(*table.schema.names), table)
@@ -29,42 +32,32 @@ def clean_stream(uploads: DataFrame, table: PartitionedTable, checkpoint: str) -
     drain_batches(uploads, add_batch, checkpoint)
 
 
-def without_recent_retries(
-    uploads: DataFrame, horizon_hours: int = RETRY_HORIZON_HOURS
-) -> DataFrame:
-    """The stream without orders seen within the horizon; older ids are dropped from the state.
-
-    Rows without an id, and rows that lag the stream by more than the horizon, are left out.
-    """
-    event_time = F.timestamp_micros(epoch_micros(F.col("uploaded_at")))
-    return (
-        _without_nearby_copies(uploads.where(F.col("order_id").isNotNull()))
-        .withColumn("_event_time", event_time)
-        .withWatermark("_event_time", f"{horizon_hours} hours")
-        .dropDuplicatesWithinWatermark(["order_id"])
-        .drop("_event_time")
-    )
-
-
 def dedup_stream(
     uploads: DataFrame, output_path: str, checkpoint: str, horizon_hours: int = RETRY_HORIZON_HOURS
 ) -> None:
-    """Write :func:`without_recent_retries` to a Parquet folder of its own, exactly once."""
-    writer = without_recent_retries(uploads, horizon_hours).writeStream
-    with state_on_disk(uploads.sparkSession):
-        drain(writer.format("parquet").option("path", output_path), checkpoint)
-
-
-def _without_nearby_copies(uploads: DataFrame) -> DataFrame:
-    """Keep one row per id of every Arrow batch.
+    """Write each batch's first upload of an order, unless one less than the horizon away is there.
 
-    Streaming deduplication has no map-side step of its own, so a hot id would otherwise flood the
-    one task that owns its state.
+    The output is partitioned by ``upload_day``, and a batch reads only the days within the horizon
+    of its own. Older ids are thus forgotten, and the work does not grow with the output. Rows
+    without an id are left out.
     """
+    spark, reach_days = uploads.sparkSession, -(-horizon_hours // 24)
+    schema = struct_of(uploads.schema, upload_day=DAY)
+    emitted = PartitionedTable(spark, output_path, schema, ["upload_day"])
+    day, at = F.col("upload_day"), epoch_micros(F.col("uploaded_at"))
+    offsets = F.explode(F.sequence(F.lit(-reach_days), F.lit(reach_days))).alias("offset")
+    is_retry = (F.col("order_id") == F.col("_id")) & (
+        F.abs(at - F.col("_at")) < horizon_hours * _MICROS_PER_HOUR
+    )
 
-    def keep_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["order_id"]
-            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+    def add_batch(batch: DataFrame, _: int) -> None:
+        keyed = first_uploads(batch.where(F.col("order_id").isNotNull()))
+        with Scratch(spark) as scratch:
+            firsts = scratch.save(keyed.withColumn("upload_day", F.to_date("uploaded_at")))
+            around = firsts.select(day).distinct().select(day, offsets)
+            days = emitted.partitions_of(around.withColumn("upload_day", F.date_add(day, "offset")))
+            recent = possibly_among(emitted.read_partitions(days), firsts)
+            seen = recent.select(F.col("order_id").alias("_id"), at.alias("_at"))
+            emitted.append(firsts.join(seen, is_retry, "left_anti"))
 
-    return uploads.mapInArrow(keep_firsts, uploads.schema)
+    drain_batches(uploads, add_batch, checkpoint)

@@ -34,7 +34,7 @@ def stream_dedup_within_horizon(
     for uploads in _replay_orders(sandbox, run_times):
         kept = uploads.select("order_id", "uploaded_at", "upload_id", "region", "status")
         dedup.dedup_stream(kept, sandbox.path("output"), sandbox.path("checkpoint"))
-    return spark.read.schema(kept.schema).parquet(sandbox.path("output"))
+    return spark.read.schema(kept.schema).parquet(sandbox.path("output")).select(*kept.columns)
 
 
 def stream_route_lines(
@@ -83,7 +83,7 @@ def stream_quality_monitor(
     sandbox = Sandbox(spark, lake)
     for uploads in _replay_orders(sandbox, run_times):
         alerts.monitor_stream(uploads, sandbox.path("hours"), sandbox.path("checkpoint"))
-    return alerts.hourly_results(spark, sandbox.path("hours")).read()
+    return alerts.hourly_results(spark, sandbox.path("hours")).read().drop("day")
 
 
 def stream_overdue_pending(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.functions.json_lines import is_blank, json_kind, order_fields, order_record
+from orderlake.functions import json_lines
 from orderlake.schemas import ORDER_FIELDS, ORDER_RECORD, TEXT, struct_of
 from orderlake.sources.raw_zone import LINE_ORIGIN
 from orderlake.streaming.runs import drain
@@ -19,17 +19,18 @@ ACCEPTED, DEAD_LETTERS = "accepted", "dead_letters"
 
 def route_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with their fields and a route: malformed, no_key, bad_type or accepted."""
-    record = F.col("record")
+    json_lines.allow_repeated_keys(lines.sparkSession)
     route = (
-        F.when(record.isNull(), "malformed")
-        .when(~json_kind(record.order_id).eqNullSafe("string"), "no_key")
-        .when(json_kind(record.quantity) != "bigint", "bad_type")
+        F.when(F.isnull("record"), "malformed")
+        .when(~F.expr(json_lines.json_kind("record.order_id")).eqNullSafe("string"), "no_key")
+        .when(F.expr(json_lines.json_kind("record.quantity")) != "bigint", "bad_type")
         .otherwise(ACCEPTED)
     )
     return (
-        lines.where(~is_blank(F.col("line_text")))
-        .withColumn("record", order_record(F.col("line_text")))
-        .select(*lines.columns, *order_fields(record), route.alias("route"))
+        lines.where(json_lines.is_filled("line_text"))
+        .withColumn("record", F.expr(json_lines.order_record("line_text")))
+        .select("*", *map(F.expr, json_lines.order_fields("record")), route.alias("route"))
+        .drop("record")
         .withColumn("order_id", F.when(F.col("route") != "no_key", F.col("order_id")))
     )
 

@@ -35,7 +35,8 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     # Sums of doubles depend on the order of adding, so they must not decide the row order.
     exact_first = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
-    ordered = table.sort_by([(column.name, "ascending") for column in exact_first])
+    flat = [column for column in exact_first if not pa.types.is_nested(column.type)]
+    ordered = table.sort_by([(column.name, "ascending") for column in flat])
     return list(zip(*(column.to_pylist() for column in ordered.columns)))
 
 

@@ -23,14 +23,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _snapshot(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _snapshot("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _snapshot("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -49,11 +55,6 @@ def table(spark, tmp_path):
     return PartitionedTable(spark, str(tmp_path / "orders"))
 
 
-@pytest.fixture
-def any_table_is_large(monkeypatch):
-    monkeypatch.setattr("orderlake.sources.table.LARGE_TABLE_BYTES", 1)
-
-
 @pytest.fixture
 def database():
     return f"test_{uuid.uuid4().hex}"

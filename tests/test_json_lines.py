@@ -2,16 +2,41 @@
 
 import json
 
-from pyspark.sql import functions as F
-
-from orderlake.functions.json_lines import json_object, order_fields, order_record
-from tests.samples import frame, values
+from orderlake.functions import json_lines
+from orderlake.plans import quarantine
+from orderlake.plans.cleaning_job import run_cleaning_job
+from orderlake.sources import crawler, schema_discovery
+from orderlake.sources.lake import Lake
+from orderlake.streaming.routing import route_lines
+from tests.samples import frame, upload, values
 
 LINE = (
     r'{"order_id": "aé", "quantity": -12, "unit_price": 1.5e2, "currency": {"code": [1]},'
     r' "note": "x\"y", "gift": true, "status": null, "product_name": "Tä"}'
 )
 
+# Each valid line with its order id and quantity.
+VALID = {
+    ' {"order_id":"a","quantity":2}\r': ("a", 2),
+    '{"order_id":"b","quantity":2.9,"unit_price":10}': ("b", None),
+    '{"order_id":"first","order_id":"c"}': ("c", None),
+    '{"order_id":"d","x":1,"x":2,"quantity":{"y":1,"y":2}}': ("d", None),
+}
+BROKEN = [
+    '{"order_id":"x"} tail',
+    "{'order_id':'x'}",
+    '{"order_id":"x"}{"order_id":"x"}',
+    '{"order_id":"x"},{"order_id":"x"}',
+    '{"order_id":"x"},"status":"completed"',
+    '{"order_id":"x"}]}',
+    '{"order_id":"x"}],"status":[1',
+    '{"order_id":"x","unit_price":NaN}',
+    '{"order_id":"x","unit_price":1.}',
+    '[{"order_id":"x"},{"order_id":"x"}]',
+    '{"order_id":"cut","product_name":{"a"',
+    "null",
+]
+
 
 def is_object(line: str) -> bool:
     try:
@@ -20,23 +45,54 @@ def is_object(line: str) -> bool:
         return False
 
 
+def field_of(spark, name, sent):
+    lines = frame(spark, "sent string, line string", [(s, f'{{"{name}": {s} }}') for s in sent])
+    parsed = lines.selectExpr("sent", f"{json_lines.order_record('line')} AS record")
+    return dict(values(parsed.selectExpr("sent", *json_lines.order_fields("record")), "sent", name))
+
+
 def test_exactly_the_complete_objects_are_parsed_however_a_line_is_damaged(spark):
     damaged = {
         text
         for cut in range(len(LINE))
-        for text in (LINE[:cut], LINE[cut:], LINE[:cut] + LINE[cut + 1 :], LINE + LINE[cut])
-    }
-    line = F.col("line")
+        for text in (LINE[:cut], LINE[cut:], LINE[:cut] + LINE[cut + 1 :], LINE + LINE[cut:])
+    } | {LINE + character for character in LINE}
     lines = frame(spark, "line string", [(text,) for text in damaged])
-    for parse in (order_record, json_object):
-        parsed = values(lines.where(parse(line).isNotNull()), "line")
+    for parse in (json_lines.order_record, json_lines.json_object):
+        parsed = values(lines.where(f"{parse('line')} IS NOT NULL"), "line")
         assert parsed == sorted(filter(is_object, damaged))
 
 
 def test_only_an_unquoted_integer_within_64_bits_is_a_quantity(spark):
     quantities = {str(number): number for number in (0, -3, 2**63 - 1, -(2**63))}
     quantities |= dict.fromkeys([str(2**63), "2.0", "1e2", '"2"', "true", "[1]", "null"])
-    sent = frame(spark, "sent string", [(text,) for text in quantities])
-    record = order_record(F.concat(F.lit('{"quantity": '), "sent", F.lit("}")))
-    fields = sent.select("sent", *order_fields(record))
-    assert dict(values(fields, "sent", "quantity")) == quantities
+    assert field_of(spark, "quantity", quantities) == quantities
+
+
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    numbers = ["9.50", "950e-2", "1E+2", "-0", "17", "12345678.9", "0.00001", str(10**30)]
+    for name in ("unit_price", "order_id"):
+        assert field_of(spark, name, numbers) == dict(zip(numbers, numbers))
+
+
+def test_every_reader_gives_a_line_the_same_verdict(spark, zone, table, database, tmp_path):
+    upload(zone, "mixed.jsonl", *VALID, "", " \t", *BROKEN)
+    orders, nothing = sorted(VALID.values()), [(None, None)]
+
+    crawled = crawler.crawl_raw_zone(zone, database).read()
+    for records in (zone.read(), crawled):
+        assert values(records, "order_id", "quantity") == nothing * len(BROKEN) + orders
+    run_cleaning_job(spark, "nightly", database, "raw", table.path)
+    assert values(table.read(), "order_id", "quantity") == nothing + orders
+
+    ingested, side = str(tmp_path / "ingested"), str(tmp_path / "quarantine")
+    quarantine.ingest_lines(spark, zone.folder, ingested, side)
+    assert values(spark.read.parquet(ingested), "order_id", "quantity") == orders
+    assert values(quarantine.quarantined_lines(spark, side).read(), "line_text") == sorted(BROKEN)
+
+    lines = Lake(raw_folder=zone.folder).read(spark, "raw_lines")
+    assert values(route_lines(lines).where("route = 'malformed'"), "line_text") == sorted(BROKEN)
+    census = values(schema_discovery.field_census(lines), "field_name", "present_count")
+    assert census == [("order_id", 4), ("quantity", 3), ("unit_price", 1), ("x", 1)]
+    drift = schema_discovery.schema_drift(lines).where("drift = 'undeclared'")
+    assert values(drift, "field_name", "line_share") == [("x", 0.25)]

@@ -1,20 +1,35 @@
 """Bookmarked, gated and quarantining loads over several runs. Broken lines here are made up."""
 
+import os
 from dataclasses import replace
 
 import pytest
 
 from orderlake.errors import LoadFailed, RawDataEmpty
-from orderlake.plans import quarantine
+from orderlake.plans import maintenance, merges, quarantine
 from orderlake.plans.batch import DedupCounts
-from orderlake.plans.cleaning_job import run_cleaning_job
+from orderlake.plans.cleaning_job import load_new_uploads, run_cleaning_job
 from orderlake.plans.gated_load import GatedLoad
-from orderlake.quality import incremental
+from orderlake.plans.withdrawal import withdraw_uploads
+from orderlake.quality import checks
 from orderlake.quality.checks import UNIQUE, Check
 from orderlake.quality.report import check_and_report
-from orderlake.sources import catalog
+from orderlake.sources import catalog, crawler
 from orderlake.sources.bookmark import Bookmark
-from tests.samples import Stop, curated, data_files, order, raw, stop, stored_order, upload, values
+from orderlake.sources.raw_zone import RawZone
+from orderlake.sources.table import Change
+from tests.samples import (
+    Stop,
+    curated,
+    data_files,
+    hours,
+    order,
+    raw,
+    stop,
+    stored_order,
+    upload,
+    values,
+)
 
 
 @pytest.fixture
@@ -30,17 +45,12 @@ def load(spark, table, tmp_path, database, notices):
     )
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_the_cleaning_job_takes_only_new_files_and_keeps_earlier_days(
-    spark, zone, table, database, request, large
-):
+def test_the_cleaning_job_takes_only_new_files_and_keeps_earlier_days(spark, zone, table, database):
     def run():
         return run_cleaning_job(spark, "nightly", database, "raw", table.path)
 
-    if large:
-        request.getfixturevalue("any_table_is_large")
     upload(zone, "day1.jsonl", order("a"), order("a"), order("b"))
-    catalog.catalog_raw_folders(zone, database)
+    crawler.catalog_raw_folders(zone, database)
     assert run() == DedupCounts(rows_before=3, rows_after=2)
     first_files = data_files(table.path)
 
@@ -57,7 +67,7 @@ def test_a_stop_before_the_commit_loses_and_repeats_nothing(
     spark, zone, table, database, monkeypatch
 ):
     upload(zone, "day1.jsonl", order("a"), order(None), order(None))
-    catalog.catalog_raw_folders(zone, database)
+    crawler.catalog_raw_folders(zone, database)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Bookmark, "commit", stop)
         run_cleaning_job(spark, "nightly", database, "raw", table.path)
@@ -95,7 +105,8 @@ def test_a_day_without_uploads_fails_with_a_notice(zone, load, notices):
 def test_a_load_that_stops_while_publishing_is_simply_run_again(spark, zone, load, monkeypatch):
     upload(zone, "day1.jsonl", order("a"))
     with monkeypatch.context() as patch, pytest.raises(LoadFailed, match="'publish'.*Stop"):
-        patch.setattr(catalog, "serve", stop)
+        publish = Change.publish
+        patch.setattr(Change, "publish", lambda change: stop(publish(change)))
         load.run_daily(zone.folder)
 
     assert load.run_daily(zone.folder).staged_rows == 0
@@ -147,31 +158,91 @@ def test_releasing_a_rejected_batch_unblocks_the_daily_load(spark, zone, table,
     assert values(quarantine.quarantined_rows(spark, side).read(), "order_id") == ["b"]
 
 
-def test_loads_onto_a_large_table_count_only_their_own_rows_yet_report_on_all(
-    spark, zone, table, load, any_table_is_large, monkeypatch
-):
-    counted, tally = [], incremental.tally
+def test_a_restarted_load_stamps_each_order_with_the_run_that_stored_it(spark, zone, table):
+    bookmark = Bookmark.of_job(spark, table.path, "nightly")
+    upload(zone, "day1.jsonl", order("a"))
+    load_new_uploads(zone, table, Bookmark.of_job(spark, table.path, "lost"), audit_values={"n": 1})
+    upload(zone, "day2.jsonl", order("a"), order("b"))
+    load_new_uploads(zone, table, bookmark, audit_values={"n": 2})
+    assert values(table.with_schema_of_files().read(), "order_id", "n") == [("a", 1), ("b", 2)]
 
-    def watched_tally(rows, checks):
-        counted.append(values(rows, "order_id"))
-        return tally(rows, checks)
 
-    monkeypatch.setattr(incremental, "tally", watched_tally)
+def test_stored_ids_are_shuffled_only_after_something_else_changed_them(
+    spark, zone, table, load, tmp_path, monkeypatch
+):
+    full_tests, tally_repeats = [], checks._tally_repeats
+
+    def shuffles_to_load(order_id):
+        upload(zone, f"{order_id}.jsonl", order(order_id), order("old"))
+        full_tests.clear()
+        with monkeypatch.context() as patch:
+            patch.setattr(
+                checks, "_tally_repeats", lambda *a: full_tests.append(a) or tally_repeats(*a)
+            )
+            report = load.attempt(zone).report
+        assert report.results == check_and_report(table.read(), "", str(tmp_path / "own")).results
+        return bool(full_tests)
+
     table.append(curated(spark, stored_order("old", unit_price=None)))
-    for number, sent in enumerate([order("a", quantity=None), order("b"), order("b")]):
-        upload(zone, f"{number}.jsonl", sent)
-        report = load.attempt(zone).report
-    assert counted == [["old"], ["a"], ["b"]]
-    assert report.results == check_and_report(table.read(), table.path, load.report_folder).results
-
-    table.append(curated(spark, stored_order("a", 1)))
-    upload(zone, "after another writer.jsonl", order("c"))
+    assert shuffles_to_load("a")
+    merges.upsert_latest(raw(spark, order("a", order_date="01-01-2026")), table)
+    assert not shuffles_to_load("b")
+    merges.backfill(raw(spark, *(order(id_, order_date="01-02-2026") for id_ in "bz")), table)
+    maintenance.repair_keys(table, str(tmp_path / "removed"))
+    assert shuffles_to_load("c")
+
+
+def test_a_stored_file_that_is_swapped_unnoticed_rejects_the_next_load(zone, table, load):
+    upload(zone, "day1.jsonl", order("a"))
+    upload(zone, "day1.jsonl", order("b"), region="EU")
+    assert load.attempt(zone).accepted
+
+    victim, other = sorted(data_files(table.path))
+    before = victim.stat()
+    victim.write_bytes(other.read_bytes())
+    victim.with_name(f".{victim.name}.crc").unlink()
+    os.utime(victim, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert victim.stat().st_size == before.st_size
+
+    upload(zone, "day2.jsonl", order("c"))
     assert load.attempt(zone).report.critical_names == "unique(order_id)"
 
 
-def test_uniqueness_of_other_columns_is_checked_across_history_and_batch(
-    spark, zone, table, load, any_table_is_large
-):
+def test_a_later_load_lists_the_raw_zone_once_and_repairs_no_table(spark, zone, load, monkeypatch):
+    upload(zone, "day1.jsonl", order("a"))
+    load.run_daily(zone.folder)
+    listings, list_files = [], RawZone.list_files
+    monkeypatch.setattr(RawZone, "list_files", lambda own: listings.append(own) or list_files(own))
+    monkeypatch.setattr(catalog.CatalogTable, "refresh", stop)
+
+    upload(zone, "day2.jsonl", order("b"))
+    upload(zone, "day2.jsonl", order("c", order_date=None), region="E U%2F1")
+    load.run_daily(zone.folder)
+    assert len(listings) == 1
+    for name in ("raw", "orders"):
+        served = spark.table(f"{load.database}.{name}")
+        assert values(served, "order_id", "region") == [("a", "US"), ("b", "US"), ("c", "E U/1")]
+    assert values(served.where("year IS NULL"), "order_id") == ["c"]
+
+
+def test_withdrawn_uploads_give_way_to_others_and_stay_out(spark, zone, table, load):
+    upload(zone, "bad.jsonl", order("a", order_date="01-01-2026"), order("b"), region="EU")
+    upload(zone, "sound.jsonl", order("a", uploaded_at=hours(1)), order("c"))
+    load.attempt(zone)
+    unaffected = data_files(table.path, "region=US/**/*.parquet")
+    upload(zone, "never loaded.jsonl", order("d"), region="EU")
+
+    for _ in range(2):
+        withdraw_uploads(spark, zone.folder, table.path, [("EU", "2026-09-22")])
+        assert values(table.read(), "order_id", "month") == [("a", 9), ("c", 9)]
+    assert unaffected < data_files(table.path)
+
+    upload(zone, "bad.jsonl", order("b", quantity=7), region="EU")
+    replace(load, job_name="another job").attempt(zone)
+    assert values(table.read(), "order_id", "quantity") == [("a", 2), ("b", 7), ("c", 2)]
+
+
+def test_uniqueness_of_other_columns_is_checked_across_history_and_batch(spark, zone, table, load):
     table.append(curated(spark, stored_order("old")))
     upload(zone, "day1.jsonl", order("a"))
     one_order_each = replace(load, checks=[Check(1, UNIQUE, "customer_id")])

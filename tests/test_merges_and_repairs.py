@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans import maintenance, merges
+from orderlake.sources.filesystem import FileSystem
 from orderlake.sources.table import PartitionedTable
 from tests.samples import Stop, curated, data_files, order, raw, stop, stored_order, values
 
@@ -32,6 +33,25 @@ def test_an_upsert_moves_an_order_and_empties_its_old_partitions(spark, table, j
     assert data_files(table.path, JANUARY) == january
 
 
+def test_an_upsert_leaves_the_other_files_of_a_month_alone(spark, table):
+    odd_region = {"region": "50% é/+"}
+    table.append(curated(spark, stored_order("other", **odd_region)))
+    others = data_files(table.path)
+    table.append(curated(spark, *(stored_order(order_id, **odd_region) for order_id in "ab")))
+    merges.upsert_latest(raw(spark, order("a", quantity=9, **odd_region)), table)
+    assert values(table.read(), "order_id", "quantity") == [("a", 9), ("b", 2), ("other", 2)]
+    assert others < data_files(table.path)
+
+
+def test_an_upsert_that_stops_between_its_moves_is_finished_later(spark, table, monkeypatch):
+    table.append(curated(spark, stored_order("a"), stored_order("b")))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(FileSystem, "move_folder", stop)
+        merges.upsert_latest(raw(spark, order("a", quantity=9)), table)
+    table.recover()
+    assert values(table.read(), "order_id", "quantity") == [("a", 9), ("b", 2)]
+
+
 def test_a_backfill_replaces_only_its_own_partitions(spark, table, january):
     table.append(curated(spark, stored_order("old", 9), stored_order("undated", None)))
     merges.backfill(raw(spark, order("new"), order("new-undated", order_date=None)), table)

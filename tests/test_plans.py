@@ -6,17 +6,20 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderlake.operators.cleaning import clean
 from orderlake.plans import merges
 from orderlake.quality.checks import evaluate
 from orderlake.registry import queries
+from orderlake.sketches import membership
 from orderlake.sources.bookmark import Bookmark
 from orderlake.sources.file_versions import only_versions
 from orderlake.sources.lake import load_table
+from orderlake.sources.raw_zone import as_uploads
 from orderlake.sources.scratch import materialize
 from orderlake.streaming.routing import route_lines
-from tests.samples import curated, order, stored_order, upload, values
+from tests.samples import curated, frame, order, stored_order, upload, values
 
 
 def plan(rows) -> str:
@@ -46,25 +49,36 @@ def test_work_per_order_takes_one_shuffle(spark, odd_data, name):
     assert plan(queries()[name](spark, odd_data)).count("Exchange") == 1
 
 
-def test_copies_are_dropped_before_the_shuffle_that_the_join_with_history_reuses(
-    spark, odd_data, table
-):
+def test_copies_are_dropped_before_the_shuffle(spark, odd_data):
+    text = plan(clean(load_table(spark, odd_data, "raw_orders")))
+    steps = re.findall(r"Exchange hashpartitioning|Final$|Partial$", text, re.M)
+    assert steps == ["Final", "Exchange hashpartitioning", "Partial"]
+
+
+def test_a_batch_is_computed_once_and_history_is_not_shuffled(spark, zone, table, monkeypatch):
     table.append(curated(spark, stored_order("a")))
-    text = plan(merges.unseen_orders(clean(load_table(spark, odd_data, "raw_orders")), table))
-    steps = re.findall(r"SortMergeJoin|Exchange hashpartitioning|Final$|Partial$", text, re.M)
-    shuffle = "Exchange hashpartitioning"
-    assert steps == ["SortMergeJoin", "Final", shuffle, "Partial", shuffle]
-
-
-@pytest.mark.parametrize("max_ids, broadcasts", [(3, True), (2, False)])
-def test_only_a_small_batch_is_broadcast_to_sieve_a_large_table(
-    spark, table, any_table_is_large, monkeypatch, max_ids, broadcasts
-):
-    monkeypatch.setattr(merges, "MAX_BROADCAST_IDS", max_ids)
-    table.append(curated(spark, *map(stored_order, ["a", "b", None])))
-    unseen = merges.unseen_orders(curated(spark, *map(stored_order, ["a", "c", None])), table)
-    assert ("BroadcastExchange" in plan(unseen)) == broadcasts
-    assert values(unseen, "order_id") == ["c"]
+    upload(zone, "day2.jsonl", order("a"), order("b"))
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, path):
+        plans.append(plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    merges.append_unseen(clean(as_uploads(zone.read())).select(*table.schema.names), table)
+    (of_history,) = (text for text in plans if table.path in text)
+    above_its_scan, _, _ = of_history.partition(table.path)
+    assert "BroadcastHashJoin" in above_its_scan and "Exchange" not in above_its_scan
+    assert "".join(plans).count("from_json(") == 1
+
+
+@pytest.mark.parametrize("max_blocks, most_let_through", [(1000, 410), (1, 1001)])
+def test_a_bounded_filter_loses_no_stored_id(spark, monkeypatch, max_blocks, most_let_through):
+    monkeypatch.setattr(membership, "MAX_BROADCAST_BLOCKS", max_blocks)
+    stored = frame(spark, "order_id string", [(None,), *((f"{n}",) for n in range(1000))])
+    batch = frame(spark, "order_id string", [(f"{n}",) for n in range(600, 1600)])
+    found = values(membership.possibly_among(stored, batch), "order_id")
+    assert {None, *map(str, range(600, 1000))} <= set(found) and len(found) <= most_let_through
 
 
 def test_seven_checks_take_two_scans_of_just_their_columns(spark, odd_data):

@@ -60,6 +60,13 @@ def test_a_suite_that_could_never_fail_is_refused(spark, tmp_path, suite):
         check_and_report(curated(spark), "orders", str(tmp_path), suite)
 
 
+def test_a_suite_of_any_size_runs_in_passes(spark, monkeypatch):
+    monkeypatch.setattr(checks, "CHECKS_PER_PASS", 3)
+    suite = [Check(least, checks.BETWEEN, "quantity", min_value=least) for least in range(8)]
+    outcomes = checks.evaluate(curated(spark, stored_order("a", quantity=4)), suite)
+    assert values(outcomes, "check_no", "success") == [(least, least <= 4) for least in range(8)]
+
+
 def test_a_folder_without_files_fails_before_any_report(spark, table, tmp_path):
     with pytest.raises(ProcessedDataEmpty):
         run_quality_job(spark, table.path, str(tmp_path / "reports"))
@@ -87,7 +94,8 @@ def test_report_and_warning_go_out_before_the_gate_fails(spark, table, tmp_path)
         run_quality_job(spark, table.path, folder, notify=lambda _, text: messages.append(text))
 
     warning = "  - not_null on 'order_date_parsed'"
-    assert [message.splitlines()[1:] for message in messages] == [[warning]]
+    warned, failed = messages
+    assert warned.splitlines()[1:] == [warning] and "CRITICAL_CHECKS_FAILED" in failed
     assert values(alert_messages(read_reports(spark, folder)), "warning_lines") == [warning]
 
 

@@ -7,12 +7,12 @@ import pytest
 
 from orderlake.errors import CatalogConflict, RawDataEmpty, TableNotLocated
 from orderlake.schemas import RAW_COLUMNS
-from orderlake.sources import catalog, queries, serving
+from orderlake.sources import catalog, crawler, queries, serving
 from orderlake.sources.bookmark import Bookmark
 from orderlake.sources.file_versions import only_versions
 from orderlake.sources.lake import TABLES, Lake, load_table
 from orderlake.sources.raw_zone import RawZone, as_uploads
-from tests.samples import curated, frame, order, stored_order, upload, values
+from tests.samples import curated, frame, order, raw, stored_order, upload, values
 
 
 def test_a_scan_tolerates_bad_lines_and_skips_unfinished_files(zone):
@@ -33,6 +33,24 @@ def test_a_record_without_an_upload_time_takes_that_of_its_file(zone):
     assert values(as_uploads(zone.read()), "uploaded_at") == [datetime(1970, 1, 2)]
 
 
+def test_empty_folder_values_survive_the_round_trip(spark, zone):
+    zone.write(raw(spark, order("a", region=""), order("b", date="")))
+    assert values(zone.read(), "region", "date") == [("", "2026-09-22"), ("US", "")]
+
+
+def test_a_fraction_in_a_table_of_the_user_is_no_quantity(spark, tmp_path):
+    frame(spark, "quantity double", [(2.0,), (2.9,)]).write.parquet(str(tmp_path / "own"))
+    assert values(as_uploads(spark.read.parquet(str(tmp_path / "own"))), "quantity") == [None, 2]
+
+
+def test_files_that_lack_later_columns_are_served_as_one_table(spark, table, database):
+    table.append(curated(spark, stored_order("early")).drop("line_total"))
+    table.append(curated(spark, stored_order("late")).selectExpr("*", "7 AS points"))
+    served = catalog.crawl_curated_folder(table, database).read()
+    found = values(served, "order_id", "line_total", "points")
+    assert found == [("early", None, None), ("late", 9.0, 7)]
+
+
 @pytest.mark.parametrize("max_listed", [0, 1, 10])
 def test_a_bookmark_finds_new_backdated_and_rewritten_files(spark, zone, tmp_path, max_listed):
     bookmark = Bookmark(spark, str(tmp_path / "ledger"))
@@ -51,17 +69,17 @@ def test_a_bookmark_finds_new_backdated_and_rewritten_files(spark, zone, tmp_pat
 
 def test_a_mistyped_raw_folder_is_an_error_and_is_not_created(spark, tmp_path, database):
     with pytest.raises(RawDataEmpty, match="does not exist"):
-        catalog.catalog_raw_folders(RawZone(spark, str(tmp_path / "typo")), database)
+        crawler.catalog_raw_folders(RawZone(spark, str(tmp_path / "typo")), database)
     assert not (tmp_path / "typo").exists()
 
 
 def test_a_later_crawl_adds_partitions_and_fields(spark, zone, database):
     upload(zone, "a.jsonl", '{"order_id": "a", "currency": "USD"}', '{"Currency": "EUR"}')
-    assert values(catalog.crawl_raw_zone(zone, database).read(), "currency") == [None, "USD"]
+    assert values(crawler.crawl_raw_zone(zone, database).read(), "currency") == [None, "USD"]
 
     upload(zone, "b.jsonl", '{"order_id": "b", "ship": {"to": "Oslo"}}', date="2026-09-23")
     for _ in range(2):
-        catalog.crawl_raw_zone(zone, database)
+        crawler.crawl_raw_zone(zone, database)
     found = serving.run_sql(spark, "SELECT order_id, date, ship:to::string FROM raw", database)
     assert values(found) == [
         (None, "2026-09-22", None),

@@ -10,7 +10,7 @@ import pytest
 from orderlake.sources.lake import load_table
 from orderlake.streaming import alerts, current_state, dedup, routing
 from orderlake.streaming.queries import stream_dedup_within_horizon
-from tests.samples import hours, order, upload, values
+from tests.samples import data_files, hours, order, upload, values
 
 
 @pytest.fixture
@@ -42,11 +42,34 @@ def test_the_cleaning_stream_never_writes_an_id_twice(zone, table, checkpoint):
 
 
 def test_ids_are_remembered_within_the_horizon_and_then_forgotten(spark, zone, output, checkpoint):
-    for hour, order_id in [(0, "a"), (71, "a"), (200, "b"), (201, "a")]:
-        upload(zone, f"{hour}.jsonl", order(order_id, uploaded_at=hours(hour)))
+    for hour in (0, 71, 72):
+        upload(zone, f"{hour}.jsonl", order("a", uploaded_at=hours(hour)))
         dedup.dedup_stream(zone.stream(), output, checkpoint)
-    emitted = values(spark.read.parquet(output), "order_id", "uploaded_at")
-    assert emitted == [("a", hours(0)), ("a", hours(201)), ("b", hours(200))]
+    lose_last_commit(checkpoint)
+    dedup.dedup_stream(zone.stream(), output, checkpoint)
+    assert values(spark.read.parquet(output), "uploaded_at") == [hours(0), hours(72)]
+
+
+def test_a_record_from_the_future_silences_no_other(spark, zone, output, checkpoint):
+    upload(zone, "1.jsonl", order("a"), order("ahead", uploaded_at=hours(900_000)))
+    dedup.dedup_stream(zone.stream(), output, checkpoint)
+    upload(zone, "2.jsonl", *map(order, "ab"), order("c", uploaded_at=hours(-9000)))
+    dedup.dedup_stream(zone.stream(), output, checkpoint)
+    assert values(spark.read.parquet(output), "order_id") == ["a", "ahead", "b", "c"]
+
+
+def test_a_run_of_many_batches_retires_at_most_one_copy(zone, table, checkpoint):
+    def stored_bytes(pattern):
+        return sum(file.stat().st_size for file in data_files(table.path, pattern))
+
+    upload(zone, "first.jsonl", *(order(f"{number}") for number in range(100)))
+    current_state.upsert_stream(zone.stream(), table.path, checkpoint)
+    for number in range(20):
+        upload(zone, f"{number}.jsonl", order(f"{number}", quantity=5, uploaded_at=hours(1)))
+    current_state.upsert_stream(zone.stream(max_files_per_batch=1), table.path, checkpoint)
+
+    assert values(table.read(), "quantity") == [2] * 80 + [5] * 20
+    assert stored_bytes("**/*.parquet") <= 2 * stored_bytes("region=*/**/*.parquet")
 
 
 def test_every_id_is_emitted_and_never_twice_within_the_horizon(spark, odd_data):
@@ -107,8 +130,11 @@ def test_late_rows_update_their_hour_and_a_replay_counts_nothing_twice(
     upload(zone, "1.jsonl", order("a"), order("b", uploaded_at=hours(500)))
     alerts.monitor_stream(zone.stream(), output, checkpoint)
     lose_last_commit(checkpoint)
+    alerts.monitor_stream(zone.stream(), output, checkpoint)
+    other_day = data_files(output, "day=2026-10-12/*.parquet")
     upload(zone, "2.jsonl", order(None, uploaded_at=hours(0.5)))
     alerts.monitor_stream(zone.stream(), output, checkpoint)
+    assert other_day and other_day < data_files(output, "day=*/*.parquet")
     results = alerts.hourly_results(spark, output).read()
     assert values(results, "hour_start", "row_count", "alert") == [
         (hours(0), 2, "critical"),
