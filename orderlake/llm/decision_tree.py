@@ -40,14 +40,27 @@ def grow(features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int, min
             best, least = (name, float(ascending[cut - 1] + ascending[cut]) / 2), impurity.min()
     if best is None:
         return bool(2 * labels.sum() > len(labels))
+    return grow_under(*best, features, labels, depth, min_leaf)
+
+
+def grow_under(
+    feature: str,
+    threshold: float,
+    features: Mapping[str, np.ndarray],
+    labels: np.ndarray,
+    depth: int,
+    min_leaf: int,
+) -> Tree:
+    """A tree with the given first split. A side without rows learns from those of the other."""
 
     def branch(rows: np.ndarray) -> Tree:
+        rows = rows if rows.any() else ~rows
         own = {name: values[rows] for name, values in features.items()}
-        return grow(own, labels[rows], depth - 1, min_leaf)
+        return grow(own, labels[rows], max(depth - 1, 0), min_leaf)
 
-    is_low = features[best[0]] <= best[1]
+    is_low = features[feature] <= threshold
     at_most, above = branch(is_low), branch(~is_low)
-    return at_most if at_most == above else Split(*best, at_most, above)
+    return at_most if at_most == above else Split(feature, threshold, at_most, above)
 
 
 def predict(tree: Tree, features: Mapping[str, Column]) -> Column:

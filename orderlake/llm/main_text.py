@@ -57,7 +57,9 @@ def fit_block_tree(
     sample = drawn.drop("page", "position").toArrow()
     columns = {name: sample[name].to_numpy() for name in sample.column_names}
     labels = columns.pop("content")
-    return decision_tree.grow(columns, labels, depth, min_leaf)
+    # Pages that mark their article need other cues than bare ones, which a greedy first split
+    # on a small table would not find out.
+    return decision_tree.grow_under("marks_article", 0.5, columns, labels, depth, min_leaf)
 
 
 def with_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
@@ -98,7 +100,7 @@ def _marks_article(blocks: Column) -> Column:
 def _features(blocks: Column, index: Column, marks_article: Column) -> dict[str, Column]:
     own = blocks[index]
     features = {name: own[name] for name in ("in_furniture", "in_article", "in_header", "heading")}
-    features["beside_article"] = (marks_article & (own["in_article"] == 0)).cast("int")
+    features["marks_article"] = marks_article.cast("int")
     for side, step in (("", 0), ("previous_", -1), ("next_", 1)):
         block = F.get(blocks, index + step)
         density = F.try_divide(block["link_words"], block["words"])

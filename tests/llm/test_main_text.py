@@ -23,6 +23,7 @@ LAYOUTS = [
     "<p class='notice'>{filler}<div id=footer>&copy; Site</div>",
     "<div>{menu}</div><div>{filler}</div><article><h1>{title}</h1>{body}"
     "<p hidden>{filler}</p><!-- {filler} --></article><div>{filler}</div>",
+    "{menu}<article><header><h1>{title}</h1><p>By Someone</p></header>{body}</article>{menu}",
 ]
 UNMARKED = "<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{menu}</div><div>By Site</div>"
 
