@@ -29,7 +29,7 @@ from orderlake.llm.arrays import binary_column, factorize, flat_bytes, offsets_o
 from orderlake.llm.documents import KEY, KEY_SCHEMA, key_columns, unused_name, with_findings
 from orderlake.llm.expressions import bind, once, or_empty, total
 from orderlake.llm.induced_sorting import permuted_common_prefixes, suffix_array
-from orderlake.llm.workspace import Workspace, keep, shard_count
+from orderlake.llm.workspace import Workspace, by_shard, keep, reuse_worker_memory, shard_count
 
 _RUN_SCHEMA = f"{KEY_SCHEMA}, start int, stop int"
 _PIECE_SCHEMA = f"{KEY_SCHEMA}, copies long, start int, anchor long, piece binary"
@@ -64,6 +64,7 @@ def with_repeats(
     cross documents. Null, empty and short texts have no spans. Every row is an occurrence, so a
     repeated row is marked whole, and ids may be null or shared. Every row stays.
     """
+    reuse_worker_memory(docs.sparkSession)
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     with Workspace(docs.sparkSession) as workspace:
         screened = workspace.save(_merged(_windows_with_unique_anchor(texts, search)))
@@ -205,14 +206,17 @@ def _unique_by_suffix_array(pieces: DataFrame, search: RepeatSearch) -> DataFram
 
     def search_shard(shard: pa.Table) -> pa.Table:
         _, anchors = factorize(shard["anchor"].to_numpy())
-        alone = np.bincount(anchors, shard["copies"].to_numpy())[anchors] == 1
-        compared = _unique_windows(shard.filter(~alone), window)
+        copies = shard["copies"].to_numpy()
+        alone = np.bincount(anchors, copies)[anchors] == 1
+        # Where every piece of an anchor has copies, sorting could find no unique window.
+        is_open = np.bincount(anchors, copies == 1)[anchors] > 0
+        compared = _unique_windows(shard.filter(is_open & ~alone), window)
         return pa.concat_tables([_all_windows(shard.filter(alone), window), compared])
 
     size = pieces.agg(F.sum(F.length("piece"))).first()[0]
     shards = shard_count(pieces.sparkSession, size, search.shard_bytes)
     sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    return sharded.groupBy("shard").applyInArrow(search_shard, _RUN_SCHEMA)
+    return by_shard(sharded).applyInArrow(search_shard, _RUN_SCHEMA)
 
 
 def _unique_windows(pieces: pa.Table, window: int) -> pa.Table:

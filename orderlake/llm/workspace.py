@@ -7,7 +7,8 @@ step is written, its shuffle files are released: disk use is that of one step, n
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.sources.scratch import Scratch, new_folder
 
@@ -61,6 +62,12 @@ def shard_count(spark: SparkSession, amount: int | None, per_shard: int) -> int:
     return max(-(-(amount or 0) // per_shard), spark.sparkContext.defaultParallelism)
 
 
+def by_shard(rows: DataFrame) -> GroupedData:
+    """Group by the number ``shard``. Shards go to tasks in turn, where a hash would clump."""
+    numbered = rows.withColumn("shard", F.col("shard").cast("int"))
+    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), "shard").groupBy("shard")
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     with _releasing_shuffles(rows.sparkSession):
         rows.write.options(**_PARQUET).parquet(path)

@@ -1,0 +1,17 @@
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from orderlake.llm.workspace import by_shard
+
+
+def test_shards_are_dealt_evenly_in_a_single_shuffle(spark, configure, capsys):
+    def size(shard: pa.Table) -> pa.Table:
+        return pa.table({"rows": [shard.num_rows]})
+
+    configure({"spark.sql.shuffle.partitions": "5"})
+    rows = spark.range(100).selectExpr("id % 10 AS shard")
+    sizes = by_shard(rows).applyInArrow(size, "rows long")
+    per_task = sizes.select(F.spark_partition_id(), "rows")
+    assert sorted(per_task.collect()) == [(task, 10) for task in range(5) for _ in range(2)]
+    sizes.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
