@@ -8,6 +8,7 @@ Texts are read once, by built-in expressions. After that only counts move, summe
 shuffle, and the join back to a hot host's documents is split by adaptive execution.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.documents import KEY, key_columns, without
 from orderlake.llm.expressions import WORD, bind, indexes, matches, or_empty, total
-from orderlake.llm.workspace import keep
+from orderlake.llm.workspace import Workspace, keep
 from orderlake.operators.joins import lookup
 
 SYMBOL = "[#*$%&|<>]"
@@ -130,24 +131,28 @@ def judge(docs: DataFrame, rules: Rules = Rules(), host: Column | str = "source"
     by its text alone. Null and empty texts are too short. Repeated rows each count and each get a
     result, ids may be null, and an empty table gives an empty one.
     """
-    return _verdicts(docs, rules, host).drop("text_hash")
+    return _verdicts(docs, rules, host, keep).drop("text_hash")
 
 
 def drop_rejected(
     docs: DataFrame, rules: Rules = Rules(), host: Column | str = "source"
 ) -> DataFrame:
     """The rows that :func:`judge` keeps, unchanged."""
-    return without(docs, keep(_verdicts(docs, rules, host).where(~F.col("kept")).select(*KEY)))
+    with Workspace(docs.sparkSession) as workspace:
+        verdicts = _verdicts(docs, rules, host, workspace.save)
+        return without(docs, keep(verdicts.where(~F.col("kept")).select(*KEY)))
 
 
-def _verdicts(docs: DataFrame, rules: Rules, host: Column | str) -> DataFrame:
+def _verdicts(
+    docs: DataFrame, rules: Rules, host: Column | str, save: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     host = F.col(host) if isinstance(host, str) else host
     signals = docs.select(
         *key_columns(), host.alias("host"), F.inline(F.array(text_signals("text")))
     )
     names = [F.when(broken, F.lit(name)) for name, broken in rules.broken().items()]
-    checked = keep(signals.withColumn("failed_rules", F.array_compact(F.array(*names))))
-    hosts = keep(host_verdicts(checked, rules).drop("documents", "failures"))
+    checked = save(signals.withColumn("failed_rules", F.array_compact(F.array(*names))))
+    hosts = save(host_verdicts(checked, rules).drop("documents", "failures"))
     blocked = F.coalesce("host_blocked", F.lit(False))
     return lookup(checked, hosts, ["host"]).withColumns(
         {"host_blocked": blocked, "kept": (F.size("failed_rules") == 0) & ~blocked}
