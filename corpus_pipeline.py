@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.llm import jaccard_join, mixing, packing, quality_rules, repeats
 from orderlake.llm.queries import read_table
 from orderlake.llm.shingle_sets import Similarity
-from orderlake.llm.workspace import Workspace, keep
+from orderlake.llm.workspace import Workspace
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,4 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Workspace(spark) as workspace:
         for _, stage in earlier:
             docs = workspace.save(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
+        # Packing reads its input at once, so the batches outlive the workspace.
+        return last(spark, docs, sf_dir)
