@@ -51,6 +51,9 @@ _ARTICLE_NAMES = {"article", "content", "entry", "main", "post", "story"}
 _QUALIFIERS = {"category", "has", "is", "no", "tag", "with", "without"}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
+# Python refuses to convert a number this long, and no character has one.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{600,};?")
 
 
 class _Place(NamedTuple):
@@ -73,9 +76,8 @@ def text_blocks(html: str | None) -> list[dict]:
     hidden elements hold no text. ``heading`` is the level of a heading, and otherwise 0.
     """
     reader = _BlockReader()
-    reader.feed(html or "")
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html or ""))
     reader.close()
-    reader.end_block()
     return reader.blocks
 
 
@@ -89,7 +91,7 @@ class _BlockReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
             while tag in _CLOSED_BY.get(self._open[-1].block_tag, ()):
                 self._close(self._open[-1].block_tag)
         elif tag == "a":
@@ -102,7 +104,7 @@ class _BlockReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -119,7 +121,13 @@ class _BlockReader(HTMLParser):
         # Browsers read <![...]> as a comment, where the base class can raise an error.
         return self.parse_bogus_comment(start, report)
 
-    def end_block(self) -> None:
+    def close(self) -> None:
+        # As in a browser, a tag or comment that never ends takes the rest of the page with it.
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
+        self._end_block()
+
+    def _end_block(self) -> None:
         """Finish the current block, which counts as lying where its longest run of text does."""
         words = "".join(self._texts).split()
         if words:

@@ -61,6 +61,8 @@ def test_odd_pages_have_a_defined_text(spark):
         MENU: "",
         "<article>a&amp;b &lt;p&gt;\n\t&#233;&copy; <b>bo</b>ld<br>end": "a&b <p> é© bold end",
         "<article><p>one<![bad]]> two</i></div><p>three <script>cut off": "one two\nthree",
+        "<article>1 < 2 &amp": "1 < 2 &",
+        f"<article>&#{'9' * 5000}; cut" + " <a href" * 50_000: "\ufffd cut",
         f"<article>{'<div><b>' * 20_000}{long}": long,
     }
     assert extracted(spark, [*expected, *expected]) == [*expected.values()] * 2
