@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -19,6 +20,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MAX_RANK_FILE_BYTES = 64 << 20
 
+# Merging takes time quadratic in the length of a word, and the splitter's stack is finite.
+LONGEST_RUN = 4096
+_ENDLESS_RUN = re.compile(rf"([^\S\x1c-\x1f]{{{LONGEST_RUN}}}|[\S\x1c-\x1f]{{{LONGEST_RUN}}})")
+
 
 @dataclass(frozen=True)
 class RankFile:
@@ -44,6 +49,9 @@ class RankFile:
 class Tokenizer:
     """Encodes many texts at once, with the same ids as if each were encoded on its own.
 
+    The one exception is a word or a gap of more than :data:`LONGEST_RUN` characters, which is
+    encoded in parts of that length and still decodes exactly.
+
     The first id after the vocabulary is ``end_of_text``. Ids are stored as ``id_type``: two
     little-endian bytes if they fit, and otherwise four.
     """
@@ -80,19 +88,23 @@ class Tokenizer:
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and for each chunk where its own start among them and how many they are."""
         data, offsets = flat_bytes(chunks)
-        # Neighbours that would be cut apart again can share a call.
-        joints = offsets[1:-1]
-        calls = [0, *joints[~_is_visible(data[joints - 1]) | (data[joints] != 0x20)], len(data)]
-        ids = np.concatenate(
-            [self._encode_bytes(data[a:b].tobytes()) for a, b in zip(calls, calls[1:])]
-        )
+        # Short neighbours that would be cut apart again can share a call.
+        joints, is_long = offsets[1:-1], np.diff(offsets) > LONGEST_RUN
+        shared = _is_visible(data[joints - 1]) & (data[joints] == 0x20)
+        calls = [0, *joints[~shared | is_long[1:] | is_long[:-1]].tolist(), len(data)]
+        long_starts, parts = set(offsets[:-1][is_long].tolist()), []
+        for start, stop in zip(calls, calls[1:]):
+            text = _decoded(data[start:stop].tobytes())
+            for piece in _ENDLESS_RUN.split(text) if start in long_starts else [text]:
+                parts.append(np.array(self.encoding.encode_ordinary(piece), self.id_type))
+        ids = np.concatenate(parts)
         bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return ids, bounds[:-1], np.diff(bounds)
 
-    def _encode_bytes(self, data: bytes) -> np.ndarray:
-        # Each byte that is not valid UTF-8 becomes a question mark, which keeps all offsets.
-        text = data.decode("utf-8", "surrogateescape").encode("utf-8", "replace").decode("utf-8")
-        return np.array(self.encoding.encode_ordinary(text), self.id_type)
+
+def _decoded(data: bytes) -> str:
+    """Each byte that is not valid UTF-8 becomes a question mark, which keeps all offsets."""
+    return data.decode("utf-8", "surrogateescape").encode("utf-8", "replace").decode("utf-8")
 
 
 def _is_visible(data: np.ndarray) -> np.ndarray:

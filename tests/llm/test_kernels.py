@@ -125,3 +125,9 @@ def test_encoding_by_chunks_equals_encoding_each_text(tokenizer, texts):
     ids, counts = tokenizer.encode(pa.array(texts))
     expected = [[*tokenizer.encoding.encode_ordinary(t), tokenizer.end_of_text] for t in texts]
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
+def test_endless_words_and_gaps_survive_the_round_trip(tokenizer):
+    text = "a " + "x" * 1_100_000 + " b" + " " * 1_100_000 + "中" * 5000 + " c"
+    ids, _ = tokenizer.encode(pa.array([text]))
+    assert tokenizer.encoding.decode(ids[:-1].tolist()) == text
