@@ -11,7 +11,7 @@ broadcast: blocks of documents send their n-grams to the shards and get one-byte
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -35,7 +35,7 @@ from orderlake.llm.ngram_trie import (
 )
 from orderlake.llm.vocabulary import BEGIN, Vocabulary, is_learned, marked_sequence
 from orderlake.llm.word_blocks import BLOCK_BYTES, Block, documents_of, word_blocks
-from orderlake.llm.workspace import Workspace, keep, shard_count
+from orderlake.llm.workspace import Workspace, by_shard, keep, shard_count
 from orderlake.sources.filesystem import FileSystem
 from orderlake.sources.scratch import new_folder
 
@@ -140,24 +140,24 @@ def _train(
             for length in range(2, estimation.order + 1)
         ]
         ngrams = reduce(DataFrame.unionByName, levels)
-        shards = shard_count(spark, ngrams.count(), estimation.shard_records)
+        n_ngrams = ngrams.agg(F.sum("records")).first()[0]
+        shards = shard_count(spark, n_ngrams, estimation.shard_records)
         model = LanguageModel(estimation, vocabulary, shards)
-        passing.save(_write_tries(model, ngrams).unionByName(_write_backoffs(model, levels[0])))
+        for written in (_write_tries(model, ngrams), _write_backoffs(model, levels[0])):
+            written.write.format("noop").mode("append").save()
     files.create_text(f"{folder}/{_DESCRIPTION}", json.dumps(asdict(model), indent=2))
     return model, encoded
 
 
-def _word_columns(order: int) -> list[str]:
-    return [f"word_{place}" for place in range(order)]
-
-
 def _frequent_ngrams(
     encoded: DataFrame, length: int, counters: int, estimation: Estimation
 ) -> DataFrame:
-    """Count all n-grams of one length, first within blocks, then in shards by their whole hash."""
-    names = _word_columns(estimation.order)
-    # Only a bigram lacks a stored context whose count it could be divided by.
-    carries_first_count = length == 2
+    """Count all n-grams of one length, first within blocks, then in shards by their whole hash.
+
+    Each shard gives a packet of the frequent ones: their words, filled up to the model's order,
+    their count, and for a bigram that of its first word.
+    """
+    is_bigram = length == 2
 
     def local_counts(block: Block) -> pa.RecordBatch:
         sequence, sizes = marked_sequence(block)
@@ -166,73 +166,73 @@ def _frequent_ngrams(
         windows = [sequence[starts + offset] for offset in range(length)]
         chosen, counts = _count_rows(windows, np.ones(len(starts), np.int64))
         words = [ids[column[chosen]] for column in windows]
-        first_counts = packets.decoded(block["counts"])[windows[0][chosen]]
-        route = packets.Route(block, _hash_rows(words), counters)
-        return route.send([*words, counts, *([first_counts] if carries_first_count else [])])
+        firsts = [packets.decoded(block["counts"])[windows[0][chosen]]] if is_bigram else []
+        return packets.Route(block, _hash_rows(words), counters).send([*words, counts, *firsts])
 
     def corpus_counts(sent: pa.Table) -> pa.Table:
-        fields = packets.fields_of(sent, length + 1 + carries_first_count)
+        fields = packets.fields_of(sent, length + 1 + is_bigram)
         chosen, counts = _count_rows(fields[:length], fields[length])
         frequent = counts >= estimation.min_count
         fields = fields[:, chosen[frequent]]
         filler = np.full(fields.shape[1], NO_WORD)
-        columns = dict(zip(names, [*fields[:length], *[filler] * len(names)]))
-        first_counts = fields[-1] if carries_first_count else filler
-        return pa.table(columns | {"count": counts[frequent], "first_count": first_counts})
+        words = [*fields[:length], *[filler] * (estimation.order - length)]
+        records = [*words, counts[frequent], fields[-1] if is_bigram else filler]
+        return pa.table(packets.Route(sent, filler, 1).send(records))
 
-    schema = ", ".join(f"{name} long" for name in (*names, "count", "first_count"))
-    return packets.ask(encoded, local_counts).groupBy("shard").applyInArrow(corpus_counts, schema)
+    sent = by_shard(packets.ask(encoded, local_counts))
+    return sent.applyInArrow(corpus_counts, packets.PACKET_SCHEMA)
 
 
 def _write_tries(model: LanguageModel, ngrams: DataFrame) -> DataFrame:
-    names = _word_columns(model.estimation.order)
+    width = model.estimation.order + 2
 
-    def with_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = _hash_rows([batch[name].to_numpy() for name in names[:2]])
-            yield batch.append_column("shard", pa.array(hashes % model.shards, pa.int64()))
+    def by_first_pair(packet: pa.RecordBatch) -> pa.RecordBatch:
+        fields = packets.fields_of(packet, width)
+        return packets.Route(packet, _hash_rows(fields[:2]), model.shards).send(fields)
 
-    def trie(rows: pa.Table) -> dict[str, np.ndarray]:
-        words = [rows[name].to_numpy() for name in names]
-        counts = rows["count"].to_numpy(), rows["first_count"].to_numpy()
-        return build_trie(words, *counts, model.estimation.discount)
+    def trie(sent: pa.Table) -> dict[str, np.ndarray]:
+        *words, counts, first_counts = packets.fields_of(sent, width)
+        return build_trie(words, counts, first_counts, model.estimation.discount)
 
-    sharded = ngrams.mapInArrow(with_shard, f"{ngrams.schema.toDDL()}, shard long")
-    return _write_shards(model, "trie", sharded, trie)
+    return _write_shards(model, "trie", packets.ask(ngrams, by_first_pair), trie)
 
 
 def _write_backoffs(model: LanguageModel, bigrams: DataFrame) -> DataFrame:
     """A word's bigrams lie in many tries, so its backoff weight is summed up and stored apart."""
-    spent = F.sum("count") - model.estimation.discount * F.count("*")
-    weights = bigrams.groupBy(F.col("word_0").alias("word")).agg(
-        (1 - spent / F.max("first_count")).alias("backoff")
-    )
 
-    def level(rows: pa.Table) -> dict[str, np.ndarray]:
-        rows = rows.sort_by("word")
-        words, backoffs = rows["word"].to_numpy(), rows["backoff"].to_numpy()
-        return {"words": compress(words), "backoff": quantise(backoffs)}
+    def per_word(words: np.ndarray, own_counts: np.ndarray, *amounts: np.ndarray) -> list:
+        distinct, first, index = np.unique(words, return_index=True, return_inverse=True)
+        sums = (np.bincount(index, amount).astype(np.int64) for amount in amounts)
+        return [distinct, own_counts[first], *sums]
+
+    def by_first_word(packet: pa.RecordBatch) -> pa.RecordBatch:
+        words, *_, counts, own_counts = packets.fields_of(packet, model.estimation.order + 2)
+        fields = per_word(words, own_counts, counts, np.ones(len(words)))
+        return packets.Route(packet, fields[0], model.shards).send(fields)
+
+    def level(sent: pa.Table) -> dict[str, np.ndarray]:
+        words, own_counts, counts, successors = per_word(*packets.fields_of(sent, 4))
+        spent = counts - model.estimation.discount * successors
+        return {"words": compress(words), "backoff": quantise(1 - spent / own_counts)}
 
-    sharded = weights.withColumn("shard", F.col("word") % model.shards)
-    return _write_shards(model, "backoffs", sharded, level)
+    return _write_shards(model, "backoffs", packets.ask(bigrams, by_first_word), level)
 
 
 def _write_shards(
     model: LanguageModel,
     kind: str,
-    rows: DataFrame,
+    sent: DataFrame,
     build: Callable[[pa.Table], dict[str, np.ndarray]],
 ) -> DataFrame:
-    """Write a file for every shard, with or without rows, when the result is computed."""
+    """Write a file for every shard, with or without records, when the result is computed."""
 
     def write_shard(own: pa.Table) -> pa.Table:
         path = model.shard_path(kind, own["shard"][0].as_py())
-        write_arrays(path, build(own.drop_null()))
+        write_arrays(path, build(own))
         return pa.table({"path": [path]})
 
-    every_shard = rows.sparkSession.range(model.shards).toDF("shard")
-    padded = rows.unionByName(every_shard, allowMissingColumns=True)
-    return padded.groupBy("shard").applyInArrow(write_shard, "path string")
+    every_shard = sent.union(packets.empty_packets(sent.sparkSession, model.shards))
+    return by_shard(every_shard).applyInArrow(write_shard, "path string")
 
 
 def _score(model: LanguageModel, encoded: DataFrame, workspace: Workspace) -> DataFrame:
