@@ -7,6 +7,7 @@ from orderlake.analytics.sales import dated_sales
 from orderlake.functions.dates import month_start
 from orderlake.functions.values import revenue
 from orderlake.operators.joins import lookup
+from orderlake.sources.scratch import materialize
 
 
 def customer_value(orders: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def customer_value(orders: DataFrame) -> DataFrame:
         )
     )
     gap = F.datediff("day", F.lag("day").over(Window.partitionBy(*account).orderBy("day")))
-    customers = (
+    customers = materialize(
         days.withColumn("gap", gap)
         .groupBy(*account)
         .agg(
@@ -41,10 +42,7 @@ def customer_value(orders: DataFrame) -> DataFrame:
     frequency = ["currency_clean", "order_count"]
     currency = Window.partitionBy("currency_clean")
     quintiles = (
-        _known_customers(orders)
-        .groupBy(*account)
-        .agg(F.count("*").alias("order_count"))
-        .groupBy(*frequency)
+        customers.groupBy(*frequency)
         .count()
         .select(
             *frequency,

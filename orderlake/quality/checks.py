@@ -2,9 +2,8 @@
 
 import json
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,12 +138,12 @@ def tally(
 ) -> DataFrame:
     """The :data:`COUNTS` of each check, which is known by its ``position`` in ``checks``.
 
-    All row-by-row checks share one scan of just their columns. Each uniqueness check adds a
-    shuffle of its column's distinct values.
+    All row-by-row checks share one scan of just their columns. All uniqueness checks share
+    another, with one shuffle of their columns' distinct values.
     """
     schema = rows.schema
     no_count = F.lit(None).cast("bigint")
-    scanned, keyed = [], []
+    scanned, keyed = [], {}
     for position, check in enumerate(checks):
         obstacle = check.obstacle(rows.sparkSession, schema)
         if obstacle:
@@ -154,12 +153,12 @@ def tally(
         elif check.kind == UNIQUE and check.column in known_unique:
             scanned.append(_entry(position, F.count(check.value(schema)), F.lit(0)))
         elif check.kind == UNIQUE:
-            keyed.append(_tally_repeats(rows, position, check.value(schema), by))
+            keyed[position] = check.value(schema)
         else:
             scanned.append(_entry(position, *check.counts(schema)))
 
     one_scan = rows.groupBy(*by).agg(F.count("*").alias("row_count"), _entries(scanned))
-    everything = reduce(DataFrame.unionByName, keyed, one_scan)
+    everything = one_scan.unionByName(_tally_repeats(rows, keyed, by)) if keyed else one_scan
     return everything.select(*by, "row_count", F.inline("entries"))
 
 
@@ -191,16 +190,24 @@ def _entries(entries: Sequence[Column]) -> Column:
     return F.array(*entries).cast(f"array<{_ENTRY_TYPE}>").alias("entries")
 
 
-def _tally_repeats(rows: DataFrame, position: int, value: Column, by: Sequence[str]) -> DataFrame:
-    copies = F.when(F.col("_value").isNotNull(), F.col("_copies"))
-    repeated = F.when(copies > 1, copies)
+def _tally_repeats(rows: DataFrame, values: Mapping[int, Column], by: Sequence[str]) -> DataFrame:
+    """One scan and one shuffle for all uniqueness checks, given as ``values`` by position."""
+    position = F.col("_position")
+    names = {number: f"_value_{number}" for number in values}
+    keys = (F.when(position == number, values[number]).alias(names[number]) for number in values)
+
+    def entry(number: int) -> Column:
+        copies = F.when(F.col(names[number]).isNotNull(), F.col("_copies"))
+        return _entry(number, total(copies), total(F.when(copies > 1, copies)))
+
     return (
-        rows.groupBy(*by, value.alias("_value"))
+        rows.withColumn("_position", F.explode(F.lit(list(values))))
+        .groupBy(*by, position, *keys)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*by)
         .agg(
-            total("_copies").alias("row_count"),
-            _entries([_entry(position, total(copies), total(repeated))]),
+            total(F.when(position == min(values), F.col("_copies"))).alias("row_count"),
+            _entries(list(map(entry, values))),
         )
     )
 
