@@ -4,6 +4,7 @@ Intermediate results are written there as Parquet. That cuts their lineage, surv
 any executor and gives Spark their true size when it chooses how to join them.
 """
 
+import atexit
 import tempfile
 import uuid
 
@@ -15,12 +16,14 @@ SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The configured folder. Only a single-machine session may go without one."""
+    """The configured folder. A single-machine session without one gets its own until it ends."""
     folder = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="orderlake-")
+        own = tempfile.TemporaryDirectory(prefix="orderlake-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        folder = own.name
         spark.conf.set(SETTING, folder)
     return FileSystem(spark, folder).qualify(folder)
 
