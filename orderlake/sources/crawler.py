@@ -19,7 +19,7 @@ from orderlake.schemas import BIGINT, FILE_VERSION, RAW_PARTITIONS, TEXT, struct
 from orderlake.sources import schema_discovery
 from orderlake.sources.bookmark import FileSource
 from orderlake.sources.catalog import RAW_TABLE, CatalogTable
-from orderlake.sources.file_versions import VERSION_COLUMNS, folders_of, source_version
+from orderlake.sources.file_versions import VERSION_COLUMNS, FileSelection, source_version
 from orderlake.sources.filesystem import FileSystem
 from orderlake.sources.raw_zone import (
     FOLDER_VALUES,
@@ -47,12 +47,11 @@ def crawl_raw_zone(zone: RawZone, database: str, listing: DataFrame | None = Non
     listing = zone.list_files() if listing is None else listing
     crawled = _crawled(zone)
     crawled.recover()
-    pending = listing.join(crawled.read(), list(VERSION_COLUMNS), "left_anti")
-    folders = folders_of(pending)
+    pending = FileSelection(listing.join(crawled.read(), list(VERSION_COLUMNS), "left_anti"))
     # Folders are registered first, since a file that is on record is never looked at again.
-    _register_text(zone, database, folders)
-    if folders:
-        lines = zone.read_lines(pending).select("line_text", *source_version())
+    _register_text(zone, database, pending.folders)
+    if pending.folders:
+        lines = zone.read_selected_lines(pending).select("line_text", *source_version())
         crawled.rewrite(schema_discovery.kind_counts(lines, VERSION_COLUMNS), replacing=())
     return _define_view(zone, database, crawled_fields(zone, listing))
 

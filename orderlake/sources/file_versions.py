@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import utc_wall_clock
+from orderlake.functions.sql_text import string_literal
 from orderlake.operators.joins import lookup
 from orderlake.operators.ranking import first_per_group
 from orderlake.schemas import FILE_VERSION, RAW_COLUMNS
@@ -37,50 +38,52 @@ def list_versions(spark: SparkSession, folder: str, pattern: str = "*") -> DataF
     return files.select(*source_version()).coalesce(tasks)
 
 
-def folders_of(versions: DataFrame) -> list[str]:
-    """The folders that hold these files."""
-    folders = versions.select(_folder(F.col("file_path"))).distinct().collect()
-    return sorted(unquote(row[0]) for row in folders)
-
-
-def only_versions(
-    scan: DataFrame, versions: DataFrame, max_listed: int = MAX_LISTED_VERSIONS
-) -> DataFrame:
-    """Restrict a scan of files to the given versions.
+class FileSelection:
+    """Some file versions to read, and the ``folders`` that hold them.
 
     Up to ``max_listed`` versions become a filter on file metadata, so no other file is opened.
     A larger backlog is joined instead, after skipping the folders that hold none of it and the
     files that are older than all of it.
     """
-    wanted = versions.select(*_fingerprints(*map(F.col, VERSION_COLUMNS)))
-    path, modified_at, size = source_version()
-    rows = scan.select("*", *_fingerprints(path, modified_at, size))
-    if is_wanted := _listed(wanted, "_version", max_listed):
-        return rows.where(is_wanted).drop(*wanted.columns)
-    if in_wanted_folder := _listed(wanted.select("_folder").distinct(), "_folder", max_listed):
-        rows = rows.where(in_wanted_folder)
-    oldest = versions.agg(F.min("modified_at").cast("string")).first()[0]
-    recent = rows.where(modified_at >= F.lit(oldest).cast("timestamp_ntz"))
-    return recent.where(F.col("_version").isin(wanted.select("_version"))).drop(*wanted.columns)
-
-
-def _fingerprints(path: Column, modified_at: Column, size: Column) -> list[Column]:
-    return [
-        F.xxhash64(path, modified_at, size).alias("_version"),
-        F.xxhash64(_folder(path)).alias("_folder"),
-    ]
 
+    def __init__(self, versions: DataFrame, max_listed: int = MAX_LISTED_VERSIONS):
+        folder = _folder(F.col("file_path")).alias("folder")
+        self._versions = versions.select(F.xxhash64(*VERSION_COLUMNS).alias("id"), folder, "*")
+        # Ordered, this is one job; unordered, Spark would try ever more partitions in turn.
+        found = self._versions.select("id", "folder").orderBy("id").take(max_listed + 1)
+        self._ids = [row.id for row in found] if len(found) <= max_listed else None
+        if self._ids is None:
+            found = self._versions.select("folder").distinct().collect()
+        self._spelled_folders = sorted({row.folder for row in found})
+        self.folders = list(map(unquote, self._spelled_folders))
+
+    def restrict(self, scan: DataFrame) -> DataFrame:
+        """The rows of a scan of files that come from the selected versions."""
+        if not self.folders:
+            return scan.where(F.lit(False))
+        path, modified_at, _ = source_version()
+        rows = scan.withColumns({"_version": source_id(), "_folder": _folder(path)})
+        if self._ids is not None:
+            rows = rows.where(f"_version IN ({', '.join(f'{number}L' for number in self._ids)})")
+        else:
+            oldest = self._versions.agg(F.min("modified_at").cast("string")).first()[0]
+            rows = (
+                rows.where(f"_folder IN ({', '.join(map(string_literal, self._spelled_folders))})")
+                .where(modified_at >= F.lit(oldest).cast("timestamp_ntz"))
+                .where(F.col("_version").isin(self._versions.select("id")))
+            )
+        return rows.drop("_version", "_folder")
 
-def _folder(path: Column) -> Column:
-    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
 
+def only_versions(
+    scan: DataFrame, versions: DataFrame, max_listed: int = MAX_LISTED_VERSIONS
+) -> DataFrame:
+    """Restrict a scan of files to a :class:`FileSelection` of the given versions."""
+    return FileSelection(versions, max_listed).restrict(scan)
 
-def _listed(rows: DataFrame, column: str, max_listed: int) -> str | None:
-    """A SQL test for the numbers in a column; None if there are more than ``max_listed``."""
-    found = rows.select(column).take(max_listed + 1)
-    if len(found) > max_listed:
-        return None
-    return f"{column} IN ({', '.join(f'{row[0]}L' for row in found)})" if found else "false"
+
+def _folder(path: Column) -> Column:
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
 
 
 def current_uploads(history: DataFrame, as_of: datetime | None = None) -> DataFrame:

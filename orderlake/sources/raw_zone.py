@@ -19,7 +19,7 @@ from orderlake.schemas import (
     UPLOAD_FOLDER,
     struct_of,
 )
-from orderlake.sources.file_versions import folders_of, list_versions, only_versions
+from orderlake.sources.file_versions import FileSelection, list_versions
 from orderlake.sources.filesystem import FileSystem, glob_escaped
 from orderlake.sources.writing import appender
 
@@ -79,15 +79,18 @@ class RawZone:
         return _records(self.read_lines(versions))
 
     def read_lines(self, versions: DataFrame | None = None) -> DataFrame:
-        """Lines as ``line_text``. For some ``versions``, only their folders are listed."""
-        reader = self.spark.read.schema(STORED_LINE).options(**READ_OPTIONS)
-        if versions is None:
-            scan = reader.text(self.require_folder())
-        else:
-            folders = list(map(glob_escaped, folders_of(versions)))
-            scan = only_versions(reader.option("basePath", self.folder).text(folders), versions)
+        """The lines of all files, or of some ``versions``, as ``line_text``."""
+        if versions is not None:
+            return self.read_selected_lines(FileSelection(versions))
+        scan = self.spark.read.schema(STORED_LINE).text(self.require_folder(), **READ_OPTIONS)
         return scan.selectExpr("line_text", *FOLDER_VALUES)
 
+    def read_selected_lines(self, files: FileSelection) -> DataFrame:
+        """Like :meth:`read_lines`, listing only the folders of the selected files."""
+        reader = self.spark.read.schema(STORED_LINE).options(**READ_OPTIONS, basePath=self.folder)
+        scan = reader.text(list(map(glob_escaped, files.folders)))
+        return files.restrict(scan).selectExpr("line_text", *FOLDER_VALUES)
+
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The uploads as a stream in order of modification time, shaped by :func:`as_uploads`."""
         return as_uploads(_records(self._line_stream(max_files_per_batch)))
