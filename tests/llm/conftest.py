@@ -4,11 +4,6 @@ import duckdb
 import pytest
 
 
-@pytest.fixture(autouse=True)
-def rows_travel_as_arrow(configure):
-    configure({"spark.sql.execution.arrow.pyspark.enabled": "true"})
-
-
 @pytest.fixture(scope="session")
 def corpus_sql(small_data):
     """DuckDB over the snapshot's documents, with the CRC-32 that it lacks."""
