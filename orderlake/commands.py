@@ -4,7 +4,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from orderlake import notices, registry
 from orderlake.functions.dates import ORDER_DATE_FORMATS
@@ -12,14 +12,13 @@ from orderlake.plans import maintenance, merges, quarantine, report_history
 from orderlake.plans.cleaning_job import run_cleaning_job
 from orderlake.plans.gated_load import GatedLoad
 from orderlake.plans.quality_job import run_quality_job
-from orderlake.plans.withdrawal import withdraw_uploads
+from orderlake.plans.withdrawal import sound_uploads, withdraw_uploads
 from orderlake.quality.checks import ORDER_CHECKS, Check
 from orderlake.quality.rules import checks_from_table
 from orderlake.schemas import QUALITY_RULES
 from orderlake.sources import catalog, crawler, serving
-from orderlake.sources.bookmark import Bookmark
 from orderlake.sources.lake import Lake
-from orderlake.sources.raw_zone import RawZone, as_uploads
+from orderlake.sources.raw_zone import RawZone
 from orderlake.sources.table import PartitionedTable
 from orderlake.streaming import alerts, current_state, dedup, routing
 
@@ -138,14 +137,14 @@ def preview(
 
 def backfill(spark: SparkSession, raw_folder: str, target_path: str) -> None:
     """Replace every region and month that the folder's uploads have orders for."""
-    uploads = _sound_uploads(spark, raw_folder, target_path)
-    merges.backfill(uploads, PartitionedTable(spark, target_path))
+    table = PartitionedTable(spark, target_path).for_rewrite()
+    merges.backfill(sound_uploads(RawZone(spark, raw_folder), table), table)
 
 
 def upsert(spark: SparkSession, raw_folder: str, target_path: str) -> None:
     """Make each order's latest upload in the folder its one stored row."""
-    uploads = _sound_uploads(spark, raw_folder, target_path)
-    merges.upsert_latest(uploads, PartitionedTable(spark, target_path))
+    table = PartitionedTable(spark, target_path).for_rewrite()
+    merges.upsert_latest(sound_uploads(RawZone(spark, raw_folder), table), table)
 
 
 def withdraw(
@@ -276,13 +275,6 @@ COMMANDS = (
 )
 
 
-def _sound_uploads(spark: SparkSession, raw_folder: str, target_path: str) -> DataFrame:
-    """All uploads but those that were withdrawn from the target."""
-    zone, withdrawn = RawZone(spark, raw_folder), Bookmark.of_withdrawals(spark, target_path)
-    sound = withdrawn.pending(zone.list_files()) if withdrawn.ledger.has_files() else None
-    return as_uploads(zone.read(sound))
-
-
 def _table_to_maintain(spark: SparkSession, target_path: str) -> PartitionedTable:
     """Recovery comes first, since a stop in the middle of a swap can make a table look empty."""
     table = PartitionedTable(spark, target_path)

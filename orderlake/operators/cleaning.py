@@ -12,7 +12,7 @@ from orderlake.errors import RawDataEmpty
 from orderlake.functions.dates import ORDER_DATE_FORMATS, parse_first
 from orderlake.functions.values import clean_currency, parse_price
 from orderlake.operators.dedup import first_uploads
-from orderlake.schemas import TEXT
+from orderlake.schemas import CURATED_COLUMNS, TEXT, UNDECLARED
 
 
 def clean(raw: DataFrame, date_formats: Sequence[str] = ORDER_DATE_FORMATS) -> DataFrame:
@@ -57,6 +57,11 @@ def with_order_month(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"year": F.year(day), "month": F.month(day)})
 
 
+def published_columns(orders: DataFrame) -> DataFrame:
+    """The curated columns of standardized orders, and their undeclared fields if they have any."""
+    return orders.select(*CURATED_COLUMNS, *{UNDECLARED}.intersection(orders.columns))
+
+
 def require_rows(rows: DataFrame, source_name: str) -> DataFrame:
     """Return ``rows``, or raise :class:`RawDataEmpty` so that no input never looks like success."""
     if rows.isEmpty():

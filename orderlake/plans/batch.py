@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import ORDER_DATE_FORMATS
-from orderlake.operators.cleaning import clean, require_rows
+from orderlake.operators.cleaning import clean, published_columns, require_rows
 from orderlake.plans.merges import append_unseen
-from orderlake.schemas import CURATED_COLUMNS, UNDECLARED
+from orderlake.schemas import UNDECLARED
 from orderlake.sources.bookmark import Bookmark, FileSource
 from orderlake.sources.raw_zone import as_uploads
 from orderlake.sources.scratch import Scratch
@@ -68,7 +68,7 @@ class Batch:
         before, after, rows = Observation(), Observation(), F.count("*").alias("rows")
         carried = {UNDECLARED}.intersection(table.schema.names, self._records.columns)
         raw = as_uploads(self._records, *carried)
-        cleaned = clean(raw.observe(before, rows), date_formats).select(*CURATED_COLUMNS, *carried)
+        cleaned = published_columns(clean(raw.observe(before, rows), date_formats))
         stamps = {name: F.lit(value) for name, value in (audit_values or {}).items()}
         append_unseen(cleaned.observe(after, rows).withColumns(stamps), table, into=staged)
         counts = DedupCounts(before.get["rows"], after.get["rows"])

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.cleaning import clean, standardize
+from orderlake.operators.cleaning import clean, published_columns, standardize
 from orderlake.operators.dedup import latest_uploads
 from orderlake.operators.joins import lookup
-from orderlake.schemas import CURATED_COLUMNS, ORDER_KEY
+from orderlake.schemas import ORDER_KEY
 from orderlake.sketches.membership import possibly_among
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
@@ -53,7 +53,7 @@ def upsert_latest(
     """
     table = table.for_rewrite()
     with Scratch(table.spark) as scratch:
-        incoming = scratch.save(standardize(latest_uploads(raw)).select(*CURATED_COLUMNS))
+        incoming = scratch.save(published_columns(standardize(latest_uploads(raw))))
         places = scratch.save(stored_places(incoming, table))
         outdated, known_ids = table.files_of(places), places.select("order_id").distinct()
         if action_column:
@@ -75,4 +75,4 @@ def backfill(raw: DataFrame, table: PartitionedTable) -> None:
     Stored rows of those partitions leave the table unless ``raw`` holds them too, so it should
     cover whole months. ``audits.reconciliation.overwrite_losses`` counts such rows beforehand.
     """
-    table.overwrite_partitions(clean(raw).select(*CURATED_COLUMNS))
+    table.overwrite_partitions(published_columns(clean(raw)))

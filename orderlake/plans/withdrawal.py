@@ -2,12 +2,12 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.cleaning import clean
+from orderlake.operators.cleaning import clean, published_columns
 from orderlake.operators.joins import lookup
-from orderlake.schemas import CURATED_COLUMNS, ORDER_KEY, UNDECLARED
+from orderlake.schemas import ORDER_KEY, UNDECLARED
 from orderlake.sources.bookmark import Bookmark
 from orderlake.sources.file_versions import source_version
 from orderlake.sources.raw_zone import RawZone, as_uploads
@@ -40,15 +40,21 @@ def withdraw_uploads(
         removed = scratch.save(table.read_with_file().where(is_faulty).select("order_id", "_file"))
         if not (files := table.files_of(removed)):
             return
-        carried = [UNDECLARED] if UNDECLARED in table.schema.names else []
-        others = as_uploads(zone.read(withdrawn.pending(zone.list_files())), *carried)
+        others = sound_uploads(zone, table)
         rivals = lookup(others, removed.select("order_id"), ORDER_KEY, "left_semi")
         marks = {flag_column: F.lit(True)} if flag_column else {}
-        successors = clean(rivals).select(*CURATED_COLUMNS, *carried).withColumns(marks)
+        successors = published_columns(clean(rivals)).withColumns(marks)
         kept = table.read_files(files).where(~is_faulty)
         table.rewrite_files(kept.unionByName(successors, allowMissingColumns=True), files)
 
 
+def sound_uploads(zone: RawZone, table: PartitionedTable) -> DataFrame:
+    """All uploads but those withdrawn from the table, with undeclared fields if it stores them."""
+    withdrawn = Bookmark.of_withdrawals(zone.spark, table.path)
+    sound = withdrawn.pending(zone.list_files()) if withdrawn.ledger.has_files() else None
+    return as_uploads(zone.read(sound), *{UNDECLARED}.intersection(table.schema.names))
+
+
 def _in_folders(folders: Collection[tuple[str, str]]) -> Column:
     own = F.array(*(F.coalesce(name, F.lit("")) for name in ("region", "date")))
     listed = F.array(*(F.lit(list(folder)) for folder in folders)).cast("array<array<string>>")

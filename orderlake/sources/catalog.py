@@ -71,16 +71,20 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.identifier)
 
     def add_partitions(self, folders: Collection[str], columns: Sequence[str]) -> None:
-        """Like :meth:`refresh` if only these partition folders are new, but listing no other."""
+        """Add those of the partition folders that the catalog lacks, without listing any file."""
+
+        def names(folder: str) -> list[str]:
+            return folder.split("/")[-len(columns) :]
 
         def clause(folder: str) -> str:
-            values = map(folder_value, folder.split("/")[-len(columns) :])
+            values = map(folder_value, names(folder))
             spelled = (f"{quoted(c)} = {string_literal(v) if v else 'NULL'}" for c, v in values)
             return f"PARTITION ({', '.join(spelled)}) LOCATION {string_literal(folder)}"
 
-        if folders:
-            clauses = " ".join(map(clause, folders))
-            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {clauses}")
+        shown = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect() if folders else []
+        known = {row[0] for row in shown}
+        if clauses := [clause(each) for each in folders if "/".join(names(each)) not in known]:
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {' '.join(clauses)}")
         self.forget_cached_files()
 
     def define_view(self, text: str, properties: Mapping[str, str]) -> "CatalogTable":

@@ -8,7 +8,7 @@ What a crawl learns is kept per file version under ``<raw folder>/_crawled``. Th
 the merged schema and the crawl's progress, so a stop cannot leave the two at odds.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from orderlake.sources import schema_discovery
 from orderlake.sources.bookmark import FileSource
 from orderlake.sources.catalog import RAW_TABLE, CatalogTable
 from orderlake.sources.file_versions import VERSION_COLUMNS, FileSelection, source_version
-from orderlake.sources.filesystem import FileSystem
+from orderlake.sources.filesystem import FileSystem, glob_escaped
 from orderlake.sources.raw_zone import (
     FOLDER_VALUES,
     PARSED_LINE,
@@ -48,19 +48,16 @@ def crawl_raw_zone(zone: RawZone, database: str, listing: DataFrame | None = Non
     crawled = _crawled(zone)
     crawled.recover()
     pending = FileSelection(listing.join(crawled.read(), list(VERSION_COLUMNS), "left_anti"))
-    # Folders are registered first, since a file that is on record is never looked at again.
-    _register_text(zone, database, pending.folders)
     if pending.folders:
         lines = zone.read_selected_lines(pending).select("line_text", *source_version())
         crawled.rewrite(schema_discovery.kind_counts(lines, VERSION_COLUMNS), replacing=())
-    return _define_view(zone, database, crawled_fields(zone, listing))
+    return _register(zone, database, crawled_fields(zone, listing))
 
 
 def catalog_raw_folders(zone: RawZone, database: str) -> CatalogTable:
     """Make ``raw`` cover all folders under the fields crawled so far, without opening an upload."""
-    _register_text(zone, database, None)
     fields = crawled_fields(zone, zone.list_files()) if _crawled(zone).has_files() else None
-    return _define_view(zone, database, fields)
+    return _register(zone, database, fields)
 
 
 def crawled_fields(zone: RawZone, listing: DataFrame) -> DataFrame:
@@ -83,19 +80,17 @@ def _crawled(zone: RawZone) -> PartitionedTable:
     return PartitionedTable(zone.spark, f"{zone.folder}/_crawled", _FIELDS_BY_FILE, ())
 
 
-def _register_text(zone: RawZone, database: str, new_folders: Collection[str] | None) -> None:
-    CatalogTable(zone.spark, database, TEXT_TABLE).register(
-        zone.require_folder(), "text", STORED_LINE, RAW_PARTITIONS, READ_OPTIONS, new_folders
-    )
-
+def _register(zone: RawZone, database: str, fields: DataFrame | None) -> CatalogTable:
+    files = FileSystem(zone.spark, zone.require_folder())
+    root = files.qualify(zone.folder)
+    folders = files.glob(glob_escaped(root) + "".join(f"/{name}=*" for name in RAW_PARTITIONS))
+    lines = CatalogTable(zone.spark, database, TEXT_TABLE)
+    lines.register(root, "text", STORED_LINE, RAW_PARTITIONS, READ_OPTIONS, folders)
 
-def _define_view(zone: RawZone, database: str, fields: DataFrame | None) -> CatalogTable:
     json_lines.allow_repeated_keys(zone.spark)
     columns = {} if fields is None else schema_discovery.table_columns(fields)
-    text = _view_text(CatalogTable(zone.spark, database, TEXT_TABLE), columns)
-    folder = FileSystem(zone.spark, zone.folder).qualify(zone.folder)
     view = CatalogTable(zone.spark, database, RAW_TABLE)
-    return view.define_view(text, {_FOLDER_PROPERTY: folder})
+    return view.define_view(_view_text(lines, columns), {_FOLDER_PROPERTY: root})
 
 
 def _view_text(lines: CatalogTable, columns: Mapping[str, str]) -> str:

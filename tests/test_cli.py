@@ -12,9 +12,9 @@ from tests.samples import Stop, curated, order, stop, stored_order, upload, valu
 
 @pytest.fixture
 def run(spark):
-    def run_job(job: str, **options) -> int:
+    def run_job(job: str, *flags: str, **options) -> int:
         spelled = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
-        return main([job, *spelled], spark)
+        return main([job, *flags, *spelled], spark)
 
     return run_job
 
@@ -76,6 +76,31 @@ def test_a_job_takes_an_upload_to_a_new_output(spark, run, zone, tmp_path, job,
     assert spark.read.parquet(folders[output]).count() == 1
 
 
+def test_undeclared_fields_outlast_a_withdrawal_and_an_upsert(spark, run, zone, table, tmp_path):
+    def coupons():
+        return values(spark.read.parquet(table.path).selectExpr("undeclared:coupon::string"))
+
+    for day, coupon in (("2026-09-22", "faulty"), ("2026-09-23", "sound")):
+        upload(zone, "1.jsonl", json.dumps({"order_id": "a", "coupon": coupon}), date=day)
+    lake = {"raw_folder": zone.folder, "target_path": table.path}
+    assert run("ingest", "--carry-undeclared", **lake, quarantine_path=tmp_path / "side") == 0
+    assert coupons() == [("faulty",)]
+    assert run("withdraw", **lake, upload_folders="US/2026-09-22") == 0
+    assert coupons() == [("sound",)]
+    assert run("upsert", **lake) == 0
+    assert coupons() == [("sound",)]
+
+
+def test_a_failed_check_leaves_a_notice_and_a_report_to_import(spark, run, table, tmp_path):
+    table.append(curated(spark, stored_order(None)))
+    reports, notices, history = (tmp_path / name for name in ("reports", "notices", "history"))
+    assert run("check", target_path=table.path, report_folder=reports, notice_folder=notices) == 1
+    (notice,) = notices.glob("*.json")
+    assert "not_null(order_id)" in json.loads(notice.read_text())["message"]
+    assert run("import-reports", report_folder=reports, history_path=history) == 0
+    assert values(spark.read.parquet(str(history)).where("NOT success"), "entry_no") == [1]
+
+
 def test_a_compaction_that_stopped_with_no_partition_in_place_is_simply_run_again(
     spark, run, table, monkeypatch
 ):

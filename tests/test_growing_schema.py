@@ -41,6 +41,13 @@ def test_a_crawl_reads_only_new_files_and_forgets_replaced_ones(zone, database,
     assert read == [[number], [text], [other_number]]
 
 
+def test_a_second_catalog_gets_the_folders_that_another_crawl_saw_first(zone, database):
+    for day in ("2026-09-22", "2026-09-23"):
+        upload(zone, "1.jsonl", order(day), date=day)
+        first, second = (crawler.crawl_raw_zone(zone, name) for name in (database, f"{database}2"))
+    assert values(second.read(), "date") == values(first.read(), "order_id")
+
+
 def test_no_field_is_lost_however_many_there_are(spark, zone, database):
     fields = {f"f{number}": number for number in range(10_001)} | {"": 1, "a`'b": 2, "Status": 3}
     upload(zone, "wide.jsonl", json.dumps(fields), '{"f9999": 0}')
