@@ -1,7 +1,8 @@
 """Preparing text corpora for language-model training: filter, deduplicate, score, mix and pack.
 
-The operators agree on how they treat odd input. A null text is the empty text. Other columns never
-affect a result; where an operator passes them on, one that has the name of an output is replaced.
+The operators agree on how they treat odd input. A null text is the empty text, a text of any length
+is processed whole, and an empty table gives an empty result. Other columns never affect a result;
+where an operator passes them on, one that has the name of an output is replaced.
 """
 
 from pyspark import cloudpickle

@@ -36,6 +36,7 @@ def reconstruct(events: DataFrame, hot_conversation_events: int = HOT_KEY_ROWS)
     An event that was delivered twice counts once, and other or null kinds are ignored. A null
     ``seq`` comes last; ties go by :data:`KINDS`, then by text and message id. Null texts and roles
     are empty, null ids are ids like any other, and a conversation without messages has no rows.
+    Neither has an empty log. Texts are never cut, and further columns are ignored.
     """
     log = events.where(F.col("kind").isin(*KINDS)).select(
         "conv_id",

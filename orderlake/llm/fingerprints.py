@@ -79,7 +79,11 @@ class OrderMinHash:
 
 
 def with_fingerprint(docs: DataFrame, scheme: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Add ``fingerprint`` to every row. Equal texts get equal ones, and repeated rows all stay."""
+    """Add ``fingerprint``, of the whole text, to every row; a column of that name is replaced.
+
+    Equal texts get equal ones, as do null and empty texts. Repeated rows all stay, other columns
+    may hold anything, and an empty table stays empty.
+    """
     return docs.withColumn("fingerprint", scheme.fingerprint("text"))
 
 

@@ -80,6 +80,7 @@ class LanguageModel:
         Tokens are the words, split at ASCII white space after lowering A-Z, and one end mark; a
         null or empty text has only that. ``n_known`` counts the tokens that training has seen,
         and ``unigram_score`` uses no context. Ids may be null, and repeated rows score alike.
+        Long texts are scored whole, other columns are ignored, and an empty table gives no rows.
         """
         with Workspace(docs.sparkSession) as workspace:
             with Workspace(docs.sparkSession) as passing:

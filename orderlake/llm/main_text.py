@@ -66,7 +66,8 @@ def with_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
     """Add ``text``: the content blocks of the whole ``html``, in page order, one to a line.
 
     It is empty for a null or empty page and for one without content. Broken markup is read as far
-    as it goes. Every row stays. By default the tree is fitted to :func:`labelled_blocks`.
+    as it goes, and no page is too long. Every row stays, repeated or not, an earlier ``text`` is
+    replaced, and an empty table stays empty. The default tree is that of :func:`labelled_blocks`.
     """
     if tree is None:
         tree = fit_block_tree(labelled_blocks(pages.sparkSession))

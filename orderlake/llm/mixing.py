@@ -62,8 +62,9 @@ def mix(
     """The rows repeated at their :func:`repetition_rates`, in one global pseudo-random order.
 
     ``annotate`` adds ``copy``, which numbers a row's copies from 0, and ``shuffle_key``, by which
-    the result is sorted within and across partitions. Rows with equal id and text draw equal
-    counts, and ids may be null. A table without any text gives an empty mix.
+    the result is sorted within and across partitions; columns of those names are replaced. Rows
+    are copied unchanged, with any nulls and with texts of any length. Those with equal id and text
+    draw equal counts. A table without rows, or without any text, gives an empty mix.
     """
     rates = repetition_rates(docs, weights, exponent, epochs)
     target, draw, count, first, copy, key = (

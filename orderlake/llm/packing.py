@@ -106,8 +106,8 @@ def pack(
 
     Every batch is full but the last of each bucket. Padding is counted and left to the loader.
     A long text continues in further :func:`sequences`, and a null or empty one is just its end
-    mark. Repeated rows are all packed, and are scattered like any others. Ids may be null, and an
-    empty table gives no batches.
+    mark. Repeated rows are all packed, and are scattered like any others. Ids may be null, other
+    columns are ignored, and an empty table gives no batches.
     """
     encoded = sequences(docs, rank_file or RankFile.read(), batching.max_length)
     scatter = F.xxhash64(F.lit(batching.seed), F.monotonically_increasing_id())

@@ -129,7 +129,8 @@ def judge(docs: DataFrame, rules: Rules = Rules(), host: Column | str = "source"
 
     ``host`` is any column or expression, such as the domain of a URL. A row without one is judged
     by its text alone. Null and empty texts are too short. Repeated rows each count and each get a
-    result, ids may be null, and an empty table gives an empty one.
+    result, ids may be null, and an empty table gives an empty one. Long texts are read whole, a
+    value exactly at a limit passes, and other columns are ignored.
     """
     return _verdicts(docs, rules, host, keep).drop("text_hash")
 

@@ -62,7 +62,9 @@ def with_repeats(
 
     All occurrences are marked, overlapping ones and those within one document too. Matches never
     cross documents. Null, empty and short texts have no spans. Every row is an occurrence, so a
-    repeated row is marked whole, and ids may be null or shared. Every row stays.
+    repeated row is marked whole, and ids may be null or shared. Long texts are searched whole.
+    Every row stays with its other columns, of which one called ``name`` is replaced, and an empty
+    table stays empty.
     """
     reuse_worker_memory(docs.sparkSession)
     texts = docs.select("doc_id", or_empty("text").alias("text"))

@@ -165,7 +165,9 @@ class UrlClassifier:
 
         The longest rule that fits decides, and of equally long ones one that blocks. Without one,
         ``rule`` is null and the page is blocked if its score exceeds ``threshold``. A null or
-        malformed URL has an empty host and path and is scored like any other. Every row stays.
+        malformed URL has an empty host and path and is scored like any other, as is a very long
+        one. Every row stays, repeated or not, and columns with the added names are replaced. An
+        empty table stays empty.
         """
         added = ("host", "path", "rule", "verdict", "block_score")
         boxed = pages.drop(*added).select("url", F.struct("*").alias("page"))
