@@ -1,7 +1,9 @@
 """From raw documents to training batches: filter, deduplicate twice, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever further ones are called. Every stage
+takes nulls in any column, repeated rows and texts of any length, as its operator describes, and
+turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
