@@ -7,7 +7,8 @@
    shipped once per canopy rather than once per shingle.
 3. Every member is compared with its leader. Those that link are connected, so a group of near
    copies of any size takes one comparison per member.
-4. The remaining members are joined with their whole canopy in tiles of bounded size.
+4. Members outside their canopy's largest connected group are joined with the whole canopy, in
+   tiles of bounded size. Only sets that pass the filters and yet stay apart cost quadratic work.
 
 Each comparison first requires the agreed number of prefix matches. Pairs never become rows, and no
 link is lost. Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderlake.llm.documents import KEY, once_without
-from orderlake.llm.expressions import indexes, once
+from orderlake.llm.expressions import indexes
 from orderlake.llm.link_graph import components
 from orderlake.llm.shingle_sets import Similarity, shingle_sets
 from orderlake.llm.tile_join import TilePair
@@ -28,6 +29,7 @@ from orderlake.llm.workspace import Workspace, keep
 from orderlake.operators.joins import lookup
 
 _SET = ["size", "shared", "prefix", "matches"]
+_SIZE_CLASSES_PER_DOUBLING = 8
 
 
 def similar_groups(
@@ -38,6 +40,8 @@ def similar_groups(
     Words are split at ASCII white space after lowering A-Z. A text with too few words has their
     sequence as its one shingle. A null or blank text has none and is linked with nothing. Repeated
     rows are copies like any other. A null id comes last, so it only names a group without others.
+    Long texts count whole, a pair exactly at the threshold links, other columns are ignored, and
+    an empty table has no groups.
 
     ``count_links`` adds ``n_links``, the number of other rows that a row is linked with directly.
     For that, near copies have to be compared with each other even if they are already connected.
@@ -92,24 +96,39 @@ def _canopy_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.posexplode(single_match_prefix).alias("place", "shingle"),
     ).withColumn("left", (F.col("n_shared") - F.col("place")).cast("long"))
 
-    # The leader has the smallest share of rarer shingles, which puts it amid its near copies.
-    most_central = F.max(F.struct(F.col("left") / F.col("size"), "set_id"))["set_id"]
-    lists = postings.groupBy("shingle").agg(
-        most_central.alias("leader"), F.min("size").alias("smallest"), F.count("*").alias("sets")
-    )
     # A pair is found through its rarest common shingle, so its overlap must fit from there on.
-    hopeful = lookup(postings, lists.where("sets > 1"), ["shingle"], "inner").where(
+    hopeful = lookup(postings, _leaders(postings), ["shingle"], "inner").where(
         similarity.reached(F.col("left"), F.col("size"), F.col("smallest"))
     )
     memberships = hopeful.groupBy("set_id", "leader").agg(F.collect_list("place").alias("places"))
 
     leaders = sets.select(F.col("set_id").alias("leader"), F.struct(*_SET).alias("leading"))
     members = memberships.join(sets.select("set_id", "copies", *_SET), "set_id")
-    attached = _are_linked(F.struct(*_SET), F.col("leading"), similarity)
-    compared = lookup(members, leaders, ["leader"], "inner").withColumn("attached", once(attached))
+    linked = _are_linked(F.struct(*_SET), F.col("leading"), similarity)
+    compared = lookup(members, leaders, ["leader"], "inner").withColumn("linked", linked)
     return compared.drop("leading")
 
 
+def _leaders(postings: DataFrame) -> DataFrame:
+    """Each shingle of several prefixes, with its ``leader`` and the ``smallest`` size of its sets.
+
+    The leader is of the most common size, which rules out excerpts of a much-copied text, and has
+    the smallest share of rarer shingles, which puts it amid its near copies.
+    """
+    size_class = F.floor(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING)
+    by_size = postings.groupBy("shingle", size_class).agg(
+        F.count("*").alias("sets"),
+        F.min("size").alias("smallest"),
+        F.max(F.struct(F.col("left") / F.col("size"), "set_id")).alias("central"),
+    )
+    lists = by_size.groupBy("shingle").agg(
+        F.sum("sets").alias("sets"),
+        F.min("smallest").alias("smallest"),
+        F.max(F.struct("sets", "central"))["central"]["set_id"].alias("leader"),
+    )
+    return lists.where("sets > 1").drop("sets")
+
+
 def _are_linked(a: Column, b: Column, similarity: Similarity) -> Column:
     prefixes = (F.slice(side["shared"], 1, side["prefix"].cast("int")) for side in (a, b))
     is_candidate = F.size(F.array_intersect(*prefixes)) >= F.least(a["matches"], b["matches"])
@@ -123,9 +142,11 @@ def _links(members: DataFrame, similarity: Similarity, workspace: Workspace) ->
     def join_tiles(rows: pa.Table) -> pa.Table:
         return TilePair(rows, similarity).spanning_links()
 
-    tile_pairs = _tile_pairs(members.drop("places"), similarity, workspace)
+    with_leader = members.where("linked").selectExpr("set_id AS a", "leader AS b")
+    known = components(with_leader, similarity.shard_links, workspace).toDF("set_id", "group")
+    grouped = members.drop("places").join(workspace.save(known), "set_id", "left")
+    tile_pairs = _tile_pairs(grouped, similarity, workspace)
     among_rest = tile_pairs.applyInArrow(join_tiles, "a binary, b binary")
-    with_leader = members.where("attached").selectExpr("set_id AS a", "leader AS b")
     return workspace.save(with_leader.unionByName(among_rest))
 
 
@@ -135,31 +156,35 @@ def _link_counts(
     def count_in_tiles(rows: pa.Table) -> pa.Table:
         return TilePair(rows, similarity).link_counts()
 
-    tile_pairs = _tile_pairs(members.withColumn("attached", F.lit(False)), similarity, workspace)
+    ungrouped = members.withColumn("group", F.lit(None).cast("binary"))
+    tile_pairs = _tile_pairs(ungrouped, similarity, workspace)
     to_others = tile_pairs.applyInArrow(count_in_tiles, "set_id binary, n_links long")
     to_copies = sets.select("set_id", (F.col("copies") - 1).alias("n_links"))
     return to_others.unionByName(to_copies).groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
 
 
 def _tile_pairs(members: DataFrame, similarity: Similarity, workspace: Workspace) -> GroupedData:
-    """Groups of two tiles of a canopy, at least one of which holds members that are not attached.
+    """Every two tiles of a canopy, unless both hold the largest of its connected ``group``s.
 
-    The tiles of loose members are numbered first, and those of attached members after them.
+    The tiles of all other members, which are called loose, are numbered first.
     """
-
-    def tiles_for(chosen: Column) -> Column:
-        weight = F.greatest(
-            F.size("shared") / similarity.tile_shingles, F.lit(1 / similarity.tile_sets)
-        )
-        return F.ceil(F.sum(F.when(chosen, F.least(weight, F.lit(1))).otherwise(0)))
-
-    attached, loose_tiles, attached_tiles = map(F.col, ("attached", "loose", "others"))
-    sizes = members.groupBy("leader").agg(
-        tiles_for(~attached).alias("loose"), tiles_for(attached).alias("others")
+    capacity = similarity.tile_shingles
+    lightest = -(-capacity // similarity.tile_sets)
+    weight = F.least(F.greatest(F.size("shared"), F.lit(lightest)), F.lit(capacity))
+    groups = members.groupBy("leader", "group").agg(F.sum(weight).alias("weight"))
+    largest = F.max(F.when(F.col("group").isNotNull(), F.struct("weight", "group")))
+    settled = F.zeroifnull(largest["weight"])
+    sizes = groups.groupBy("leader").agg(
+        largest["group"].alias("largest"),
+        F.ceil((F.sum("weight") - settled) / capacity).alias("loose_tiles"),
+        F.ceil(settled / capacity).alias("other_tiles"),
     )
+
+    is_settled = F.col("group") == F.col("largest")
+    loose_tiles, other_tiles = F.col("loose_tiles"), F.col("other_tiles")
     spread = partial(F.pmod, F.xxhash64("set_id"))
-    tile = F.when(attached, loose_tiles + spread(attached_tiles)).otherwise(spread(loose_tiles))
-    partners = indexes(F.when(attached, loose_tiles).otherwise(loose_tiles + attached_tiles))
+    tile = F.when(is_settled, loose_tiles + spread(other_tiles)).otherwise(spread(loose_tiles))
+    partners = indexes(F.when(is_settled, loose_tiles).otherwise(loose_tiles + other_tiles))
     return (
         lookup(members, workspace.save(sizes.where(loose_tiles > 0)), ["leader"], "inner")
         .withColumn("tile", tile)

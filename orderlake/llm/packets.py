@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.llm.arrays import binary_column, blocks_of, flat_bytes, offsets_of, runs
 
-PACKET_SCHEMA = "block long, shard long, records long, payload binary"
+PACKET_SCHEMA = "block long, shard int, records long, payload binary"
 
 Fields = Sequence[np.ndarray]
 
@@ -88,7 +88,7 @@ class Route:
         starts, records = runs(self._targets)
         columns = {
             "block": np.full(len(starts), self._block, np.int64),
-            "shard": self._targets[starts].astype(np.int64),
+            "shard": self._targets[starts].astype(np.int32),
             "records": records,
             "payload": _payloads(_as_records(fields).take(self._order, axis=0), records),
         }
@@ -140,7 +140,7 @@ def ask(blocks: DataFrame, questions: Callable[[pa.RecordBatch], pa.RecordBatch]
 def empty_packets(spark: SparkSession, shards: int) -> DataFrame:
     """One packet without records for every shard, for steps that must visit them all."""
     return spark.range(shards).selectExpr(
-        "-1L AS block", "id AS shard", "0L AS records", "X'' AS payload"
+        "-1L AS block", "int(id) AS shard", "0L AS records", "X'' AS payload"
     )
 
 

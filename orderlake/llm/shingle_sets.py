@@ -18,7 +18,7 @@ from orderlake.llm import packets
 from orderlake.llm.arrays import list_column, offsets_of, ranges, scramble
 from orderlake.llm.documents import KEY_SCHEMA, key_columns
 from orderlake.llm.word_blocks import BLOCK_BYTES, Block, documents_of, word_blocks, word_hashes
-from orderlake.llm.workspace import Workspace, shard_count
+from orderlake.llm.workspace import Workspace, by_shard, shard_count
 
 SET_SCHEMA = (
     f"{KEY_SCHEMA}, size long, set_id binary, shared array<long>, prefix long, matches long"
@@ -78,7 +78,7 @@ def shingle_sets(docs: DataFrame, similarity: Similarity, workspace: Workspace)
             (counts,) = packets.Route(block, distinct, shards).receive(answers, 1)
             return _ordered_sets(documents_of(block), shingles, counts[index], sizes, similarity)
 
-        asked = packets.ask(blocks.drop("documents"), local_counts).groupBy("shard")
+        asked = by_shard(packets.ask(blocks.drop("documents"), local_counts))
         answers = passing.save(asked.applyInArrow(_corpus_counts, packets.PACKET_SCHEMA))
         return workspace.save(packets.with_answers(blocks, answers, order_sets, SET_SCHEMA))
 

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from orderlake.llm import jaccard_join
 from orderlake.llm.jaccard_join import drop_near_duplicates, similar_groups
 from orderlake.llm.shingle_sets import Similarity, cheapest_matches
 from tests.llm.corpora import (
@@ -72,6 +73,23 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert ordered(kept.collect()) == ordered(expected.collect())
 
 
+def test_many_near_copies_are_not_compared_with_each_other(spark, monkeypatch):
+    base, smallest_sets, tile_pairs = prose("base", 300), [], jaccard_join._tile_pairs
+
+    def watched_tile_pairs(*arguments):
+        pairs = tile_pairs(*arguments)
+        smallest_sets.extend(row[-1] for row in pairs.min("size").collect())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_tile_pairs", watched_tile_pairs)
+    excerpts = [" ".join(base.split()[at : at + 100]) for at in (0, 100, 200)]
+    docs = documents(spark, [*(edited(base, n, 1) for n in range(600)), *excerpts])
+    groups = similar_groups(docs, Similarity(tile_sets=8)).collect()
+    assert {row.component_id for row in groups} == {0, 600, 601, 602}
+    # Every two tiles that meet hold one of the excerpts.
+    assert set(smallest_sets) <= {96}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert similar_groups(documents(spark, [])).collect() == []
 
