@@ -107,7 +107,7 @@ def test_a_load_that_stops_while_publishing_is_simply_run_again(spark, zone, loa
     with monkeypatch.context() as patch, pytest.raises(LoadFailed, match="'publish'.*Stop"):
         publish = Change.publish
         patch.setattr(Change, "publish", lambda change: stop(publish(change)))
-        load.run_daily(zone.folder)
+        load.attempt(zone)
 
     assert load.run_daily(zone.folder).staged_rows == 0
     assert values(spark.table(f"{load.database}.orders"), "order_id") == ["a"]
