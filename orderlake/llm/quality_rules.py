@@ -8,15 +8,13 @@ Texts are read once, by built-in expressions. After that only counts move, summe
 shuffle, and the join back to a hot host's documents is split by adaptive execution.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.documents import KEY, key_columns, without
 from orderlake.llm.expressions import WORD, bind, indexes, matches, or_empty, total
-from orderlake.llm.workspace import Workspace, keep
+from orderlake.llm.workspace import keep
 from orderlake.operators.joins import lookup
 
 SYMBOL = "[#*$%&|<>]"
@@ -113,7 +111,7 @@ def host_verdicts(checked: DataFrame, rules: Rules = Rules()) -> DataFrame:
         .groupBy("host")
         .agg(
             F.count("*").alias("documents"),
-            F.count_if(F.size("failed_rules") > 0).alias("failures"),
+            F.count_if(~_breaks_no_rule()).alias("failures"),
         )
     )
     prior = BetaPrior.fit(hosts)
@@ -132,32 +130,38 @@ def judge(docs: DataFrame, rules: Rules = Rules(), host: Column | str = "source"
     result, ids may be null, and an empty table gives an empty one. Long texts are read whole, a
     value exactly at a limit passes, and other columns are ignored.
     """
-    return _verdicts(docs, rules, host, keep).drop("text_hash")
+    checked = keep(_checked(docs, F.col("doc_id"), rules, host))
+    hosts = keep(host_verdicts(checked, rules).drop("documents", "failures"))
+    blocked = F.coalesce("host_blocked", F.lit(False))
+    return lookup(checked, hosts, ["host"]).withColumns(
+        {"host_blocked": blocked, "kept": _breaks_no_rule() & ~blocked}
+    )
 
 
 def drop_rejected(
     docs: DataFrame, rules: Rules = Rules(), host: Column | str = "source"
 ) -> DataFrame:
-    """The rows that :func:`judge` keeps, unchanged."""
-    with Workspace(docs.sparkSession) as workspace:
-        verdicts = _verdicts(docs, rules, host, workspace.save)
-        return without(docs, keep(verdicts.where(~F.col("kept")).select(*KEY)))
+    """The rows that :func:`judge` keeps, unchanged.
 
+    Those that pass on their own are written down as they are checked. Only the list of blocked
+    hosts is joined to them, so texts are not shuffled unless that list is too long to broadcast.
+    """
+    row = F.when(_breaks_no_rule(), F.col("row")).alias("row")
+    whole_rows = _checked(docs, F.struct("*").alias("row"), rules, host)
+    checked = keep(whole_rows.select(row, "host", "failed_rules"))
+    blocked = keep(host_verdicts(checked, rules).where("host_blocked").select("host"))
+    return lookup(checked.where(_breaks_no_rule()), blocked, ["host"], "left_anti").select("row.*")
 
-def _verdicts(
-    docs: DataFrame, rules: Rules, host: Column | str, save: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+
+def _checked(docs: DataFrame, carried: Column, rules: Rules, host: Column | str) -> DataFrame:
     host = F.col(host) if isinstance(host, str) else host
-    signals = docs.select(
-        *key_columns(), host.alias("host"), F.inline(F.array(text_signals("text")))
-    )
+    signals = docs.select(carried, host.alias("host"), F.inline(F.array(text_signals("text"))))
     names = [F.when(broken, F.lit(name)) for name, broken in rules.broken().items()]
-    checked = save(signals.withColumn("failed_rules", F.array_compact(F.array(*names))))
-    hosts = save(host_verdicts(checked, rules).drop("documents", "failures"))
-    blocked = F.coalesce("host_blocked", F.lit(False))
-    return lookup(checked, hosts, ["host"]).withColumns(
-        {"host_blocked": blocked, "kept": (F.size("failed_rules") == 0) & ~blocked}
-    )
+    return signals.withColumn("failed_rules", F.array_compact(F.array(*names)))
+
+
+def _breaks_no_rule() -> Column:
+    return F.size("failed_rules") == 0
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
