@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.llm.expressions import or_empty
 from orderlake.operators.ranking import first_per_group
@@ -42,15 +43,10 @@ def with_findings(
     return docs.join(boxed, same_key, "left").withColumns(dict(columns(F.col(found)))).drop(found)
 
 
-def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of the documents whose key is not in ``listed``."""
-    key = unused_name(docs, "key")
-    keys = listed.select(F.struct(*KEY).alias(key))
-    return docs.join(keys, F.struct(*key_columns()) == F.col(key), "left_anti")
-
-
 def once_without(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """Like :func:`without`, but keeping one row of a document that is there several times."""
-    key = unused_name(docs, "key")
-    single = first_per_group(docs.withColumn(key, F.struct(*key_columns())), [key], [key])
-    return single.join(listed.select(F.struct(*KEY).alias(key)), key, "left_anti").drop(key)
+    """One row of each document whose key is not in ``listed``, in a single shuffle of the rows."""
+    key, kind = unused_name(docs, "key"), StructType.fromDDL(KEY_SCHEMA)
+    # Unless both keys have the very same type, the join would cast one and so shuffle it again.
+    keyed = docs.withColumn(key, F.struct(*key_columns()).cast(kind))
+    unwanted = listed.select(F.struct(*KEY).cast(kind).alias(key))
+    return first_per_group(keyed, [key], [key]).join(unwanted, key, "left_anti").drop(key)
