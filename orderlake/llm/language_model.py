@@ -34,7 +34,7 @@ from orderlake.llm.ngram_trie import (
     search_trie,
 )
 from orderlake.llm.vocabulary import BEGIN, Vocabulary, is_learned, marked_sequence
-from orderlake.llm.word_blocks import BLOCK_BYTES, Block, documents_of, word_blocks
+from orderlake.llm.word_blocks import Block, documents_of, word_blocks
 from orderlake.llm.workspace import Workspace, by_shard, keep, shard_count
 from orderlake.sources.filesystem import FileSystem
 from orderlake.sources.scratch import new_folder
@@ -51,7 +51,7 @@ class Estimation:
     order: int = 3
     min_count: int = 2
     discount: float = 0.9
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int = 6 << 20
     shard_records: int = 1_000_000
 
     def __post_init__(self):

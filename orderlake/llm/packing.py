@@ -25,7 +25,7 @@ from orderlake.operators.timeline import Timeline
 
 SEQUENCE_SCHEMA = "doc_id long, start long, length int, tokens binary"
 
-_ENCODED_BYTES = 8 << 20
+_ENCODED_BYTES = 5 << 20
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlake.llm import packets
 from orderlake.llm.arrays import list_column, offsets_of, ranges, scramble
 from orderlake.llm.documents import KEY_SCHEMA, key_columns
-from orderlake.llm.word_blocks import BLOCK_BYTES, Block, documents_of, word_blocks, word_hashes
+from orderlake.llm.word_blocks import Block, documents_of, word_blocks, word_hashes
 from orderlake.llm.workspace import Workspace, by_shard, shard_count
 
 SET_SCHEMA = (
@@ -38,8 +38,8 @@ class Similarity:
     words: int = 5
     percent: int = 80
     max_matches: int = 8
-    block_bytes: int = BLOCK_BYTES
-    shard_shingles: int = 1_500_000
+    block_bytes: int = 3 << 20
+    shard_shingles: int = 800_000
     shard_links: int = 1_000_000
     tile_sets: int = 256
     tile_shingles: int = 500_000

@@ -25,8 +25,6 @@ from orderlake.llm.expressions import or_empty
 from orderlake.llm.packets import encoded_cell
 from orderlake.llm.workspace import reuse_worker_memory
 
-BLOCK_BYTES = 6 << 20
-
 Block = pa.Table | pa.RecordBatch
 
 # Longer words are rare, and are hashed one by one.
