@@ -3,8 +3,11 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
+from orderlake.llm.page_outline import NO_ELEMENT, MarkedBlock, block_facts
+
 BLOCKS_TYPE = (
     "array<struct<text:string,words:int,link_words:int,heading:int,"
     "in_article:int,in_header:int,in_furniture:int>>"
@@ -36,7 +39,7 @@ _CLOSED_BY = {
     **dict.fromkeys(_HEADINGS, {*_HEADINGS, "p"}),
 }
 
-# Words in class, id and role attributes by which sites name the parts of a page.
+# Words in class, id, role and itemprop attributes by which sites name the parts of a page.
 _FURNITURE_NAMES = set(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
@@ -66,7 +69,8 @@ class _Place(NamedTuple):
     heading: int = 0
     in_article: bool = False
     in_header: bool = False
-    in_furniture: bool = False
+    furniture: int = NO_ELEMENT
+    article: int = NO_ELEMENT
 
 
 def text_blocks(html: str | None) -> list[dict]:
@@ -78,13 +82,15 @@ def text_blocks(html: str | None) -> list[dict]:
     reader = _BlockReader()
     reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html or ""))
     reader.close()
-    return reader.blocks
+    return block_facts(reader.blocks, reader.outer_furniture)
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[dict] = []
+        self.blocks: list[MarkedBlock] = []
+        self.outer_furniture: dict[int, int] = {}
+        self._numbers = count(NO_ELEMENT + 1)
         self._open, self._open_tags = [_Place()], Counter()
         self._texts: list[str] = []
         self._link_words, self._longest, self._place = 0, 0, _Place()
@@ -99,8 +105,11 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self._texts.append(" ")
         elif tag not in _VOID_TAGS:
-            self._open.append(_enter(self._open[-1], tag, dict(attrs)))
+            outer, number = self._open[-1], next(self._numbers)
+            self._open.append(_enter(outer, number, tag, dict(attrs)))
             self._open_tags[tag] += 1
+            if self._open[-1].furniture == number:
+                self.outer_furniture[number] = outer.furniture
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -131,10 +140,10 @@ class _BlockReader(HTMLParser):
         """Finish the current block, which counts as lying where its longest run of text does."""
         words = "".join(self._texts).split()
         if words:
-            flags = ("heading", "in_article", "in_header", "in_furniture")
-            counts = {"words": len(words), "link_words": min(self._link_words, len(words))}
-            place = {flag: int(getattr(self._place, flag)) for flag in flags}
-            self.blocks.append({"text": " ".join(words)} | counts | place)
+            inherited = ("heading", "in_article", "in_header", "furniture", "article")
+            place = {name: getattr(self._place, name) for name in inherited}
+            link_words = min(self._link_words, len(words))
+            self.blocks.append(MarkedBlock(" ".join(words), len(words), link_words, **place))
         self._texts, self._link_words, self._longest = [], 0, 0
 
     def _close(self, tag: str) -> None:
@@ -144,7 +153,7 @@ class _BlockReader(HTMLParser):
             self._open_tags[self._open.pop().tag] -= 1
 
 
-def _enter(outer: _Place, tag: str, attributes: dict[str, str | None]) -> _Place:
+def _enter(outer: _Place, number: int, tag: str, attributes: dict[str, str | None]) -> _Place:
     is_part = tag not in ("html", "body")
     names = _part_names(attributes, tag) if attributes and is_part else set()
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
@@ -159,13 +168,14 @@ def _enter(outer: _Place, tag: str, attributes: dict[str, str | None]) -> _Place
         heading=_HEADINGS.get(tag, outer.heading),
         in_article=outer.in_article or article,
         in_header=outer.in_header or tag == "header" or not names.isdisjoint(_HEADER_NAMES),
-        in_furniture=(outer.in_furniture or furniture) and not is_main,
+        furniture=NO_ELEMENT if is_main else number if furniture else outer.furniture,
+        article=number if tag == "article" else outer.article,
     )
 
 
 def _part_names(attributes: dict[str, str | None], tag: str) -> set[str]:
     # The id of a heading is usually made from its words.
-    named_by = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    named_by = ("class", "role") if tag in _HEADINGS else ("class", "role", "id", "itemprop")
     names = set()
     for label in " ".join(attributes.get(name) or "" for name in named_by).split():
         words = [word.lower() for word in _NAME_WORD.findall(label)]

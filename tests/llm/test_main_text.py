@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -25,6 +26,26 @@ LAYOUTS = [
     "<p hidden>{filler}</p><!-- {filler} --></article><div>{filler}</div>",
     "{menu}<article><header><h1>{title}</h1><p>By Someone</p></header>{body}</article>{menu}",
 ]
+MISLEADING = {
+    "a form around the page": "<form><div>{menu}</div><div id='content'><h1>{title}</h1>{body}"
+    "</div><div id='footer'>{filler}</div></form>",
+    "a wrapper named after its sidebar": "<div class='layout sidebar-right'><div class='story'>"
+    "<h1>{title}</h1>{body}</div><div class='sidebar'><h1>About</h1>{filler}</div></div>",
+    "a story open for comments": "<article class='post comments-open'><h1>{title}</h1>{body}"
+    "</article><div class='comments'><p>{filler}</p></div><div>{filler}</div>",
+    "a menu that is never closed": "<nav>{menu}<article><h1>{title}</h1>{body}</article>{filler}",
+    "more in main than the story": "<main><div>{filler}</div><article><h2>{title}</h2>{body}"
+    "</article><section><h3>Responses</h3><p>{filler}</p></section></main>",
+    "comments as nested articles": "<article><h1>{title}</h1>{body}<article><p>{filler}</article>",
+    "the body as a nested article": "<article><h1>{title}</h1><article>{body}</article></article>",
+    "teasers as articles": "<article><h2>{title}</h2>{body}</article>"
+    "<article><h2><a href='/next'>Another story</a></h2><p>{filler}</p></article>",
+    "a headline outside": "{menu}<h1>{title}</h1><div itemprop='articleBody'>{body}</div>{filler}",
+    "a header with content": "<header><div class='header-content'><h1>Site</h1></div></header>"
+    "<article><h1>{title}</h1>{body}</article>",
+    "a banner with the only h1": "<div class='banner'><h1>Site</h1><p>{filler}</p></div>"
+    "<div class='post'><h2>{title}</h2>{body}</div>",
+}
 UNMARKED = "<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{menu}</div><div>By Site</div>"
 
 
@@ -48,6 +69,17 @@ def test_articles_are_cut_exactly_out_of_layouts_that_mark_them(spark):
     assert extracted(spark, pages) == list(texts)
 
 
+@pytest.fixture(scope="module")
+def default_tree(spark):
+    return fit_block_tree(labelled_blocks(spark))
+
+
+@pytest.mark.parametrize("layout", MISLEADING.values(), ids=MISLEADING)
+def test_the_headline_overrules_misleading_markup(spark, default_tree, layout):
+    pages, texts = zip(*(article(layout, seed, 1) for seed in range(60)))
+    assert extracted(spark, pages, default_tree) == list(texts)
+
+
 def test_words_and_links_alone_find_the_article_in_bare_markup(spark):
     pages, texts = zip(*(article(UNMARKED, seed, 15) for seed in range(100)))
     assert sum(found == text for found, text in zip(extracted(spark, pages), texts)) >= 90
@@ -59,6 +91,7 @@ def test_odd_pages_have_a_defined_text(spark):
         None: "",
         "": "",
         MENU: "",
+        f"<nav><h1>Site</h1>{MENU}</nav><article></article><footer>All rights reserved": "",
         "<article>a&amp;b &lt;p&gt;\n\t&#233;&copy; <b>bo</b>ld<br>end": "a&b <p> é© bold end",
         "<article><p>one<![bad]]> two</i></div><p>three <script>cut off": "one two\nthree",
         "<article>1 < 2 &amp": "1 < 2 &",
