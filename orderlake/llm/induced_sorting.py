@@ -118,8 +118,15 @@ def _scan(buckets: np.ndarray, induced: np.ndarray, seeds: np.ndarray) -> np.nda
 
 
 def _stable_order(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that are not negative in ascending order, and where each one stood."""
+    """The buckets that are not negative in ascending order, and where each one stood.
+
+    NumPy orders numbers of up to 16 bits by counting, so at most two linear passes are needed.
+    """
     places = (buckets >= 0).nonzero()[0]
-    keys = buckets[places].astype(np.int64) << 32 | places
-    keys.sort()
-    return keys >> 32, keys & 0xFFFFFFFF
+    keys = buckets[places]
+    largest = int(keys.max(initial=0))
+    for shift in range(0, largest.bit_length(), 16):
+        digits = (keys >> shift).astype(np.uint8 if largest >> shift <= 0xFF else np.uint16)
+        order = digits.argsort(kind="stable")
+        keys, places = keys[order], places[order]
+    return keys, places

@@ -131,3 +131,10 @@ def test_endless_words_and_gaps_survive_the_round_trip(tokenizer):
     text = "a " + "x" * 1_100_000 + " b" + " " * 1_100_000 + "中" * 5000 + " c"
     ids, _ = tokenizer.encode(pa.array([text]))
     assert tokenizer.encoding.decode(ids[:-1].tolist()) == text
+
+
+def test_suffixes_are_ordered_when_substring_names_exceed_sixteen_bits():
+    noise = random.Random(0).randbytes(300_000)
+    text = noise + noise[1000:1040]
+    expected = sorted(range(len(text)), key=lambda start: text[start : start + 64])
+    assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == expected
