@@ -30,6 +30,7 @@ class Rules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
+    max_echo_share: float = 0.4
     max_symbols_per_word: float = 0.1
     max_duplicate_line_share: float = 0.5
     mean_word_length: tuple[float, float] = (2.0, 15.0)
@@ -42,6 +43,7 @@ class Rules:
         return {
             "too_short": words < self.min_words,
             "repeated_words": 100 * F.col("n_repeat_words") > self.max_repeat_percent * words,
+            "stuttering": F.col("n_echo_words") > self.max_echo_share * words,
             "symbols": F.col("n_symbols") > self.max_symbols_per_word * words,
             "repeated_lines": repeated_lines,
             "word_length": ~F.col("word_chars").between(shortest * words, longest * words),
@@ -81,11 +83,13 @@ def text_signals(text: Column | str) -> Column:
 
     ``word_chars`` counts the code points in words. ``n_lines`` counts lines with a word, and
     ``n_dup_lines`` those that equal an earlier one. ``n_repeat_words`` counts the words that lie
-    in a five-word window which the text has twice or more.
+    in a five-word window which the text has twice or more, and ``n_echo_words`` those that equal
+    the word before them, which is too short a repeat for such a window.
     """
     text = or_empty(text)
 
     def counts(words: Column, lines: Column) -> Column:
+        echoes = F.filter(words, lambda word, index: word == F.get(words, index - 1))
         signals = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -93,6 +97,7 @@ def text_signals(text: Column | str) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_windows(words),
+            "n_echo_words": F.size(echoes),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in signals.items()))
 

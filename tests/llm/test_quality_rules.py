@@ -15,8 +15,9 @@ def brute_force(text):
     seen = Counter(windows)
     covered = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
-    repeated_lines = len(lines) - len(set(lines))
-    return len(words), len("".join(words)), symbols, len(lines), repeated_lines, len(covered)
+    echoes = sum(word == before for before, word in zip(words, words[1:]))
+    repeats = len(lines) - len(set(lines)), len(covered), echoes
+    return len(words), len("".join(words)), symbols, len(lines), *repeats
 
 
 def test_signals_equal_brute_force(spark):
@@ -35,6 +36,8 @@ def test_each_rule_holds_up_to_its_limit(spark):
         prose(1, 9): ["too_short"],
         f"{refrain} {prose(2, 40)} {refrain}": [],
         f"{refrain} {prose(2, 39)} {refrain}": ["repeated_words"],
+        "we we say say it it twice twice or not": [],
+        "we we say say it it twice twice too too": ["stuttering"],
         prose(3, 20) + "##": [],
         prose(3, 20) + "###": ["symbols"],
         "buy now\n" * 3 + prose(4, 30): [],
