@@ -4,8 +4,13 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns that they were given, whatever further ones are called. Every stage
 takes nulls in any column, repeated rows and texts of any length, as its operator describes, and
 turns an empty table into an empty one.
+
+Run it as ``spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +18,7 @@ from orderlake.llm import jaccard_join, mixing, packing, quality_rules, repeats
 from orderlake.llm.queries import read_table
 from orderlake.llm.shingle_sets import Similarity
 from orderlake.llm.workspace import Workspace
+from orderlake.session import job_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = workspace.save(stage(spark, docs, sf_dir))
         # Packing reads its input at once, so the batches outlive the workspace.
         return last(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into training batches.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("batches", help="the folder to write, which must not exist yet")
+    folders = parser.parse_args(arguments)
+    run(job_session("corpus-pipeline"), folders.corpus).write.parquet(folders.batches)
+
+
+if __name__ == "__main__":
+    main()
