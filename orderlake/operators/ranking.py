@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.names import unused_name
 from orderlake.operators.joins import lookup
 from orderlake.operators.skew import HOT_KEY_ROWS
 from orderlake.operators.timeline import Timeline
@@ -19,7 +20,8 @@ def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """The whole row that sorts first in each group; null keys form a group like any other."""
-    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+    rank = unused_name(rows, "_rank")
+    return top_per_group(rows, keys, order, 1, rank).drop(rank)
 
 
 def top_per_group(
