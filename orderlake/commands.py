@@ -12,7 +12,7 @@ from orderlake.plans import maintenance, merges, quarantine, report_history
 from orderlake.plans.cleaning_job import run_cleaning_job
 from orderlake.plans.gated_load import GatedLoad
 from orderlake.plans.quality_job import run_quality_job
-from orderlake.plans.withdrawal import sound_uploads, withdraw_uploads
+from orderlake.plans.withdrawal import sound_upload_stream, sound_uploads, withdraw_uploads
 from orderlake.quality.checks import ORDER_CHECKS, Check
 from orderlake.quality.rules import checks_from_table
 from orderlake.schemas import QUALITY_RULES
@@ -184,7 +184,7 @@ def compact(
 def stream_clean(spark: SparkSession, raw_folder: str, target_path: str, checkpoint: str) -> None:
     """Drain new uploads into the curated table, dropping orders that it already holds."""
     table = PartitionedTable(spark, target_path)
-    dedup.clean_stream(RawZone(spark, raw_folder).stream(), table, checkpoint)
+    dedup.clean_stream(sound_upload_stream(RawZone(spark, raw_folder), table), table, checkpoint)
 
 
 def stream_dedup(spark: SparkSession, raw_folder: str, output_path: str, checkpoint: str) -> None:

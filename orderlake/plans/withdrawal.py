@@ -27,8 +27,8 @@ def withdraw_uploads(
     An order that was also uploaded elsewhere is stored from the first such upload instead, and
     ``flag_column``, if given, marks it. Only files that hold a withdrawn row are rewritten.
 
-    The raw files stay. Their present versions are noted first, so that no bookmarked load onto
-    this table takes them again; a corrected file is loaded as usual.
+    The raw files stay. Their present versions are noted first, so that no load or cleaning stream
+    onto this table takes them again; a corrected file is loaded as usual.
     """
     zone, withdrawn = RawZone(spark, raw_folder), Bookmark.of_withdrawals(spark, target_path)
     is_faulty = _in_folders(folders)
@@ -55,6 +55,12 @@ def sound_uploads(zone: RawZone, table: PartitionedTable) -> DataFrame:
     return as_uploads(zone.read(sound), *{UNDECLARED}.intersection(table.schema.names))
 
 
+def sound_upload_stream(zone: RawZone, table: PartitionedTable) -> DataFrame:
+    """The stream of uploads, without those that have been withdrawn from the table so far."""
+    withdrawn = Bookmark.of_withdrawals(zone.spark, table.path).ledger
+    return zone.stream_without(withdrawn.read()) if withdrawn.has_files() else zone.stream()
+
+
 def _in_folders(folders: Collection[tuple[str, str]]) -> Column:
     own = F.array(*(F.coalesce(name, F.lit("")) for name in ("region", "date")))
     listed = F.array(*(F.lit(list(folder)) for folder in folders)).cast("array<array<string>>")

@@ -30,6 +30,11 @@ def source_id() -> Column:
     return F.xxhash64(*source_version())
 
 
+def version_id() -> Column:
+    """The :func:`source_id` of each version in a listing."""
+    return F.xxhash64(*VERSION_COLUMNS)
+
+
 def list_versions(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The current version of each non-empty file under ``folder``, without opening any."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
@@ -48,7 +53,7 @@ class FileSelection:
 
     def __init__(self, versions: DataFrame, max_listed: int = MAX_LISTED_VERSIONS):
         folder = _folder(F.col("file_path")).alias("folder")
-        self._versions = versions.select(F.xxhash64(*VERSION_COLUMNS).alias("id"), folder, "*")
+        self._versions = versions.select(version_id().alias("id"), folder, "*")
         # Ordered, this is one job; unordered, Spark would try ever more partitions in turn.
         found = self._versions.select("id", "folder").orderBy("id").take(max_listed + 1)
         self._ids = [row.id for row in found] if len(found) <= max_listed else None

@@ -19,7 +19,7 @@ from orderlake.schemas import (
     UPLOAD_FOLDER,
     struct_of,
 )
-from orderlake.sources.file_versions import FileSelection, list_versions
+from orderlake.sources.file_versions import FileSelection, list_versions, source_id, version_id
 from orderlake.sources.filesystem import FileSystem, glob_escaped
 from orderlake.sources.writing import appender
 
@@ -95,6 +95,12 @@ class RawZone:
         """The uploads as a stream in order of modification time, shaped by :func:`as_uploads`."""
         return as_uploads(_records(self._line_stream(max_files_per_batch)))
 
+    def stream_without(self, versions: DataFrame) -> DataFrame:
+        """Like :meth:`stream`, leaving out the records of some file versions."""
+        uploads = as_uploads(_records(self._line_stream(None)), source_id().alias("_version"))
+        unwanted = versions.select(version_id().alias("_version"))
+        return uploads.join(unwanted, "_version", "left_anti").drop("_version")
+
     def stream_lines(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The uploads as a stream of ``line_text`` with region, date and ``file_path``."""
         lines = self._line_stream(max_files_per_batch)

@@ -91,6 +91,20 @@ def test_undeclared_fields_outlast_a_withdrawal_and_an_upsert(spark, run, zone,
     assert coupons() == [("sound",)]
 
 
+def test_the_cleaning_stream_leaves_withdrawn_uploads_out(run, zone, table, tmp_path):
+    lake = {"raw_folder": zone.folder, "target_path": table.path}
+    upload(zone, "streamed.jsonl", order("a"), region="EU")
+    upload(zone, "sound.jsonl", order("b"))
+    assert run("stream-clean", **lake, checkpoint=tmp_path / "first") == 0
+    upload(zone, "not yet streamed.jsonl", order("c"), region="EU")
+    assert run("withdraw", **lake, upload_folders="EU/2026-09-22") == 0
+
+    upload(zone, "corrected.jsonl", order("a", quantity=7), region="EU")
+    for checkpoint in ("first", "from the start"):
+        assert run("stream-clean", **lake, checkpoint=tmp_path / checkpoint) == 0
+        assert values(table.read(), "order_id", "quantity") == [("a", 7), ("b", 2)]
+
+
 def test_a_failed_check_leaves_a_notice_and_a_report_to_import(spark, run, table, tmp_path):
     table.append(curated(spark, stored_order(None)))
     reports, notices, history = (tmp_path / name for name in ("reports", "notices", "history"))
