@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.names import unused_name
 from orderlake.llm.anchors import anchored_runs
 from orderlake.llm.arrays import binary_column, factorize, flat_bytes, offsets_of, ranges, runs
-from orderlake.llm.documents import KEY, KEY_SCHEMA, key_columns, unused_name, with_findings
+from orderlake.llm.documents import KEY, KEY_SCHEMA, key_columns, with_findings
 from orderlake.llm.expressions import bind, once, or_empty, total
 from orderlake.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from orderlake.llm.workspace import Workspace, by_shard, keep, reuse_worker_memory, shard_count

@@ -9,7 +9,7 @@ SCHEMA = "doc_id long, text string, source string"
 # Names that the operators use for their own working columns.
 CLASHING = (
     "key found spans rest count first number target draw text_hash size block shard anchor piece "
-    "start features label page rate lane"
+    "start features label page rate lane row _rank _lookup_host"
 ).split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
