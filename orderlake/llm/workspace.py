@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from orderlake.sources.scratch import Scratch, new_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Batches of texts cannot spill, and one on its way to Python is held several times over.
+_DURING_A_STEP = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 # A row can hold megabytes, so row groups are measured from their first row on and kept small.
 _PARQUET = {
@@ -69,16 +74,18 @@ def by_shard(rows: DataFrame) -> GroupedData:
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    with _releasing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         rows.write.options(**_PARQUET).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key) for key in _DURING_A_STEP}
+    for key, value in _DURING_A_STEP.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        for key, value in earlier.items():
+            spark.conf.set(key, value)

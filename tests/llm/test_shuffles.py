@@ -30,3 +30,15 @@ def test_texts_are_shuffled_once_to_drop_duplicates(spark, configure, capsys):
 def test_texts_are_not_shuffled_to_drop_rejected_ones(spark, capsys):
     drop_rejected(documents(spark, ["junk", prose(1, 20)])).explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_step_sends_python_small_batches_and_restores_the_settings(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    sent = [row.size for row in keep(texts.mapInArrow(sizes, "size long")).collect()]
+    assert sum(sent) >= 200 * 100_000 and max(sent) < 3 << 20
+    assert spark.conf.get(setting) == before
