@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from orderlake.plans import report_history
 from orderlake.plans.report_history import check_history, import_reports
 from orderlake.quality.history import trends
 from orderlake.sources.reports import read_reports
@@ -54,3 +55,29 @@ def test_an_unreadable_report_is_an_error_that_names_its_file(spark, archive, te
     (archive / "damaged.json").write_text(text)
     with pytest.raises(Exception, match="UNREADABLE_REPORT: .*damaged.json"):
         trends(read_reports(spark, str(archive))).collect()
+
+
+def test_an_import_that_meets_an_unreadable_report_adds_nothing(spark, archive, tmp_path):
+    history = check_history(spark, str(tmp_path / "history"))
+    (archive / "damaged.json").write_text("{")
+    with pytest.raises(Exception, match="UNREADABLE_REPORT: .*damaged.json"):
+        import_reports(spark, str(archive), history.path)
+    assert not history.has_files()
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_many_small_reports_share_a_task(spark, archive, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "16m"})
+    for number in range(200):
+        (archive / f"{number}.json").write_text(json.dumps(report(1, 0, target_path=f"{number}")))
+    tasks, parse = [], report_history.parse_reports
+
+    def watched_parse(texts):
+        tasks.append(texts.rdd.getNumPartitions())
+        return parse(texts)
+
+    monkeypatch.setattr(report_history, "parse_reports", watched_parse)
+    history = check_history(spark, str(tmp_path / "history"))
+    import_reports(spark, str(archive), history.path)
+    assert history.read().count() == 202
+    assert 0 < sum(tasks) <= 8
