@@ -1,5 +1,6 @@
 """Work per key that takes one shuffle for ordinary keys and still spreads out the hot ones."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from orderlake.functions.sql_text import quoted
 
 HOT_KEY_ROWS = 100_000
 MAX_LISTED_KEYS = 10_000
+# The hash tables and sorts of a step can take over a kilobyte for each row of a task.
+ROWS_PER_TASK = 200_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 Step = Callable[[DataFrame], DataFrame]
@@ -27,11 +30,13 @@ def per_key(
     by key once, after which every grouping, window and join of ``step`` runs in place. Hot keys
     must not meet in one task, so they skip that shuffle. They go through ``hot_step``, or through
     ``step`` itself if it consists of aggregations that Spark combines before each shuffle.
+
+    More rows make more tasks rather than larger ones, however few partitions the session sets.
     """
-    is_hot = hot_key_test(rows, keys, hot_key_rows)
+    row_count, is_hot = _estimate_sizes(rows, keys, hot_key_rows, MAX_LISTED_KEYS)
     if is_hot is None:
-        return step(rows.repartition(*keys))
-    ordinary = step(rows.where(~is_hot).repartition(*keys))
+        return step(_by_key(rows, keys, row_count))
+    ordinary = step(_by_key(rows.where(~is_hot), keys, row_count))
     return ordinary.unionByName((hot_step or step)(rows.where(is_hot)))
 
 
@@ -43,13 +48,30 @@ def hot_key_test(
     Sizes are estimated from a sample of the key columns. The estimate only chooses a key's route,
     never its result. If there are too many hot keys to list, every key counts as hot.
     """
+    return _estimate_sizes(rows, keys, hot_key_rows, max_listed)[1]
+
+
+def _by_key(rows: DataFrame, keys: Sequence[str], row_count: float) -> DataFrame:
+    if row_count <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, math.ceil(row_count / ROWS_PER_TASK)), *keys)
+
+
+def _estimate_sizes(
+    rows: DataFrame, keys: Sequence[str], hot_key_rows: int, max_listed: int
+) -> tuple[float, Column | None]:
+    """About how many rows there are, and the :func:`hot_key_test`, from one sample."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     sampled = rows.select(*keys).sample(fraction, seed=0)
-    sizes = sampled.groupBy(F.expr(key_hash).alias("key")).count()
-    hot = sizes.where(F.col("count") >= hot_key_rows * fraction).take(max_listed + 1)
+    # No hash is null, so the null key is the rollup's total, and it sorts first.
+    sizes = sampled.select(F.expr(key_hash).alias("key")).rollup("key").count()
+    large = sizes.where(F.isnull("key") | (F.col("count") >= hot_key_rows * fraction))
+    hot = dict(large.orderBy("key").take(max_listed + 2))
+    row_count = hot.pop(None, 0) / fraction
     if not hot:
-        return None
+        return row_count, None
     if len(hot) > max_listed:
-        return F.lit(True)
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key}L' for row in hot)})")
+        return row_count, F.lit(True)
+    return row_count, F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})")

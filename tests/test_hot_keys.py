@@ -76,6 +76,15 @@ def test_hot_keys_are_found_and_too_many_make_every_key_hot(skewed):
     assert skewed.where(skew.hot_key_test(skewed, ["key"], 2000, max_listed=0)).count() == ROWS
 
 
+@pytest.mark.parametrize("key", ["id", "if(id % 6 = 0, 0, id)"])
+def test_more_rows_make_more_tasks_rather_than_larger_ones(spark, configure, key):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    rows = spark.range(1_200_000).selectExpr(f"{key} AS key")
+    tasks = rows_per_task(skew.per_key(rows, ["key"], lambda some: some))
+    assert sum(tasks) == 1_200_000
+    assert max(tasks) < 250_000
+
+
 def test_a_timeline_spreads_a_hot_key_over_tasks(skewed):
     timeline = Timeline(["key"], ["id"])
     linked = timeline.apply(skewed, lambda rows, on: on.previous(rows, "before", F.col("id")), 2000)
