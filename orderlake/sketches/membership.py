@@ -39,9 +39,26 @@ def possibly_among(stored: DataFrame, batch: DataFrame) -> DataFrame:
     The batch's filter is broadcast and probed in the scan. Its size is bounded: a batch that
     outgrows it lets more other rows through, but never loses one.
     """
-    block_count = min(_blocks_for(batch), MAX_BROADCAST_BLOCKS)
-    probed = _probe(stored, F.broadcast(build_filter(batch, block_count)), block_count)
-    return probed.where(F.col("maybe_stored") | F.isnull("order_id")).drop("maybe_stored")
+    return Sieve(batch).split(stored)[0]
+
+
+class Sieve:
+    """The broadcast filter of some orders' ids, which divides a scan without a shuffle."""
+
+    def __init__(self, orders: DataFrame):
+        self._block_count = min(_blocks_for(orders), MAX_BROADCAST_BLOCKS)
+        self._filter = F.broadcast(build_filter(orders, self._block_count))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose id is null or may be one of those ids, and the rows whose id is not.
+
+        The id alone decides, so rows of one order take the same side in every table that is split.
+        """
+        # Packed, the caller's columns cannot clash with those of the probe.
+        packed = rows.select("order_id", F.struct("*").alias("whole"))
+        probed = _probe(packed, self._filter, self._block_count)
+        possible = F.col("maybe_stored") | F.isnull("order_id")
+        return probed.where(possible).select("whole.*"), probed.where(~possible).select("whole.*")
 
 
 def _blocks_for(orders: DataFrame) -> int:

@@ -16,7 +16,7 @@ from orderlake.functions.sql_text import string_literal
 from orderlake.schemas import CURATED, CURATED_PARTITIONS, struct_of
 from orderlake.sources import swaps
 from orderlake.sources.filesystem import FileSystem
-from orderlake.sources.writing import appender
+from orderlake.sources.writing import appender, arrange_scan, open_files
 
 # A partition's values as text. Null is the empty string, as the two share a folder.
 Partition = tuple[str, ...]
@@ -24,6 +24,10 @@ Partition = tuple[str, ...]
 # Rows that carry this column are written together with the rows that share its value.
 FILE_NO = "_file_no"
 
+# So many rows of a partition in one task are worth a file of their own.
+MIN_FILE_ROWS = 10_000
+
+_OPEN_FILES = 16
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _VALUE_SEPARATOR = "\x1f"
 
@@ -131,6 +135,16 @@ class PartitionedTable:
         writer = appender(self._arrange(rows)).partitionBy(*self.partition_columns)
         writer.option("maxRecordsPerFile", max_rows_per_file).parquet(self.path)
 
+    def append_scan(self, scan: DataFrame, also: DataFrame | None = None) -> None:
+        """Like :meth:`append` for a scan of files, whose large partitions are not shuffled.
+
+        ``scan`` is read several times. Rows that are costly to compute belong in ``also``.
+        """
+        self.recover()
+        rows = arrange_scan(scan, self.partition_columns, MIN_FILE_ROWS, also)
+        with open_files(rows.sparkSession, _OPEN_FILES):
+            appender(rows).partitionBy(*self.partition_columns).parquet(self.path)
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions that ``rows`` has rows for."""
         with self.change() as change:

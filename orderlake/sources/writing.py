@@ -1,8 +1,15 @@
 """Writer settings that every append shares."""
 
 import secrets
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from orderlake.session import sql_settings
+
+MAX_LISTED_FOLDERS = 10_000
 
 
 def appender(rows: DataFrame) -> DataFrameWriter:
@@ -14,3 +21,36 @@ def appender(rows: DataFrame) -> DataFrameWriter:
     """
     attempt = 1 + secrets.randbelow(2**31 - 1)
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
+def arrange_scan(
+    scan: DataFrame, columns: Sequence[str], file_rows: int, also: DataFrame | None = None
+) -> DataFrame:
+    """Prepare a scan of files for a write partitioned by ``columns``, shuffling only thin folders.
+
+    Where tasks hold ``file_rows`` rows of a folder on average, each writes its own. The rows of
+    all other folders, and those of ``also``, are brought together so that they make few files.
+    ``scan`` is read several times, so it must be cheap and always give the same rows.
+    """
+    fills_files = _full_folder_test(scan, columns, file_rows)
+    thin = scan if fills_files is None else scan.where(~fills_files)
+    if also is not None:
+        thin = thin.unionByName(also, allowMissingColumns=True)
+    gathered = thin.hint("rebalance", *columns)
+    if fills_files is None:
+        return gathered
+    return scan.where(fills_files).unionByName(gathered, allowMissingColumns=True)
+
+
+def open_files(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """In the block, a task writes to ``count`` folders at once before it has to sort rows."""
+    return sql_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(count)})
+
+
+def _full_folder_test(scan: DataFrame, columns: Sequence[str], file_rows: int) -> Column | None:
+    folder = F.xxhash64(F.lit(0), *columns)
+    places = scan.select(folder.alias("folder"), F.spark_partition_id().alias("task"))
+    shares = places.groupBy("folder", "task").count()
+    sizes = shares.groupBy("folder").agg(F.avg("count").alias("rows"))
+    full = sizes.where(F.col("rows") >= file_rows).orderBy(F.desc("rows")).take(MAX_LISTED_FOLDERS)
+    return folder.isin([row.folder for row in full]) if full else None

@@ -22,6 +22,7 @@ from orderlake.schemas import (
     TIME,
     struct_of,
 )
+from orderlake.sketches.membership import Sieve
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable, is_file_among
 from orderlake.streaming.runs import drain_batches
@@ -70,6 +71,7 @@ class _Merger:
 
     Only stored rows with an id of the batch compete, and only the files that hold them are written
     anew. A run thus leaves at most one retired copy of the table, however many batches it has.
+    The other rows of those files, and new orders, are copied without taking part in a join.
     """
 
     orders: PartitionedTable
@@ -78,11 +80,14 @@ class _Merger:
     def __call__(self, batch: DataFrame, _: int) -> None:
         orders = self.orders
         with orders.change() as change, Scratch(orders.spark) as scratch:
-            uploads = scratch.save(latest_uploads(batch.select(*_SENT)))
-            outdated = orders.files_of(stored_places(uploads, orders))
-            stored, ids = orders.read_files(outdated), uploads.select(*ORDER_KEY)
-            winners = _merge(lookup(stored, ids, ORDER_KEY, "left_semi"), uploads)
-            change.staged.append(lookup(stored, ids, ORDER_KEY, "left_anti").unionByName(winners))
+            incoming = scratch.save(_current(batch.select(*_SENT)))
+            places = scratch.save(stored_places(incoming, orders))
+            if outdated := orders.files_of(places):
+                stored, resent = orders.read_files(outdated), places.select(*ORDER_KEY)
+                uncontested, decided = _merge(stored, incoming, resent)
+                change.staged.append_scan(uncontested, also=decided)
+            else:
+                change.staged.append_scan(incoming)
             # Totals go first: once the orders have moved, a replay cannot tell where they were.
             if self.totals is not None:
                 self._sum_afresh(change.staged, outdated)
@@ -96,11 +101,24 @@ class _Merger:
         totals.rewrite_files(months, totals.files_of(totals.read_with_file().where(touched)))
 
 
-def _merge(stored: DataFrame, uploads: DataFrame) -> DataFrame:
-    """One row per order of either side. Stored rows compete as the uploads that they once were."""
-    earlier = stored.withColumn("unit_price", F.col("price_text")).select(*_SENT)
-    latest = latest_uploads(uploads.unionByName(earlier))
-    current = standardize(latest.withColumn("price_text", F.col("unit_price")))
+def _merge(
+    stored: DataFrame, incoming: DataFrame, resent: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """One row per order of either side: a scan of those that surely have no rival, and the rest.
+
+    ``resent`` has the ids on both sides. Their rows compete as the uploads that they once were.
+    """
+    sieve = Sieve(resent)
+    (suspects, kept), (challengers, new) = sieve.split(stored), sieve.split(incoming)
+    rivals = lookup(suspects, resent, ORDER_KEY, "left_semi").unionByName(challengers)
+    winners = _current(rivals.withColumn("unit_price", F.col("price_text")).select(*_SENT))
+    cleared = lookup(suspects, resent, ORDER_KEY, "left_anti")
+    return kept.unionByName(new), winners.unionByName(cleared)
+
+
+def _current(uploads: DataFrame) -> DataFrame:
+    """Each order's latest upload, as the table stores it."""
+    current = standardize(latest_uploads(uploads).withColumn("price_text", F.col("unit_price")))
     return current.select(*CURRENT_ORDERS.names)
 
 
