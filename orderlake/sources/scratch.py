@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources.filesystem import FileSystem
+from orderlake.sources.writing import compressed
 
 SETTING = "spark.checkpoint.dir"
 
@@ -62,5 +63,5 @@ class Scratch:
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    compressed(rows.write, spark).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
@@ -16,7 +16,7 @@ from orderlake.functions.sql_text import string_literal
 from orderlake.schemas import CURATED, CURATED_PARTITIONS, struct_of
 from orderlake.sources import swaps
 from orderlake.sources.filesystem import FileSystem
-from orderlake.sources.writing import appender, arrange_scan, open_files
+from orderlake.sources.writing import appender, arrange_scan, compressed, open_files
 
 # A partition's values as text. Null is the empty string, as the two share a folder.
 Partition = tuple[str, ...]
@@ -132,7 +132,7 @@ class PartitionedTable:
     def append(self, rows: DataFrame, max_rows_per_file: int = 0) -> None:
         """Add rows as new files. A stop during the commit can leave only some of them added."""
         self.recover()
-        writer = appender(self._arrange(rows)).partitionBy(*self.partition_columns)
+        writer = self._writer(self._arrange(rows))
         writer.option("maxRecordsPerFile", max_rows_per_file).parquet(self.path)
 
     def append_scan(self, scan: DataFrame, also: DataFrame | None = None) -> None:
@@ -143,7 +143,7 @@ class PartitionedTable:
         self.recover()
         rows = arrange_scan(scan, self.partition_columns, MIN_FILE_ROWS, also)
         with open_files(rows.sparkSession, _OPEN_FILES):
-            appender(rows).partitionBy(*self.partition_columns).parquet(self.path)
+            self._writer(rows).parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions that ``rows`` has rows for."""
@@ -182,6 +182,9 @@ class PartitionedTable:
         """Finish any change that a stopped job was publishing. Call it before reading to write."""
         swaps.finish_interrupted(self.files, self.path)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return compressed(appender(rows), self.spark).partitionBy(*self.partition_columns)
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if FILE_NO in rows.columns:
             return rows.repartition(*self.partition_columns, FILE_NO).drop(FILE_NO)

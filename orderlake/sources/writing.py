@@ -23,6 +23,15 @@ def appender(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
+def compressed(writer: DataFrameWriter, spark: SparkSession) -> DataFrameWriter:
+    """Make a Parquet writer use Zstandard, unless the session names a codec.
+
+    Random ids take up most of an order table, and Spark's default, Snappy, cannot shrink them.
+    """
+    codec = spark.conf.get("spark.sql.parquet.compression.codec", None)
+    return writer.option("compression", codec or "zstd")
+
+
 def arrange_scan(
     scan: DataFrame, columns: Sequence[str], file_rows: int, also: DataFrame | None = None
 ) -> DataFrame:

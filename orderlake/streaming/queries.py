@@ -9,7 +9,7 @@ from orderlake.schemas import CURATED_COLUMNS
 from orderlake.sources.lake import Location
 from orderlake.sources.raw_zone import ANY_FILE_AGE
 from orderlake.sources.sandbox import Sandbox, arrivals
-from orderlake.sources.writing import appender
+from orderlake.sources.writing import appender, compressed
 from orderlake.streaming import alerts, current_state, dedup, routing
 
 # Each stream runs at these times and once more after the last upload.
@@ -103,6 +103,6 @@ def _replay_orders(sandbox: Sandbox, run_times: Sequence[str]) -> Iterator[DataF
 
 def _deliver(sandbox: Sandbox, rows: DataFrame) -> DataFrame:
     """Add rows to the sandbox's inbox, and return a new stream over that folder."""
-    appender(rows).parquet(sandbox.path("inbox"))
+    compressed(appender(rows), sandbox.spark).parquet(sandbox.path("inbox"))
     reader = sandbox.spark.readStream.schema(rows.schema).option("maxFileAge", ANY_FILE_AGE)
     return reader.parquet(sandbox.path("inbox"))

@@ -1,11 +1,12 @@
 """Large loads and merges copy most rows; only the few that need it are joined or shuffled."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
 from orderlake.streaming import current_state
-from tests.samples import hours, order, raw, upload, values
+from tests.samples import data_files, hours, order, raw, upload, values
 
 MANY = 60_000
 FEW = MANY // 100
@@ -54,3 +55,16 @@ def test_a_stream_moves_only_the_orders_that_are_sent_again(
     assert max(moved) < FEW
     assert table.read().count() == table.read().select("order_id").distinct().count() == 2 * MANY
     assert values(table.read().where("month = 8 OR quantity = 9"), "order_id") == ["old1"]
+
+
+@pytest.mark.parametrize("configured, used", [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_the_revenue_stream_stores_its_state_compactly(
+    spark, zone, table, tmp_path, configure, configured, used
+):
+    configure({"spark.sql.parquet.compression.codec": configured} if configured else {})
+    upload(zone, "1.jsonl", order("a"), order("b"))
+    totals = current_state.revenue_totals(spark, str(tmp_path / "totals"))
+    current_state.revenue_stream(zone.stream(), table.path, totals.path, str(tmp_path / "progress"))
+    assert values(totals.read(), "revenue") == [18.0]
+    files = data_files(table.path) | data_files(totals.path)
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {used}
