@@ -13,7 +13,7 @@ from orderlake.operators.cleaning import clean, published_columns, standardize
 from orderlake.operators.dedup import latest_uploads
 from orderlake.operators.joins import lookup
 from orderlake.schemas import ORDER_KEY
-from orderlake.sketches.membership import possibly_among
+from orderlake.sketches.membership import Sieve, possibly_among
 from orderlake.sources.scratch import Scratch
 from orderlake.sources.table import PartitionedTable
 
@@ -32,7 +32,9 @@ def append_unseen(
     with Scratch(table.spark) as scratch:
         batch = scratch.save(orders)
         rivals = scratch.save(possibly_among(table.read().select("order_id"), batch))
-        (into or table).append(lookup(batch, rivals.distinct(), ORDER_KEY, "left_anti"))
+        suspects, new = Sieve(rivals).split(batch)
+        cleared = lookup(suspects, rivals.distinct(), ORDER_KEY, "left_anti")
+        (into or table).append_scan(new, also=cleared)
 
 
 def append_once(rows: DataFrame, table: PartitionedTable, origin: Sequence[str]) -> None:

@@ -21,7 +21,7 @@ from orderlake.schemas import (
 )
 from orderlake.sources.file_versions import FileSelection, list_versions, source_id, version_id
 from orderlake.sources.filesystem import FileSystem, glob_escaped
-from orderlake.sources.writing import appender
+from orderlake.sources.writing import appender, arrange_scan, open_files
 
 # Anything else, such as ``.jsonl.tmp``, is an upload still in progress.
 UPLOAD_FILES = "*.{json,jsonl}"
@@ -47,6 +47,11 @@ RECORD_COLUMNS = [
 # By default a file stream skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# So many records of a folder in one task are worth a file of their own.
+MIN_FILE_RECORDS = 1000
+
+_OPEN_FILES = 128
+
 
 @dataclass(frozen=True)
 class RawZone:
@@ -108,11 +113,13 @@ class RawZone:
 
     def write(self, orders: DataFrame) -> None:
         """Add order records as JSON Lines, every value unchanged; ``uploaded_at`` is optional."""
-        timed = ["uploaded_at"] if "uploaded_at" in orders.columns else []
-        records = orders.select(*ORDER_FIELDS, *timed, *RAW_PARTITIONS)
-        appender(records.hint("rebalance", *RAW_PARTITIONS)).partitionBy(*RAW_PARTITIONS).options(
-            ignoreNullFields=False, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-        ).json(self.folder)
+        self._write_records(_sent_columns(orders).hint("rebalance", *RAW_PARTITIONS))
+
+    def write_scan(self, orders: DataFrame) -> None:
+        """Like :meth:`write` for a scan of files, whose large folders are not shuffled."""
+        records = arrange_scan(_sent_columns(orders), RAW_PARTITIONS, MIN_FILE_RECORDS)
+        with open_files(records.sparkSession, _OPEN_FILES):
+            self._write_records(records)
 
     def write_lines(self, lines: DataFrame) -> None:
         """Add ``line_text`` values verbatim as ``.jsonl`` files."""
@@ -123,6 +130,11 @@ class RawZone:
         written = files.glob(f"{self.folder}/region=*/date=*/part-*.txt")
         files.rename_all([(path, path.removesuffix(".txt") + ".jsonl") for path in written])
 
+    def _write_records(self, records: DataFrame) -> None:
+        appender(records).partitionBy(*RAW_PARTITIONS).options(
+            ignoreNullFields=False, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+        ).json(self.folder)
+
     def _line_stream(self, max_files: int | None) -> DataFrame:
         limits = {"maxFilesPerTrigger": max_files} if max_files else {}
         reader = self.spark.readStream.schema(STORED_LINE)
@@ -153,6 +165,11 @@ def as_uploads(records: DataFrame, *further: Column | str) -> DataFrame:
     )
 
 
+def _sent_columns(orders: DataFrame) -> DataFrame:
+    timed = ["uploaded_at"] if "uploaded_at" in orders.columns else []
+    return orders.select(*ORDER_FIELDS, *timed, *RAW_PARTITIONS)
+
+
 def _records(lines: DataFrame) -> DataFrame:
     json_lines.allow_repeated_keys(lines.sparkSession)
     filled = lines.where(json_lines.is_filled("line_text"))

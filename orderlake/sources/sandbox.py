@@ -64,7 +64,7 @@ class Sandbox:
         """
         deliveries = arrivals(self.load("raw_orders"), "uploaded_at", run_times)
         for run_no, delivery in enumerate(deliveries, start=1):
-            self.zone.write(delivery)
+            self.zone.write_scan(delivery)
             yield run_no
 
     def replay_lines(self, run_days: Sequence[str]) -> Iterator[int]:

@@ -5,6 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
+from orderlake.plans import merges
+from orderlake.plans.cleaning_job import load_new_uploads
+from orderlake.sources.bookmark import Bookmark
 from orderlake.streaming import current_state
 from tests.samples import data_files, hours, order, raw, upload, values
 
@@ -68,3 +71,30 @@ def test_the_revenue_stream_stores_its_state_compactly(
     assert values(totals.read(), "revenue") == [18.0]
     files = data_files(table.path) | data_files(totals.path)
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {used}
+
+
+def test_a_load_moves_only_the_orders_that_may_be_stored(spark, zone, table, watch_moves):
+    bookmark = Bookmark.of_job(spark, table.path, "load")
+    upload(zone, "1.jsonl", order("new1", quantity=9), order(None, quantity=9))
+    load_new_uploads(zone, table, bookmark)
+    zone.write(many_orders(spark, "new"))
+    upload(zone, "2.jsonl", order(None), order("late", order_date="08-01-2026"))
+
+    moved = watch_moves(merges)
+    load_new_uploads(zone, table, bookmark, audit_values={"block": 7})
+    assert max(moved) < FEW
+    stored = table.with_schema_of_files().read()
+    assert values(stored.groupBy("block", "month", "quantity").count()) == [
+        (None, 9, 9, 2),
+        (7, 8, 2, 1),
+        (7, 9, 2, MANY - 1),
+    ]
+
+
+def test_landing_a_scan_moves_only_the_records_of_small_folders(spark, zone, watch_moves):
+    small = raw(spark, order("a", region="EU"), order("b", region="EU"), order("c", region=""))
+    moved = watch_moves()
+    zone.write_scan(many_orders(spark, "new").unionByName(small))
+    assert moved == [3]
+    assert values(zone.read().groupBy("region").count()) == [("", 1), ("EU", 2), ("US", MANY)]
+    assert len(data_files(zone.folder, "region=EU/*/*.json")) == 1
