@@ -26,11 +26,11 @@ def append_unseen(
     They go to ``into`` if that is given. ``orders`` is computed once, and a repeat adds nothing.
     """
     table.recover()
-    if not table.has_files():
-        (into or table).append(orders)
-        return
     with Scratch(table.spark) as scratch:
         batch = scratch.save(orders)
+        if not table.has_files():
+            (into or table).append_scan(batch)
+            return
         rivals = scratch.save(possibly_among(table.read().select("order_id"), batch))
         suspects, new = Sieve(rivals).split(batch)
         cleared = lookup(suspects, rivals.distinct(), ORDER_KEY, "left_anti")

@@ -126,7 +126,7 @@ def withdraw_bad_uploads(
     """The table after all uploads were loaded and some folders withdrawn, marking ``replaced``."""
     sandbox = Sandbox(spark, lake)
     zone, table = sandbox.zone, sandbox.curated.with_columns(replaced=FLAG)
-    zone.write(sandbox.load("raw_orders"))
+    zone.write_scan(sandbox.load("raw_orders"))
     with suppress(RawDataEmpty):
         load_new_uploads(zone, table, Bookmark.of_job(spark, table.path, DAILY_JOB))
     withdraw_uploads(spark, zone.folder, table.path, folders, flag_column="replaced")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.cleaning import clean, published_columns
 from orderlake.operators.joins import lookup
 from orderlake.schemas import ORDER_KEY, UNDECLARED
+from orderlake.sketches.membership import possibly_among
 from orderlake.sources.bookmark import Bookmark
 from orderlake.sources.file_versions import source_version
 from orderlake.sources.raw_zone import RawZone, as_uploads
@@ -40,12 +41,14 @@ def withdraw_uploads(
         removed = scratch.save(table.read_with_file().where(is_faulty).select("order_id", "_file"))
         if not (files := table.files_of(removed)):
             return
-        others = sound_uploads(zone, table)
+        others = possibly_among(sound_uploads(zone, table), removed)
         rivals = lookup(others, removed.select("order_id"), ORDER_KEY, "left_semi")
         marks = {flag_column: F.lit(True)} if flag_column else {}
         successors = published_columns(clean(rivals)).withColumns(marks)
         kept = table.read_files(files).where(~is_faulty)
-        table.rewrite_files(kept.unionByName(successors, allowMissingColumns=True), files)
+        with table.change() as change:
+            change.staged.append_scan(kept, also=successors)
+            change.publish_for_files(files)
 
 
 def sound_uploads(zone: RawZone, table: PartitionedTable) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
-from orderlake.plans import merges
+from orderlake.plans import merges, withdrawal
 from orderlake.plans.cleaning_job import load_new_uploads
 from orderlake.sources.bookmark import Bookmark
 from orderlake.streaming import current_state
@@ -98,3 +98,17 @@ def test_landing_a_scan_moves_only_the_records_of_small_folders(spark, zone, wat
     assert moved == [3]
     assert values(zone.read().groupBy("region").count()) == [("", 1), ("EU", 2), ("US", MANY)]
     assert len(data_files(zone.folder, "region=EU/*/*.json")) == 1
+
+
+def test_a_first_load_and_its_withdrawal_move_few_orders(spark, zone, table, watch_moves):
+    zone.write(many_orders(spark, "sound"))
+    faulty = order("sound1", quantity=9, uploaded_at=hours(-1)), order("gone", quantity=9)
+    upload(zone, "bad.jsonl", *faulty, date="2026-09-21")
+
+    moved = watch_moves(withdrawal)
+    load_new_uploads(zone, table, Bookmark.of_job(spark, table.path, "load"))
+    withdrawal.withdraw_uploads(spark, zone.folder, table.path, [("US", "2026-09-21")], "replaced")
+    assert max(moved) < FEW
+    stored = table.with_schema_of_files().read()
+    assert values(stored.groupBy("quantity").count()) == [(2, MANY)]
+    assert values(stored.where("replaced"), "order_id") == ["sound1"]
